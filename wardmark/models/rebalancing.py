@@ -8,31 +8,33 @@ zones shift between passes so that load can travel across the map.
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections.abc import Mapping
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardmark import tuning
 from wardmark.functions.planar import each_grid_index
 from wardmark.functions.projection import NAD83
-from wardmark.operators.grid import CELL, with_cell
+from wardmark.operators.grid import CELL, SIDES, with_cell
 from wardmark.operators.outlines import cell_outlines, oriented_area_km2
 from wardmark.operators.requests import project_points
 from wardmark.operators.spatial_join import PolygonIndex
 from wardmark.scratch import checkpoint, checkpoint_measured
 
-# What a move must gain, in mean loads of difference between the two districts, for each cell side of
-# new border and for taking a cell away from its present district.
-BORDER_COST = 0.06
-CHANGE_COST = 0.08
+# A move's relief is the difference between the two districts' loads, in mean loads. It must outweigh
+# the cost of each cell side of new border, of leaving the cell's present district, and of any growth in
+# the squared distance, in district widths, from the present centre of the district that holds the cell.
+BORDER_COST = 0.04
+CHANGE_COST = 0.03
+DRIFT_COST = 0.2
 
 _ZONE_DISTRICTS_A_SIDE = 4
-_ZONE_OFFSETS = ((0, 0), (0.5, 0.5), (0.25, 0.75), (0.75, 0.25), (0.5, 0), (0, 0.5))
+_ZONE_OFFSETS = ((0, 0), (0.5, 0.5), (0.25, 0.75), (0.75, 0.25))
 _MAX_SWEEPS = 30
 
-# A cell's eight neighbours in circular order. Those at even places share a side with it.
-_AROUND = ((1, 0), (1, 1), (0, 1), (-1, 1), (-1, 0), (-1, -1), (0, -1), (1, -1))
+Place = tuple[int, int]
 
 
 def rebalance_districts(requests: DataFrame, index: PolygonIndex, cells_per_degree: float = 256) -> DataFrame:
@@ -76,62 +78,77 @@ def _land_cells(index: PolygonIndex, loads: DataFrame, scale: float) -> DataFram
 
 
 def _trade_cells(cells: DataFrame, districts: int) -> DataFrame:
-    cells, totals = checkpoint_measured(cells, cells=F.count("*"), load=F.sum("load"))
+    # The grid fixes how many cells a district or a zone has, however many requests there are.
+    home_x, home_y = (F.avg(axis).over(Window.partitionBy("geoid")) for axis in CELL)
+    cells, totals = checkpoint_measured(
+        cells.withColumns({"home_x": home_x, "home_y": home_y}), cells=F.count("*"), load=F.sum("load")
+    )
     if not totals["load"]:
         return cells
-    district_load, cell_load = totals["load"] / districts, totals["load"] / totals["cells"]
-    zone_side = _ZONE_DISTRICTS_A_SIDE * math.sqrt(totals["cells"] / districts)
+    mean_load, width = totals["load"] / districts, math.sqrt(totals["cells"] / districts)
 
     def improve(zone: pd.DataFrame) -> pd.DataFrame:
-        return _improve_zone(zone.drop(columns=["zone_x", "zone_y"]), district_load, cell_load)
+        return _improve_zone(zone.drop(columns="zone"), mean_load, width)
 
-    # The grid fixes how many cells a district or a zone has, however many requests there are.
-    centre_x, centre_y = (F.avg(axis).over(Window.partitionBy("geoid")) / zone_side for axis in CELL)
+    zone_side, tasks = _ZONE_DISTRICTS_A_SIDE * width, tuning.shuffle_partitions(cells.sparkSession)
     for offset_x, offset_y in _ZONE_OFFSETS:
-        zoned = cells.withColumns({"zone_x": F.floor(centre_x + offset_x), "zone_y": F.floor(centre_y + offset_y)})
-        cells = zoned.groupBy("zone_x", "zone_y").applyInPandas(improve, cells.schema)
+        zone = F.expr(f"xxhash64(floor(home_x / {zone_side} + {offset_x}), floor(home_y / {zone_side} + {offset_y}))")
+        zones = cells.withColumn("zone", zone).repartition(tasks, "zone").groupBy("zone")
+        cells = zones.applyInPandas(improve, cells.schema)
     return checkpoint(cells)
 
 
-def _improve_zone(zone: pd.DataFrame, district_load: float, cell_load: float) -> pd.DataFrame:
+def _improve_zone(zone: pd.DataFrame, mean_load: float, width: float) -> pd.DataFrame:
     """Move border cells from busier to quieter districts for as long as that pays."""
-    zone = zone.sort_values(CELL)
     places = list(zip(zone.cell_x.tolist(), zone.cell_y.tolist()))
-    owner = dict(zip(places, zone.geoid))
-    totals = zone.groupby("geoid")["load"].sum().to_dict()
+    owner, present = dict(zip(places, zone.geoid)), dict(zip(places, zone.present))
+    homes = dict(zip(zone.geoid, zip(zone.home_x.tolist(), zone.home_y.tolist())))
+    # One very busy address cannot be divided. Counted in full, it would shrink its district to a cell.
+    loads = zone["load"].clip(upper=max(mean_load / 2, 1))
+    load, totals = dict(zip(places, loads.tolist())), loads.groupby(zone.geoid).sum().to_dict()
 
-    def best_move(place: tuple[int, int], load: int, present: str) -> tuple[float, str]:
-        here = owner[place]
-        around = [owner.get((place[0] + dx, place[1] + dy)) for dx, dy in _AROUND]
-        sides = Counter(around[::2])
-        takers = sides.keys() - {here, None}
-        if not takers or not _stays_connected([district == here for district in around]):
-            return 0.0, here
+    def best_move(place: Place) -> tuple[float, str]:
+        here, beside = owner[place], [owner.get(other) for other in _beside(place)]
+
+        def cost(district: str) -> float:
+            drift = (math.dist(place, homes[district]) / width) ** 2
+            changed = district != present[place]
+            return DRIFT_COST * drift + CHANGE_COST * changed - BORDER_COST * beside.count(district)
 
         def gain(taker: str) -> float:
-            # Quiet cells count as average ones, or a border could never advance across them.
-            relief = (totals[here] - totals[taker] - load) / district_load * max(load / cell_load, 1)
-            new_border = sides[here] - sides[taker]
-            return relief - BORDER_COST * new_border - CHANGE_COST * ((taker != present) - (here != present))
+            return (totals[here] - totals[taker] - load[place]) / mean_load + cost(here) - cost(taker)
 
-        return max((gain(taker), taker) for taker in takers)
+        return max(((gain(taker), taker) for taker in {*beside} - {here, None}), default=(0.0, here))
 
-    cells = list(zip(places, zone["load"].tolist(), zone.present))
     for _ in range(_MAX_SWEEPS):
-        promising = sorted((-gain, cell) for cell in cells if (gain := best_move(*cell)[0]) > 0)
-        if not promising:
-            break
-        for _, (place, load, present) in promising:
-            gain, taker = best_move(place, load, present)
-            if gain > 0:
-                totals[owner[place]] -= load
-                totals[taker] += load
+        before = dict(owner)
+        for _, place in sorted((-gain, place) for place in places if (gain := best_move(place)[0]) > 0):
+            gain, taker = best_move(place)
+            if gain > 0 and _can_spare(place, owner):
+                totals[owner[place]] -= load[place]
+                totals[taker] += load[place]
                 owner[place] = taker
-    return zone.assign(geoid=[owner[place] for place in places])
+        if owner == before:
+            break
+    home_x, home_y = zip(*(homes[district] for district in owner.values()))
+    return zone.assign(geoid=list(owner.values()), home_x=home_x, home_y=home_y)
+
+
+def _can_spare(place: Place, owner: Mapping[Place, str]) -> bool:
+    """Whether a cell has neighbours in its district, and they stay connected without it."""
+
+    def same_district(cell: Place) -> set[Place]:
+        return {other for other in _beside(cell) if owner.get(other) == owner[place]}
+
+    neighbours = same_district(place)
+    seen, frontier = {place}, set(sorted(neighbours)[:1])
+    while frontier:
+        seen |= frontier
+        if neighbours <= seen:
+            return True
+        frontier = set().union(*map(same_district, frontier)) - seen
+    return False
 
 
-def _stays_connected(same: list[bool]) -> bool:
-    """Whether a cell's district touches its sides, and these touch each other without going through it."""
-    touching = sum(same[side] for side in (0, 2, 4, 6))
-    joined = sum(same[side - 2] and same[side - 1] and same[side] for side in (0, 2, 4, 6))
-    return touching - joined == 1
+def _beside(place: Place) -> list[Place]:
+    return [(place[0] + dx, place[1] + dy) for dx, dy in SIDES]

@@ -2,8 +2,8 @@
 
 Each distinct spot votes for its section in the grid cells around it, more strongly the nearer they
 are, and each cell goes to the section with most votes. So sections never overlap, may be concave,
-and end where requests do. Wrong coordinates win small specks far from their section; their votes
-are withdrawn and the cells are counted again.
+and end where requests do. Misplaced points win small specks away from their section, so the vote
+is taken again among the spots in each section's main parts.
 """
 
 from __future__ import annotations
@@ -31,15 +31,16 @@ _COARSEST_GRID, _FINEST_GRID = 2.0**7, 2.0**11
 def infer_section_boundaries(requests: DataFrame, column: str = "sanitation_section") -> DataFrame:
     """A polygon layer with one feature per section, ready for tagging.
 
-    ``spots`` counts the distinct points that name the section and ``share_inside`` is the share of
+    ``spots`` counts the distinct plausible points that name the section and ``share_inside`` is the share of
     them that its polygon holds. A section outvoted everywhere has no rings.
     """
     spots = make_points(requests, column).select(column, "lon", "lat").distinct()
     spots = checkpoint(spots.select(strip_text(F.col(column)).alias("geoid"), "lon", "lat").where("geoid != ''"))
+    spots = _near_the_rest(spots)
     scale = _suitable_grid(spots)
     tallies = checkpoint(with_cell(spots, scale).groupBy("geoid", *CELL).agg(F.count("*").alias("spots")))
 
-    cells = checkpoint(_vote(_outside_specks(tallies)))
+    cells = checkpoint(_vote(_in_main_parts(tallies)))
     fit = (
         tallies.join(cells.withColumn("is_inside", F.lit(True)), ["geoid", *CELL], "left")
         .groupBy("geoid")
@@ -60,6 +61,16 @@ def infer_section_boundaries(requests: DataFrame, column: str = "sanitation_sect
     )
 
 
+def _near_the_rest(spots: DataFrame) -> DataFrame:
+    """Leave out spots far beyond where nine in ten lie: zeros, and swapped or unsigned coordinates."""
+    axes = ["lon", "lat"]
+    for axis, bounds in zip(axes, spots.approxQuantile(axes, [0.05, 0.95], 0.001)):
+        if bounds:
+            low, high = bounds
+            spots = spots.where(F.col(axis).between(low - (high - low), high + (high - low)))
+    return spots
+
+
 def _suitable_grid(spots: DataFrame) -> float:
     """About one spot per cell in a typical section, whose extent is twice its interquartile range."""
     spacings = spots.groupBy("geoid").agg(
@@ -86,11 +97,11 @@ def _vote(tallies: DataFrame) -> DataFrame:
     )
 
 
-def _outside_specks(tallies: DataFrame) -> DataFrame:
-    """The tallies, without those in a part of their section that is tiny beside its largest part."""
+def _in_main_parts(tallies: DataFrame) -> DataFrame:
+    """The tallies that lie in their own section, in a part that is not tiny beside its largest one."""
     part = ["geoid", "region_x", "region_y"]
     won = checkpoint(connected_cells(checkpoint(_vote(tallies)), same=["geoid"]).join(tallies, ["geoid", *CELL]))
     sizes = won.groupBy(*part).agg(F.sum("spots").alias("size"))
     largest = sizes.groupBy("geoid").agg(F.max("size").alias("largest"))
-    specks = sizes.join(largest, "geoid").where(F.col("size") < _MIN_PART_SHARE * F.col("largest"))
-    return tallies.join(spread_join(won, specks, part, "left_semi"), ["geoid", *CELL], "left_anti")
+    main_parts = sizes.join(largest, "geoid").where(F.col("size") >= _MIN_PART_SHARE * F.col("largest"))
+    return spread_join(won, main_parts, part, "left_semi")

@@ -35,7 +35,7 @@ def with_position(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
 
 
 def order_statistics(
-    rows: DataFrame, keys: Sequence[str], value: str, **places: Callable[[Column], Column]
+    rows: DataFrame, keys: Sequence[str], value: str, /, **places: Callable[[Column], Column]
 ) -> DataFrame:
     """Per group, its ``count``, its ``mean`` and the values at given places in ascending order.
 

@@ -16,6 +16,8 @@ from wardmark.scratch import checkpoint, checkpoint_measured
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _MAX_HOT_KEYS = 1000
+# Salts are hashed to partitions, so with only one each a third of the partitions would get none.
+_SALTS_PER_PARTITION = 4
 _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 16
 
@@ -39,7 +41,7 @@ def spread_join(
         return join_where(left, right, on, how, condition)
 
     is_hot = key_hash.isin(hot_hashes)
-    ways = tuning.shuffle_partitions(left.sparkSession)
+    ways = _SALTS_PER_PARTITION * tuning.shuffle_partitions(left.sparkSession)
     # The partition id splits exact copies too. Unlike a random salt, it repeats when a task is retried.
     salt = F.pmod(F.hash(F.spark_partition_id(), *left.columns), F.lit(ways))
     last_salt = F.when(is_hot, ways - 1).otherwise(0)
@@ -80,7 +82,7 @@ def lookup_join(
     return spread_join(rows, lookup, on, how, condition)
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+def with_group_totals(rows: DataFrame, keys: Sequence[str], /, **totals: Column) -> DataFrame:
     """Add aggregates of each row's group. A window would do this in one task per group."""
     rows = checkpoint(rows)
     per_group = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
@@ -116,7 +118,7 @@ def _hot_values(rows: DataFrame, key: Column) -> list:
 
 
 def _is_small(rows: DataFrame) -> bool:
-    """Whether Spark's own size estimate, which errs on the high side, says one task could take it all."""
+    """Whether, by Spark's own size estimate, a single task could take all the rows."""
     if rows.isStreaming:
         return False
     estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -36,7 +36,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def checkpoint_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``rows`` and evaluate the given aggregates in the same pass."""
     observation = Observation()
     stored = checkpoint(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 from wardmark import tuning
 from wardmark.filesystem import FileSystem
 from wardmark.operators.membership import keep_latest
-from wardmark.operators.skew import lookup_join
+from wardmark.operators.skew import spread_join
 
 _MAX_FOLDERS = 16
 _MAX_UPSERT_SHARE = 0.25
@@ -93,7 +93,7 @@ class StoredTable:
         latest = (keep_latest(newer, self.key, "_order") if len(numbered) > 1 else newer).drop("_order")
         if not version.base:
             return latest
-        return latest.unionByName(lookup_join(base, newer.select(*self.key).distinct(), self.key, "left_anti"))
+        return latest.unionByName(spread_join(base, newer.select(*self.key), self.key, "left_anti"))
 
     def _scan(self, *folders: str) -> DataFrame:
         reader = self.spark.read.schema(self.schema)

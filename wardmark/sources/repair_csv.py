@@ -19,6 +19,7 @@ _QUOTED = r'"((?:[^"]++|"")*+)"'
 _FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*+"
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 _PLAIN_DECIMAL = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++) *+\z"
+_TASKS_PER_CORE = 2
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -36,7 +37,9 @@ def parse_repair_files(files: DataFrame) -> DataFrame:
     stay untrimmed text. A file that lacks a needed column gives one row, number 0: ``bad_header``.
     """
     text = F.ltrim(F.col("content").cast("string"), F.lit(_BYTE_ORDER_MARK))
-    split = files.select("file_name", F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
+    # Left alone, Spark would start a task for every few dozen of these small files.
+    packed = files.coalesce(_TASKS_PER_CORE * files.sparkSession.sparkContext.defaultParallelism)
+    split = packed.select("file_name", F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
 
     header = F.transform(_fields(F.get("records", 0)), _unquoted)
     places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in NEEDED_COLUMNS))
