@@ -1,4 +1,5 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -6,7 +7,7 @@ import pytest
 from tests.support.builders import TOWN, features
 from wardmark import tuning
 from wardmark.operators.spatial_join import PolygonIndex
-from wardmark.session import build_session
+from wardmark.session import build_session, overridden
 from wardmark.sinks.warehouse import Warehouse
 
 
@@ -57,18 +58,8 @@ def cd_index(town):
 @pytest.fixture
 def override(spark):
     """Change session settings for one test."""
-    original = {}
-
-    def change(setting, value):
-        original.setdefault(setting, spark.conf.get(setting, None))
-        spark.conf.set(setting, value)
-
-    yield change
-    for setting, value in original.items():
-        if value is None:
-            spark.conf.unset(setting)
-        else:
-            spark.conf.set(setting, value)
+    with ExitStack() as changes:
+        yield lambda setting, value: changes.enter_context(overridden(spark, {setting: value}))
 
 
 @pytest.fixture

@@ -10,7 +10,7 @@ from tests.support import builders as make
 from tests.support.builders import AS_OF, AT_SEA, EAST, WEST, bag, box, request
 from tests.support.geometry import METRES, components, covers, metres_between, offset
 from wardmark.functions.planar import KM2_PER_SQUARE_DEGREE
-from wardmark.geography import areas, density, incidents, lots, median_point, proximity, validation
+from wardmark.geography import areas, coordinates, density, incidents, lots, median_point, proximity, validation
 from wardmark.operators.layers import CD, PD
 from wardmark.operators.spatial_join import PolygonIndex
 from wardmark.sources.dataset import Dataset
@@ -122,6 +122,21 @@ def test_nearest_district(spark, cd_index):
     ]
 
 
+def test_coordinates_in_the_wrong_form_are_recovered(spark):
+    land = PolygonIndex.build(make.features(spark, [("CD", "1", [box(-74, 40, -73, 41)])]))
+    wrong = {
+        "unsigned": (73.875, 40.75),
+        "swapped": (40.75, -73.875),
+        "swapped_unsigned": (40.75, 73.875),
+        "in_feet": (1_018_884.097, 212_546.598),
+    }
+    others = {"right": (-73.875, 40.75), "zero": (0.0, 0.0), "half": (73.875, None), "huge": (np.inf, 1e300)}
+    rows = [request(name, {"lon": lon, "lat": lat}) for name, (lon, lat) in {**wrong, **others}.items()]
+    assert sorted(coordinates.recover_coordinates(make.requests(spark, rows * 2), land).collect()) == [
+        (name, *wrong[name], name, pytest.approx(-73.875), pytest.approx(40.75), "1") for name in sorted(wrong)
+    ]
+
+
 @pytest.mark.parametrize("max_spot_pairs", [10_000, 4], ids=["spot_by_spot", "by_splitting"])
 def test_incidents_match_comparing_all_pairs(spark, max_spot_pairs):
     chance, rows = random.Random(9), []

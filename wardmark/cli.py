@@ -19,8 +19,11 @@ _SHARED_OPTIONS = {
     "--request-table": {"help": f"take the requests from this table at ${commands.JDBC_URL}, not from --data"},
     "--merge-into": {"help": f"also merge the run's tags into this table at ${commands.JDBC_URL}"},
     "--as-of": {"type": datetime.fromisoformat, "help": "the job's local time; by default now"},
+    "--every": {"help": 'keep running at this interval, such as "1 minute"; by default catch up and end'},
+    "--files-per-batch": {"type": int, "default": 1000},
 }
 _TAGGING_OPTIONS = ("--data", "--warehouse", "--boundaries")
+_STREAM_OPTIONS = ("--every", "--files-per-batch")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -71,11 +74,14 @@ def build_parser() -> argparse.ArgumentParser:
     command(commands.import_membership, "--data", "--warehouse")
     command(commands.export_membership, "--warehouse").add_argument("path", help="a new Parquet folder")
 
-    watch = command(commands.watch, *_TAGGING_OPTIONS)
+    watch = command(commands.watch, *_TAGGING_OPTIONS, *_STREAM_OPTIONS)
     watch.add_argument("job", choices=commands.STREAMING_JOBS)
     watch.add_argument("folder", help="where the job's input files land")
-    watch.add_argument("--every", help='keep running at this interval, such as "1 minute"')
-    watch.add_argument("--files-per-batch", type=int, default=1000)
+
+    staging = command(commands.watch_staging, "--warehouse", "--as-of", *_STREAM_OPTIONS)
+    staging.add_argument("folder", help="where request files land")
+    staging.add_argument("staged_folder", help="where staged tags land")
+    staging.add_argument("watch_from", type=datetime.fromisoformat, help="the earliest closing time to watch")
 
     query = command(commands.query, "--data", "--as-of")
     query.add_argument("name", choices=sorted(dataset_queries()), metavar="name", help="one of %(choices)s")

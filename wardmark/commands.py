@@ -197,6 +197,16 @@ def watch(context: Context) -> None:
     job.awaitTermination()
 
 
+def watch_staging(context: Context) -> None:
+    """Match arriving closings with arriving staged tags, and keep a table of the overdue requests."""
+    options = context.options
+    requests = context.stream("service_requests")
+    staged = stream_table(context.spark, "staged_tags", options.staged_folder, options.files_per_batch)
+    watch_from, until = options.watch_from, context.as_of
+    job = freshness.stream_staging_delay(context.warehouse, requests, staged, watch_from, until, options.every)
+    job.awaitTermination()
+
+
 def query(context: Context) -> None:
     """Run an audit, a report, an analysis or a trial of a job on a dataset."""
     run = dataset_queries()[context.options.name]

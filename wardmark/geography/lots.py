@@ -56,6 +56,23 @@ def tag_by_known_lot(requests: DataFrame, index: PolygonIndex) -> DataFrame:
     return membership_rows(spread_join(unplaced, usual_points, ["bbl"]), index).distinct()
 
 
+def lot_versus_polygon(requests: DataFrame, lots: DataFrame) -> DataFrame:
+    """The located requests that name a mapped lot but have no point on it.
+
+    ``found_bbl`` is the least lot that they do lie on, or null.
+    """
+    index = PolygonIndex.build(distinct_geometries(lots))
+    mapped = index.districts().selectExpr("geoid AS bbl")
+    named = checkpoint(spread_join(make_points(requests, "bbl").dropna(), mapped, ["bbl"], "left_semi"))
+    return (
+        index.tag(named, keep_unmatched=True)
+        .groupBy("sr_number", "bbl")
+        .agg(F.min("geoid").alias("found_bbl"), F.expr("count_if(geoid = bbl) AS agreements"))
+        .where("agreements = 0")
+        .drop("agreements")
+    )
+
+
 def dissolve_lots_to_blocks(lots: DataFrame, requests: DataFrame) -> DataFrame:
     """Group the lots connected through shared vertices into blocks, and count each block's requests."""
     lots = lots.withColumnRenamed("geoid", "bbl")

@@ -25,13 +25,14 @@ def nearest_district(requests: DataFrame, index: PolygonIndex, within_m: float =
     stranded = checkpoint(_stranded_points(make_points(requests), index.materialized()))
     least = F.min("distance_m").over(Window.partitionBy("sr_number"))
     nearest = (
-        edges_within(stranded, edges(index.features, "geoid"), within_m)
+        edges_within(stranded, edges(index.features, "geoid"), within_m + TIE_M)
         .groupBy("sr_number", "geoid")
         .agg(F.min("distance_m").alias("distance_m"))
         .withColumn("excess_m", F.col("distance_m") - least)
         .where(F.col("excess_m") <= TIE_M)
         .groupBy("sr_number")
         .agg(F.min("geoid").alias("geoid"), F.min("distance_m").alias("distance_m"))
+        .where(F.col("distance_m") <= within_m)
     )
     return stranded.select("sr_number").distinct().join(nearest, "sr_number", "left")
 
@@ -51,6 +52,21 @@ def requests_near_districts(requests: DataFrame, index: PolygonIndex, within_m:
     return index.districts().join(counts, DISTRICT_COLUMNS, "left").fillna(0)
 
 
+def border_requests(requests: DataFrame, index: PolygonIndex, within_m: float = 25) -> DataFrame:
+    """Per district of one layer and ``neighbour``, its requests within ``within_m`` of that neighbour.
+
+    These are the tags that a geocoding error of that size could have flipped.
+    """
+    neighbours = edges(index.features, "geoid").withColumnRenamed("geoid", "neighbour")
+    close = edges_within(make_points(requests), neighbours, within_m, index.cells_per_degree)
+    return (
+        index.tag(close.select("sr_number", "lon", "lat", "neighbour"))
+        .where("geoid != neighbour")
+        .groupBy("geoid", "neighbour")
+        .agg(F.count_distinct("sr_number").alias("requests"))
+    )
+
+
 def _stranded_points(points: DataFrame, index: PolygonIndex) -> DataFrame:
     """The points of requests that have no covered point. Only those with an uncovered one are shuffled."""
     outside = index.tag(points, keep_unmatched=True).where("geoid IS NULL").select(*points.columns)

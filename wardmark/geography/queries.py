@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardmark.geography import areas, density, incidents, lots, median_point, proximity, topology, validation
+from wardmark.geography import (
+    areas,
+    coordinates,
+    density,
+    incidents,
+    lots,
+    median_point,
+    proximity,
+    topology,
+    validation,
+)
 from wardmark.operators.layers import BID, CD, DISTRICT_LAYERS, EBC, LOT, PD, with_rings_as_json
 from wardmark.sinks.warehouse import Warehouse
 from wardmark.sources.dataset import Dataset
@@ -50,6 +60,12 @@ def tag_by_known_lot(spark: SparkSession, data_dir: str) -> DataFrame:
     return lots.tag_by_known_lot(data.requests, data.index())
 
 
+def lot_versus_polygon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests whose coordinates are not on the lot noted at intake."""
+    data = Dataset(spark, data_dir)
+    return lots.lot_versus_polygon(data.requests, data.features(LOT))
+
+
 def dissolve_lots_to_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each land lot with its city block and that block's size and requests."""
     data = Dataset(spark, data_dir)
@@ -68,6 +84,18 @@ def requests_near_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     return proximity.requests_near_districts(data.requests, data.index(BID, EBC))
 
 
+def border_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each community district's requests lie within 25 m of each neighbour."""
+    data = Dataset(spark, data_dir)
+    return proximity.border_requests(data.requests, data.index(CD))
+
+
+def recover_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrected points for the requests whose coordinates are unsigned, swapped or in feet."""
+    data = Dataset(spark, data_dir)
+    return coordinates.recover_coordinates(data.requests, data.index(CD))
+
+
 def incident_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request with the incident that it reports."""
     return incidents.incident_groups(Dataset(spark, data_dir).requests)

@@ -22,16 +22,14 @@ def with_position(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     numbered = checkpoint(
         ordered.withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
-    # One row per shuffle partition, which bounds both the window and the broadcast.
-    rows_before = F.sum("size").over(Window.orderBy("_part")) - F.col("size")
-    offsets = (
-        numbered.groupBy("_part")
-        .agg(F.count("*").alias("size"), F.min("_id").alias("first_id"))
-        .select("_part", (rows_before - F.col("first_id") + 1).alias("_offset"))
-    )
-    return numbered.join(F.broadcast(offsets), "_part").select(
-        *rows.columns, (F.col("_id") + F.col("_offset")).alias("position")
-    )
+    # One row per shuffle partition. Within a partition the ids are consecutive.
+    partitions = numbered.groupBy("_part").agg(F.count("*"), F.min("_id")).collect()
+    offsets, next_position = [0] * (max((row[0] for row in partitions), default=0) + 1), 1
+    for part, size, first_id in sorted(partitions):
+        offsets[part] = next_position - first_id
+        next_position += size
+    offset = F.expr(f"array({', '.join(f'{value}L' for value in offsets)})[_part]")
+    return numbered.select(*rows.columns, (F.col("_id") + offset).alias("position"))
 
 
 def order_statistics(

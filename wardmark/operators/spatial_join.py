@@ -123,8 +123,8 @@ class PolygonIndex:
         return cls(stored, _cut(edges(stored, *FEATURE_KEY), scale, is_broadcast), scale, is_broadcast)
 
     def with_edges(self, adjusted: DataFrame) -> PolygonIndex:
-        """The index of the same features after their closed outlines were nudged or subdivided."""
-        return replace(self, tiles=_cut(adjusted, self.cells_per_degree, self.is_broadcast))
+        """The index on the same grid of other closed outlines. Their size is unknown, so it is shuffled."""
+        return replace(self, tiles=_cut(adjusted, self.cells_per_degree, is_broadcast=False), is_broadcast=False)
 
     def materialized(self) -> PolygonIndex:
         """The same index with its tiles stored, for jobs that tag more than once."""

@@ -10,6 +10,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardmark.operators.filters import closed_since
 from wardmark.operators.layers import CD, EBC
 from wardmark.plans import backfill as backfill_job
 from wardmark.plans import change_feed, exports, history, merge, refresh, repair, upkeep
@@ -24,6 +25,16 @@ def refresh_rolling(spark: SparkSession, data_dir: str, as_of: datetime = DEFAUL
     return warehouse.membership().read()
 
 
+def run_row_counts(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """What the nightly job would stage: its request rows, those with a point, and their tags."""
+    data = Dataset(spark, data_dir)
+    taken = closed_since(data.requests, as_of)
+    run = refresh.stage_tags(Warehouse.trial(spark), taken, data.index(), refresh.ROLLING_PERIOD)
+    return run.tags.selectExpr(
+        f"{run.request_rows}L AS request_rows", f"{run.point_rows}L AS point_rows", "count(*) AS tag_rows"
+    )
+
+
 def refresh_month(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 3) -> DataFrame:
     """The membership table after one month's closings are tagged."""
     data, warehouse = _with_membership(spark, data_dir)

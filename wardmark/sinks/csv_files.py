@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from wardmark.filesystem import FileSystem
 from wardmark.scratch import scratch_path
+from wardmark.session import SMALL_FILE_SETTINGS, overridden
 
 _FORMAT = {
     "header": True,
@@ -38,7 +39,9 @@ def write_csv_partitions(rows: DataFrame, folder: str, by: Sequence[str], keep_o
     Rebalancing gives a small subfolder a single file and splits a large one across tasks.
     """
     writer = _writer(rows.hint("rebalance", *by)).partitionBy(*by)
-    writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").csv(folder)
+    # Opening files is the cost here, so small partitions must not be merged into a single task.
+    with overridden(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").csv(folder)
 
 
 def write_csv_file(summary: DataFrame, path: str) -> None:
@@ -52,7 +55,9 @@ def write_csv_file(summary: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
     """Read an export back. ``schema`` ends with the columns that its subfolders are named by."""
-    return spark.read.schema(schema).options(**_FORMAT, multiLine=True, nullValue=_UNUSED_NULL_MARKER).csv(path)
+    reader = spark.read.schema(schema).options(**_FORMAT, multiLine=True, nullValue=_UNUSED_NULL_MARKER)
+    with overridden(spark, SMALL_FILE_SETTINGS):
+        return reader.csv(path)
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:

@@ -40,7 +40,7 @@ class Warehouse:
         """The membership table.
 
         ``origin`` declares one more column, such as ``run_id bigint``, in which a job notes where
-        its rows came from. It reads as null for the rows that other jobs wrote.
+        its rows came from. It reads as null for the rows that other jobs wrote or rewrote.
         """
         return self.table("membership", f"{schemas.TAGS}, {origin}" if origin else schemas.TAGS, MERGE_KEY)
 

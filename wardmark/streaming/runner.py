@@ -1,7 +1,8 @@
 """Starting a streaming job so that it can be stopped and resumed.
 
-No job uses a watermark, because rows can arrive any time late and none may be dropped. A batch that
-is delivered again after a stop leaves the stored tables as if it had been delivered once.
+No job uses a watermark, because rows can arrive any time late and none may be dropped. State
+therefore only grows, and belongs in RocksDB; see ``session.RECOMMENDED_SETTINGS``. A batch that is
+delivered again after a stop leaves the stored tables as if it had been delivered once.
 """
 
 from __future__ import annotations
