@@ -21,7 +21,7 @@ def run(spark, warehouse, tmp_path):
         "service_requests": REQUESTS,
         "request_changes": [change(1, "old", op="D")],
         "district_tags": [("orphan", "CD", "101")],
-        "layer_cd": [{"boro_cd": float(geoid), "crs": "EPSG:4326", "rings": rings} for _, geoid, rings in make.TOWN[:2]],
+        "layer_cd": [(float(geoid), None, None, "EPSG:4326", rings) for _, geoid, rings in make.TOWN[:2]],
     }
     for name, schema in schemas.TABLES.items():
         pq.write_table(make.arrow_table(schema, rows.get(name, [])), tmp_path / f"{name}.parquet")

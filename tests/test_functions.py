@@ -71,7 +71,8 @@ def test_hours_follow_the_wall_clock_through_a_daylight_saving_gap(spark):
     def since_midnight(moment):
         return clock.hours_between(clock.local_time(at("2024-03-10")), moment)
 
-    assert evaluate(spark, since_midnight, "timestamp_ntz", [at("2024-03-10 02:30"), at("2024-03-10 04:00")]) == [2.5, 4]
+    moments = [at("2024-03-10 02:30"), at("2024-03-10 04:00")]
+    assert evaluate(spark, since_midnight, "timestamp_ntz", moments) == [2.5, 4]
 
 
 def test_time_slots_are_as_long_before_1970_as_after(spark):

@@ -57,7 +57,8 @@ def test_a_day_without_requests_exports_only_the_header(spark, warehouse):
 
 
 def test_redoing_a_month_replaces_only_its_own_export(spark, warehouse, town):
-    january, march = request("january", PROGRAMME, closed="2024-01-15"), request("march", PROGRAMME, closed="2024-03-01")
+    january = request("january", PROGRAMME, closed="2024-01-15")
+    march = request("march", PROGRAMME, closed="2024-03-01")
     for month, rows in ((1, [january, march]), (3, [january, march]), (1, [march])):
         refresh_month(warehouse, make.requests(spark, rows), town, 2024, month)
     assert bag(exports.read_layer_tags(warehouse)) == bag([("2024-3", "march", "EBC", "7")])

@@ -129,7 +129,7 @@ def test_learned_sections_place_held_out_points(spark):
     chance = np.random.default_rng(16)
 
     def true_section(lon, lat):
-        """A round section in the middle of four concave ones."""
+        """A circular section in the middle of four concave ones."""
         return np.where(np.hypot(lon - 1.05, lat - 1.05) < 0.025, 4, (lon > 1.05) + 2 * (lat > 1.05))
 
     training, held_out = chance.uniform(1, 1.1, (2, 2, 3000))

@@ -86,7 +86,9 @@ def test_the_backlog_forgets_earlier_states(warehouse, feed, cd_index):
     def start():
         return changes.stream_open_backlog(warehouse, feed.stream, cd_index)
 
-    feed.land(change(1, "a", WEST, created="2020-01-01"), change(2, "b", WEST, created="2024-01-01"), change(3, "c", EAST))
+    feed.land(
+        change(1, "a", WEST, created="2020-01-01"), change(2, "b", WEST, created="2024-01-01"), change(3, "c", EAST)
+    )
     start().awaitTermination()
     assert bag(changes.read_live_backlog(warehouse)) == bag([("101", 2, 0, at("2020-01-01")), ("102", 1, 0, None)])
 
@@ -128,7 +130,11 @@ def test_a_late_staging_clears_an_overdue_request(spark, warehouse, requests, tm
     run_with_a_stop(start)
     assert bag(freshness.overdue_table(warehouse).read()) == bag([("b", closed)])
     assert bag(freshness.read_staging_delays(warehouse)) == bag(
-        [("a", closed, at("2025-01-12 06:00"), False), ("b", closed, None, True), ("c", closed, at("2025-01-11"), False)]
+        [
+            ("a", closed, at("2025-01-12 06:00"), False),
+            ("b", closed, None, True),
+            ("c", closed, at("2025-01-11"), False),
+        ]
     )
 
 

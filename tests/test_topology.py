@@ -1,7 +1,6 @@
 import random
 
 import numpy as np
-import pytest
 
 from tests.support import builders as make
 from tests.support.builders import bag, box
@@ -66,8 +65,9 @@ def test_scribbles_end_up_covering_the_same_ground_exactly_once(spark):
 def test_outlines_cover_exactly_their_cells(spark):
     owners = np.random.default_rng(13).choice(["a", "b"], (12, 12), p=[0.7, 0.3])
     cells = [(x - 6, y - 6, str(owner)) for (x, y), owner in np.ndenumerate(owners)]
-    found = dict(cell_outlines(make.table(spark, "cell_x int, cell_y int, geoid string", cells), ["geoid"], 4).collect())
+    frame = make.table(spark, "cell_x int, cell_y int, geoid string", cells)
+    found = dict(cell_outlines(frame, ["geoid"], cells_per_degree=4).collect())
     lons, lats = (np.indices(owners.shape) - 5.5) / 4
     for geoid in "ab":
-        assert covers(found[geoid], lons, lats) == pytest.approx(owners == geoid)
+        assert np.array_equal(covers(found[geoid], lons, lats), owners == geoid)
         assert all(ring[0] == ring[-1] and len(set(ring)) == len(ring) - 1 for ring in found[geoid])

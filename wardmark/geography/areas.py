@@ -31,7 +31,8 @@ def district_request_density(requests: DataFrame, features: DataFrame) -> DataFr
         .where(F.col("area") > _NEGLIGIBLE_AREA)
         .select(*DISTRICT_COLUMNS, (F.col("area") * KM2_PER_SQUARE_DEGREE).alias("area_km2"))
     )
-    counts = membership_rows(requests, index).groupBy(*DISTRICT_COLUMNS).agg(F.count_distinct("sr_number").alias("requests"))
+    tags = membership_rows(requests, index)
+    counts = tags.groupBy(*DISTRICT_COLUMNS).agg(F.count_distinct("sr_number").alias("requests"))
     return (
         index.districts()
         .join(areas, DISTRICT_COLUMNS, "left")

@@ -112,10 +112,9 @@ def _cut_edges(outline: DataFrame, cuts: DataFrame) -> DataFrame:
         .withColumns({"next_x": F.lead("x").over(along), "next_y": F.lead("y").over(along)})
         .where("next_x IS NOT NULL")
     )
-    replaced = spread_join(outline, links, _LINE, "left").select(
-        *FEATURE_KEY, *(F.coalesce(new, old).alias(old) for new, old in zip(("x", "y", "next_x", "next_y"), EDGE_COLUMNS))
-    )
-    return _undirected(replaced)
+    link_ends = dict(zip(EDGE_COLUMNS, ("x", "y", "next_x", "next_y")))
+    new_ends = (F.coalesce(link_end, end).alias(end) for end, link_end in link_ends.items())
+    return _undirected(spread_join(outline, links, _LINE, "left").select(*FEATURE_KEY, *new_ends))
 
 
 def _owned_borders(outline: DataFrame, index: PolygonIndex) -> DataFrame:

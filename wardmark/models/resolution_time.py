@@ -69,7 +69,8 @@ def predict_resolution_time(
 
 def _cases(requests: DataFrame, index: PolygonIndex) -> DataFrame:
     """One row per request, with its duration and the ``intake`` fields of its earliest row."""
-    rows = index.tag(project_points(requests, "created_date", "closed_date", "customer_ct", "agency"), keep_unmatched=True)
+    points = project_points(requests, "created_date", "closed_date", "customer_ct", "agency")
+    rows = index.tag(points, keep_unmatched=True)
     intake = F.when(F.col("created_date").isNotNull(), F.struct("created_date", "customer_ct", "agency"))
     per_request = rows.groupBy("sr_number").agg(
         F.min("created_date").alias("created_date"),

@@ -63,7 +63,9 @@ def forecast_district_volume(
         )
     )
     scores = forecasts.selectExpr(
-        "sum(actual) AS actual", "sum(abs(actual - forecast)) AS error", "sum(abs(actual - repeated)) AS last_week_error"
+        "sum(actual) AS actual",
+        "sum(abs(actual - forecast)) AS error",
+        "sum(abs(actual - repeated)) AS last_week_error",
     )
     return report(warehouse, MODEL, forecasts.drop("repeated"), scores)
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardmark.operators.ranking import with_position
-from wardmark.operators.skew import spread_join
+from wardmark.operators.skew import lookup_join, spread_join
+from wardmark.scratch import checkpoint
 from wardmark.sources.schemas import TAG_COLUMNS
 
 # A merge replaces a request's tags one layer at a time.
@@ -35,8 +36,18 @@ def with_stored_districts(requests: DataFrame, tags: DataFrame) -> DataFrame:
 
 
 def missing_tags(stored: DataFrame, staged: DataFrame) -> DataFrame:
-    """The staged tags that are not stored yet."""
-    return distinct_tags(staged).join(distinct_tags(stored), TAG_COLUMNS, "left_anti")
+    """The staged tags that are not stored yet. A small batch is looked up without shuffling ``stored``."""
+    staged = checkpoint(distinct_tags(staged))
+    present = lookup_join(stored.select(*TAG_COLUMNS), staged, TAG_COLUMNS, "left_semi")
+    return staged.join(present.distinct(), TAG_COLUMNS, "left_anti")
+
+
+def not_superseded(tags: DataFrame, stored: DataFrame, version: str) -> DataFrame:
+    """Those of ``latest_tags`` whose request and layer are not already stored from a greater ``version``."""
+    tags = checkpoint(tags)
+    offered = tags.select(*MERGE_KEY, F.col(version).alias("_offered"))
+    newer = lookup_join(stored, offered, MERGE_KEY, "left_semi", F.col(version) > F.col("_offered"))
+    return tags.join(newer, list(MERGE_KEY), "left_anti")
 
 
 def latest_tags(tags: DataFrame, version: str) -> DataFrame:

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardmark.operators.membership import MERGE_KEY, distinct_tags, latest_tags, missing_tags
+from wardmark.operators.membership import distinct_tags, latest_tags, missing_tags, not_superseded
 from wardmark.sinks.table import StoredTable
 from wardmark.sinks.warehouse import Warehouse
 
@@ -51,13 +51,6 @@ def replay_staged_runs(warehouse: Warehouse, staged: DataFrame, runs_per_merge:
     return table
 
 
-def not_superseded(tags: DataFrame, stored: DataFrame, version: str) -> DataFrame:
-    """The tags whose request and layer are not already stored from a greater ``version``."""
-    newest = stored.where(F.col(version).isNotNull()).groupBy(*MERGE_KEY).agg(F.max(version).alias("_stored"))
-    is_current = F.col("_stored").isNull() | (F.col(version) >= F.col("_stored"))
-    return tags.join(newest, list(MERGE_KEY), "left").where(is_current).drop("_stored")
-
-
 def _waiting_runs(staged: DataFrame, applied: list[int], count: int) -> list[int]:
     waiting = staged.where(~F.col("run_id").isin(applied)).select("run_id").distinct()
     return [row.run_id for row in waiting.orderBy("run_id").take(count)]

@@ -36,8 +36,10 @@ def named_district_counts(tags: DataFrame, features: DataFrame) -> DataFrame:
     """
     has_lookup = F.col("type").isin([spec.type for spec in NAMED_LAYERS])
     district = ["type", strip_text(F.col("geoid")).alias("geoid")]
-    names = features.where(has_lookup).groupBy(*district).agg(F.min("name").alias("name"), F.lit(True).alias("known"))
-    counts = complete_tags(tags).where(has_lookup).groupBy(*district).agg(F.count_distinct("sr_number").alias("requests"))
+    layer_side = features.where(has_lookup).groupBy(*district)
+    stored_side = complete_tags(tags).where(has_lookup).groupBy(*district)
+    names = layer_side.agg(F.min("name").alias("name"), F.lit(True).alias("known"))
+    counts = stored_side.agg(F.count_distinct("sr_number").alias("requests"))
     return (
         names.join(counts, DISTRICT_COLUMNS, "full")
         .fillna({"known": False, "requests": 0})

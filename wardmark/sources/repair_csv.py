@@ -1,7 +1,7 @@
 """Hand-made CSV files that list requests to tag again.
 
 Every file has its own column order, whereas Spark's CSV reader applies one header to all files. So
-the files are split with regular expressions instead: in the JVM, in one scan and without a shuffle.
+the files are split with regular expressions instead: in the JVM and in one scan.
 """
 
 from __future__ import annotations
@@ -19,9 +19,11 @@ _QUOTED = r'"((?:[^"]++|"")*+)"'
 _FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*+"
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 _PLAIN_DECIMAL = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++) *+\z"
-_TASKS_PER_CORE = 2
 _BYTE_ORDER_MARK = "\ufeff"
 
+_TASKS_PER_CORE = 2
+_RECORDS_PER_CHUNK = 10_000
+
 
 def scan_requests_csv(spark: SparkSession, path: str) -> DataFrame:
     """The records of a repair file, or of a folder of them, as ``parse_repair_files`` gives them."""
@@ -36,38 +38,43 @@ def parse_repair_files(files: DataFrame) -> DataFrame:
     The verdict is the first that applies of ``no_id``, ``bad_number``, ``no_point`` and ``ok``. Ids
     stay untrimmed text. A file that lacks a needed column gives one row, number 0: ``bad_header``.
     """
-    text = F.ltrim(F.col("content").cast("string"), F.lit(_BYTE_ORDER_MARK))
-    # Left alone, Spark would start a task for every few dozen of these small files.
-    packed = files.coalesce(_TASKS_PER_CORE * files.sparkSession.sparkContext.defaultParallelism)
-    split = packed.select("file_name", F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
-
-    header = F.transform(_fields(F.get("records", 0)), _unquoted)
-    places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in NEEDED_COLUMNS))
-    is_sound = F.array_min("places") >= 0
-    records = (
-        split.withColumn("header", header)
-        .withColumn("places", places)
-        .select("file_name", "places", F.posexplode_outer(F.when(is_sound, F.col("records"))))
-        .where("pos IS NULL OR pos > 0")
-        .select("file_name", "places", "pos", _fields(F.col("col")).alias("fields"))
-    )
-
     raw_id, raw_lat, raw_lon = (_unquoted(F.get("fields", F.col("places")[n])) for n in range(3))
-    texts = records.withColumns({"raw_id": raw_id, "raw_lat": raw_lat, "raw_lon": raw_lon})
-    values = texts.withColumns(
-        {"sr_number": _present("raw_id"), "lat": _number("raw_lat"), "lon": _number("raw_lon")}
+    values = (
+        _split_records(files)
+        .withColumn("fields", _fields(F.col("record")))
+        .withColumns({"raw_id": raw_id, "raw_lat": raw_lat, "raw_lon": raw_lon})
+        .withColumns({"sr_number": _present("raw_id"), "lat": _number("raw_lat"), "lon": _number("raw_lon")})
     )
     no_lat, no_lon = F.col("lat").isNull(), F.col("lon").isNull()
     garbled = (no_lat & _present("raw_lat").isNotNull()) | (no_lon & _present("raw_lon").isNotNull())
     verdict = (
-        F.when(F.col("pos").isNull(), "bad_header")
+        F.when(F.col("record_no") == 0, "bad_header")
         .when(F.col("sr_number").isNull(), "no_id")
         .when(garbled, "bad_number")
         .when(no_lat | no_lon, "no_point")
         .otherwise("ok")
     )
-    record_no = F.coalesce("pos", F.lit(0)).cast("bigint").alias("record_no")
-    return values.select("file_name", record_no, "sr_number", "lat", "lon", verdict.alias("verdict"))
+    return values.select("file_name", "record_no", "sr_number", "lat", "lon", verdict.alias("verdict"))
+
+
+def _split_records(files: DataFrame) -> DataFrame:
+    """The text of each ``record``, with the ``places`` of the needed columns in its file's header."""
+    text = F.ltrim(F.col("content").cast("string"), F.lit(_BYTE_ORDER_MARK))
+    places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in NEEDED_COLUMNS))
+    usable_records = F.when(F.array_min("places") >= 0, F.col("records"))
+
+    # Spark would start a task for every few dozen small files, and leave a large one to a single task.
+    tasks = _TASKS_PER_CORE * files.sparkSession.sparkContext.defaultParallelism
+    return (
+        files.coalesce(tasks)
+        .select("file_name", F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
+        .withColumn("header", F.transform(_fields(F.get("records", 0)), _unquoted))
+        .withColumn("places", places)
+        .select("file_name", "places", F.posexplode_outer(usable_records).alias("position", "record"))
+        .where("position IS NULL OR position > 0")
+        .withColumn("record_no", F.expr("bigint(coalesce(position, 0))"))
+        .repartition("file_name", F.expr(f"record_no div {_RECORDS_PER_CHUNK}"))
+    )
 
 
 def _fields(record: Column) -> Column:

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wardmark.operators.membership import latest_tags
+from wardmark.operators.membership import latest_tags, not_superseded
 from wardmark.operators.spatial_join import PolygonIndex
 from wardmark.operators.tagging import membership_rows
-from wardmark.plans.merge import not_superseded
 from wardmark.plans.repair import screen_records
 from wardmark.sinks.table import StoredTable
 from wardmark.sinks.warehouse import Warehouse
