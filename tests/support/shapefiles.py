@@ -5,6 +5,8 @@ import struct
 import zipfile
 from itertools import accumulate
 
+from tests.support.builders import box
+
 _DEGREES = 'PRIMEM["Greenwich",0.0],UNIT["Degree",0.0174532925199433]'
 NAD83_PRJ = f'GEOGCS["Any",DATUM["D_North_American_1983",SPHEROID["GRS_1980",6378137.0,298.257222101]],{_DEGREES}]'
 WGS84_PRJ = f'GEOGCS["Any",DATUM["D_WGS_1984",SPHEROID["WGS_1984",6378137.0,298.257223563]],{_DEGREES}]'
@@ -16,6 +18,22 @@ STATE_PLANE_PRJ = (
 )
 _FIELD_WIDTH = 24
 
+CITY = [box(-74, 40, -73, 41), box(-73.5, 40.25, -73.25, 40.5)]
+IN_FEET = [[(984_250, 0), (1_100_000, 300_000), (984_250, 300_000)]]
+
+
+def edition(**replaced):
+    """A delivery of all five layers, with any of them replaced."""
+    bid = {"BIDID": "7", "BID": "Café Row", "borough": "North", "created": "2010-01-01", "modified": ""}
+    sets = {
+        "bid": shapefile([(bid, IN_FEET), (bid, None)], STATE_PLANE_PRJ, encoding="1252"),
+        "cbd": shapefile([({"SDNAME": "Core", "sdlbl": "C1\N{NO-BREAK SPACE}"}, CITY)]),
+        "cd": shapefile([({"boro_cd": "  101.00000"}, CITY)], WGS84_PRJ),
+        "pd": shapefile([({"precinct": "9.0"}, CITY)]),
+        "ebc": zipped(shapefile([({"objectid": "3"}, IN_FEET), ({"objectid": "4"}, None)], STATE_PLANE_PRJ)),
+    }
+    return {**sets, **replaced}
+
 
 def shapefile(records, prj=NAD83_PRJ, encoding="UTF-8"):
     """The files of a set by extension. Each record is its attributes and its rings, or None for a null shape."""

@@ -3,29 +3,14 @@ from pathlib import Path
 import pytest
 
 from tests.support import builders as make
-from tests.support.builders import AS_OF, bag, box, request
-from tests.support.shapefiles import NAD83_PRJ, STATE_PLANE_PRJ, WGS84_PRJ, deliver, shapefile, zipped
+from tests.support.builders import AS_OF, bag, request
+from tests.support.shapefiles import CITY, NAD83_PRJ, STATE_PLANE_PRJ, WGS84_PRJ, deliver, edition, shapefile, zipped
 from wardmark.plans.dimensions import refresh_dimensions, stack_dimensions
 from wardmark.plans.refresh import refresh_from_boundary_files
 from wardmark.sources import boundaries
 from wardmark.sources.boundaries import BoundaryError
 from wardmark.sources.shapefile_format import UnusableSet, decode_set, identify_crs
 
-CITY = [box(-74, 40, -73, 41), box(-73.5, 40.25, -73.25, 40.5)]
-IN_FEET = [[(984_250, 0), (1_100_000, 300_000), (984_250, 300_000)]]
-
-
-def edition(**replaced):
-    bid = {"BIDID": "7", "BID": "Café Row", "borough": "North", "created": "2010-01-01", "modified": ""}
-    sets = {
-        "bid": shapefile([(bid, IN_FEET), (bid, None)], STATE_PLANE_PRJ, encoding="1252"),
-        "cbd": shapefile([({"SDNAME": "Core", "sdlbl": "C1\N{NO-BREAK SPACE}"}, CITY)]),
-        "cd": shapefile([({"boro_cd": "  101.00000"}, CITY)], WGS84_PRJ),
-        "pd": shapefile([({"precinct": "9.0"}, CITY)]),
-        "ebc": zipped(shapefile([({"objectid": "3"}, IN_FEET), ({"objectid": "4"}, None)], STATE_PLANE_PRJ)),
-    }
-    return {**sets, **replaced}
-
 
 @pytest.mark.parametrize(
     ("prj", "crs"),
@@ -54,6 +39,13 @@ def test_a_file_cut_short_anywhere_is_damaged(extension):
             decode_set({**files, extension: files[extension][:length]})
 
 
+@pytest.mark.parametrize("encoding", ["utf-8", "latin-1"])
+def test_an_undeclared_encoding_is_recognised(encoding):
+    files = shapefile([({"name": "Café"}, None)], encoding=encoding)
+    del files["cpg"]
+    assert decode_set(files)[1] == [{"name": "Café"}]
+
+
 def test_loose_sets_are_read_with_their_attributes_and_geometry(spark, tmp_path):
     features = boundaries.scan_layer_shapefile(spark, deliver(tmp_path, **edition()))
     assert features.where("type = 'CD'").first().rings == CITY

@@ -5,29 +5,43 @@ import pytest
 
 from tests.support import builders as make
 from tests.support.builders import EAST, WEST, bag, change, request
+from tests.support.shapefiles import deliver, edition
 from wardmark import commands
 from wardmark.cli import main
 from wardmark.sinks.database import replace_table
 from wardmark.sources import schemas
 from wardmark.sources.database import Database, scan_table
+from wardmark.streaming import arrivals, changes, episodes, freshness
 
-REQUESTS = [request("recent", WEST, "2025-01-18 09:00", "2025-01-19"), request("old", EAST, closed="2020-03-05")]
+TABLES = {
+    "service_requests": [
+        request("recent", WEST, "2025-01-18 09:00", "2025-01-18 10:00", bbl="1"),
+        request("old", EAST, closed="2020-03-05"),
+    ],
+    "request_changes": [change(1, "old", op="D"), change(2, "recent", WEST)],
+    "district_tags": [("orphan", "CD", "101")],
+    "staged_tags": [("recent", "CD", "101", 1, make.at("2025-01-19"))],
+    "layer_cd": [(float(geoid), None, None, "EPSG:4326", rings) for _, geoid, rings in make.TOWN[:2]],
+}
 
 
 @pytest.fixture
 def run(spark, warehouse, tmp_path):
     """Run a command on a small dataset."""
-    rows = {
-        "service_requests": REQUESTS,
-        "request_changes": [change(1, "old", op="D")],
-        "district_tags": [("orphan", "CD", "101")],
-        "layer_cd": [(float(geoid), None, None, "EPSG:4326", rings) for _, geoid, rings in make.TOWN[:2]],
-    }
     for name, schema in schemas.TABLES.items():
-        pq.write_table(make.arrow_table(schema, rows.get(name, [])), tmp_path / f"{name}.parquet")
+        folder = tmp_path / f"{name}.parquet"
+        folder.mkdir()
+        pq.write_table(make.arrow_table(schema, TABLES.get(name, [])), folder / "part.parquet")
     return lambda *words: main([*words, "--data", str(tmp_path), "--warehouse", warehouse.folder])
 
 
+@pytest.fixture
+def database_url(monkeypatch):
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    monkeypatch.setenv(commands.JDBC_URL, url)
+    return url
+
+
 def test_a_warehouse_through_its_life(spark, warehouse, run, tmp_path, capsys):
     def stored():
         return sorted(row.sr_number for row in warehouse.membership().read().collect())
@@ -46,15 +60,55 @@ def test_a_warehouse_through_its_life(spark, warehouse, run, tmp_path, capsys):
     assert bag(spark.read.parquet(str(tmp_path / "out"))) == bag([("recent", "CD", "101")])
 
 
-def test_a_month_from_a_database_into_a_database(spark, run, monkeypatch):
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    monkeypatch.setenv(commands.JDBC_URL, url)
+def test_a_month_from_a_database_into_a_database(spark, run, database_url):
+    database = Database(database_url)
     rows = make.requests(spark, [request("in the database", EAST, closed="2020-03-05")])
-    replace_table(rows.toDF(*map(str.upper, rows.columns)), Database(url), "requests")
-    replace_table(make.tags(spark, []), Database(url, text_type="VARCHAR(40)"), "tags")
+    replace_table(rows.toDF(*map(str.upper, rows.columns)), database, "requests")
+    replace_table(make.tags(spark, []), Database(database_url, text_type="VARCHAR(40)"), "tags")
 
     run("refresh", "--year", "2020", "--month", "3", "--request-table", "requests", "--merge-into", "tags")
-    assert bag(scan_table(spark, Database(url), "tags", schemas.TAGS)) == bag([("in the database", "CD", "102")])
+    assert bag(scan_table(spark, database, "tags", schemas.TAGS)) == bag([("in the database", "CD", "102")])
+
+
+def test_each_way_of_catching_up(warehouse, run, tmp_path):
+    (tmp_path / "fix.csv").write_text("SR_NUMBER,LAT,LON\nby hand,0.5,0.5\n")
+    for count, words in enumerate([["replay"], ["repair", str(tmp_path / "fix.csv")], ["repair-untagged"]], start=1):
+        run(*words)
+        assert warehouse.membership().read().count() == count
+
+
+def test_a_delivery_is_checked_and_its_lookup_tables_are_published(spark, warehouse, tmp_path, database_url):
+    folder = deliver(tmp_path / "next", **edition(ebc={"zip": b"?"}))
+    with pytest.raises(SystemExit, match="ebc: bad_archive"):
+        main(["check-boundaries", folder])
+    main(["dimensions", folder, "--warehouse", warehouse.folder, "--to-database"])
+    table, columns = "business_improvement_district", "name string, modified string"
+    assert bag(scan_table(spark, Database(database_url), table, columns)) == {("Café Row", None): 2}
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "read"),
+    [
+        ("tags", "service_requests", arrivals.read_arrival_tags),
+        ("counts", "service_requests", arrivals.read_arrival_counts),
+        ("freshness", "service_requests", freshness.read_sliding_freshness),
+        ("episodes", "service_requests", episodes.read_lot_episodes),
+        ("membership", "request_changes", changes.read_live_membership),
+        ("backlog", "request_changes", changes.read_live_backlog),
+    ],
+)
+def test_a_streaming_job_catches_up_and_ends(warehouse, run, tmp_path, override, job, table, read):
+    override("spark.sql.shuffle.partitions", 2)
+    run("replay")
+    run("watch", job, str(tmp_path / f"{table}.parquet"))
+    assert not read(warehouse).isEmpty()
+
+
+def test_the_staging_watch_takes_two_folders(warehouse, run, tmp_path, override):
+    override("spark.sql.shuffle.partitions", 2)
+    folders = [str(tmp_path / f"{table}.parquet") for table in ("service_requests", "staged_tags")]
+    main(["watch-staging", *folders, "2020-01-01", "--warehouse", warehouse.folder, "--as-of", "2025-01-21"])
+    assert [row.sr_number for row in freshness.overdue_table(warehouse).read().collect()] == ["old"]
 
 
 def test_a_query_takes_the_clock_from_the_command_line(spark, run, tmp_path):

@@ -105,6 +105,13 @@ def test_a_stopped_backfill_ends_like_its_months_run_in_order(spark, warehouse,
         assert bag(exported) == bag([("2023-11", "moved"), ("2024-1", "last")])
 
 
+def test_a_redone_backfill_empties_the_export_of_a_month_that_lost_its_tags(spark, warehouse, town):
+    rows = make.requests(spark, [request(day, PROGRAMME, closed=day) for day in ("2024-01-05", "2024-02-05")])
+    backfill(warehouse, rows, town, date(2024, 1, 1), date(2024, 2, 1))
+    backfill(warehouse, rows, town.where("type != 'EBC'"), date(2024, 2, 1), date(2024, 2, 1))
+    assert bag(exports.read_layer_tags(warehouse)) == bag([("2024-1", "2024-01-05", "EBC", "7")])
+
+
 def test_a_repair_merges_what_it_can_and_reports_the_rest(spark, warehouse, town, tmp_path, caplog):
     file = tmp_path / "fix.csv"
     file.write_text("LON,LAT,SR_NUMBER\n1.5,0.5,007\nsee map,0.5,008\n")

@@ -38,13 +38,22 @@ def test_a_long_series_of_writes_matches_a_list(spark, table):
             assert bag(table.read()) == bag(expected)
 
 
-def test_a_small_upsert_leaves_the_stored_files_alone_and_a_large_one_folds_them(spark, table, override):
-    table.replace(make.table(spark, SCHEMA, [("a", 1), ("b", 1)]))
+@pytest.mark.parametrize("write", ["append", "upsert"])
+def test_many_small_writes_are_merged_without_touching_the_rest(spark, table, write):
+    rows = [(str(number), number) for number in range(20)]
+    table.replace(make.table(spark, SCHEMA, rows[:1]))
     original_files = set(table.read().inputFiles())
-    table.upsert(make.table(spark, SCHEMA, [("a", 2)]))
-    assert original_files < set(table.read().inputFiles())
+    for row in rows[1:]:
+        getattr(table, write)(make.table(spark, SCHEMA, [row]))
+    files = set(table.read().inputFiles())
+    assert original_files < files and len(files) < 10
+    assert bag(table.read()) == bag(rows)
+
 
-    override(tuning.PENDING_UPSERT_BYTES.setting, 0)
+def test_upserts_that_pile_up_are_folded_into_the_table(spark, table, override):
+    table.replace(make.table(spark, SCHEMA, [("a", 1), ("b", 1)]))
+    table.upsert(make.table(spark, SCHEMA, [("a", 2)]))
+    override(tuning.PENDING_WRITE_BYTES.setting, 0)
     table.upsert(make.table(spark, SCHEMA, [("c", 3)]))
     assert "Join" not in make.plan_of(table.read())
     assert bag(table.read()) == bag([("a", 2), ("b", 1), ("c", 3)])

@@ -11,6 +11,7 @@ from wardmark import commands
 from wardmark.catalog import dataset_queries
 from wardmark.operators.filters import LOOKBACK_DAYS
 from wardmark.session import build_session
+from wardmark.sources.boundaries import BoundaryError
 
 _SHARED_OPTIONS = {
     "--data": {"required": True, "help": "folder of input tables, each as <name>.parquet"},
@@ -33,7 +34,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error("--year and --month must be given together")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wardmark").setLevel(logging.INFO)
-    options.run(commands.Context(build_session(options.master), options))
+    try:
+        options.run(commands.Context(build_session(options.master), options))
+    except BoundaryError as error:
+        raise SystemExit(str(error)) from error
 
 
 def build_parser() -> argparse.ArgumentParser:

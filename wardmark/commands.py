@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 import os
 from argparse import Namespace
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property
 
@@ -36,7 +36,8 @@ JDBC_URL = "WARDMARK_JDBC_URL"
 JDBC_USER = "WARDMARK_JDBC_USER"
 JDBC_PASSWORD = "WARDMARK_JDBC_PASSWORD"
 
-_DATABASE_TEXT_TYPE = "VARCHAR(255)"
+# Some databases cannot compare columns of the type that Spark gives text by default.
+_STAGING_TEXT_TYPE = "VARCHAR(255)"
 
 
 @dataclass
@@ -63,7 +64,7 @@ class Context:
         url, user, password = map(os.environ.get, (JDBC_URL, JDBC_USER, JDBC_PASSWORD))
         if not url:
             raise SystemExit(f"{JDBC_URL} is not set")
-        return Database(url, user, password, text_type=_DATABASE_TEXT_TYPE)
+        return Database(url, user, password)
 
     def requests(self, closed_from: datetime, closed_until: datetime) -> DataFrame:
         if table := self.options.request_table:
@@ -220,5 +221,5 @@ def query(context: Context) -> None:
 
 def _merge_in_database(run: StagedRun, database: Database, target: str, job: str) -> None:
     staging = f"{target}_{job}_staging"
-    write_staging(run.tags, database, staging)
+    write_staging(run.tags, replace(database, text_type=_STAGING_TEXT_TYPE), staging)
     merge_staging(run.tags.sparkSession, database, staging, target)

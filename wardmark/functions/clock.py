@@ -34,6 +34,12 @@ def month_bounds(year: int, month: int) -> tuple[datetime, datetime]:
     return datetime(year, month, 1), datetime(year + month // 12, month % 12 + 1, 1)
 
 
+def months_from(first: date, last: date) -> list[tuple[int, int]]:
+    """The year and month of every month from that of ``first`` to that of ``last``."""
+    numbers = range(12 * first.year + first.month - 1, 12 * last.year + last.month)
+    return [(number // 12, number % 12 + 1) for number in numbers]
+
+
 def month_start(moment: Column) -> Column:
     return F.trunc(moment.cast("date"), "month")
 

@@ -25,7 +25,7 @@ SECTION_TYPE = "SECTION"
 
 _REACH_CELLS = 3
 _MIN_PART_SHARE = 0.2
-_COARSEST_GRID, _FINEST_GRID = 2.0**7, 2.0**11
+_COARSEST_GRID, _FINEST_GRID = 2.0**7, 2.0**10
 
 
 def infer_section_boundaries(requests: DataFrame, column: str = "sanitation_section") -> DataFrame:

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardmark.operators.ranking import with_position
+from wardmark.operators.ranking import keep_latest, with_position
 from wardmark.operators.skew import lookup_join, spread_join
 from wardmark.scratch import checkpoint
 from wardmark.sources.schemas import TAG_COLUMNS
@@ -59,12 +57,6 @@ def latest_tags(tags: DataFrame, version: str) -> DataFrame:
     return keep_latest(last_seen, MERGE_KEY, version)
 
 
-def keep_latest(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
-    """The rows that have their key's greatest ``version``. For inputs with few rows per key."""
-    latest = F.max(version).over(Window.partitionBy(*key))
-    return rows.withColumn("_latest", latest).where(F.col(version) == F.col("_latest")).drop("_latest")
-
-
 def sort_membership(tags: DataFrame) -> DataFrame:
     """Number all rows from 1 by request, geoid and type. All sort as text, with nulls last."""
     order = [F.asc_nulls_last(name) for name in ("sr_number", "geoid", "type")]

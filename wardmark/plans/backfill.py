@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import logging
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardmark.functions.clock import format_period, month_bounds, month_start
+from wardmark.functions.clock import format_period, month_bounds, month_start, months_from, period_label
 from wardmark.operators.filters import closed_between
 from wardmark.operators.membership import latest_tags
 from wardmark.operators.spatial_join import PolygonIndex
@@ -35,30 +35,23 @@ def backfill(
     exports are written first and its merge records the step as done, so a stopped run redoes at most
     one step. Pass ``resume=False`` to do a finished range again, such as after a boundary change.
     """
-    start, _ = month_bounds(first_month.year, first_month.month)
-    _, end = month_bounds(last_month.year, last_month.month)
-    if start >= end or months_per_step < 1:
+    months = months_from(first_month, last_month)
+    if not months or months_per_step < 1:
         raise ValueError("A backfill needs at least one month, and steps of at least one month")
 
     index = PolygonIndex.build(features).materialized()
     table = warehouse.membership(origin="period string")
-    job = f"backfill {first_month:%Y-%m} to {last_month:%Y-%m}"
-    if resume and (done_until := table.progress().get(job)):
-        start = datetime.fromisoformat(done_until)
+    job = f"months backfilled of {first_month:%Y-%m} to {last_month:%Y-%m}"
+    done = table.progress().get(job, 0) if resume else 0
 
     dated = requests.withColumn("month", month_start(F.col("closed_date")))
     period = format_period(F.col("month"))
-    while start < end:
-        step_end = min(end, _months_later(start, months_per_step))
-        tags = membership_rows(closed_between(dated, start, step_end), index, "month")
+    while step := months[done : done + months_per_step]:
+        (start, _), (_, end) = month_bounds(*step[0]), month_bounds(*step[-1])
+        tags = membership_rows(closed_between(dated, start, end), index, "month")
         staged = warehouse.save("staging/backfill", tags)
-        export_layer_tags(warehouse, staged.withColumn("period", period))
-        table.upsert(latest_tags(staged, "month").withColumn("period", period), {job: step_end.isoformat()})
-        log.info("Backfilled closings from %s until %s", start.date(), step_end.date())
-        start = step_end
+        export_layer_tags(warehouse, staged.withColumn("period", period), [period_label(*month) for month in step])
+        done += len(step)
+        table.upsert(latest_tags(staged, "month").withColumn("period", period), {job: done})
+        log.info("Backfilled %d of %d months", done, len(months))
     return table
-
-
-def _months_later(month: datetime, months: int) -> datetime:
-    years, month_index = divmod(month.month - 1 + months, 12)
-    return datetime(month.year + years, month_index + 1, 1)

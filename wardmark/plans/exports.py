@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -39,10 +40,20 @@ def export_daily_counts(
     return read_csv(warehouse.spark, path, counts.schema)
 
 
-def export_layer_tags(warehouse: Warehouse, tags: DataFrame, layer_type: str = EBC.type) -> None:
-    """Write one layer's tags as one export per ``period``. Periods not in ``tags`` stay as they are."""
-    rows = tags_of_type(tags, layer_type).select(*TAG_COLUMNS, "period")
-    write_csv_partitions(rows, _layer_folder(warehouse, layer_type), ["period"], keep_others=True)
+def export_layer_tags(
+    warehouse: Warehouse, tags: DataFrame, redone: Collection[str] = (), layer_type: str = EBC.type
+) -> None:
+    """Write one layer's tags as one export per ``period``.
+
+    The export of a period that has no tags stays as it is, or is emptied if it is among ``redone``.
+    """
+    rows, folder = tags_of_type(tags, layer_type).select(*TAG_COLUMNS, "period"), _layer_folder(warehouse, layer_type)
+    exported = {name.removeprefix("period=") for name in FileSystem(warehouse.spark, folder).names(folder)}
+    if replaced := exported.intersection(redone):
+        with_tags = rows.select("period").where(F.col("period").isin(*replaced)).distinct()
+        for period in replaced - {row.period for row in with_tags.collect()}:
+            export_period(warehouse, rows.limit(0), period, layer_type)
+    write_csv_partitions(rows, folder, ["period"], keep_others=True)
 
 
 def export_period(warehouse: Warehouse, tags: DataFrame, period: str, layer_type: str = EBC.type) -> None:

@@ -15,7 +15,7 @@ from wardmark.scratch import checkpoint
 from wardmark.sinks.warehouse import Warehouse
 from wardmark.sources.schemas import TAG_COLUMNS
 
-IDS_PER_BLOCK = 1 << 24
+IDS_PER_BLOCK = 1 << 20
 
 
 def write_membership_history(warehouse: Warehouse, changes: DataFrame, index: PolygonIndex) -> DataFrame:

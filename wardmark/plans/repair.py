@@ -54,7 +54,7 @@ def audit_repair_audit(warehouse: Warehouse, requests: DataFrame, features: Data
     write_csv(repair_file, folder)
     exported = read_csv(warehouse.spark, folder, repair_file.schema).toDF(*found.columns)
 
-    run = tag_and_merge(warehouse, exported, features, "repair")
+    run = tag_and_merge(warehouse, exported, features, "untagged")
 
     added = distinct_tags(run.tags).groupBy("sr_number").agg(F.count("*").alias("tags_added"))
     found_again = untagged_requests(requests.select("sr_number", "lat"), membership.read())

@@ -23,11 +23,11 @@ from pyspark.sql.types import StructType
 
 from wardmark import tuning
 from wardmark.filesystem import FileSystem
-from wardmark.operators.membership import keep_latest
+from wardmark.operators.ranking import keep_latest
 from wardmark.operators.skew import spread_join
 
 _MAX_FOLDERS = 16
-_MAX_UPSERT_SHARE = 0.25
+_MAX_PENDING_SHARE = 0.25
 
 
 @dataclass
@@ -67,8 +67,11 @@ class StoredTable:
     def append(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
         """Add ``rows``, keeping every stored row."""
         version = self._current()
-        if version.upserts or len(version.base) >= _MAX_FOLDERS:
+        oldest, added = version.base[:1], version.base[1:]
+        if version.upserts or self._have_piled_up(added, oldest):
             self._rewrite(version)
+        elif len(added) >= _MAX_FOLDERS:
+            version.base = [*oldest, self._write(self._scan(*added).hint("rebalance"))]
         version.base.append(self._write(rows))
         self._publish(version, progress)
 
@@ -76,24 +79,31 @@ class StoredTable:
         """Let ``rows`` replace all stored rows that have one of their keys.
 
         Only the new rows are written, and reads apply them. The table is rewritten once upserts
-        have piled up, so a small merge into a large table stays small.
+        add up to a good share of it, so a small merge into a large table stays small.
         """
         version = self._current()
         version.upserts.append(self._write(rows))
-        if len(version.upserts) > _MAX_FOLDERS or self._upserts_are_large(version):
+        if not version.base:
+            version.base, version.upserts = version.upserts, []
+        elif self._have_piled_up(version.upserts, version.base):
             self._rewrite(version)
+        elif len(version.upserts) > _MAX_FOLDERS:
+            version.upserts = [self._write(self._latest(version.upserts))]
         self._publish(version, progress)
 
     def _rows(self, version: _Version) -> DataFrame:
         base = self._scan(*version.base)
         if not version.upserts:
             return base
-        numbered = [self._scan(name).withColumn("_order", F.lit(n)) for n, name in enumerate(version.upserts)]
-        newer = reduce(DataFrame.unionByName, numbered)
-        latest = (keep_latest(newer, self.key, "_order") if len(numbered) > 1 else newer).drop("_order")
-        if not version.base:
-            return latest
-        return latest.unionByName(spread_join(base, newer.select(*self.key), self.key, "left_anti"))
+        replaced_keys = self._scan(*version.upserts).select(*self.key)
+        return self._latest(version.upserts).unionByName(spread_join(base, replaced_keys, self.key, "left_anti"))
+
+    def _latest(self, upserts: Sequence[str]) -> DataFrame:
+        """Each key's rows from the last of the upserts that has it."""
+        if len(upserts) == 1:
+            return self._scan(*upserts)
+        numbered = (self._scan(folder).withColumn("_order", F.lit(n)) for n, folder in enumerate(upserts))
+        return keep_latest(reduce(DataFrame.unionByName, numbered), self.key, "_order").drop("_order")
 
     def _scan(self, *folders: str) -> DataFrame:
         reader = self.spark.read.schema(self.schema)
@@ -108,12 +118,11 @@ class StoredTable:
     def _rewrite(self, version: _Version) -> None:
         version.base, version.upserts = [self._write(self._rows(version))], []
 
-    def _upserts_are_large(self, version: _Version) -> bool:
-        pending, settled = (
-            sum(self._files.size(f"{self.path}/{folder}") for folder in folders)
-            for folders in (version.upserts, version.base)
-        )
-        return pending > max(tuning.PENDING_UPSERT_BYTES.get(self.spark), _MAX_UPSERT_SHARE * settled)
+    def _have_piled_up(self, newer: Sequence[str], older: Sequence[str]) -> bool:
+        def size(folders: Sequence[str]) -> int:
+            return sum(self._files.size(f"{self.path}/{folder}") for folder in folders)
+
+        return size(newer) > max(tuning.PENDING_WRITE_BYTES.get(self.spark), _MAX_PENDING_SHARE * size(older))
 
     def _current(self) -> _Version:
         pointers = self._files.names(f"{self.path}/versions")

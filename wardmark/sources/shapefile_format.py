@@ -5,7 +5,6 @@ The layouts are those of the ESRI Shapefile Technical Description (1998) and of
 
 from __future__ import annotations
 
-import codecs
 import io
 import math
 import re
@@ -49,7 +48,8 @@ def decode_set(files: Mapping[str, bytes]) -> tuple[str | None, list[dict[str, s
         raise UnusableSet("incomplete")
     try:
         shapes = _read_shapes(files["shp"])
-        records = _read_attributes(files["dbf"], _encoding(files.get("cpg", b"")))
+        code_page = files.get("cpg", b"").decode("utf-8-sig").strip().removeprefix("ANSI ")
+        records = _read_attributes(files["dbf"], code_page)
     except (ValueError, LookupError, struct.error) as error:
         raise UnusableSet("damaged") from error
     if len(shapes) != len(records):
@@ -107,9 +107,14 @@ def _unzip(archive: bytes) -> dict[str, bytes]:
         raise UnusableSet("bad_archive") from error
 
 
-def _encoding(cpg: bytes) -> str:
-    declared = cpg.decode("utf-8-sig").strip().removeprefix("ANSI ") or "utf-8"
-    return codecs.lookup(f"cp{declared}" if declared.isdigit() else declared).name
+def _decode_text(raw: bytes, code_page: str) -> str:
+    """Text in the code page that the set declares, or else in UTF-8 or, failing that, Latin-1."""
+    if code_page:
+        return raw.decode(f"cp{code_page}" if code_page.isdigit() else code_page)
+    try:
+        return raw.decode("utf-8")
+    except UnicodeDecodeError:
+        return raw.decode("latin-1")
 
 
 def _read_shapes(shp: bytes) -> pa.Array:
@@ -142,7 +147,7 @@ def _read_shapes(shp: bytes) -> pa.Array:
     return pa.ListArray.from_arrays(record_ends, pa.ListArray.from_arrays(ring_ends, vertices))
 
 
-def _read_attributes(dbf: bytes, encoding: str) -> list[dict[str, str | None]]:
+def _read_attributes(dbf: bytes, code_page: str) -> list[dict[str, str | None]]:
     """Each record as text by lower-case name. Padding spaces go, and a blank is None."""
     count, header_bytes, record_bytes = struct.unpack_from("<4xIHH", dbf)
     fields, offset = {}, 1
@@ -150,14 +155,14 @@ def _read_attributes(dbf: bytes, encoding: str) -> list[dict[str, str | None]]:
         if dbf[start] == _DBF_END_OF_FIELDS:
             break
         name, width = struct.unpack_from("<11s5xB", dbf, start)
-        fields[name.partition(b"\0")[0].decode(encoding).lower()] = slice(offset, offset + width)
+        fields[_decode_text(name.partition(b"\0")[0], code_page).lower()] = slice(offset, offset + width)
         offset += width
     end = header_bytes + count * record_bytes
     if header_bytes <= _DBF_BLOCK_BYTES or offset > record_bytes or end > len(dbf):
         raise ValueError("not a whole .dbf file")
 
+    def value(raw: bytes) -> str | None:
+        return _decode_text(raw.rstrip(b"\0"), code_page).strip(" ") or None
+
     records = (dbf[start : start + record_bytes] for start in range(header_bytes, end, record_bytes))
-    return [
-        {name: record[place].rstrip(b"\0").decode(encoding).strip(" ") or None for name, place in fields.items()}
-        for record in records
-    ]
+    return [{name: value(record[place]) for name, place in fields.items()} for record in records]
