@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import pairwise
 
 import pytest
@@ -21,7 +22,9 @@ def test_chains_stars_and_scattered_links(spark, override, single_task_links):
     links = [*pairwise(chain), *((star[0], leaf) for leaf in star), *(chance.sample(others, 2) for _ in range(200))]
 
     labels = connected_components(make.table(spark, "a string, b string", [*links, *links[:50], ("self", "self")]))
-    assert bag(labels) == bag(components({node for link in links for node in link}, links).items())
+    expected = components({node for link in links for node in link}, links)
+    sizes = Counter(expected.values())
+    assert bag(labels) == bag((node, least, sizes[least]) for node, least in expected.items())
 
 
 def test_cells_connect_through_corners_only_on_request(spark):

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from wardmark.functions.planar import length_m
 from wardmark.operators.ranking import order_statistics
 from wardmark.operators.requests import make_points, without_nans
-from wardmark.operators.skew import spread_join
+from wardmark.operators.skew import lookup_join, spread_join
 from wardmark.operators.spatial_join import PolygonIndex
 from wardmark.operators.tagging import membership_rows
+from wardmark.scratch import checkpoint
 
 
 def non_null_profile(table: DataFrame) -> DataFrame:
@@ -43,9 +44,14 @@ def board_versus_polygon(requests: DataFrame, index: PolygonIndex) -> DataFrame:
 
 def misplaced_points(requests: DataFrame, beyond_m: float = 500, min_points: int = 3) -> DataFrame:
     """The requests that lie more than ``beyond_m`` from the median point of their lot."""
-    points = make_points(requests, "bbl").where("bbl IS NOT NULL")
+    located = make_points(requests, "bbl").where("bbl IS NOT NULL")
+    # The median lies within a lot's bounding box, so most lots are cleared by the box's size alone.
+    diagonal = length_m(F.max("lon") - F.min("lon"), F.max("lat") - F.min("lat"))
+    scattered = located.groupBy("bbl").agg(diagonal.alias("diagonal")).where(F.col("diagonal") > beyond_m)
+    points = checkpoint(lookup_join(located, scattered, ["bbl"], "left_semi").distinct())
+
     middles = order_statistics(
-        points.distinct().unpivot("bbl", ["lon", "lat"], "axis", "degrees"),
+        points.unpivot("bbl", ["lon", "lat"], "axis", "degrees"),
         ["bbl", "axis"],
         "degrees",
         lower=lambda count: F.floor((count + 1) / 2),

@@ -21,9 +21,7 @@ def hotspot_regions(requests: DataFrame, cells_per_degree: float = 256) -> DataF
     )
     hot = counts.where(F.col("requests") * totals["cells"] >= F.lit(totals["requests"]))
     region = ["region_x", "region_y"]
-    regions = with_group_totals(
-        connected_cells(hot, corners=True), region, region_cells=F.count("*"), region_requests=F.sum("requests")
-    )
+    regions = with_group_totals(connected_cells(hot, corners=True), region, region_requests=F.sum("requests"))
     columns = [*CELL, "requests", *region, "region_cells", "region_requests"]
     return regions.select(*(F.col(name).cast("bigint") for name in columns))
 

@@ -18,7 +18,7 @@ from wardmark.functions.clock import epoch_micros, micros, time_slot
 from wardmark.functions.planar import METRES_PER_DEGREE_EAST, METRES_PER_DEGREE_NORTH, length_m
 from wardmark.operators.components import with_component
 from wardmark.operators.requests import make_points
-from wardmark.operators.skew import spread_join, with_group_totals
+from wardmark.operators.skew import spread_join
 from wardmark.scratch import checkpoint, checkpoint_measured
 
 # As a share of the radius. A box's diagonal is then within it, and a link spans at most two boxes.
@@ -44,9 +44,7 @@ def incident_groups(
     The number affects speed and never the result.
     """
     links = _Linker(within_m, within, max_spot_pairs).links(requests)
-    labelled = with_component(requests.select("sr_number").distinct(), "sr_number", links, "incident_id")
-    sized = with_group_totals(labelled, ["incident_id"], incident_size=F.count("*"))
-    return sized.select("sr_number", "incident_id", "incident_size")
+    return with_component(requests.select("sr_number").distinct(), "sr_number", links, "incident_id", "incident_size")
 
 
 @dataclass(frozen=True)
@@ -150,7 +148,8 @@ def _neighbours(boxes: DataFrame) -> DataFrame:
 
     return (
         placed("a", _REACH_BOXES, 1)
-        .join(placed("b", 0, 0), ["complaint", "block_t", "block_x", "block_y"])
+        .join(placed("b", 0, 0), ["block_t", "block_x", "block_y", "complaint"])
+        .where(f"abs(a_key.column - b_key.column) <= {_REACH_BOXES} AND abs(a_key.row - b_key.row) <= {_REACH_BOXES}")
         .where("a_key < b_key")
         .selectExpr("a.leader AS from_id", "b.leader AS to_id", "a_key", "a", "b_key", "b")
     )
@@ -161,7 +160,7 @@ def _split(pairs: DataFrame, reports: DataFrame, column: Column, row: Column) ->
     involved = pairs.select(F.explode(F.array("a_key", "b_key")).alias("key")).distinct()
     part_key = F.struct(F.col("key").alias("whole"), column.alias("column"), row.alias("row"))
     rekeyed = spread_join(reports, involved, ["key"], "left_semi").withColumn("key", part_key)
-    parts = _summarize(rekeyed)
+    parts = checkpoint(_summarize(rekeyed))
 
     split = pairs.selectExpr("from_id", "to_id", "a_key AS a_whole", "b_key AS b_whole")
     for name in "ab":

@@ -79,16 +79,15 @@ def dissolve_lots_to_blocks(lots: DataFrame, requests: DataFrame) -> DataFrame:
     corners = vertices(lots, "bbl", "crs").select("bbl", "crs", "x", "y")
     # Linking each lot to the least one at a vertex connects them all without pairing them.
     links = with_group_totals(corners, ["crs", "x", "y"], least=F.min("bbl")).select("bbl", "least")
-    blocks = checkpoint(with_component(lots.select("bbl").distinct(), "bbl", links, "block_id"))
+    blocks = checkpoint(with_component(lots.select("bbl").distinct(), "bbl", links, "block_id", "block_lots"))
 
     request_counts = (
         spread_join(requests.select("bbl", "sr_number").dropna(), blocks, ["bbl"])
         .groupBy("block_id")
         .agg(F.count_distinct("sr_number").alias("block_requests"))
     )
-    lot_counts = blocks.groupBy("block_id").agg(F.count("*").alias("block_lots"))
-    totals = lot_counts.join(request_counts, "block_id", "left").fillna({"block_requests": 0})
-    return spread_join(blocks, totals, ["block_id"]).select("bbl", "block_id", "block_lots", "block_requests")
+    counted = spread_join(blocks, request_counts, ["block_id"], "left").fillna({"block_requests": 0})
+    return counted.select("bbl", "block_id", "block_lots", "block_requests")
 
 
 def _ring_starts(features: DataFrame, *keep: str) -> DataFrame:

@@ -25,7 +25,7 @@ from wardmark.operators.spatial_join import FEATURE_KEY, PolygonIndex
 from wardmark.scratch import checkpoint
 from wardmark.sources.schemas import DISTRICT_COLUMNS
 
-_LINE = ["type", *EDGE_COLUMNS]
+_LINE = [*EDGE_COLUMNS, "type"]
 
 # How far beside an edge its owners are looked up: a micrometre, far above the rounding error.
 _PROBE_DEGREES = 1e-11
@@ -83,7 +83,7 @@ def _snap_vertices(outline: DataFrame, tolerance_m: float) -> DataFrame:
         .agg(F.min(F.struct("x1", "y1")).alias("target"))
     )
     for x, y in (("x1", "y1"), ("x2", "y2")):
-        moved = spread_join(outline, moves.toDF("type", x, y, "target"), ["type", x, y], "left")
+        moved = spread_join(outline, moves.toDF("type", x, y, "target"), [x, y, "type"], "left")
         outline = moved.withColumns({x: F.coalesce("target.x1", x), y: F.coalesce("target.y1", y)}).drop("target")
     return _undirected(outline)
 
@@ -95,7 +95,7 @@ def _vertices_on_edges(outline: DataFrame, tolerance_m: float, scale: float) ->
 
 def _crossing_points(outline: DataFrame, scale: float) -> DataFrame:
     found = crossings(outline.select(*_LINE), ["type"], scale)
-    return found.selectExpr("type", "inline(array(a, b))", "x", "y")
+    return found.selectExpr("inline(array(a, b))", "type", "x", "y")
 
 
 def _cut_edges(outline: DataFrame, cuts: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def _cut_edges(outline: DataFrame, cuts: DataFrame) -> DataFrame:
         F.expr("int(x = x2 AND y = y2) - int(x = x1 AND y = y1)"), progress, "x", "y"
     )
     links = (
-        cuts.union(ends)
+        cuts.unionByName(ends)
         .distinct()
         .withColumns({"next_x": F.lead("x").over(along), "next_y": F.lead("y").over(along)})
         .where("next_x IS NOT NULL")

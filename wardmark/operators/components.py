@@ -21,7 +21,7 @@ from wardmark.scratch import checkpoint, checkpoint_counted
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Label each linked ``node`` with ``component``, the least node that it is connected to.
+    """Label each linked ``node`` with ``component``, the least node it is connected to, and that component's ``size``.
 
     ``links`` has two columns of one scalar type. Nodes linked only to themselves get no row.
     """
@@ -33,20 +33,21 @@ def connected_components(links: DataFrame) -> DataFrame:
         passes.append(leaders)
         links, remaining = checkpoint_counted(_contract(links, leaders))
 
-    labels = checkpoint(links.coalesce(1).mapInArrow(_label_in_memory, links.toDF("node", "component").schema))
+    schema = links.selectExpr("a AS node", "a AS component", "0L AS size").schema
+    labels = checkpoint(links.coalesce(1).mapInArrow(_label_in_memory, schema))
     if not passes:
         return labels
     for leaders in reversed(passes):
         inherited = spread_join(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], "left")
         labels = inherited.select("node", F.coalesce("component", "leader").alias("component"))
-    named = with_group_totals(labels, ["component"], least=F.min("node"))
-    return named.select("node", F.col("least").alias("component"))
+    named = with_group_totals(labels, ["component"], least=F.min("node"), size=F.count("*"))
+    return named.select("node", F.col("least").alias("component"), "size")
 
 
-def with_component(nodes: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
-    """Add each node's component as column ``name``. A node without links is its own component."""
-    labels = connected_components(links).toDF(node, name)
-    return nodes.join(labels, node, "left").withColumn(name, F.coalesce(name, node))
+def with_component(nodes: DataFrame, node: str, links: DataFrame, component: str, size: str) -> DataFrame:
+    """Add each node's ``component`` and its ``size`` under those names. A node without links is its own."""
+    labelled = nodes.join(connected_components(links).toDF(node, component, size), node, "left")
+    return labelled.withColumns({component: F.coalesce(component, node), size: F.coalesce(size, F.lit(1))})
 
 
 def _canonical(links: DataFrame) -> DataFrame:
@@ -86,4 +87,4 @@ def _label_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
         while (root != root[root]).any():
             root = root[root]
-    yield pa.record_batch([nodes, nodes.take(root)], names=["node", "component"])
+    yield pa.record_batch({"node": nodes, "component": nodes.take(root), "size": np.bincount(root)[root]})

@@ -34,7 +34,7 @@ def crossings(edges: DataFrame, group: Sequence[str], cells_per_unit: Column | f
     """
     placed = placed_edges(edges, cells_per_unit, "a", *group).distinct()
     a, b = Edge.of(F.col("a")), Edge.of(F.col("b"))
-    pairs = placed.join(placed.withColumnRenamed("a", "b"), [*group, *CELL])
+    pairs = placed.join(placed.withColumnRenamed("a", "b"), [*CELL, *group])
     from_start, from_end = b.side(a.x1, a.y1), b.side(a.x2, a.y2)
     return (
         pairs.where((F.col("a") < F.col("b")) & a.crosses(b))
@@ -62,7 +62,7 @@ def edges_within(
     in_reach = edges.withColumn("cell_x", each_grid_index(edge.west - reach_x, edge.east + reach_x, scale))
     in_reach = in_reach.withColumn("cell_y", each_grid_index(edge.south - reach_y, edge.north + reach_y, scale))
     return (
-        lookup_join(with_cell(points, scale), in_reach, [*same, *CELL])
+        lookup_join(with_cell(points, scale), in_reach, [*CELL, *same])
         .withColumn("fraction", edge.nearest_fraction(lon, lat))
         .withColumn("distance_m", edge.distance_m(lon, lat, F.col("fraction")))
         .where(F.col("distance_m") <= radius_m)

@@ -52,7 +52,7 @@ def shifted(cells: DataFrame, steps: Sequence[tuple[int, int]]) -> DataFrame:
 
 
 def connected_cells(cells: DataFrame, same: Sequence[str] = (), corners: bool = False) -> DataFrame:
-    """Add ``region_x`` and ``region_y``: the least of the cells that each cell is connected to.
+    """Add the least of the cells connected to each, as ``region_x`` and ``region_y``, and ``region_cells``.
 
     Cells connect through sides, or also through ``corners``, if they agree in the columns ``same``.
     """
@@ -63,7 +63,7 @@ def connected_cells(cells: DataFrame, same: Sequence[str] = (), corners: bool =
     senders = shifted(numbered, steps).selectExpr(*CELL, *same, "cell_no AS neighbour_no")
     links = numbered.join(senders, [*CELL, *same]).select("cell_no", "neighbour_no")
     return (
-        with_component(numbered, "cell_no", links, "region")
+        with_component(numbered, "cell_no", links, "region", "region_cells")
         .withColumn("region_x", F.expr("int(shiftright(region + 2147483648, 32))"))
         .withColumn("region_y", F.expr("int(region - shiftleft(bigint(region_x), 32))"))
         .drop("cell_no", "region")

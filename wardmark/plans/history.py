@@ -51,13 +51,15 @@ def _numbered_changes(changes: DataFrame, ids_per_block: int) -> DataFrame:
 
     in_block = Window.partitionBy("sr_number", "block").orderBy("change_id")
     place = F.row_number().over(in_block)
+    follows_a_block = (place == 1) & (F.col("steps_before") > 0)
+    precedes_a_block = (place == F.col("size")) & F.col("next_block_at").isNotNull()
     return blocked.join(blocks, ["sr_number", "block"]).select(
         "sr_number",
         "block",
         "lon",
         "lat",
         (F.col("steps_before") + place).alias("step"),
-        ((place == 1) | (place == F.col("size"))).alias("at_block_edge"),
+        (follows_a_block | precedes_a_block).alias("at_block_edge"),
         F.col("change_id").alias("from_change_id"),
         F.col("changed_at").alias("valid_from"),
         F.coalesce(F.lead("changed_at").over(in_block), "next_block_at").alias("valid_to"),
