@@ -90,7 +90,7 @@ def _trade_cells(cells: DataFrame, districts: int) -> DataFrame:
     def improve(zone: pd.DataFrame) -> pd.DataFrame:
         return _improve_zone(zone.drop(columns="zone"), mean_load, width)
 
-    zone_side, tasks = _ZONE_DISTRICTS_A_SIDE * width, tuning.shuffle_partitions(cells.sparkSession)
+    zone_side, tasks = _ZONE_DISTRICTS_A_SIDE * width, tuning.tasks_for_bounded_work(cells.sparkSession)
     for offset_x, offset_y in _ZONE_OFFSETS:
         zone = F.expr(f"xxhash64(floor(home_x / {zone_side} + {offset_x}), floor(home_y / {zone_side} + {offset_y}))")
         zones = cells.withColumn("zone", zone).repartition(tasks, "zone").groupBy("zone")

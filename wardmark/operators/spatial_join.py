@@ -163,7 +163,8 @@ def _cut(outline: DataFrame, scale: float, is_broadcast: bool) -> DataFrame:
     if not is_broadcast:
         return _tiles(pieces.repartition("cell_y", "feature_id"))
     # Partitioned by grid row, a small layer needs no further shuffle to be grouped by cell.
-    return _group_by_cell(_tiles(pieces.repartition(tuning.shuffle_partitions(outline.sparkSession), "cell_y")))
+    by_row = pieces.repartition(tuning.tasks_for_bounded_work(outline.sparkSession), "cell_y")
+    return _group_by_cell(_tiles(by_row))
 
 
 def _edge_pieces(outline: DataFrame, scale: float) -> DataFrame:

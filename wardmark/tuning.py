@@ -36,3 +36,8 @@ PENDING_WRITE_BYTES = Limit("spark.wardmark.pendingWriteBytes", 64 << 20)
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for_bounded_work(spark: SparkSession) -> int:
+    """Partitions for data that is small but slow to process, which Spark would give a single task."""
+    return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
