@@ -24,6 +24,13 @@ def packed(docs: DataFrame, *columns: Column | str) -> DataFrame:
     return keyed(docs, F.struct("*").alias("row"), *columns)
 
 
+def keyed_parts(docs: DataFrame, parts: Column, *columns: Column) -> DataFrame:
+    """Like ``keyed``, with a row for each of the ``parts`` of a ``text``: its ``number``, from 0, and its ``text``."""
+    # Selected together with the generator, the key would be computed again for every part.
+    whole = keyed(docs, *columns, "text")
+    return whole.select(*whole.columns[:-1], F.posexplode(parts).alias("number", "text"))
+
+
 def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
 

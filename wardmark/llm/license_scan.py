@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardmark import tuning
-from wardmark.llm.documents import KEY, bind, keyed, positions, text_or_empty, words_of
+from wardmark.llm.documents import KEY, bind, keyed, keyed_parts, positions, text_or_empty, words_of
 from wardmark.llm.intermediate import store, store_measured
 from wardmark.llm.license_notices import NOTICES, PHRASES
 
@@ -108,7 +108,7 @@ def _notices(docs: DataFrame, templates: Sequence[tuple[str, str]], threshold: f
         return F.broadcast(rows) if measured["count"] * _TOKEN_BYTES <= tuning.BROADCAST_BYTES.get(spark) else rows
 
     # Tokens that no template has add nothing to any overlap, so they never leave the scan.
-    blocks = keyed(docs, F.posexplode(F.split("text", block_break)).alias("block", "text"))
+    blocks = keyed_parts(docs, F.split("text", block_break)).withColumnRenamed("number", "block")
     vocabulary = template_tokens.select("token").distinct()
     block_tokens = store(_tokens(blocks).join(small(vocabulary), "token", "left_semi").distinct())
     frequencies = store(block_tokens.select("token").union(vocabulary).groupBy("token").count())

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardmark.llm.documents import KEY, bind, has_word, keyed, lines_of, positions, text_or_empty, words_of
+from wardmark.llm.documents import KEY, bind, has_word, keyed, keyed_parts, lines_of, positions, text_or_empty, words_of
 from wardmark.llm.intermediate import store
 
 _SYMBOLS = "[#*$%&|<>]+"
@@ -81,8 +81,7 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", rules: QualityRul
 def _boilerplate(docs: DataFrame, host: str, rules: QualityRules) -> DataFrame:
     """For each document with boilerplate, the numbers of the lines ``removed`` and their ``removed_words``."""
     site = F.xxhash64(host).alias("host")
-    split = keyed(docs, site, F.posexplode(lines_of(_normalised(F.col("text")))).alias("number", "line"))
-    line = F.trim("line")
+    split, line = keyed_parts(docs, lines_of(_normalised(F.col("text"))), site), F.trim("text")
     gaps = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
     hashed = split.where(line != "").select(
         *KEY, "host", "number", F.xxhash64("host", line).alias("line"), (gaps + 1).alias("words")
