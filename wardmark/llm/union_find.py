@@ -6,11 +6,15 @@ jumping. The number of roots at least halves every two rounds. No step needs a c
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmark.llm.intermediate import store, store_counted, store_measured
 
+_ROWS_PER_TASK = 100_000
+
 
 def union_find(links: DataFrame) -> DataFrame:
     """The ``root``, or least node, of each ``node``'s component. Roots themselves get no row.
@@ -18,12 +22,20 @@ def union_find(links: DataFrame) -> DataFrame:
     ``links`` has two columns of one type, without nulls.
     """
     links, remaining = store_counted(_descending(links))
-    forest = None
+    rounds = []
     while remaining:
-        hooks = _flattened(links.groupBy("node").agg(F.min("root").alias("root")))
-        forest = hooks if forest is None else store(with_root(forest, "root", hooks).unionByName(hooks))
-        links, remaining = store_counted(_descending(with_root(with_root(links, "node", hooks), "root", hooks)))
-    return links if forest is None else forest
+        # Each round has far fewer links than the last, and gets no more tasks than they can keep busy.
+        tasks = math.ceil(remaining / _ROWS_PER_TASK)
+        links = links.coalesce(tasks)
+        hooks = _flattened(links.groupBy("node").agg(F.min("root").alias("root")), tasks)
+        rounds.append((hooks, tasks))
+        contracted = with_root(with_root(links, "node", hooks).coalesce(tasks), "root", hooks).coalesce(tasks)
+        links, remaining = store_counted(_descending(contracted).distinct().coalesce(tasks))
+
+    forest = rounds.pop()[0] if rounds else links
+    for hooks, tasks in reversed(rounds):
+        forest = store(with_root(hooks, "root", forest).union(forest).coalesce(tasks))
+    return forest
 
 
 def with_root(rows: DataFrame, node: str, forest: DataFrame, name: str | None = None) -> DataFrame:
@@ -33,12 +45,13 @@ def with_root(rows: DataFrame, node: str, forest: DataFrame, name: str | None =
 
 
 def _descending(links: DataFrame) -> DataFrame:
-    return links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct()
+    return links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
 
 
-def _flattened(hooks: DataFrame) -> DataFrame:
-    hooks, moved = store(hooks), True
+def _flattened(hooks: DataFrame, tasks: int) -> DataFrame:
+    hooks, moved = store(hooks.coalesce(tasks)), True
     while moved:
-        jumped, measured = store_measured(hooks.join(hooks.toDF("root", "above"), "root", "left"), n=F.count("above"))
-        hooks, moved = jumped.select("node", F.coalesce("above", "root").alias("root")), measured["n"]
+        jumped = hooks.join(hooks.toDF("root", "above"), "root", "left").coalesce(tasks)
+        jumped, measured = store_measured(jumped, moved=F.count("above"))
+        hooks, moved = jumped.select("node", F.coalesce("above", "root").alias("root")), measured["moved"]
     return hooks
