@@ -4,11 +4,11 @@
    and goes into one bucket per band of the signature.
 2. Each line is compared with the hub of each of its buckets, by exact Jaccard similarity. That settles a
    group of near copies of any size in one comparison per line.
-3. The lines that do not match a hub are held against the rest of the bucket, in blocks. A bitmap rules out,
-   without error, nearly all pairs that are not similar, and the others are compared exactly.
+3. The strays, which do not match their hub, are held against the other lines around it, in blocks. A bitmap
+   rules out, without error, nearly all pairs that are not alike, and the others are compared exactly.
 4. Union-find joins the links, and the first occurrence of each component stays.
 
-The components are those that comparing every two lines of every bucket would give.
+Every two alike lines that share a bucket end up in one component, and every link is verified.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardmark.llm.documents import KEY, bind, has_word, keyed, lines_of, packed, positions
+from wardmark.llm.documents import KEY, bind, has_word, keyed, keyed_parts, lines_of, packed, positions
 from wardmark.llm.intermediate import store, store_counted, with_totals
 from wardmark.llm.union_find import union_find, with_root
 
@@ -27,7 +27,7 @@ _CHAR_BYTES = 4
 # Taking several shingles per row spreads the cost of finding and updating the line's minima.
 _SHINGLES_PER_ROW = 8
 _BITMAP_WORDS = 16
-_BLOCK_LINES = 1000
+_BLOCK_LINES = 2000
 _ROUNDING = 1e-9
 
 
@@ -76,14 +76,14 @@ def drop_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimila
 def _with_kept(rows: DataFrame, docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Add the numbers of the lines ``kept``. Naming these, not the removed ones, leaves no line a hot key."""
     occurrences = (
-        keyed(docs, F.posexplode(lines_of("text")).alias("number", "text"))
+        keyed_parts(docs, lines_of("text"))
         .where(has_word(F.col("text")))
         .select(F.xxhash64("text").alias("line"), "text", F.struct(*KEY, "number").alias("place"))
     )
     forest = union_find(_links(occurrences.select("line", "text"), similarity))
-    firsts = with_root(occurrences.groupBy("line").agg(F.min("place").alias("place")), "line", forest)
-    places = firsts.groupBy("line").agg(F.min("place").alias("place")).select("place.*")
-    kept = store(places.groupBy(*KEY).agg(F.collect_list("number").alias("kept")))
+    rooted = with_root(occurrences.select("line", "place"), "line", forest.hint("shuffle_hash"))
+    places = rooted.groupBy("line").agg(F.min("place").alias("place")).select("place.*")
+    kept = places.groupBy(*KEY).agg(F.collect_list("number").alias("kept"))
     return rows.join(kept, KEY, "left").withColumn("kept", F.coalesce("kept", F.array().cast("array<int>")))
 
 
@@ -97,48 +97,52 @@ def _remaining(text: Column) -> Column:
 
 def _links(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Enough verified pairs of lines to connect all alike lines that share a bucket."""
-    members = _bucket_members(lines, similarity)
-    texts = store(lines.join(members.select("line"), "line", "left_semi").dropDuplicates(["line"]))
-    spokes = members.where("line != hub").select(F.col("line").alias("a"), F.col("hub").alias("b"), "hub_weight")
-    stars = store(_verified(spokes.distinct(), texts, similarity))
-
-    # Lines with the same label are known to be connected.
-    labels = stars.groupBy(F.col("a").alias("line")).agg(F.max_by("b", F.struct("hub_weight", "b")).alias("label"))
-    crowded = members.where("size > 2 AND line != hub")
-    crowded = with_root(with_root(crowded, "line", labels, "label"), "hub", labels, "hub_label")
-    attached = F.col("label").isin(F.col("hub"), F.col("hub_label"))
-    crowded = store(crowded.select("bucket", "size", "line", "label", (~attached).alias("stray")))
-    unsettled, count = store_counted(crowded.join(crowded.where("stray").select("bucket"), "bucket", "left_semi"))
+    spokes = _spokes(lines, similarity)
+    # Hashing anew, after the join, leaves Spark free to split a very frequent line in the join.
+    wanted = lines.join(spokes.hint("shuffle_hash"), lines.line == spokes.a, "left_semi")
+    texts = store(wanted.select("text").distinct().select(F.xxhash64("text").alias("line"), "text"))
+
+    # Lines with the same label are known to be connected: it is the most typical hub that they match.
+    label = F.coalesce(F.max(F.when(F.col("alike"), F.col("hub_rank")))["line"], F.col("a"))
+    members = store(
+        _compared(spokes.where("a != b"), texts, similarity)
+        .groupBy("a")
+        .agg(label.alias("label"), F.collect_list(F.struct("b", ~F.col("alike"))).alias("hubs"))
+        .selectExpr("a AS line", "label", "inline(hubs) AS (hub, stray)")
+    )
+    stars = members.where("NOT stray").select("line", "hub")
+    sizes = members.groupBy("hub").agg(F.count("*").alias("size"), F.bool_or("stray").alias("has_strays"))
+    unsettled, count = store_counted(sizes.where("has_strays AND size > 1").drop("has_strays"))
     if not count:
-        return stars.select("a", "b")
+        return stars
 
     # One link between two labels is enough, so the most promising pair is tried before the others.
-    close, labelled = store(_close_pairs(unsettled, texts, similarity)), ["label_a", "label_b"]
-    best = close.groupBy(*labelled).agg(F.min(F.struct("distance", "a", "b")).alias("it")).select(*labelled, "it.*")
-    first = store(_verified(best, texts, similarity))
-    others = _verified(close.join(first, labelled, "left_anti").join(best, ["a", "b"], "left_anti"), texts, similarity)
-    return stars.select("a", "b").union(first.select("a", "b")).union(others.select("a", "b"))
+    close, labels = store(_close_pairs(members.join(unsettled, "hub"), texts, similarity)), ["label_a", "label_b"]
+    best = close.groupBy(*labels).agg(F.min(F.struct("distance", "a", "b")).alias("it")).select(*labels, "it.*")
+    first = store(_compared(best, texts, similarity).where("alike"))
+    others = _compared(close.join(first, labels, "left_anti"), texts, similarity).where("alike")
+    return stars.union(first.select("a", "b")).union(others.select("a", "b"))
 
 
-def _bucket_members(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each ``line`` of each ``bucket`` with a ``size`` of two or more, and the bucket's ``hub``.
+def _spokes(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each line ``a`` that is not alone in a bucket, with each distinct hub ``b`` of its buckets.
 
-    The hub is the line whose buckets are fullest, which in a group of variants is the most typical one.
+    A bucket's hub is its most typical line: that whose buckets are fullest, and then that with most copies.
     """
-    postings = store(_band_keys(lines, similarity)).select("line", F.explode("buckets").alias("bucket"))
+    postings = store(_band_keys(lines, similarity)).select("line", "copies", F.explode("buckets").alias("bucket"))
     shared = store(postings.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
-    weighted = store(
+    ranked = store(
         postings.join(shared.hint("shuffle_hash"), "bucket")
-        .groupBy("line")
-        .agg(F.sum("size").alias("weight"), F.collect_list(F.struct("bucket", "size")).alias("buckets"))
-        .select("line", "weight", F.inline("buckets"))
+        .groupBy("line", "copies")
+        .agg(F.sum("size").alias("company"), F.collect_list("bucket").alias("buckets"))
+        .select(F.struct("company", "copies", "line").alias("rank"), F.explode("buckets").alias("bucket"))
     )
-    hub = F.max_by("line", F.struct("weight", "line"))
-    return store(with_totals(weighted, ["bucket"], hub=hub, hub_weight=F.max("weight")).drop("weight"))
+    led = with_totals(ranked, ["bucket"], hub_rank=F.max("rank"))
+    return store(led.selectExpr("rank.line AS a", "hub_rank.line AS b", "hub_rank").distinct())
 
 
 def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The ``buckets`` of each distinct line. Every coordinate orders the shingle hashes under its own mask."""
+    """Each distinct line's ``buckets`` and ``copies``. Every coordinate orders the hashes under its own mask."""
     wide = lines.select("line", F.encode("text", "UTF-32").alias("wide"))
     wide = wide.withColumn("last", _last_start(F.col("wide"), similarity))
     starts = F.sequence(F.lit(1), F.least("last", F.length("wide")), F.lit(_CHAR_BYTES * _SHINGLES_PER_ROW))
@@ -157,7 +161,7 @@ def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         F.xxhash64(F.lit(band), *(coordinate(band * rows + row) for row in range(rows)))
         for band in range(similarity.bands)
     )
-    return shingles.groupBy("line").agg(F.array(*bands).alias("buckets"))
+    return shingles.groupBy("line").agg(F.array(*bands).alias("buckets"), F.expr("count_if(start = 1) AS copies"))
 
 
 def _last_start(wide: Column, similarity: LineSimilarity) -> Column:
@@ -176,23 +180,24 @@ def _shingle_set(text: str, similarity: LineSimilarity) -> Column:
     return F.array_distinct(bind(F.encode(text, "UTF-32"), hashes))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The pairs whose lines ``a`` and ``b`` reach the threshold on their whole shingle sets."""
+def _compared(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Add ``alike``: whether the lines ``a`` and ``b`` reach the threshold on their whole shingle sets."""
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    # Coming out of a generator, each set is built once however often the filter names it.
+    # Coming out of a generator, each set is built once however often it is named.
     sets = F.struct(_shingle_set("text_a", similarity).alias("left"), _shingle_set("text_b", similarity).alias("right"))
     common, sizes = F.size(F.array_intersect("left", "right")), F.size("left") + F.size("right")
     alike = common * (1 + similarity.threshold) + _ROUNDING >= sizes * similarity.threshold
-    return both.select(*pairs.columns, F.inline(F.array(sets))).where(alike).select(*pairs.columns)
+    return both.select(*pairs.columns, F.inline(F.array(sets))).select(*pairs.columns, alike.alias("alike"))
 
 
 def _close_pairs(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The pairs of a stray and another line of its bucket that may be alike and are not known to be connected.
+    """The pairs of a stray and another line of its hub that may be alike and are not known to be connected.
 
     Each shingle flips one bit of its line's bitmap, so two bitmaps differ in no more bits than the sets do in
     shingles (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
     """
-    wanted = texts.join(members.select("line"), "line", "left_semi")
+    members = store(members)
+    wanted = texts.join(members, "line", "left_semi")
     shingles = wanted.select("line", F.explode(_shingle_set("text", similarity)).alias("hash"))
     flips = shingles.selectExpr("line", f"pmod(hash >> 6, {_BITMAP_WORDS}) AS word", "1L << int(hash & 63) AS bit")
     bitmaps = flips.groupBy("line").agg(
@@ -203,7 +208,7 @@ def _close_pairs(members: DataFrame, texts: DataFrame, similarity: LineSimilarit
 
     def side(rows: DataFrame, suffix: str, block: Column) -> DataFrame:
         own = (F.col(name).alias(f"{name}_{suffix}") for name in rows.columns)
-        return rows.select("bucket", block.alias("block"), *own)
+        return rows.select("hub", block.alias("block"), *own)
 
     blocks = F.ceil(F.col("size") / _BLOCK_LINES)
     strays = side(mapped.where("stray"), "a", F.explode(F.sequence(F.lit(0), blocks - 1)))
@@ -211,8 +216,9 @@ def _close_pairs(members: DataFrame, texts: DataFrame, similarity: LineSimilarit
     unshared = F.greatest(distance, F.abs(F.col("shingles_a") - F.col("shingles_b")))
     allowed = (F.col("shingles_a") + F.col("shingles_b")) * (1 - similarity.threshold) / (1 + similarity.threshold)
     return (
-        strays.join(side(mapped, "b", F.pmod("line", blocks)), ["bucket", "block"])
+        strays.join(side(mapped, "b", F.pmod("line", blocks)), ["hub", "block"])
         .where(F.expr("label_a != label_b AND (NOT stray_b OR line_a < line_b)") & (unshared <= allowed + _ROUNDING))
-        .select(F.col("line_a").alias("a"), F.col("line_b").alias("b"), "label_a", "label_b", distance.alias("distance"))
+        .select("line_a", "line_b", "label_a", "label_b", distance)
+        .toDF("a", "b", "label_a", "label_b", "distance")
         .distinct()
     )
