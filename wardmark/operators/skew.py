@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardmark import tuning
-from wardmark.scratch import checkpoint, checkpoint_measured
+from wardmark.scratch import checkpoint, checkpoint_measured, estimated_bytes
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _MAX_HOT_KEYS = 1000
@@ -119,10 +119,7 @@ def _hot_values(rows: DataFrame, key: Column) -> list:
 
 def _is_small(rows: DataFrame) -> bool:
     """Whether, by Spark's own size estimate, a single task could take all the rows."""
-    if rows.isStreaming:
-        return False
-    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimate < tuning.SMALL_INPUT_BYTES.get(rows.sparkSession)
+    return not rows.isStreaming and estimated_bytes(rows) < tuning.SMALL_INPUT_BYTES.get(rows.sparkSession)
 
 
 def _row_bytes(rows: DataFrame) -> Column:

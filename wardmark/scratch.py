@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_UNKNOWN_SIZE = 1 << 63
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -32,8 +34,19 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, store them in the shared folder and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    shared_folder(spark)
+    stored = rows.checkpoint()
+    if estimated_bytes(stored) < _UNKNOWN_SIZE:
+        return stored
+    # A checkpoint keeps Spark's size estimate, which for a join is the product of its sides'. In a loop its
+    # digits would double with every pass until planning stalls, so an estimate that says nothing is dropped.
+    content, schema = stored._jdf.queryExecution().toRdd(), stored._jdf.schema()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(content, schema, False), spark)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def checkpoint_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
