@@ -3,22 +3,18 @@
 import hashlib
 from collections import Counter
 
-import duckdb
 import pytest
 
 from tests.llm import test_near_dedup, test_suffix_dedup
 from tests.llm.corpus import bag
-from tests.support.duck import assert_same_rows
+from tests.support.duck import assert_same_rows, connect
 from wardmark.llm import queries
 from wardmark.plain_sql import plain_sql
 
 
 @pytest.fixture(scope="module")
 def duck(data_dir):
-    connection = duckdb.connect()
-    for name in ("documents", "pages", "benchmark", "labels"):
-        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-    return connection
+    return connect(data_dir)
 
 
 @pytest.fixture(scope="module")
@@ -56,5 +52,5 @@ def test_held_out_languages_are_right(spark, data_dir, duck):
 
 def test_good_documents_are_likelier_than_junk(spark, data_dir):
     scored = queries.document_likelihoods(spark, data_dir).join(queries.read_table(spark, data_dir, "labels"), "doc_id")
-    typical = dict(scored.groupBy("quality").agg({"perplexity": "median"}).collect())
-    assert typical[1] < typical[0]
+    typical = dict(scored.groupBy("quality").agg({"score_per_token": "median"}).collect())
+    assert typical[1] > typical[0]

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -43,8 +44,8 @@ def score_documents(
     is not true, by ``adaptation_rounds`` of expectation maximisation; with 0 they are used as given.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
-    ``base_score``, ``score`` and ``perplexity`` per token. ``score`` is the log10 marginal probability of the
-    text. ``base_score``, to compare it with, is that under whole-token frequencies with 0.5 added to each count.
+    ``base_score``, ``score`` and ``score_per_token``. ``score`` is the log10 marginal probability of the text.
+    ``base_score``, to compare it with, is that under whole-token frequencies with 0.5 added to each count.
 
     A null text counts as empty and has just its end. Repeated rows each count in training, and ids may be null
     or shared. Without training rows, no token is known and the vocabulary is used as given.
@@ -80,7 +81,7 @@ def score_documents(
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         base_score.alias("base_score"),
         score.alias("score"),
-        F.pow(10.0, -score / n_tokens).alias("perplexity"),
+        (score / n_tokens).alias("score_per_token"),
     )
 
 
@@ -116,14 +117,9 @@ def _score_words(batches: Batches, vocabulary: Vocabulary) -> Batches:
 
 def _sum_over_words(texts: DataFrame, words: DataFrame, broadcast_words: int) -> DataFrame:
     """Per row, ``n_words`` and the sums over them of ``score``, ``known`` and ``base``, a smoothed log count."""
-    short = words.where(F.octet_length("word") <= _BROADCAST_WORD_BYTES)
-    # A threshold from the histogram of counts, which has far fewer rows than there are words, spares a sort.
-    histogram = short.groupBy(F.floor(4 * F.log2("total")).alias("level")).count().collect()
-    too_common = [it.level for it in histogram if sum(n for level, n in histogram if level >= it.level) > broadcast_words]
-    frequent = short.where(F.floor(4 * F.log2("total")) > max(too_common, default=-1)).drop("total").toArrow()
-
+    frequent = texts.sparkSession.sparkContext.broadcast(_most_frequent(words, broadcast_words))
     partial_sums = texts.mapInArrow(
-        partial(_sum_frequent, frequent=texts.sparkSession.sparkContext.broadcast(frequent.combine_chunks())),
+        partial(_sum_frequent, frequent=frequent),
         "doc_id long, held_out boolean, n_words long, known long, base double, score double, rare array<string>",
     )
     rows = store(partial_sums.withColumn("row", F.monotonically_increasing_id()))
@@ -141,6 +137,15 @@ def _sum_over_words(texts: DataFrame, words: DataFrame, broadcast_words: int) ->
     return rows.join(rest, "row", "left").withColumns(totals)
 
 
+def _most_frequent(words: DataFrame, limit: int) -> pa.Table:
+    """At most ``limit`` short words. A histogram of their counts, of at most 256 levels, spares sorting them."""
+    short, level = words.where(F.octet_length("word") <= _BROADCAST_WORD_BYTES), F.floor(4 * F.log2("total"))
+    histogram = sorted(short.groupBy(level).count().collect(), reverse=True)
+    totals = accumulate(count for _, count in histogram)
+    cutoff = next((it for (it, _), total in zip(histogram, totals) if total > limit), -1)
+    return short.where(level > cutoff).drop("total").toArrow().combine_chunks()
+
+
 def _sum_frequent(batches: Batches, frequent: Broadcast) -> Batches:
     """Sum over the words that are in the broadcast table, and list the ``rare`` others."""
     table = frequent.value
