@@ -12,21 +12,28 @@ from wardmark.sinks.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("spark")
+def spark_folder(tmp_path_factory):
+    return tmp_path_factory.mktemp("spark")
+
+
+@pytest.fixture(scope="session")
+def spark(spark_folder):
     session = build_session(
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # Tests run thousands of tiny jobs, whose code the optimising compiler would never pay back.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            "spark.sql.warehouse.dir": str(spark_folder / "warehouse"),
+            "spark.local.dir": str(spark_folder / "local"),
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving, which no result may depend on.
             "spark.sql.session.timeZone": "America/Chicago",
         },
     )
     session.sparkContext.setLogLevel("OFF")
-    session._jvm.java.lang.System.setProperty("derby.stream.error.file", str(folder / "derby.log"))
+    session._jvm.java.lang.System.setProperty("derby.stream.error.file", str(spark_folder / "derby.log"))
     return session
 
 

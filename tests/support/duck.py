@@ -1,16 +1,16 @@
 """Comparing a Spark result with a DuckDB statement over the same dataset."""
 
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pyarrow as pa
 
-from wardmark.sources import schemas
-
 
 def connect(data_dir):
     connection = duckdb.connect()
-    for name in schemas.TABLES:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
     return connection
 
 

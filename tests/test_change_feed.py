@@ -64,3 +64,12 @@ def test_daily_counts_are_rewritten_only_for_affected_days(spark, warehouse, cd_
         assert bag(change_feed.read_daily_counts(warehouse)) == bag(
             [(date(2025, 1, 1), "101", 1), (date(2025, 1, 3), "101", 1), (date(2025, 1, 4), "102", 1)]
         )
+
+
+def test_only_new_changes_are_applied_however_late(spark, warehouse, town_index):
+    def apply(*feed):
+        return change_feed.retag_changed_requests(warehouse, make.changes(spark, feed), town_index).read()
+
+    first = apply(change(10, "a", WEST))
+    assert apply(change(10, "a", WEST), change(2, "a", EAST)).inputFiles() == first.inputFiles()
+    assert bag(apply(change(2, "a", EAST), change(3, "late", EAST))) == bag([("a", "CD", "101"), ("late", "CD", "102")])

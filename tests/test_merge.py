@@ -3,7 +3,10 @@ import pytest
 from tests.support import builders as make
 from tests.support.builders import bag
 from tests.support.faults import Stopped, stop_on_call
+from wardmark.plans.change_feed import retag_changed_requests
 from wardmark.plans.merge import insert_missing_tags, replay_staged_runs, upsert_membership
+from wardmark.plans.upkeep import clean_membership
+from wardmark.sinks.membership_table import APPLIED_RUNS
 from wardmark.sinks.table import StoredTable
 from wardmark.sources import schemas
 
@@ -29,6 +32,10 @@ def runs(spark, rows):
     return make.table(spark, f"{schemas.TAGS}, run_id bigint", rows)
 
 
+def applied_runs(warehouse):
+    return sorted(row.run_id for row in warehouse.membership().noted_rows(APPLIED_RUNS, "run_id bigint").collect())
+
+
 def test_upsert_replaces_layer_by_layer_and_can_be_repeated(spark, warehouse, at_any_size):
     for _ in range(2):
         merged = upsert_membership(warehouse, make.tags(spark, STAGED)).read()
@@ -45,10 +52,10 @@ def test_replay_carries_on_with_the_runs_still_waiting(spark, warehouse):
     staged = runs(spark, [("a", "CD", "1", 10), ("b", "CD", "1", 10), ("a", "CD", "2", 20), ("a", "CD", None, 30)])
     with stop_on_call(StoredTable, "upsert", 2), pytest.raises(Stopped):
         replay_staged_runs(warehouse, staged, runs_per_merge=1)
-    assert warehouse.membership().progress() == {"applied_runs": [10]}
+    assert applied_runs(warehouse) == [10]
 
     table = replay_staged_runs(warehouse, staged)
-    assert table.progress() == {"applied_runs": [10, 20, 30]}
+    assert applied_runs(warehouse) == [10, 20, 30]
     assert bag(table.read()) == bag([*((*row, None) for row in STORED), ("a", "CD", "2", 20), ("b", "CD", "1", 10)])
 
 
@@ -57,3 +64,30 @@ def test_an_old_run_that_turns_up_late_does_not_undo_a_newer_one(spark, warehous
     replay_staged_runs(warehouse, runs(spark, newer))
     table = replay_staged_runs(warehouse, runs(spark, [*newer, ("a", "CD", "1", 10), ("b", "CD", "1", 10)]))
     assert bag(table.read().where("run_id IS NOT NULL")) == bag([*newer, ("b", "CD", "1", 10)])
+
+
+def test_late_runs_and_files_lose_whatever_jobs_ran_in_between(spark, warehouse, town, town_index):
+    def drop_file(name, geoid):
+        rows = make.table(spark, f"{schemas.TAGS}, file_name string", [("fixed", "CD", geoid, name)])
+        warehouse.membership().repairs.append(rows)
+
+    names = ["replayed", "retagged", "fixed"]
+    replay_staged_runs(warehouse, runs(spark, [(name, "CD", "102", 9) for name in names[:2]]))
+    drop_file("9.csv", "102")
+
+    upsert_membership(warehouse, make.tags(spark, [("unrelated", "CD", "101"), ("retagged", "CD", "102")]))
+    insert_missing_tags(warehouse, make.tags(spark, [("another", "CD", "101")]))
+    retag_changed_requests(warehouse, make.changes(spark, [make.change(1, "unrelated", make.EAST)]), town_index)
+    clean_membership(warehouse, warehouse.membership().read(), make.requests(spark, map(make.request, names)), town)
+
+    drop_file("3.csv", "101")
+    table = replay_staged_runs(warehouse, runs(spark, [(name, "CD", "101", 3) for name in names[:2]]))
+    assert bag(table.read().select("sr_number", "geoid")) == bag((name, "102") for name in names)
+
+
+def test_a_merged_table_is_read_by_layer_without_a_shuffle(spark, warehouse):
+    odd_types = [("odd", "", "1"), ("odd", "__HIVE_DEFAULT_PARTITION__", "1"), ("odd", "007", "1"), ("odd", "a/b ", "1")]
+    merged = upsert_membership(warehouse, make.tags(spark, odd_types)).read()
+    assert bag(merged) == bag([*STORED, *odd_types])
+    plan = make.plan_of(merged.where("type = 'CD'"))
+    assert "PartitionFilters: [isnotnull(type" in plan and "Exchange" not in plan and "Join" not in plan

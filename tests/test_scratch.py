@@ -2,7 +2,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from wardmark.scratch import shared_folder
+from wardmark.scratch import checkpoint, estimated_bytes, shared_folder
 
 
 def cluster_session(checkpoint_setting):
@@ -22,3 +22,10 @@ def test_the_clusters_own_folder_is_used():
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster_session(None))
+
+
+def test_size_estimates_do_not_compound_over_a_loop_of_joins(spark):
+    rows = spark.range(10)
+    for _ in range(8):
+        rows = checkpoint(rows.join(rows, "id"))
+    assert estimated_bytes(rows) < 1 << 63 and rows.count() == 10

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from tests.support import builders as make
 from tests.support.builders import bag
-from wardmark import tuning
 from wardmark.filesystem import FileSystem
 
 SCHEMA = "key string, value int"
@@ -17,56 +16,57 @@ def table(warehouse):
     return warehouse.table("example", SCHEMA, ["key"])
 
 
+def failing_rows(spark):
+    value = F.when(F.col("id") < 99, 2).otherwise(F.raise_error("lost the source"))
+    return spark.range(0, 100, numPartitions=4).select(F.col("id").cast("string").alias("key"), value.alias("value"))
+
+
 def test_a_new_table_is_empty(table):
     assert table.read().dtypes == [("key", "string"), ("value", "int")]
     assert not bag(table.read()) and not table.progress()
 
 
-def test_a_long_series_of_writes_matches_a_list(spark, table):
-    chance = random.Random(5)
+def test_a_long_series_of_writes_matches_a_list(spark, warehouse, table):
+    chance, log = random.Random(5), warehouse.log("log", SCHEMA, ["key"])
     expected = [("kept", 0), ("kept", 0), (None, 0), ("a", 0)]
-    table.replace(make.table(spark, SCHEMA, expected))
+    for write in (table.replace, log.append):
+        write(make.table(spark, SCHEMA, expected))
     for step in range(1, 22):
         rows = [(chance.choice("abcdef"), step) for _ in range(3)]
-        if step == 20:
-            table.append(make.table(spark, SCHEMA, rows))
-        else:
-            table.upsert(make.table(spark, SCHEMA, rows))
-            expected = [row for row in expected if row[0] not in dict(rows)]
-        expected += rows
+        for write in (table.upsert, log.append):
+            write(make.table(spark, SCHEMA, rows))
+        expected = [row for row in expected if row[0] not in dict(rows)] + rows
         if step % 7 == 0:
-            assert bag(table.read()) == bag(expected)
+            assert bag(table.read()) == bag(log.latest()) == bag(expected)
+    assert "Exchange" not in make.plan_of(table.read())
+    assert bag(log.latest(make.table(spark, "key string", [("kept",)]))) == {("kept", 0): 2}
 
 
-@pytest.mark.parametrize("write", ["append", "upsert"])
-def test_many_small_writes_are_merged_without_touching_the_rest(spark, table, write):
-    rows = [(str(number), number) for number in range(20)]
-    table.replace(make.table(spark, SCHEMA, rows[:1]))
-    original_files = set(table.read().inputFiles())
-    for row in rows[1:]:
-        getattr(table, write)(make.table(spark, SCHEMA, [row]))
-    files = set(table.read().inputFiles())
-    assert original_files < files and len(files) < 10
-    assert bag(table.read()) == bag(rows)
+def test_a_logged_batch_touches_no_earlier_one_and_counts_once(spark, warehouse):
+    log = warehouse.log("log", SCHEMA)
+    assert not bag(log.history())
+    log.append(make.table(spark, SCHEMA, [("a", 1)]), batch_id=0)
+    original_files = set(log.history().inputFiles())
+    with pytest.raises(Exception, match="lost the source"):
+        log.append(failing_rows(spark), batch_id=1)
+    for _ in range(2):
+        log.append(make.table(spark, SCHEMA, [("a", 2)]), batch_id=1)
+    assert original_files < set(log.history().inputFiles())
+    assert bag(log.history()) == bag([("a", 1, 0), ("a", 2, 1)])
 
 
-def test_upserts_that_pile_up_are_folded_into_the_table(spark, table, override):
-    table.replace(make.table(spark, SCHEMA, [("a", 1), ("b", 1)]))
-    table.upsert(make.table(spark, SCHEMA, [("a", 2)]))
-    override(tuning.PENDING_WRITE_BYTES.setting, 0)
-    table.upsert(make.table(spark, SCHEMA, [("c", 3)]))
-    assert "Join" not in make.plan_of(table.read())
-    assert bag(table.read()) == bag([("a", 2), ("b", 1), ("c", 3)])
+def test_a_failed_save_leaves_the_published_table(spark, warehouse):
+    warehouse.save("lookup", make.table(spark, SCHEMA, [("a", 1)]))
+    with pytest.raises(Exception, match="lost the source"):
+        warehouse.save("lookup", failing_rows(spark))
+    assert bag(spark.read.parquet(warehouse.path("lookup"))) == bag([("a", 1)])
 
 
-@pytest.mark.parametrize("write", ["replace", "append", "upsert"])
+@pytest.mark.parametrize("write", ["replace", "upsert"])
 def test_a_write_that_fails_half_way_changes_nothing(spark, table, write):
     table.replace(make.table(spark, SCHEMA, [("1", 1)]), {"step": 1})
-    value = F.when(F.col("id") < 99, 2).otherwise(F.raise_error("lost the source"))
-    failing = spark.range(0, 100, numPartitions=4).select(F.col("id").cast("string").alias("key"), value.alias("value"))
-
     with pytest.raises(Exception, match="lost the source"):
-        getattr(table, write)(failing, {"step": 2})
+        getattr(table, write)(failing_rows(spark), {"step": 2})
     assert bag(table.read()) == bag([("1", 1)])
     assert table.progress() == {"step": 1}
 

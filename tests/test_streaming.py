@@ -1,7 +1,9 @@
 """Each job is stopped after a write but before Spark records the batch, so that batch is delivered twice."""
 
+import time
 import uuid
-from datetime import date
+from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +12,8 @@ from pyspark.errors import StreamingQueryException
 from tests.support import builders as make
 from tests.support.builders import AS_OF, BORDER, EAST, WEST, at, bag, change, request
 from tests.support.faults import stop_on_call
-from wardmark.sinks.table import StoredTable
+from wardmark import tuning
+from wardmark.sinks.batch_log import BatchLog
 from wardmark.sources import schemas
 from wardmark.sources.streams import stream_table
 from wardmark.streaming import arrivals, changes, episodes, freshness, repair_folder
@@ -44,7 +47,7 @@ def feed(spark, tmp_path):
 
 
 def run_with_a_stop(start):
-    with stop_on_call(StoredTable, "upsert", 1, after=True), pytest.raises(StreamingQueryException, match="stopped"):
+    with stop_on_call(BatchLog, "append", 1, after=True), pytest.raises(StreamingQueryException, match="stopped"):
         start().awaitTermination()
     start().awaitTermination()
 
@@ -54,6 +57,7 @@ def test_a_tag_is_appended_once_across_restarts(warehouse, requests, town_index)
         requests.land(*batch)
         arrivals.stream_tag_requests(warehouse, requests.stream, town_index).awaitTermination()
     assert bag(arrivals.read_arrival_tags(warehouse)) == bag([("a", "CD", "101"), ("a", "CD", "102")])
+    assert "RocksDBStateStoreProvider" in Path(warehouse.path("checkpoints/arrival_tags/offsets/0")).read_text()
 
 
 def test_daily_counts_take_late_rows_and_ignore_repeats(warehouse, requests, town_index):
@@ -123,12 +127,12 @@ def test_a_late_staging_clears_an_overdue_request(spark, warehouse, requests, tm
     requests.land(request("a", closed=closed), request("b", closed=closed), request("not due", closed=AS_OF))
     staged.land(staging("b", "2025-01-10 05:59"), staging("c", "2025-01-11"))
     start().awaitTermination()
-    assert bag(freshness.overdue_table(warehouse).read()) == bag([("a", closed), ("b", closed)])
+    assert bag(freshness.read_overdue_requests(warehouse)) == bag([("a", closed), ("b", closed)])
 
     requests.land(request("c", closed=closed), request("a", closed=closed))
     staged.land(staging("a", "2025-01-12 06:00"), staging("b", "2025-01-12 06:00:01"), staging("c", "2025-01-12"))
     run_with_a_stop(start)
-    assert bag(freshness.overdue_table(warehouse).read()) == bag([("b", closed)])
+    assert bag(freshness.read_overdue_requests(warehouse)) == bag([("b", closed)])
     assert bag(freshness.read_staging_delays(warehouse)) == bag(
         [
             ("a", closed, at("2025-01-12 06:00"), False),
@@ -173,3 +177,68 @@ def test_the_greatest_file_name_wins_whenever_it_lands(spark, warehouse, town_in
     )
     rejected = spark.read.parquet(warehouse.path(repair_folder.QUARANTINE_TABLE))
     assert bag(rejected.select("file_name", "verdict")) == bag([("3.csv", "bad_header")])
+
+
+def test_hidden_and_empty_files_are_taken_or_reported_once(spark, warehouse, town_index, tmp_path):
+    folder = tmp_path / "drop"
+    folder.mkdir()
+    for name in ("_x.csv", ".x.csv"):
+        (folder / name).write_text(f"SR_NUMBER,LAT,LON\n{name},0.5,0.5\n")
+        (folder / "empty.csv").touch()
+        repair_folder.stream_repair_folder(warehouse, str(folder), town_index).awaitTermination()
+    merged = repair_folder.repaired_membership(warehouse).read()
+    assert bag(merged) == bag((name, "CD", "101", name) for name in ("_x.csv", ".x.csv"))
+    rejected = spark.read.parquet(warehouse.path(repair_folder.QUARANTINE_TABLE))
+    assert bag(rejected.select("file_name", "verdict")) == bag([("empty.csv", "bad_header")])
+
+
+def test_a_closing_turns_overdue_when_the_clock_gets_there(spark, warehouse, requests, tmp_path):
+    staged = Landing(spark, tmp_path, "staged_tags")
+
+    def start(as_of, every=None):
+        return freshness.stream_staging_delay(warehouse, requests.stream, staged.stream, at("2025-01-01"), as_of, every)
+
+    def overdue():
+        return sorted(row.sr_number for row in freshness.read_overdue_requests(warehouse).collect())
+
+    requests.land(request("a", closed=AS_OF))
+    for days, expected in ((0, []), (2, ["a"])):
+        start(AS_OF + timedelta(days)).awaitTermination()
+        assert overdue() == expected
+
+    requests.land(request("b", closed=datetime.now() - freshness.STAGING_DEADLINE + timedelta(seconds=6)))
+    job, give_up = start(None, "1 second"), time.monotonic() + 90
+    try:
+        while overdue() != ["a", "b"]:
+            assert time.monotonic() < give_up
+    finally:
+        job.stop()
+
+
+@pytest.mark.parametrize("job", ["backlog", "episodes", "delays", "repairs"])
+def test_a_small_batch_neither_shuffles_nor_rewrites_history(
+    spark, spark_folder, warehouse, requests, feed, cd_index, tmp_path, override, job
+):
+    override(tuning.SMALL_INPUT_BYTES.setting, 0)
+    override("spark.sql.autoBroadcastJoinThreshold", -1)
+    staged, drop = Landing(spark, tmp_path, "staged_tags"), Landing(spark, tmp_path, "repair_files").folder
+    start = {
+        "backlog": lambda: changes.stream_open_backlog(warehouse, feed.stream, cd_index),
+        "episodes": lambda: episodes.stream_lot_episodes(warehouse, requests.stream),
+        "delays": lambda: freshness.stream_staging_delay(warehouse, requests.stream, staged.stream, at("2020-01-01")),
+        "repairs": lambda: repair_folder.stream_repair_folder(warehouse, str(drop), cd_index),
+    }[job]
+
+    def files():
+        return {*Path(warehouse.folder).rglob("*.parquet"), *spark_folder.rglob("shuffle_*.data")}
+
+    def bytes_written(rows, day):
+        names, before = [uuid.uuid4().hex for _ in range(rows)], files()
+        requests.land(*(request(name, WEST, day, day, bbl=name) for name in names))
+        feed.land(*(change(1, name, WEST, created=day) for name in names))
+        (drop / f"{day}.csv").write_text("SR_NUMBER,LAT,LON\n" + "".join(f"{name},0.5,0.5\n" for name in names))
+        start().awaitTermination()
+        return sum(file.stat().st_size for file in files() - before if file.exists())
+
+    assert bytes_written(10_000, "2024-06-01") > 300_000
+    assert bytes_written(1, "2021-01-01") < 30_000

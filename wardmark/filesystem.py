@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import SparkSession
 
 
+def glob_escaped(path: str) -> str:
+    """The pattern that matches just ``path``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class FileSystem:
     """The file system that holds ``path``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._gateway = spark.sparkContext._gateway
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._path = self._hadoop.Path
         self._settings = spark._jsc.hadoopConfiguration()
@@ -19,6 +28,13 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._client.exists(self._path(path))
 
+    def count_numbered(self, path_of: Callable[[int], str]) -> int:
+        """How many paths exist of a series numbered from 0 without gaps. Their folder is not listed."""
+        beyond = 1
+        while self.exists(path_of(beyond - 1)):
+            beyond *= 2
+        return bisect_left(range(beyond - 1), True, lo=beyond // 2, key=lambda n: not self.exists(path_of(n)))
+
     def folder_of(self, path: str) -> str:
         """The full URI of ``path`` if it is a folder, and of its parent if it is a file."""
         status = self._client.getFileStatus(self._path(path))
@@ -31,6 +47,17 @@ class FileSystem:
         names = (status.getPath().getName() for status in self._client.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def hidden_files(self, path: str) -> Iterator[str]:
+        """The URIs of the files at or below ``path`` that have a name, or folder, starting with ``_`` or ``.``."""
+        top = self._client.getFileStatus(self._path(path))
+        if top.isFile() and top.getPath().getName().startswith(("_", ".")):
+            yield top.getPath().toString()
+        level = glob_escaped(top.getPath().toString())
+        while self._client.globStatus(self._path(f"{level}/*")):
+            for status in self._client.globStatus(self._path(f"{level}/[_.]*")):
+                yield from self._files_in(status)
+            level += "/*"
+
     def size(self, path: str) -> int:
         return self._client.getContentSummary(self._path(path)).getLength()
 
@@ -41,20 +68,53 @@ class FileSystem:
         finally:
             stream.close()
 
+    def create_folder(self, path: str) -> None:
+        self._client.mkdirs(self._path(path))
+
     def create_text(self, folder: str, name: str, text: str) -> None:
         """Make a new file appear whole or not at all. Raises FileExistsError if the name is taken."""
-        draft, target = self._path(f"{folder}/_{uuid.uuid4().hex}"), self._path(f"{folder}/{name}")
-        stream = self._client.create(draft, False)
+        draft = self.draft_beside(f"{folder}/{name}")
+        stream = self._client.create(self._path(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._client.exists(target) or not self._client.rename(draft, target):
-            raise FileExistsError(target.toString())
+        self.rename(draft, f"{folder}/{name}")
+
+    def draft_beside(self, path: str) -> str:
+        """A new path in the same folder, under a name that Spark's readers pass over."""
+        return f"{self._path(path).getParent().toString()}/_{uuid.uuid4().hex}"
+
+    def rename(self, source: str, target: str) -> None:
+        """Raises FileExistsError if ``target`` is taken."""
+        if self.exists(target) or not self._client.rename(self._path(source), self._path(target)):
+            raise FileExistsError(target)
+
+    def replace_folder(self, folder: str, write: Callable[[str], None]) -> None:
+        """Have ``write`` fill a new folder, then swap that in. A write that fails leaves ``folder`` as it was.
+
+        The earlier edition stays beside it under a hidden name, for the storage's retention rules.
+        """
+        draft = self.draft_beside(folder)
+        write(draft)
+        if self.exists(folder):
+            self.rename(folder, f"{draft}-previous")
+        self.rename(draft, folder)
 
     def copy_file(self, source: str, target: str) -> None:
-        """Copy a file from any file system to ``target`` on this one, overwriting its content."""
-        origin = self._path(source)
-        self._hadoop.FileUtil.copy(
-            origin.getFileSystem(self._settings), origin, self._client, self._path(target), False, self._settings
-        )
+        """Copy a file from any file system to ``target`` on this one. Readers see the old content or the new."""
+        origin, draft = self._path(source), self._path(self.draft_beside(target))
+        storage = origin.getFileSystem(self._settings)
+        self._hadoop.FileUtil.copy(storage, origin, self._client, draft, False, self._settings)
+        option = getattr(self._hadoop, "Options$Rename")
+        overwrite = self._gateway.new_array(option, 1)
+        overwrite[0] = option.OVERWRITE
+        context = self._hadoop.FileContext.getFileContext(self._client.getUri(), self._settings)
+        context.rename(self._client.makeQualified(draft), self._client.makeQualified(self._path(target)), overwrite)
+
+    def _files_in(self, status) -> Iterator[str]:
+        if status.isFile():
+            yield status.getPath().toString()
+        else:
+            for child in self._client.listStatus(status.getPath()):
+                yield from self._files_in(child)

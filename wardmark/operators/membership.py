@@ -53,8 +53,7 @@ def latest_tags(tags: DataFrame, version: str) -> DataFrame:
 
     Merging these once gives the same table as merging the versions one after another.
     """
-    last_seen = complete_tags(tags).groupBy(*TAG_COLUMNS).agg(F.max(version).alias(version))
-    return keep_latest(last_seen, MERGE_KEY, version)
+    return keep_latest(complete_tags(tags).select(*TAG_COLUMNS, version), MERGE_KEY, version).distinct()
 
 
 def sort_membership(tags: DataFrame) -> DataFrame:

@@ -66,9 +66,9 @@ def order_statistics(
 
 
 def keep_latest(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
-    """The rows that have their key's greatest ``version``. For inputs with few rows per key."""
-    latest = F.max(version).over(Window.partitionBy(*key))
-    return rows.withColumn("_latest", latest).where(F.col(version) == F.col("_latest")).drop("_latest")
+    """The rows that have their key's greatest ``version``. Each map task sends only its own greatest."""
+    rank = F.rank().over(Window.partitionBy(*key).orderBy(F.desc(version)))
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int, name: str) -> DataFrame:

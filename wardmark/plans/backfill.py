@@ -14,6 +14,7 @@ from wardmark.operators.membership import latest_tags
 from wardmark.operators.spatial_join import PolygonIndex
 from wardmark.operators.tagging import membership_rows
 from wardmark.plans.exports import export_layer_tags
+from wardmark.sinks.database import DatabaseMembership
 from wardmark.sinks.table import StoredTable
 from wardmark.sinks.warehouse import Warehouse
 
@@ -28,30 +29,37 @@ def backfill(
     last_month: date,
     months_per_step: int = 120,
     resume: bool = True,
+    database: DatabaseMembership | None = None,
 ) -> StoredTable:
     """Tag, merge and export every closing month from ``first_month`` to ``last_month``.
 
-    The outcome equals running the months one by one, and each new row notes its ``period``. A step's
-    exports are written first and its merge records the step as done, so a stopped run redoes at most
-    one step. Pass ``resume=False`` to do a finished range again, such as after a boundary change.
+    The outcome equals running the months one by one, and each new row notes its ``period``. The
+    requests are scanned once. A step's exports, and its merge into any ``database``, come first, and its
+    merge into the warehouse records it as done, so a stopped run merges at most one step again. Pass
+    ``resume=False`` to do a finished range again, such as after a boundary change.
     """
     months = months_from(first_month, last_month)
     if not months or months_per_step < 1:
         raise ValueError("A backfill needs at least one month, and steps of at least one month")
 
-    index = PolygonIndex.build(features).materialized()
-    table = warehouse.membership(origin="period string")
+    index, table = PolygonIndex.build(features), warehouse.membership("period")
     job = f"months backfilled of {first_month:%Y-%m} to {last_month:%Y-%m}"
+    job += f" into {database.table}" if database else ""
     done = table.progress().get(job, 0) if resume else 0
+    if done == len(months):
+        return table
 
-    dated = requests.withColumn("month", month_start(F.col("closed_date")))
+    (start, _), (_, end) = month_bounds(*months[done]), month_bounds(*months[-1])
+    closed = closed_between(requests, start, end).withColumn("month", month_start(F.col("closed_date")))
+    staged = warehouse.save("staging/backfill", membership_rows(closed, index, "month"))
     period = format_period(F.col("month"))
     while step := months[done : done + months_per_step]:
-        (start, _), (_, end) = month_bounds(*step[0]), month_bounds(*step[-1])
-        tags = membership_rows(closed_between(dated, start, end), index, "month")
-        staged = warehouse.save("staging/backfill", tags)
-        export_layer_tags(warehouse, staged.withColumn("period", period), [period_label(*month) for month in step])
+        tags = staged.where(F.col("month").between(date(*step[0], 1), date(*step[-1], 1)))
+        export_layer_tags(warehouse, tags.withColumn("period", period), [period_label(*month) for month in step])
+        latest = latest_tags(tags, "month").withColumn("period", period)
+        if database:
+            database.upsert(latest)
         done += len(step)
-        table.upsert(latest_tags(staged, "month").withColumn("period", period), {job: done})
+        table.upsert(latest, {job: done})
         log.info("Backfilled %d of %d months", done, len(months))
     return table

@@ -10,19 +10,29 @@ from wardmark.operators.skew import lookup_join
 from wardmark.operators.spatial_join import PolygonIndex
 from wardmark.operators.tagging import membership_rows
 from wardmark.reports.timelines import requests_per_day
-from wardmark.scratch import checkpoint
+from wardmark.scratch import checkpoint, checkpoint_counted
 from wardmark.sinks.table import StoredTable
 from wardmark.sinks.warehouse import Warehouse
 
+_APPLIED_CHANGES = "applied_changes"
+
 
 def retag_changed_requests(warehouse: Warehouse, changes: DataFrame, index: PolygonIndex) -> StoredTable:
     """Give each changed request exactly the tags of its last change, in one all-or-nothing write.
 
     Unlike a routine merge, this also removes the tags of a request that was deleted or left a layer.
+    The last change applied to each request is recorded with the write. Only later ones are tagged, however
+    late they arrive, and if there is none then nothing is written.
     """
     table = warehouse.membership()
-    unchanged = lookup_join(table.read(), _changed_ids(changes), ["sr_number"], "left_anti")
-    table.replace(unchanged.unionByName(membership_rows(latest_states(changes), index).distinct()))
+    applied = table.noted_rows(_APPLIED_CHANGES, "sr_number string, applied_id bigint")
+    states = latest_states(changes).where("sr_number IS NOT NULL").join(applied, "sr_number", "left")
+    news, count = checkpoint_counted(states.where("applied_id IS NULL OR change_id > applied_id"))
+    if count:
+        unchanged = lookup_join(table.read_with_origins(), news.select("sr_number"), ["sr_number"], "left_anti")
+        applied = applied.join(news, "sr_number", "left_anti").union(news.select("sr_number", "change_id"))
+        retagged = membership_rows(news, index).distinct()
+        table.replace(unchanged.unionByName(retagged, allowMissingColumns=True), {_APPLIED_CHANGES: applied})
     return table
 
 
@@ -49,7 +59,7 @@ def update_daily_counts(
     current = unchanged.unionByName(latest_states(changes, "created_date"), allowMissingColumns=True)
     # A day that has emptied keeps one row without a geoid, which replaces its old counts.
     recounted = affected.join(requests_per_day(current, index), "created_day", "left")
-    _daily_counts_table(warehouse).upsert(recounted)
+    _daily_counts_table(warehouse).upsert(checkpoint(recounted))
 
 
 def read_daily_counts(warehouse: Warehouse) -> DataFrame:

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmark.operators.membership import distinct_tags, latest_tags, missing_tags, not_superseded
+from wardmark.scratch import checkpoint
+from wardmark.sinks.membership_table import APPLIED_RUNS
 from wardmark.sinks.table import StoredTable
 from wardmark.sinks.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_APPLIED_RUNS = "applied_runs"
-
 
 def upsert_membership(warehouse: Warehouse, staged: DataFrame) -> StoredTable:
     """Let the staged tags replace the stored ones of the same request and layer.
@@ -28,7 +28,7 @@ def upsert_membership(warehouse: Warehouse, staged: DataFrame) -> StoredTable:
 
 def insert_missing_tags(warehouse: Warehouse, staged: DataFrame) -> StoredTable:
     """Add the staged tags that are not stored yet, marked as ``inserted``, and remove nothing."""
-    table = warehouse.membership(origin="inserted boolean")
+    table = warehouse.membership("inserted")
     table.append(missing_tags(table.read(), staged).withColumn("inserted", F.lit(True)))
     return table
 
@@ -39,18 +39,16 @@ def replay_staged_runs(warehouse: Warehouse, staged: DataFrame, runs_per_merge:
     Up to ``runs_per_merge`` runs are folded into one merge. It is recorded together with their ids,
     so after a stop a run is either applied whole or still waiting.
     """
-    table = warehouse.membership(origin="run_id bigint")
-    applied = table.progress().get(_APPLIED_RUNS, [])
-    while runs := _waiting_runs(staged, applied, runs_per_merge):
-        tags = latest_tags(staged.where(F.col("run_id").isin(runs)), "run_id")
-        if applied and runs[0] < max(applied):
+    table = warehouse.membership("run_id")
+    offered = checkpoint(staged.select("run_id").dropna().distinct())
+    while True:
+        applied = table.noted_rows(APPLIED_RUNS, "run_id bigint")
+        waiting = offered.join(applied, "run_id", "left_anti").orderBy("run_id").take(runs_per_merge)
+        if not (runs := [row.run_id for row in waiting]):
+            return table
+        is_taken = F.col("run_id").isin(runs)
+        tags = latest_tags(staged.where(is_taken), "run_id")
+        if not applied.where(F.col("run_id") > runs[0]).isEmpty():
             tags = not_superseded(tags, table.read(), "run_id")
-        applied = [*applied, *runs]
-        table.upsert(tags, {_APPLIED_RUNS: applied})
+        table.upsert(tags, {APPLIED_RUNS: applied.union(offered.where(is_taken)).hint("rebalance")})
         log.info("Applied %d staged runs, %d to %d", len(runs), runs[0], runs[-1])
-    return table
-
-
-def _waiting_runs(staged: DataFrame, applied: list[int], count: int) -> list[int]:
-    waiting = staged.where(~F.col("run_id").isin(applied)).select("run_id").distinct()
-    return [row.run_id for row in waiting.orderBy("run_id").take(count)]

@@ -16,6 +16,7 @@ from wardmark.operators.spatial_join import PolygonIndex
 from wardmark.operators.tagging import membership_rows
 from wardmark.plans.exports import export_daily_counts, export_period
 from wardmark.plans.merge import upsert_membership
+from wardmark.sinks.database import DatabaseMembership
 from wardmark.sinks.warehouse import Warehouse
 from wardmark.sources.boundaries import read_layers
 
@@ -34,11 +35,19 @@ class StagedRun:
 
 
 def refresh_rolling(
-    warehouse: Warehouse, requests: DataFrame, features: DataFrame, as_of: datetime, days: int = LOOKBACK_DAYS
+    warehouse: Warehouse,
+    requests: DataFrame,
+    features: DataFrame,
+    as_of: datetime,
+    days: int = LOOKBACK_DAYS,
+    database: DatabaseMembership | None = None,
 ) -> StagedRun:
-    """The nightly job. Reading back ``days`` of closings also catches rows that came late or changed."""
-    run = tag_and_merge(warehouse, closed_since(requests, as_of, days), features, ROLLING_PERIOD)
-    export_daily_counts(warehouse, requests, warehouse.membership().read(), as_of)
+    """The nightly job. Reading back ``days`` of closings also catches rows that came late or changed.
+
+    With a ``database``, the tags are merged there too, and the daily file is then counted from that table.
+    """
+    run = tag_and_merge(warehouse, closed_since(requests, as_of, days), features, ROLLING_PERIOD, database)
+    export_daily_counts(warehouse, requests, (database or warehouse.membership()).read(), as_of)
     export_period(warehouse, run.tags, ROLLING_PERIOD)
     return run
 
@@ -51,21 +60,34 @@ def refresh_from_boundary_files(
 
 
 def refresh_month(
-    warehouse: Warehouse, requests: DataFrame, features: DataFrame, year: int, month: int
+    warehouse: Warehouse,
+    requests: DataFrame,
+    features: DataFrame,
+    year: int,
+    month: int,
+    database: DatabaseMembership | None = None,
 ) -> StagedRun:
     """Tag the requests closed in one month. The dashboard's daily file is left alone."""
     if not year or not month:
         raise ValueError("A monthly refresh needs both a year and a month")
     period = period_label(year, month)
-    run = tag_and_merge(warehouse, closed_in_month(requests, year, month), features, period)
+    run = tag_and_merge(warehouse, closed_in_month(requests, year, month), features, period, database)
     export_period(warehouse, run.tags, period)
     return run
 
 
-def tag_and_merge(warehouse: Warehouse, requests: DataFrame, features: DataFrame, run_name: str) -> StagedRun:
-    """Stage the tags of ``requests`` and merge them into the membership table."""
+def tag_and_merge(
+    warehouse: Warehouse,
+    requests: DataFrame,
+    features: DataFrame,
+    run_name: str,
+    database: DatabaseMembership | None = None,
+) -> StagedRun:
+    """Stage the tags of ``requests`` and merge them into the membership table, and into any in a ``database``."""
     run = stage_tags(warehouse, requests, PolygonIndex.build(features), run_name)
     upsert_membership(warehouse, run.tags)
+    if database:
+        database.upsert(run.tags)
     return run
 
 

@@ -12,6 +12,7 @@ from wardmark.operators.membership import distinct_tags
 from wardmark.plans.refresh import StagedRun, tag_and_merge
 from wardmark.scratch import checkpoint_measured
 from wardmark.sinks.csv_files import read_csv, write_csv
+from wardmark.sinks.database import DatabaseMembership
 from wardmark.sinks.warehouse import Warehouse
 from wardmark.sources.repair_csv import scan_requests_csv
 
@@ -21,10 +22,12 @@ QUARANTINE_TABLE = "quarantine/repair_records"
 UNTAGGED_EXPORT = "exports/untagged_requests"
 
 
-def repair_from_file(warehouse: Warehouse, path: str, features: DataFrame) -> StagedRun:
+def repair_from_file(
+    warehouse: Warehouse, path: str, features: DataFrame, database: DatabaseMembership | None = None
+) -> StagedRun:
     """Tag and merge the usable records of a repair file, or of a folder of them."""
     records = screen_records(warehouse, scan_requests_csv(warehouse.spark, path))
-    return tag_and_merge(warehouse, records.where("verdict = 'ok'"), features, "repair")
+    return tag_and_merge(warehouse, records.where("verdict = 'ok'"), features, "repair", database)
 
 
 def screen_records(warehouse: Warehouse, records: DataFrame, quarantine: str = QUARANTINE_TABLE) -> DataFrame:

@@ -9,6 +9,7 @@ from wardmark.operators.skew import lookup_join, spread_join
 from wardmark.operators.spatial_join import PolygonIndex
 from wardmark.operators.tagging import membership_rows
 from wardmark.scratch import checkpoint
+from wardmark.sinks.membership_table import ORIGINS
 from wardmark.sinks.warehouse import Warehouse
 from wardmark.sources.schemas import DISTRICT_COLUMNS, TAG_COLUMNS
 
@@ -18,11 +19,15 @@ def clean_membership(
 ) -> DataFrame:
     """Make the sound rows of ``tags``, once each, the membership table, and quarantine the others.
 
-    Returns every distinct row with its ``copies`` and ``verdict``.
+    Rows that the table holds already keep their origins. Returns every distinct row with its ``copies`` and
+    ``verdict``.
     """
     judged = checkpoint(judge_tags(tags, requests, features))
     warehouse.save("quarantine/membership", judged.where("verdict != 'ok'"))
-    warehouse.membership().replace(judged.where("verdict = 'ok'"), partition_by=["type"])
+    table = warehouse.membership()
+    noted = table.read_with_origins().dropna("all", subset=ORIGINS)
+    origins = noted.groupBy(*TAG_COLUMNS).agg(*(F.max(name).alias(name) for name in ORIGINS))
+    table.replace(judged.where("verdict = 'ok'").join(origins, TAG_COLUMNS, "left"))
     return judged
 
 

@@ -21,11 +21,6 @@ SMALL_FILE_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams drop nothing for being late, so their state only grows and must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     **SMALL_FILE_SETTINGS,
 }
 

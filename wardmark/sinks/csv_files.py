@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -23,14 +24,10 @@ _TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # Quoted line breaks keep a reader from splitting a file, so no file grows beyond this.
 _MAX_RECORDS_PER_FILE = 1_000_000
 
-# Null is written as nothing and empty text as "". The reader tells them apart only if its marker
-# for null is some other text.
-_UNUSED_NULL_MARKER = "\uffff"
-
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Replace the export in ``folder``."""
-    _writer(rows).csv(folder)
+    """Swap in a new export as ``folder``."""
+    FileSystem(rows.sparkSession, folder).replace_folder(folder, _writer(rows).csv)
 
 
 def write_csv_partitions(rows: DataFrame, folder: str, by: Sequence[str], keep_others: bool) -> None:
@@ -45,7 +42,7 @@ def write_csv_partitions(rows: DataFrame, folder: str, by: Sequence[str], keep_o
 
 
 def write_csv_file(summary: DataFrame, path: str) -> None:
-    """Overwrite the single file ``path``. For summaries, such as one row per district."""
+    """Replace the single file ``path`` in one step. For summaries, such as one row per district."""
     spark = summary.sparkSession
     draft = scratch_path(spark, "csv")
     _writer(summary.repartition(1)).option("maxRecordsPerFile", 0).csv(draft)
@@ -55,7 +52,9 @@ def write_csv_file(summary: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
     """Read an export back. ``schema`` ends with the columns that its subfolders are named by."""
-    reader = spark.read.schema(schema).options(**_FORMAT, multiLine=True, nullValue=_UNUSED_NULL_MARKER)
+    # Null is written as nothing and empty text as "". The reader puts its marker for null in unquoted empty
+    # fields and takes any text equal to it for null too, so the marker is one that no export can hold yet.
+    reader = spark.read.schema(schema).options(**_FORMAT, multiLine=True, nullValue=uuid.uuid4().hex)
     with overridden(spark, SMALL_FILE_SETTINGS):
         return reader.csv(path)
 

@@ -1,8 +1,8 @@
 """All-or-nothing writes to a Parquet table.
 
 Plain Parquet has no ``MERGE``, and a folder cannot be overwritten while it is being read. So each
-write goes to a new folder and takes effect only when a numbered pointer file names it. A job that
-fails or is stopped leaves the table as it was, and readers are never disturbed. The pointer also
+version is written whole to a new folder and takes effect only when a numbered pointer file names it.
+A job that fails or is stopped leaves the table as it was, and a read is a plain scan. The pointer also
 holds the job's progress, which therefore always matches the data.
 
 A table has one writer at a time. Folders of earlier versions are left to the storage's retention rules.
@@ -14,27 +14,19 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardmark import tuning
 from wardmark.filesystem import FileSystem
-from wardmark.operators.ranking import keep_latest
 from wardmark.operators.skew import spread_join
 
-_MAX_FOLDERS = 16
-_MAX_PENDING_SHARE = 0.25
-
 
 @dataclass
-class _Version:
+class Version:
     number: int = 0
-    base: list[str] = field(default_factory=list)
-    upserts: list[str] = field(default_factory=list)
+    folder: str | None = None
     progress: dict[str, Any] = field(default_factory=dict)
 
 
@@ -50,88 +42,49 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not affect the returned frame."""
-        return self._rows(self._current())
+        return self._scan(self._current().folder, self.schema)
 
     def progress(self) -> dict[str, Any]:
         """What writers have noted so far. A later note replaces an earlier one of the same name."""
         return self._current().progress
 
-    def replace(
-        self, rows: DataFrame, progress: Mapping[str, Any] | None = None, partition_by: Sequence[str] = ()
-    ) -> None:
-        """Make ``rows`` the whole table."""
+    def note(self, progress: Mapping[str, Any]) -> None:
+        """Record progress without changing the rows."""
         version = self._current()
-        version.base, version.upserts = [self._write(rows, partition_by)], []
-        self._publish(version, progress)
+        self._publish(version, version.folder, progress)
 
-    def append(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
-        """Add ``rows``, keeping every stored row."""
-        version = self._current()
-        oldest, added = version.base[:1], version.base[1:]
-        if version.upserts or self._have_piled_up(added, oldest):
-            self._rewrite(version)
-        elif len(added) >= _MAX_FOLDERS:
-            version.base = [*oldest, self._write(self._scan(*added).hint("rebalance"))]
-        version.base.append(self._write(rows))
-        self._publish(version, progress)
+    def noted_rows(self, name: str, schema: str) -> DataFrame:
+        """A note that was given as a DataFrame, for progress that is too large for the pointer."""
+        return self._scan(self.progress().get(name), schema)
+
+    def replace(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
+        """Make ``rows`` the whole table."""
+        self._publish(self._current(), self._write(rows.to(self.schema)), progress or {})
 
     def upsert(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
-        """Let ``rows`` replace all stored rows that have one of their keys.
+        """Let ``rows`` replace all stored rows that have one of their keys."""
+        self.replace(self._upserted(rows), progress)
 
-        Only the new rows are written, and reads apply them. The table is rewritten once upserts
-        add up to a good share of it, so a small merge into a large table stays small.
-        """
-        version = self._current()
-        version.upserts.append(self._write(rows))
-        if not version.base:
-            version.base, version.upserts = version.upserts, []
-        elif self._have_piled_up(version.upserts, version.base):
-            self._rewrite(version)
-        elif len(version.upserts) > _MAX_FOLDERS:
-            version.upserts = [self._write(self._latest(version.upserts))]
-        self._publish(version, progress)
-
-    def _rows(self, version: _Version) -> DataFrame:
-        base = self._scan(*version.base)
-        if not version.upserts:
-            return base
-        replaced_keys = self._scan(*version.upserts).select(*self.key)
-        return self._latest(version.upserts).unionByName(spread_join(base, replaced_keys, self.key, "left_anti"))
-
-    def _latest(self, upserts: Sequence[str]) -> DataFrame:
-        """Each key's rows from the last of the upserts that has it."""
-        if len(upserts) == 1:
-            return self._scan(*upserts)
-        numbered = (self._scan(folder).withColumn("_order", F.lit(n)) for n, folder in enumerate(upserts))
-        return keep_latest(reduce(DataFrame.unionByName, numbered), self.key, "_order").drop("_order")
-
-    def _scan(self, *folders: str) -> DataFrame:
-        reader = self.spark.read.schema(self.schema)
-        scans = [reader.parquet(f"{self.path}/{folder}") for folder in folders] or [reader.parquet()]
-        return reduce(DataFrame.unionByName, scans).select(*self.schema.names)
-
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _upserted(self, rows: DataFrame) -> DataFrame:
+        return spread_join(self.read(), rows.select(*self.key), self.key, "left_anti").unionByName(rows.to(self.schema))
+
+    def _scan(self, folder: str | None, schema: StructType | str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*([f"{self.path}/{folder}"] if folder else []))
+
+    def _write(self, rows: DataFrame, *partition_by: str) -> str:
         folder = f"data/{uuid.uuid4().hex}"
-        rows.to(self.schema).write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
+        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
         return folder
 
-    def _rewrite(self, version: _Version) -> None:
-        version.base, version.upserts = [self._write(self._rows(version))], []
-
-    def _have_piled_up(self, newer: Sequence[str], older: Sequence[str]) -> bool:
-        def size(folders: Sequence[str]) -> int:
-            return sum(self._files.size(f"{self.path}/{folder}") for folder in folders)
+    def _current(self) -> Version:
+        count = self._files.count_numbered(lambda before: f"{self.path}/{_pointer(before + 1)}")
+        return Version(**json.loads(self._files.read_text(f"{self.path}/{_pointer(count)}"))) if count else Version()
 
-        return size(newer) > max(tuning.PENDING_WRITE_BYTES.get(self.spark), _MAX_PENDING_SHARE * size(older))
+    def _publish(self, previous: Version, folder: str | None, progress: Mapping[str, Any]) -> None:
+        notes = {name: self._write(note) if isinstance(note, DataFrame) else note for name, note in progress.items()}
+        version = Version(previous.number + 1, folder, previous.progress | notes)
+        self._files.create_text(self.path, _pointer(version.number), json.dumps(asdict(version)))
 
-    def _current(self) -> _Version:
-        pointers = self._files.names(f"{self.path}/versions")
-        if not pointers:
-            return _Version()
-        return _Version(**json.loads(self._files.read_text(f"{self.path}/versions/{pointers[-1]}")))
 
-    def _publish(self, version: _Version, progress: Mapping[str, Any] | None) -> None:
-        version.number += 1
-        version.progress.update(progress or {})
-        pointer = f"{version.number:012d}.json"
-        self._files.create_text(f"{self.path}/versions", pointer, json.dumps(asdict(version)))
+def _pointer(number: int) -> str:
+    return f"versions/{number:012d}.json"

@@ -7,10 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardmark.operators.membership import MERGE_KEY
+from wardmark.filesystem import FileSystem
 from wardmark.scratch import scratch_path
+from wardmark.sinks.batch_log import BatchLog
+from wardmark.sinks.membership_table import MembershipTable
 from wardmark.sinks.table import StoredTable
-from wardmark.sources import schemas
 
 
 @dataclass(frozen=True)
@@ -36,15 +37,14 @@ class Warehouse:
     def table(self, name: str, schema: str, key: Sequence[str] = ()) -> StoredTable:
         return StoredTable(self.spark, self.path(name), schema, key)
 
-    def membership(self, origin: str | None = None) -> StoredTable:
-        """The membership table.
+    def log(self, name: str, schema: str, key: Sequence[str] = ()) -> BatchLog:
+        return BatchLog(self.spark, self.path(name), schema, key)
 
-        ``origin`` declares one more column, such as ``run_id bigint``, in which a job notes where
-        its rows came from. It reads as null for the rows that other jobs wrote or rewrote.
-        """
-        return self.table("membership", f"{schemas.TAGS}, {origin}" if origin else schemas.TAGS, MERGE_KEY)
+    def membership(self, *shown: str) -> MembershipTable:
+        """The membership table. Its ``read`` gives the tags and the origin columns ``shown``, such as ``run_id``."""
+        return MembershipTable(self.spark, self.path("membership"), shown)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a plain Parquet table that a job rebuilds whole, and return it as read back."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        """Swap in a plain Parquet table that a job rebuilds whole, and return it as read back."""
+        FileSystem(self.spark, self.folder).replace_folder(self.path(name), rows.write.parquet)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardmark.operators.spatial_join import PolygonIndex
 from wardmark.operators.tagging import membership_rows
-from wardmark.sinks.table import StoredTable
+from wardmark.sinks.batch_log import BatchLog
 from wardmark.sinks.warehouse import Warehouse
 from wardmark.sources import schemas
 from wardmark.streaming.runner import start
@@ -41,14 +41,14 @@ def stream_daily_district_counts(
         .groupBy(*_COUNT_KEY)
         .agg(F.count("*").alias("requests"))
     )
-    table = _counts_table(warehouse)
-    writer = counts.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
+    log = _counts_log(warehouse)
+    writer = counts.writeStream.outputMode("update").foreachBatch(lambda changed, _: log.append(changed))
     return start(writer, warehouse, _COUNTS, every)
 
 
 def read_arrival_counts(warehouse: Warehouse) -> DataFrame:
-    return _counts_table(warehouse).read()
+    return _counts_log(warehouse).latest()
 
 
-def _counts_table(warehouse: Warehouse) -> StoredTable:
-    return warehouse.table(_COUNTS, "created_day date, type string, geoid string, requests bigint", _COUNT_KEY)
+def _counts_log(warehouse: Warehouse) -> BatchLog:
+    return warehouse.log(_COUNTS, "created_day date, type string, geoid string, requests bigint", _COUNT_KEY)

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardmark.operators.requests import latest_states
+from wardmark.operators.skew import lookup_join
 from wardmark.operators.spatial_join import PolygonIndex
+from wardmark.scratch import checkpoint
+from wardmark.sinks.batch_log import BatchLog
 from wardmark.sinks.table import StoredTable
 from wardmark.sinks.warehouse import Warehouse
 from wardmark.sources import schemas
@@ -18,23 +21,26 @@ from wardmark.streaming.runner import start
 
 _MEMBERSHIP = "live_membership"
 _BACKLOG = "live_backlog"
+_BACKLOG_COUNTS = "open_requests bigint, closed_requests bigint, oldest_open timestamp_ntz"
+_BUCKET = ["geoid", "day"]
 
 
 def stream_upsert_membership(
     warehouse: Warehouse, changes: DataFrame, index: PolygonIndex, every: str | None = None
 ) -> StreamingQuery:
     """Give each request in the feed exactly the tags of its newest change."""
-    index, table = index.materialized(), _membership_table(warehouse)
+    index, log = index.materialized(), _membership_log(warehouse)
 
     def apply(states: DataFrame, _: int) -> None:
-        table.upsert(_placements(states, index))
+        # A request in no district gets one row without a geoid, which replaces its earlier rows.
+        log.append(index.tag(states, keep_unmatched=True).drop("lon", "lat").distinct())
 
     writer = latest_states(changes).writeStream.outputMode("update").foreachBatch(apply)
     return start(writer, warehouse, _MEMBERSHIP, every)
 
 
 def read_live_membership(warehouse: Warehouse) -> DataFrame:
-    return _membership_table(warehouse).read().where("geoid IS NOT NULL")
+    return _membership_log(warehouse).latest().where("geoid IS NOT NULL")
 
 
 def stream_open_backlog(
@@ -42,27 +48,42 @@ def stream_open_backlog(
 ) -> StreamingQuery:
     """Keep counts of open and closed requests per district of one layer.
 
-    The oldest open request cannot be derived from a batch alone once it closes, so the counts are
-    taken from a narrow table of current placements, which needs a scan and no join.
+    Each batch logs the placements that it adds and those that it withdraws. The oldest open request cannot
+    be derived from those once it closes, so counts are kept per district and day of creation, and only
+    the buckets that the batch touches are recounted.
     """
     index, counts = index.materialized(), _backlog_table(warehouse)
-    placements = warehouse.table(
-        f"{_BACKLOG}_requests",
-        "sr_number string, geoid string, created_date timestamp_ntz, closed_date timestamp_ntz",
-        ["sr_number"],
+    placement = ["sr_number", *_BUCKET, "is_open", "open_since"]
+    moves = warehouse.log(
+        f"{_BACKLOG}_moves",
+        "sr_number string, geoid string, day date, is_open boolean, open_since timestamp_ntz, change bigint",
     )
-    is_open = F.col("closed_date").isNull()
-
-    def apply(states: DataFrame, _: int) -> None:
-        placements.upsert(_placements(states, index))
-        per_district = placements.read().where("geoid IS NOT NULL").groupBy("geoid")
-        counts.replace(
-            per_district.agg(
-                F.count_if(is_open).alias("open_requests"),
-                F.count("closed_date").alias("closed_requests"),
-                F.min(F.when(is_open, F.col("created_date"))).alias("oldest_open"),
-            )
+    buckets = warehouse.table(f"{_BACKLOG}_days", f"geoid string, day date, {_BACKLOG_COUNTS}", _BUCKET)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        states = checkpoint(batch)
+        added = index.tag(states).distinct().selectExpr(
+            "sr_number",
+            "geoid",
+            "coalesce(date(created_date), DATE '1970-01-01') AS day",
+            "closed_date IS NULL AS is_open",
+            "if(closed_date IS NULL, created_date, NULL) AS open_since",
+            "1L AS change",
         )
+        earlier = lookup_join(moves.history(), states.select("sr_number"), ["sr_number"], "left_semi")
+        both = added.union(earlier.select(*placement, -F.col("change")))
+        moves.append(_net(both, *placement).where("change != 0"), batch_id)
+
+        logged = moves.history()
+        touched = logged.where(F.col("batch") == batch_id).select(*_BUCKET).distinct()
+        recounted = _net(lookup_join(logged, touched, _BUCKET, "left_semi"), *placement[1:]).selectExpr(
+            *_BUCKET,
+            "if(is_open, change, 0) AS open_requests",
+            "if(is_open, 0, change) AS closed_requests",
+            "if(change > 0, open_since, NULL) AS oldest_open",
+        )
+        buckets.upsert(checkpoint(_add_up(recounted, *_BUCKET)))
+        counts.replace(_add_up(buckets.read(), "geoid").where("open_requests + closed_requests > 0"))
 
     states = latest_states(changes, "created_date", "closed_date")
     return start(states.writeStream.outputMode("update").foreachBatch(apply), warehouse, _BACKLOG, every)
@@ -72,16 +93,21 @@ def read_live_backlog(warehouse: Warehouse) -> DataFrame:
     return _backlog_table(warehouse).read()
 
 
-def _placements(states: DataFrame, index: PolygonIndex) -> DataFrame:
-    """A request in no district keeps one row without a geoid, which replaces its earlier rows."""
-    return index.tag(states, keep_unmatched=True).drop("lon", "lat").distinct()
+def _net(moves: DataFrame, *by: str) -> DataFrame:
+    return moves.groupBy(*by).agg(F.sum("change").alias("change"))
 
 
-def _membership_table(warehouse: Warehouse) -> StoredTable:
-    return warehouse.table(_MEMBERSHIP, f"{schemas.TAGS}, change_id bigint", ["sr_number"])
+def _add_up(counts: DataFrame, *by: str) -> DataFrame:
+    return counts.groupBy(*by).agg(
+        F.sum("open_requests").alias("open_requests"),
+        F.sum("closed_requests").alias("closed_requests"),
+        F.min("oldest_open").alias("oldest_open"),
+    )
+
+
+def _membership_log(warehouse: Warehouse) -> BatchLog:
+    return warehouse.log(_MEMBERSHIP, f"{schemas.TAGS}, change_id bigint", ["sr_number"])
 
 
 def _backlog_table(warehouse: Warehouse) -> StoredTable:
-    return warehouse.table(
-        _BACKLOG, "geoid string, open_requests bigint, closed_requests bigint, oldest_open timestamp_ntz"
-    )
+    return warehouse.table(_BACKLOG, f"geoid string, {_BACKLOG_COUNTS}")

@@ -3,7 +3,7 @@
 Without a watermark Spark's session windows re-emit every session in every batch, and they sort all
 of a lot's rows in one task. Here time is cut into slots as long as the allowed pause. The requests of
 a slot always share an episode, so only one span per slot is sorted, however busy the lot is, and a
-batch rewrites only the episodes that it touches.
+batch writes only the episodes that it touches.
 """
 
 from __future__ import annotations
@@ -17,40 +17,42 @@ from pyspark.sql.streaming import StreamingQuery
 from wardmark.functions.clock import epoch_micros, time_slot
 from wardmark.operators.skew import lookup_join
 from wardmark.scratch import checkpoint_measured
-from wardmark.sinks.table import StoredTable
+from wardmark.sinks.batch_log import BatchLog
 from wardmark.sinks.warehouse import Warehouse
 from wardmark.streaming.runner import start
 
 MAX_PAUSE = timedelta(hours=6)
 
 _EPISODES = "lot_episodes"
+_SLOTS_PER_BLOCK = 128
 _SPAN = ["bbl", "first_created", "last_created"]
 
 
 def stream_lot_episodes(warehouse: Warehouse, requests: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each lot's episodes. A late request can extend an episode or join two into one."""
-    episodes = _episodes_table(warehouse)
-    visits = warehouse.table("lot_visits", "bbl string, slot bigint, sr_number string")
+    episodes = _episodes_log(warehouse)
+    visits = warehouse.log("lot_visits", "bbl string, slot bigint, block bigint, sr_number string")
 
     def apply(batch: DataFrame, _: int) -> None:
-        visits.append(batch.select("bbl", "slot", "sr_number").distinct())
-        spans, slots = checkpoint_measured(
-            _touched_spans(batch, read_lot_episodes(warehouse)),
-            first=_slot(F.min("start")),
-            last=_slot(F.max("end")),
+        visits.append(batch.select("bbl", "slot", "block", "sr_number").distinct())
+        spans, touched = checkpoint_measured(
+            _touched_spans(batch, episodes.latest(batch.select("bbl")).where("requests IS NOT NULL")),
+            blocks=F.collect_set(F.struct(_block(F.col("start")), _block(F.col("end")))),
         )
-        recent_visits = visits.read().where(F.col("slot").between(slots["first"], slots["last"]))
+        # The calendar bounds this list, and it lets the scan skip the visits of all other months.
+        blocks = {block for first, last in touched["blocks"] for block in range(first, last + 1)}
+        nearby_visits = visits.history().where(F.col("block").isin(sorted(blocks)))
         # A row without a count retires an episode that is now part of an earlier one.
         retired = spans.where("NOT is_new AND first_created > start").select(*_SPAN)
-        episodes.upsert(_recount(spans, recent_visits).unionByName(retired, allowMissingColumns=True))
+        episodes.append(_recount(spans, nearby_visits).unionByName(retired, allowMissingColumns=True))
 
     usable = requests.select("bbl", "sr_number", "created_date").dropna()
-    slotted = usable.withColumn("slot", _slot(F.col("created_date")))
+    slotted = usable.withColumns({"slot": _slot(F.col("created_date")), "block": _block(F.col("created_date"))})
     return start(slotted.writeStream.foreachBatch(apply), warehouse, _EPISODES, every)
 
 
 def read_lot_episodes(warehouse: Warehouse) -> DataFrame:
-    return _episodes_table(warehouse).read().where("requests IS NOT NULL")
+    return _episodes_log(warehouse).latest().where("requests IS NOT NULL")
 
 
 def _touched_spans(batch: DataFrame, stored: DataFrame) -> DataFrame:
@@ -58,8 +60,7 @@ def _touched_spans(batch: DataFrame, stored: DataFrame) -> DataFrame:
     new = batch.groupBy("bbl", "slot").agg(
         F.min("created_date").alias("first_created"), F.max("created_date").alias("last_created")
     )
-    old = lookup_join(stored, batch.select("bbl").distinct(), ["bbl"], "left_semi")
-    spans = old.select(*_SPAN, F.lit(False).alias("is_new")).union(new.select(*_SPAN, F.lit(True)))
+    spans = stored.select(*_SPAN, F.lit(False).alias("is_new")).union(new.select(*_SPAN, F.lit(True)))
 
     in_time = Window.partitionBy("bbl").orderBy("first_created", "is_new")
     reached = F.max("last_created").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
@@ -92,6 +93,10 @@ def _slot(moment: Column) -> Column:
     return time_slot(epoch_micros(moment), MAX_PAUSE)
 
 
-def _episodes_table(warehouse: Warehouse) -> StoredTable:
+def _block(moment: Column) -> Column:
+    return time_slot(epoch_micros(moment), _SLOTS_PER_BLOCK * MAX_PAUSE)
+
+
+def _episodes_log(warehouse: Warehouse) -> BatchLog:
     schema = "bbl string, first_created timestamp_ntz, last_created timestamp_ntz, requests bigint"
-    return warehouse.table(_EPISODES, schema, ["bbl", "first_created"])
+    return warehouse.log(_EPISODES, schema, ["bbl", "first_created"])

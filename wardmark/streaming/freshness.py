@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,8 +13,8 @@ from wardmark.functions.clock import EPOCH, epoch_micros, local_time, time_slot
 from wardmark.operators.filters import RECENT_HOURS
 from wardmark.operators.skew import lookup_join
 from wardmark.reports.dashboard import pair_counts
-from wardmark.scratch import checkpoint
-from wardmark.sinks.table import StoredTable
+from wardmark.scratch import checkpoint, checkpoint_counted
+from wardmark.sinks.batch_log import BatchLog
 from wardmark.sinks.warehouse import Warehouse
 from wardmark.streaming.runner import start
 
@@ -25,7 +26,7 @@ _WINDOWS = "sliding_freshness"
 _WINDOW_KEY = ["window_end", "geoid"]
 _DELAYS = "staging_delay"
 _CLOSING_KEY = ["sr_number", "closed_date"]
-_CLOSINGS = "sr_number string, closed_date timestamp_ntz"
+_SIGHTINGS = "sr_number string, closed_date timestamp_ntz, first_staged_at timestamp_ntz"
 
 
 def stream_sliding_freshness(
@@ -36,21 +37,17 @@ def stream_sliding_freshness(
     Each batch is counted per request before it meets ``tags``. A stream-static join would instead
     shuffle the whole membership table for every batch.
     """
-    table = _windows_table(warehouse)
+    log = _windows_log(warehouse)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= table.progress().get("batch_id", -1):
-            return
-        added = checkpoint(_window_counts(batch, tags))
-        earlier = lookup_join(table.read(), added.select(*_WINDOW_KEY), _WINDOW_KEY, "left_semi")
-        table.upsert(_add_up(earlier.unionByName(added), *_WINDOW_KEY), {"batch_id": batch_id})
+        log.append(_window_counts(batch, tags), batch_id)
 
     dated = requests.select("sr_number", "created_date").dropna()
     return start(dated.writeStream.foreachBatch(apply), warehouse, _WINDOWS, every)
 
 
 def read_sliding_freshness(warehouse: Warehouse) -> DataFrame:
-    return _windows_table(warehouse).read()
+    return _add_up(_windows_log(warehouse).history(), *_WINDOW_KEY)
 
 
 def stream_staging_delay(
@@ -58,18 +55,18 @@ def stream_staging_delay(
     requests: DataFrame,
     staged: DataFrame,
     watch_from: datetime,
-    as_of: datetime,
+    as_of: datetime | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Match closings with staged tags, and list for repair the requests that no run staged in time.
 
-    The watch covers the closings from ``watch_from`` whose deadline has passed by ``as_of``. Both
-    streams are cut to that period, which bounds the join's state.
+    The watch covers all closings from ``watch_from``. One is overdue once its deadline has passed by
+    ``as_of``, or by the local time if none is given. Closings that are not due yet are kept, and turn
+    overdue when the clock gets there, in this run or a later one.
     """
     closed, staged_at, deadline = F.col("closed_date"), F.col("staged_at"), F.lit(STAGING_DEADLINE)
-    first, last = local_time(watch_from), local_time(as_of)
-    closings = requests.where(closed.between(first, last - deadline)).select(*_CLOSING_KEY)
-    stagings = staged.where(staged_at.between(first, last)).select("sr_number", "staged_at").dropna()
+    closings = requests.where(closed >= local_time(watch_from)).select(*_CLOSING_KEY)
+    stagings = staged.where(staged_at >= local_time(watch_from)).select("sr_number", "staged_at").dropna()
 
     # Joining on the closing day too spreads a request with many closings over many tasks.
     days_served = F.explode(F.sequence((staged_at - deadline).cast("date"), staged_at.cast("date")))
@@ -80,26 +77,57 @@ def stream_staging_delay(
         .where(staged_at.between(closed, closed + deadline))
         .select(*_CLOSING_KEY, staged_at.alias("first_staged_at"))
     )
-    delays, overdue = _delays_table(warehouse), overdue_table(warehouse)
-
-    def apply(batch: DataFrame, _: int) -> None:
-        news = checkpoint(batch)
-        earlier = lookup_join(delays.read(), news.select(*_CLOSING_KEY).distinct(), _CLOSING_KEY, "left_semi")
-        both = earlier.unionByName(news).groupBy(*_CLOSING_KEY)
-        delays.upsert(both.agg(F.min("first_staged_at").alias("first_staged_at")))
-        overdue.replace(delays.read().where("first_staged_at IS NULL"))
-
+    watch = _OverdueWatch(warehouse, as_of)
     sightings = matches.unionByName(closings, allowMissingColumns=True)
-    return start(sightings.writeStream.foreachBatch(apply), warehouse, _DELAYS, every)
+    return start(sightings.writeStream.foreachBatch(watch.take), warehouse, _DELAYS, every, watch.advance_clock)
 
 
 def read_staging_delays(warehouse: Warehouse) -> DataFrame:
-    return _delays_table(warehouse).read().withColumn("overdue", F.col("first_staged_at").isNull())
+    """The closings that were due when the watch last looked at its clock."""
+    watch = _OverdueWatch(warehouse)
+    delays = _first_staged(watch.sightings.history().where(watch.is_due()))
+    return delays.withColumn("overdue", F.col("first_staged_at").isNull())
 
 
-def overdue_table(warehouse: Warehouse) -> StoredTable:
+def read_overdue_requests(warehouse: Warehouse) -> DataFrame:
     """The closings that are waiting for the repair job."""
-    return warehouse.table("overdue_requests", _CLOSINGS)
+    return _OverdueWatch(warehouse).verdicts.latest().where("first_staged_at IS NULL").select(*_CLOSING_KEY)
+
+
+class _OverdueWatch:
+    """Logs a verdict on a closing when it falls due, and again whenever a batch has news of it after that."""
+
+    def __init__(self, warehouse: Warehouse, as_of: datetime | None = None) -> None:
+        self.sightings = warehouse.log(_DELAYS, _SIGHTINGS)
+        self.verdicts = warehouse.log("overdue_requests", _SIGHTINGS, _CLOSING_KEY)
+        self._clock = warehouse.table(f"{_DELAYS}_clock", "due_until timestamp_ntz")
+        self._as_of, self._turn = as_of, Lock()
+
+    def is_due(self) -> Column:
+        noted = self._clock.progress().get("due_until")
+        return F.col("closed_date") <= local_time(datetime.fromisoformat(noted)) if noted else F.lit(False)
+
+    def take(self, batch: DataFrame, batch_id: int) -> None:
+        news = checkpoint(_first_staged(batch))
+        with self._turn:
+            self.sightings.append(news, batch_id)
+            due = self.sightings.history().where(self.is_due())
+            self._judge(lookup_join(due, news.select(*_CLOSING_KEY), _CLOSING_KEY, "left_semi"))
+
+    def advance_clock(self) -> None:
+        until = (self._as_of or datetime.now()) - STAGING_DEADLINE
+        with self._turn:
+            self._judge(self.sightings.history().where(~self.is_due() & (F.col("closed_date") <= local_time(until))))
+            self._clock.note({"due_until": until.isoformat()})
+
+    def _judge(self, sightings: DataFrame) -> None:
+        judged, count = checkpoint_counted(_first_staged(sightings))
+        if count:
+            self.verdicts.append(judged)
+
+
+def _first_staged(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy(*_CLOSING_KEY).agg(F.min("first_staged_at").alias("first_staged_at"))
 
 
 def _window_counts(requests: DataFrame, tags: DataFrame) -> DataFrame:
@@ -122,10 +150,7 @@ def _add_up(counts: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def _windows_table(warehouse: Warehouse) -> StoredTable:
+def _windows_log(warehouse: Warehouse) -> BatchLog:
+    """Each batch's own counts, which add up to the totals."""
     spans = "sr_count bigint, earliest_created timestamp_ntz, latest_created timestamp_ntz"
-    return warehouse.table(_WINDOWS, f"window_end timestamp_ntz, geoid string, {spans}", _WINDOW_KEY)
-
-
-def _delays_table(warehouse: Warehouse) -> StoredTable:
-    return warehouse.table(_DELAYS, f"{_CLOSINGS}, first_staged_at timestamp_ntz", _CLOSING_KEY)
+    return warehouse.log(_WINDOWS, f"window_end timestamp_ntz, geoid string, {spans}")

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wardmark.operators.membership import latest_tags, not_superseded
+from wardmark.operators.membership import latest_tags
 from wardmark.operators.spatial_join import PolygonIndex
 from wardmark.operators.tagging import membership_rows
 from wardmark.plans.repair import screen_records
-from wardmark.sinks.table import StoredTable
+from wardmark.sinks.membership_table import MembershipTable
 from wardmark.sinks.warehouse import Warehouse
-from wardmark.sources.folders import stream_files
+from wardmark.sources.folders import copy_overlooked_files, stream_files
 from wardmark.sources.repair_csv import parse_repair_files
 from wardmark.streaming.runner import start
 
@@ -23,19 +25,21 @@ def stream_repair_folder(
 ) -> StreamingQuery:
     """Merge new repair files into the membership table. Rejected ones are quarantined and passed over.
 
-    Merged rows keep their ``file_name``, so that the greatest name wins whenever its file arrives.
+    Merged rows keep their ``file_name``, so that the greatest name wins whenever its file arrives. A batch
+    writes only its own tags. Files of any name are taken, so write them elsewhere and move them in whole.
     """
     index, table = index.materialized(), repaired_membership(warehouse)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         records = screen_records(warehouse, batch, f"{QUARANTINE_TABLE}/batch_id={batch_id}")
         tags = latest_tags(membership_rows(records.where("verdict = 'ok'"), index, "file_name"), "file_name")
-        table.upsert(not_superseded(tags, table.read(), "file_name"))
+        table.repairs.append(tags)
 
-    records = parse_repair_files(stream_files(warehouse.spark, folder, files_per_batch))
-    return start(records.writeStream.foreachBatch(apply), warehouse, "repair_folder", every)
+    spark, copies = warehouse.spark, warehouse.path("staging/overlooked_files")
+    writer = parse_repair_files(stream_files(spark, folder, copies, files_per_batch)).writeStream.foreachBatch(apply)
+    return start(writer, warehouse, "repair_folder", every, partial(copy_overlooked_files, spark, folder, copies))
 
 
-def repaired_membership(warehouse: Warehouse) -> StoredTable:
+def repaired_membership(warehouse: Warehouse) -> MembershipTable:
     """The membership table, with the name of the dropped file that each row came from."""
-    return warehouse.membership(origin="file_name string")
+    return warehouse.membership("file_name")

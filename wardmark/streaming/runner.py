@@ -1,22 +1,62 @@
 """Starting a streaming job so that it can be stopped and resumed.
 
 No job uses a watermark, because rows can arrive any time late and none may be dropped. State
-therefore only grows, and belongs in RocksDB; see ``session.RECOMMENDED_SETTINGS``. A batch that is
+therefore only grows, and is kept in RocksDB unless the session names another store. A batch that is
 delivered again after a stop leaves the stored tables as if it had been delivered once.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
+from threading import Thread
+from time import sleep
+
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wardmark.session import overridden
 from wardmark.sinks.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
-def start(writer: DataStreamWriter, warehouse: Warehouse, name: str, every: str | None) -> StreamingQuery:
+def start(
+    writer: DataStreamWriter,
+    warehouse: Warehouse,
+    name: str,
+    every: str | None,
+    chore: Callable[[], None] | None = None,
+) -> StreamingQuery:
     """Start from the job's checkpoint in the warehouse.
 
     With an interval such as ``every="1 minute"`` the job keeps running. Without one it works off
-    what has arrived, in as many batches as that takes, and ends.
+    what has arrived, in as many batches as that takes, and ends. A ``chore`` is work that falls due
+    even if no row arrives. It is done before the first batch and then once per interval.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", warehouse.path(f"checkpoints/{name}")).trigger(**trigger).start()
+    spark, trigger = warehouse.spark, {"processingTime": every} if every else {"availableNow": True}
+    if chore:
+        chore()
+    with overridden(spark, {it: value for it, value in STATE_SETTINGS.items() if spark.conf.get(it, None) is None}):
+        job = writer.option("checkpointLocation", warehouse.path(f"checkpoints/{name}")).trigger(**trigger).start()
+    if chore and every:
+        pause = spark.range(1).select(F.expr(f"INTERVAL '{every}'")).first()[0].total_seconds()
+        Thread(target=_repeat, args=(chore, pause, job), name=f"{name} chore", daemon=True).start()
+    return job
+
+
+def _repeat(chore: Callable[[], None], pause: float, job: StreamingQuery) -> None:
+    sleep(pause)
+    while job.isActive:
+        try:
+            chore()
+        except Exception:
+            log.exception("A periodic step of streaming job %s failed and will be tried again", job.id)
+        sleep(pause)

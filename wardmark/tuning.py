@@ -30,9 +30,6 @@ HOT_KEY_ROWS = Limit("spark.wardmark.hotKeyRows", 250_000)
 # A graph is contracted across the cluster until it has no more links than this.
 SINGLE_TASK_LINKS = Limit("spark.wardmark.singleTaskLinks", 1_000_000)
 
-# Upserts or appends smaller than this in total never cause a stored table to be rewritten.
-PENDING_WRITE_BYTES = Limit("spark.wardmark.pendingWriteBytes", 64 << 20)
-
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
