@@ -5,7 +5,7 @@ import pytest
 from tests.support import builders as make
 from tests.support.builders import AS_OF, bag, request
 from tests.support.shapefiles import CITY, NAD83_PRJ, STATE_PLANE_PRJ, WGS84_PRJ, deliver, edition, shapefile, zipped
-from wardmark.plans.dimensions import refresh_dimensions, stack_dimensions
+from wardmark.plans.dimensions import refresh_dimensions, stack_dimensions, write_dimension
 from wardmark.plans.refresh import refresh_from_boundary_files
 from wardmark.sources import boundaries
 from wardmark.sources.boundaries import BoundaryError
@@ -123,3 +123,25 @@ def test_a_missing_id_replaces_no_lookup_table(warehouse, tmp_path):
     with pytest.raises(Exception, match="District id is missing"):
         refresh_dimensions(warehouse, folder)
     assert not Path(warehouse.folder).exists()
+
+
+def test_a_lookup_table_holds_only_text(spark, warehouse):
+    rows = make.table(spark, "id bigint, area double, created date", [(7, 1.5, AS_OF.date()), (None, None, None)])
+    assert bag(write_dimension(warehouse, "example", rows)) == bag([("7", "1.5", "2025-01-20"), (None, None, None)])
+
+
+def test_files_that_belong_to_no_layer_are_ignored(spark, tmp_path):
+    folder = deliver(tmp_path, **edition())
+    for name in ("cd.shp.xml", "cd.sbn", "README.txt", "._cd.shp", "manual.zip"):
+        (tmp_path / name).write_text("no boundaries")
+    assert boundaries.scan_layer_shapefile(spark, folder).count() == 5
+    assert boundaries.scan_layer_zip(spark, folder).count() == 2
+
+
+def test_two_sets_of_a_layer_fail_unless_one_is_named(spark, tmp_path):
+    folder = deliver(tmp_path, **edition(), districts_25a=shapefile([({"boro_cd": "205"}, CITY)]))
+    deliver(tmp_path / "old", cd=edition()["cd"])
+    with pytest.raises(BoundaryError, match="More than one set of boundary files for CD"):
+        boundaries.read_layers(spark, folder)
+    features = boundaries.read_layers(spark, folder, layer_files={"CD": "districts_25a.shp"})
+    assert [row.geoid for row in features.where("type = 'CD'").collect()] == ["205"]

@@ -20,7 +20,7 @@ def scan(spark, folder, **files):
 
 def test_exports_read_back_unchanged(spark, tmp_path):
     moment = at("2024-03-10 02:30:00.000001")
-    rows = [(text, moment, 1e-7, text) for text in [*AWKWARD, "bare\rreturn", "nul\0", "", "NULL", None]]
+    rows = [(text, moment, 1e-7, text) for text in [*AWKWARD, "bare\rreturn", "nul\0", "\uffff", "", "NULL", None]]
     rows.append((None, None, None, None))
     frame = make.table(spark, "first string, moment timestamp_ntz, number double, last string", rows)
     write_csv(frame.coalesce(1), str(tmp_path / "export"))
@@ -60,3 +60,14 @@ def test_each_record_gets_the_first_verdict_that_applies(spark, tmp_path):
 def test_a_file_without_the_needed_columns_is_rejected_whole(spark, tmp_path):
     found = scan(spark, tmp_path, renamed="SR_NUMBER,LATITUDE,LON\na,1,2\n", empty="", bare="LON,LAT,SR_NUMBER\r\n")
     assert found == bag([(name, 0, None, None, None, "bad_header") for name in ("renamed.csv", "empty.csv")])
+
+
+def test_files_of_any_name_are_read(spark, tmp_path):
+    folder, content = tmp_path / "drop [1]", "SR_NUMBER,LAT,LON\na,1,2\n"
+    for subfolder in ("plain", "_hidden"):
+        (folder / subfolder).mkdir(parents=True)
+    names = ["_b", ".c", "plain/_d", "_hidden/e", "_hidden/.f", "copy-g"]
+    expected = [(f"{name}.csv", 1, "a", 1.0, 2.0, "ok") for name in names]
+    empty = [(f"{name}.csv", 0, None, None, None, "bad_header") for name in ("_empty", "a+b 100%")]
+    assert scan(spark, folder, **dict.fromkeys(names, content), **{"_empty": "", "a+b 100%": ""}) == bag(expected + empty)
+    assert bag(scan_requests_csv(spark, str(folder / "_b.csv"))) == bag(expected[:1])

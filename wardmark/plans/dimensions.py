@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from wardmark.functions.text import geoid_truncated, strip_text
 from wardmark.operators.layers import BID, CBD, CD, PD, LayerSpec
-from wardmark.scratch import checkpoint
 from wardmark.sinks.warehouse import Warehouse
 from wardmark.sources.boundaries import attribute, raw_id, read_boundary_records, records_of, require_usable
 
@@ -46,17 +45,20 @@ DIMENSIONS = (
 )
 
 
-def refresh_dimensions(warehouse: Warehouse, boundary_folder: str) -> dict[str, DataFrame]:
+def refresh_dimensions(
+    warehouse: Warehouse, boundary_folder: str, layer_files: Mapping[str, str] | None = None
+) -> dict[str, DataFrame]:
     """Replace the lookup tables from the shapefiles in a folder, and return them as read back.
 
-    All four are computed before the first is replaced, so a missing id leaves every table as it was.
+    All ids are checked before the first table is replaced, so a missing id leaves every table as it was.
     """
     layers = [dimension.layer for dimension in DIMENSIONS]
-    records = records_of(read_boundary_records(warehouse.spark, boundary_folder), layers)
+    records = records_of(read_boundary_records(warehouse.spark, boundary_folder, layer_files), layers)
     # Lookup tables hold no geometry and cut fractional ids, so neither fault stops them.
     require_usable(records, layers, tolerated=("unknown_crs", "bad_id"))
 
-    tables = {dimension.table: checkpoint(dimension.rows(records)) for dimension in DIMENSIONS}
+    tables = {dimension.table: dimension.rows(records) for dimension in DIMENSIONS}
+    stack_dimensions(tables).select("geoid").write.format("noop").mode("append").save()
     return {name: write_dimension(warehouse, name, rows) for name, rows in tables.items()}
 
 

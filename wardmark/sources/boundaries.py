@@ -1,12 +1,14 @@
 """Ingesting delivered boundary files: shapefile sets, loose or zipped.
 
 Files that share a path up to the extension form a set, and the file name says which layer it is:
-``next/cd.shp`` belongs to set ``next/cd`` of type CD. Sets are decoded side by side on the executors.
+``next/cd.shp`` belongs to set ``next/cd`` of type CD. A publisher's own names can be mapped to layers instead.
+Other files, such as ``cd.shp.xml`` or a read-me, are ignored. Sets are decoded side by side on the executors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import re
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,11 +16,12 @@ from pyspark.sql import functions as F
 
 from wardmark.operators.layers import DISTRICT_LAYERS, LayerSpec, reproject_layer, vertices, with_extent
 from wardmark.scratch import checkpoint
-from wardmark.sources.folders import list_files, read_files
+from wardmark.sources.folders import read_files
 from wardmark.sources.schemas import RINGS
 from wardmark.sources.shapefile_format import UnusableSet, decode_set
 
 _DECODED_EXTENSIONS = ("zip", "shp", "dbf", "prj", "cpg")
+_SET_EXTENSION = rf"(?i)\.({'|'.join(_DECODED_EXTENSIONS)}|shx)$"
 _RECORDS = (
     "set_name string, zipped boolean, fault string, crs string, record_no int, "
     f"attributes map<string, string>, rings {RINGS}"
@@ -30,19 +33,23 @@ class BoundaryError(ValueError):
     """A delivery lacks a layer that a job needs, or the layer is not fit for use."""
 
 
-def read_boundary_records(spark: SparkSession, folder: str) -> DataFrame:
+def read_boundary_records(spark: SparkSession, folder: str, layer_files: Mapping[str, str] | None = None) -> DataFrame:
     """One row per record of each set under ``folder``, with its ``attributes``, ``crs`` and ``rings``.
 
     A set that cannot be decoded gives one row with a ``fault``, and ``crs`` is null if it is unknown.
+    ``layer_files`` gives, for any layer types, the set or one of its files, relative to the folder. No
+    other set is then of that ``type``.
     """
-    named = list_files(spark, folder).withColumn("content", F.lit(b""))
-    files = read_files(spark, folder).unionByName(named)
+    files = read_files(spark, folder).where(F.col("file_name").rlike(_SET_EXTENSION))
     extension = F.lower(F.substring_index("file_name", ".", -1))
-    sets = files.groupBy(F.regexp_replace("file_name", r"\.[^./]*\z", "").alias("set_name")).agg(
+    sets = files.groupBy(F.regexp_replace("file_name", _SET_EXTENSION, "").alias("set_name")).agg(
         *(F.max(F.when(extension == name, F.col("content"))).alias(name) for name in _DECODED_EXTENSIONS)
     )
-    records = sets.mapInArrow(_decode_sets, _RECORDS)
-    return checkpoint(records.withColumn("type", F.upper(F.substring_index("set_name", "/", -1))))
+    stem = F.upper(F.substring_index("set_name", "/", -1))
+    layer = F.when(~stem.isin(list(layer_files or ())), stem)
+    for layer_type, file in (layer_files or {}).items():
+        layer = F.when(F.col("set_name") == re.sub(_SET_EXTENSION, "", file), layer_type).otherwise(layer)
+    return checkpoint(sets.mapInArrow(_decode_sets, _RECORDS).withColumn("type", layer))
 
 
 def judge_sets(records: DataFrame, specs: Sequence[LayerSpec] = DISTRICT_LAYERS) -> DataFrame:
@@ -70,7 +77,7 @@ def judge_sets(records: DataFrame, specs: Sequence[LayerSpec] = DISTRICT_LAYERS)
 def require_usable(
     records: DataFrame, needed: Sequence[LayerSpec] = (), tolerated: Sequence[str] = ()
 ) -> None:
-    """Raise unless each set is ``ok`` or has a ``tolerated`` verdict, and each ``needed`` layer is there."""
+    """Raise unless each set is ``ok`` or has a ``tolerated`` verdict, and each ``needed`` layer has one set."""
     is_faulty = ~F.col("verdict").isin("ok", *tolerated)
     summary = (
         judge_sets(records, [*needed, *DISTRICT_LAYERS])
@@ -84,6 +91,8 @@ def require_usable(
         raise BoundaryError(f"Unusable boundary set {summary.first_fault}")
     if absent := [spec.type for spec in needed if not summary[spec.type]]:
         raise BoundaryError(f"No boundary files for {', '.join(absent)}")
+    if doubled := [spec.type for spec in needed if summary[spec.type] > 1]:
+        raise BoundaryError(f"More than one set of boundary files for {', '.join(doubled)}; name the one to use")
 
 
 def records_of(records: DataFrame, specs: Sequence[LayerSpec]) -> DataFrame:
@@ -103,23 +112,28 @@ def to_features(records: DataFrame, specs: Sequence[LayerSpec] = DISTRICT_LAYERS
     )
 
 
-def read_layers(spark: SparkSession, folder: str, specs: Sequence[LayerSpec] = DISTRICT_LAYERS) -> DataFrame:
-    """The features of the given layers. Raises BoundaryError if one is missing or faulty."""
-    records = records_of(read_boundary_records(spark, folder), specs)
+def read_layers(
+    spark: SparkSession,
+    folder: str,
+    specs: Sequence[LayerSpec] = DISTRICT_LAYERS,
+    layer_files: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """The features of the given layers. Raises BoundaryError if one is missing, doubled or faulty."""
+    records = records_of(read_boundary_records(spark, folder, layer_files), specs)
     require_usable(records, specs)
     return to_features(records, specs)
 
 
 def scan_layer_shapefile(spark: SparkSession, folder: str) -> DataFrame:
-    """The features of the loose sets under ``folder``. Raises BoundaryError if one is faulty."""
-    records = read_boundary_records(spark, folder).where("NOT zipped")
+    """The features of the layers' loose sets under ``folder``. Raises BoundaryError if one is faulty."""
+    records = records_of(read_boundary_records(spark, folder), DISTRICT_LAYERS).where("NOT zipped")
     require_usable(records)
     return to_features(records)
 
 
 def scan_layer_zip(spark: SparkSession, folder: str) -> DataFrame:
-    """The features of the zipped sets under ``folder``. Raises BoundaryError if one is faulty."""
-    records = read_boundary_records(spark, folder).where("zipped")
+    """The features of the layers' zipped sets under ``folder``. Raises BoundaryError if one is faulty."""
+    records = records_of(read_boundary_records(spark, folder), DISTRICT_LAYERS).where("zipped")
     require_usable(records)
     return to_features(records)
 

@@ -1,35 +1,48 @@
-"""Reading a folder as one row per file, for formats that cannot be split."""
+"""Reading a folder as one row per file, for formats that cannot be split.
 
-from __future__ import annotations
+Spark's file sources pass over empty files and over names that start with ``_`` or ``.``. A delivery may
+hold either, and neither may go unnoticed, so such files are read through copies under other names.
+"""
 
-from urllib.parse import unquote
+from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardmark.filesystem import FileSystem
+from wardmark.filesystem import FileSystem, glob_escaped
+from wardmark.scratch import scratch_path
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _SCHEME_AND_HOST = r"^[^/]*:(//[^/]*)?"
+_COPY_PREFIX = "copy-"
+_JOB_MARKER = "/_SUCCESS"
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """The non-empty files at or below ``path``: ``file_name``, relative to the folder, and ``content``."""
-    return _binary_files(spark, path).select(_relative_name(spark, path), "content")
+    """Every file at or below ``path``: ``file_name``, relative to the folder, and ``content``."""
+    listed = _binary_files(spark, path)
+    files = listed.select(_relative_name(spark, path), "content")
+    files = files.union(_empty_files(listed, path).withColumn("content", F.lit(b"")))
+    if _copy_hidden_files(spark, path, copies := scratch_path(spark, "hidden-files")):
+        return files.union(_binary_files(spark, copies).select(_original_name(spark, copies), "content"))
+    return files
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` of every file at or below ``path``, including the empty ones that scans skip."""
-    paths = pa.array([unquote(uri) for uri in _binary_files(spark, path).inputFiles()], pa.string())
-    return spark.createDataFrame(pa.table({"path": paths})).select(_relative_name(spark, path))
+def stream_files(spark: SparkSession, folder: str, copies: str, files_per_batch: int) -> DataFrame:
+    """The rows of ``read_files`` as a stream. It has the overlooked files once they are in ``copies``."""
+    FileSystem(spark, copies).create_folder(copies)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**landing_options(files_per_batch))
+    files = reader.load(glob_escaped(folder)).select(_relative_name(spark, folder), "content")
+    return files.union(reader.load(copies).select(_original_name(spark, copies), "content"))
 
 
-def stream_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The rows of ``read_files`` as a stream, which takes up new files as they land."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    files = reader.options(**landing_options(files_per_batch)).load(folder)
-    return files.select(_relative_name(spark, folder), "content")
+def copy_overlooked_files(spark: SparkSession, folder: str, copies: str) -> None:
+    """Copy the hidden files of ``folder`` that are new, and write a blank line for each new empty file."""
+    _copy_hidden_files(spark, folder, copies)
+    target = FileSystem(spark, copies)
+    for (name,) in _empty_files(_binary_files(spark, folder), folder).collect():
+        if not target.exists(f"{copies}/{_copy_name(name)}"):
+            target.create_text(copies, _copy_name(name), "\n")
 
 
 def landing_options(files_per_batch: int) -> dict[str, object]:
@@ -38,7 +51,42 @@ def landing_options(files_per_batch: int) -> dict[str, object]:
 
 
 def _binary_files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(glob_escaped(path))
+
+
+def _empty_files(files: DataFrame, path: str) -> DataFrame:
+    """The ``file_name`` of each file that is listed but not scanned. The listing stays in the JVM."""
+    spark = files.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
+    decoded = listed.selectExpr("url_decode(replace(value, '+', '%2B')) AS path")
+    name = _relative_name(spark, path)
+    scanned = files.select(name).coalesce(spark.sparkContext.defaultParallelism)
+    return decoded.select(name).join(scanned, "file_name", "left_anti")
+
+
+def _copy_hidden_files(spark: SparkSession, path: str, copies: str) -> int:
+    """Returns how many were new. The empty marker that a Spark job leaves beside its output is no delivery."""
+    source, target, count = FileSystem(spark, path), FileSystem(spark, copies), 0
+    for file in source.hidden_files(path):
+        name, is_empty = _copy_name(file.removeprefix(source.folder_of(path)).lstrip("/")), not source.size(file)
+        if target.exists(f"{copies}/{name}") or (is_empty and file.endswith(_JOB_MARKER)):
+            continue
+        if is_empty:
+            target.create_text(copies, name, "\n")
+        else:
+            target.copy_file(file, f"{copies}/{name}")
+        count += 1
+    return count
+
+
+def _copy_name(name: str) -> str:
+    return "/".join(_COPY_PREFIX + part for part in name.split("/"))
+
+
+def _original_name(spark: SparkSession, copies: str) -> Column:
+    return F.regexp_replace(_relative_name(spark, copies), f"(^|/){_COPY_PREFIX}", "$1").alias("file_name")
 
 
 def _relative_name(spark: SparkSession, path: str) -> Column:

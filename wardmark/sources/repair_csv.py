@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardmark.sources.folders import list_files, read_files
+from wardmark.sources.folders import read_files
 
 NEEDED_COLUMNS = ("SR_NUMBER", "LAT", "LON")
 MISSING_VALUES = ("", "NULL", "NaN")
@@ -27,9 +27,7 @@ _RECORDS_PER_CHUNK = 10_000
 
 def scan_requests_csv(spark: SparkSession, path: str) -> DataFrame:
     """The records of a repair file, or of a folder of them, as ``parse_repair_files`` gives them."""
-    files = read_files(spark, path)
-    empty = list_files(spark, path).join(files.select("file_name"), "file_name", "left_anti")
-    return parse_repair_files(files.unionByName(empty.withColumn("content", F.lit(b""))))
+    return parse_repair_files(read_files(spark, path))
 
 
 def parse_repair_files(files: DataFrame) -> DataFrame:
