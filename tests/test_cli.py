@@ -1,4 +1,5 @@
 import uuid
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,6 +9,7 @@ from tests.support.builders import EAST, WEST, bag, change, request
 from tests.support.shapefiles import deliver, edition
 from wardmark import commands
 from wardmark.cli import main
+from wardmark.plans.exports import DAILY_COUNTS_FILE
 from wardmark.sinks.database import replace_table
 from wardmark.sources import schemas
 from wardmark.sources.database import Database, scan_table
@@ -70,6 +72,26 @@ def test_a_month_from_a_database_into_a_database(spark, run, database_url):
     assert bag(scan_table(spark, database, "tags", schemas.TAGS)) == bag([("in the database", "CD", "102")])
 
 
+def test_a_database_table_serves_as_the_membership_table(spark, warehouse, run, tmp_path, database_url):
+    stored = make.tags(spark, [("recent", "CD", "999")])
+    replace_table(stored, Database(database_url, text_type="VARCHAR(40)"), "tags")
+    run("backfill", "2020-01", "2020-12", "--merge-into", "tags")
+    for days, geoid in (("1", "999"), ("90", "101")):
+        run("refresh", "--as-of", "2025-01-20 12:00", "--days", days, "--merge-into", "tags")
+        assert Path(warehouse.path(DAILY_COUNTS_FILE)).read_text() == f"geoid,sr_count\n{geoid},1\n"
+
+    live = ["--data", str(tmp_path), "--tag-table", "tags"]
+    main(["audit", *live])
+    main(["query", "sort_membership", *live, "--out", str(tmp_path / "out")])
+    assert bag(spark.read.parquet(str(tmp_path / "out"))) == bag([(1, "old", "CD", "102"), (2, "recent", "CD", "101")])
+
+
+def test_a_query_can_read_the_live_membership_table(spark, run, tmp_path):
+    run("replay")
+    run("query", "untagged_not_in", "--out", str(tmp_path / "out"))
+    assert [row.sr_number for row in spark.read.parquet(str(tmp_path / "out")).collect()] == ["old"]
+
+
 def test_each_way_of_catching_up(warehouse, run, tmp_path):
     (tmp_path / "fix.csv").write_text("SR_NUMBER,LAT,LON\nby hand,0.5,0.5\n")
     for count, words in enumerate([["replay"], ["repair", str(tmp_path / "fix.csv")], ["repair-untagged"]], start=1):
@@ -81,7 +103,7 @@ def test_a_delivery_is_checked_and_its_lookup_tables_are_published(spark, wareho
     folder = deliver(tmp_path / "next", **edition(ebc={"zip": b"?"}))
     with pytest.raises(SystemExit, match="ebc: bad_archive"):
         main(["check-boundaries", folder])
-    main(["dimensions", folder, "--warehouse", warehouse.folder, "--to-database"])
+    main(["dimensions", folder, "--layer", "bid=bid.shp", "--warehouse", warehouse.folder, "--to-database"])
     table, columns = "business_improvement_district", "name string, modified string"
     assert bag(scan_table(spark, Database(database_url), table, columns)) == {("Café Row", None): 2}
 
@@ -108,7 +130,7 @@ def test_the_staging_watch_takes_two_folders(warehouse, run, tmp_path, override)
     override("spark.sql.shuffle.partitions", 2)
     folders = [str(tmp_path / f"{table}.parquet") for table in ("service_requests", "staged_tags")]
     main(["watch-staging", *folders, "2020-01-01", "--warehouse", warehouse.folder, "--as-of", "2025-01-21"])
-    assert [row.sr_number for row in freshness.overdue_table(warehouse).read().collect()] == ["old"]
+    assert [row.sr_number for row in freshness.read_overdue_requests(warehouse).collect()] == ["old"]
 
 
 def test_a_query_takes_the_clock_from_the_command_line(spark, run, tmp_path):

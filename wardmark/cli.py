@@ -10,20 +10,36 @@ from datetime import date, datetime
 from wardmark import commands
 from wardmark.catalog import dataset_queries
 from wardmark.operators.filters import LOOKBACK_DAYS
+from wardmark.operators.layers import DISTRICT_TYPES
 from wardmark.session import build_session
 from wardmark.sources.boundaries import BoundaryError
 
+
+def layer_and_file(text: str) -> tuple[str, str]:
+    layer, _, file = text.partition("=")
+    if layer.upper() not in DISTRICT_TYPES or not file:
+        raise argparse.ArgumentTypeError(f"expected TYPE=FILE, with a TYPE of {', '.join(DISTRICT_TYPES)}")
+    return layer.upper(), file
+
+
 _SHARED_OPTIONS = {
     "--data": {"required": True, "help": "folder of input tables, each as <name>.parquet"},
     "--warehouse": {"required": True, "help": "folder of the membership table, other results and exports"},
     "--boundaries": {"help": "take the layers from the shapefiles in this folder, not from --data"},
+    "--layer": {
+        "type": layer_and_file,
+        "action": "append",
+        "default": [],
+        "metavar": "TYPE=FILE",
+        "help": "the file in the folder of shapefiles that holds a layer, such as CD=districts_25a.shp; repeatable",
+    },
     "--request-table": {"help": f"take the requests from this table at ${commands.JDBC_URL}, not from --data"},
     "--merge-into": {"help": f"also merge the run's tags into this table at ${commands.JDBC_URL}"},
     "--as-of": {"type": datetime.fromisoformat, "help": "the job's local time; by default now"},
     "--every": {"help": 'keep running at this interval, such as "1 minute"; by default catch up and end'},
     "--files-per-batch": {"type": int, "default": 1000},
 }
-_TAGGING_OPTIONS = ("--data", "--warehouse", "--boundaries")
+_TAGGING_OPTIONS = ("--data", "--warehouse", "--boundaries", "--layer")
 _STREAM_OPTIONS = ("--every", "--files-per-batch")
 
 
@@ -52,12 +68,17 @@ def build_parser() -> argparse.ArgumentParser:
             added.add_argument(option, **_SHARED_OPTIONS[option])
         return added
 
+    def live_tags(added: argparse.ArgumentParser, required: bool) -> None:
+        either = added.add_mutually_exclusive_group(required=required)
+        either.add_argument("--warehouse", help="take the tags from the membership table in this warehouse")
+        either.add_argument("--tag-table", help=f"take the tags from this table at ${commands.JDBC_URL}")
+
     refresh = command(commands.refresh, *_TAGGING_OPTIONS, "--as-of", "--request-table", "--merge-into")
     refresh.add_argument("--days", type=int, default=LOOKBACK_DAYS, help="how far back the nightly job looks")
     refresh.add_argument("--year", type=int)
     refresh.add_argument("--month", type=int, choices=range(1, 13))
 
-    backfill = command(commands.backfill, *_TAGGING_OPTIONS, "--request-table")
+    backfill = command(commands.backfill, *_TAGGING_OPTIONS, "--request-table", "--merge-into")
     backfill.add_argument("first_month", type=year_and_month, help="as 2000-01")
     backfill.add_argument("last_month", type=year_and_month, help="as 2024-12, inclusive")
     backfill.add_argument("--redo", action="store_true", help="start over even if this range was begun before")
@@ -65,12 +86,12 @@ def build_parser() -> argparse.ArgumentParser:
     repair = command(commands.repair, *_TAGGING_OPTIONS, "--merge-into")
     repair.add_argument("path", help="a CSV file with SR_NUMBER, LAT and LON, or a folder of them")
 
-    dimensions = command(commands.dimensions, "--warehouse")
+    dimensions = command(commands.dimensions, "--warehouse", "--layer")
     dimensions.add_argument("folder", help="folder of shapefiles")
     dimensions.add_argument("--to-database", action="store_true", help=f"also write to ${commands.JDBC_URL}")
 
-    command(commands.check_boundaries).add_argument("folder", help="folder of shapefiles")
-    command(commands.audit, "--data", "--warehouse", "--as-of")
+    command(commands.check_boundaries, "--layer").add_argument("folder", help="folder of shapefiles")
+    live_tags(command(commands.audit, "--data", "--as-of", "--request-table"), required=True)
     command(commands.repair_untagged, *_TAGGING_OPTIONS)
     command(commands.replay, "--data", "--warehouse")
     command(commands.apply_changes, *_TAGGING_OPTIONS)
@@ -89,6 +110,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     query = command(commands.query, "--data", "--as-of")
     query.add_argument("name", choices=sorted(dataset_queries()), metavar="name", help="one of %(choices)s")
+    live_tags(query, required=False)
     query.add_argument("--out", help="write the result to this new Parquet folder instead of showing it")
     return parser
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import inspect
 import os
 from argparse import Namespace
-from dataclasses import dataclass, replace
+from contextlib import nullcontext
+from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
 
@@ -14,20 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from wardmark.audits import coverage, reconciliation
 from wardmark.catalog import dataset_queries
 from wardmark.functions.clock import days_before, month_bounds
+from wardmark.operators.filters import LOOKBACK_DAYS
 from wardmark.operators.layers import CD, DISTRICT_LAYERS, LayerSpec
 from wardmark.operators.spatial_join import PolygonIndex
 from wardmark.plans import backfill as backfill_job
 from wardmark.plans.change_feed import retag_changed_requests
 from wardmark.plans.dimensions import refresh_dimensions
 from wardmark.plans.merge import replay_staged_runs
-from wardmark.plans.refresh import StagedRun, refresh_month, refresh_rolling
+from wardmark.plans.refresh import refresh_month, refresh_rolling
 from wardmark.plans.repair import audit_repair_audit, repair_from_file
 from wardmark.plans.upkeep import clean_membership
-from wardmark.sinks.database import merge_staging, replace_table, write_staging
+from wardmark.sinks.database import DatabaseMembership, replace_table
 from wardmark.sinks.warehouse import Warehouse
 from wardmark.sources import boundaries
 from wardmark.sources.database import Database, request_table
-from wardmark.sources.dataset import Dataset
+from wardmark.sources.dataset import Dataset, using_tags
 from wardmark.sources.streams import stream_table
 from wardmark.streaming import arrivals, changes, episodes, freshness, repair_folder
 
@@ -36,9 +38,6 @@ JDBC_URL = "WARDMARK_JDBC_URL"
 JDBC_USER = "WARDMARK_JDBC_USER"
 JDBC_PASSWORD = "WARDMARK_JDBC_PASSWORD"
 
-# Some databases cannot compare columns of the type that Spark gives text by default.
-_STAGING_TEXT_TYPE = "VARCHAR(255)"
-
 
 @dataclass
 class Context:
@@ -66,6 +65,16 @@ class Context:
             raise SystemExit(f"{JDBC_URL} is not set")
         return Database(url, user, password)
 
+    def database_membership(self, table: str | None) -> DatabaseMembership | None:
+        return DatabaseMembership(self.spark, self.database(), table, self.options.run.__name__) if table else None
+
+    def live_tags(self) -> DataFrame:
+        return (self.database_membership(self.options.tag_table) or self.warehouse.membership()).read()
+
+    @property
+    def layer_files(self) -> dict[str, str]:
+        return dict(self.options.layer)
+
     def requests(self, closed_from: datetime, closed_until: datetime) -> DataFrame:
         if table := self.options.request_table:
             return request_table(self.spark, self.database(), table, closed_from, closed_until)
@@ -73,7 +82,7 @@ class Context:
 
     def features(self, *specs: LayerSpec) -> DataFrame:
         if folder := self.options.boundaries:
-            return boundaries.read_layers(self.spark, folder, specs or DISTRICT_LAYERS)
+            return boundaries.read_layers(self.spark, folder, specs or DISTRICT_LAYERS, self.layer_files)
         return self.data.features(*specs)
 
     def index(self, *specs: LayerSpec) -> PolygonIndex:
@@ -86,31 +95,27 @@ class Context:
 def refresh(context: Context) -> None:
     """Tag recently closed requests, or those of one month, merge the tags and write the exports."""
     options, warehouse = context.options, context.warehouse
-    database = context.database() if options.merge_into else None
+    database = context.database_membership(options.merge_into)
     if options.year is None:
         requests = context.requests(days_before(context.as_of, options.days), context.as_of)
-        run = refresh_rolling(warehouse, requests, context.features(), context.as_of, options.days)
+        refresh_rolling(warehouse, requests, context.features(), context.as_of, options.days, database)
     else:
         requests = context.requests(*month_bounds(options.year, options.month))
-        run = refresh_month(warehouse, requests, context.features(), options.year, options.month)
-    if database:
-        _merge_in_database(run, database, options.merge_into, "refresh")
+        refresh_month(warehouse, requests, context.features(), options.year, options.month, database)
 
 
 def backfill(context: Context) -> None:
     """Tag a range of closing months. Run it again to carry on after a stop."""
     first, last = context.options.first_month, context.options.last_month
     requests = context.requests(month_bounds(first.year, first.month)[0], month_bounds(last.year, last.month)[1])
-    resume = not context.options.redo
-    backfill_job.backfill(context.warehouse, requests, context.features(), first, last, resume=resume)
+    settings = {"resume": not context.options.redo, "database": context.database_membership(context.options.merge_into)}
+    backfill_job.backfill(context.warehouse, requests, context.features(), first, last, **settings)
 
 
 def repair(context: Context) -> None:
     """Tag and merge the requests listed in hand-made CSV files."""
-    database = context.database() if context.options.merge_into else None
-    run = repair_from_file(context.warehouse, context.options.path, context.features())
-    if database:
-        _merge_in_database(run, database, context.options.merge_into, "repair")
+    database = context.database_membership(context.options.merge_into)
+    repair_from_file(context.warehouse, context.options.path, context.features(), database)
 
 
 def repair_untagged(context: Context) -> None:
@@ -122,7 +127,7 @@ def repair_untagged(context: Context) -> None:
 def dimensions(context: Context) -> None:
     """Rebuild the district lookup tables from shapefiles."""
     database = context.database() if context.options.to_database else None
-    tables = refresh_dimensions(context.warehouse, context.options.folder)
+    tables = refresh_dimensions(context.warehouse, context.options.folder, context.layer_files)
     if database:
         for name, rows in tables.items():
             replace_table(rows, database, name)
@@ -130,14 +135,14 @@ def dimensions(context: Context) -> None:
 
 def check_boundaries(context: Context) -> None:
     """Judge every shapefile set in a folder, and fail if any is unusable."""
-    records = boundaries.read_boundary_records(context.spark, context.options.folder)
+    records = boundaries.read_boundary_records(context.spark, context.options.folder, context.layer_files)
     boundaries.judge_sets(records).orderBy("set_name").show(1000, truncate=False)
     boundaries.require_usable(records)
 
 
 def audit(context: Context) -> None:
     """Show the untagged count, the day's reconciliation and the freshness of the membership table."""
-    requests, tags = context.data.requests, context.warehouse.membership().read()
+    requests, tags = context.requests(days_before(context.as_of, LOOKBACK_DAYS), context.as_of), context.live_tags()
     coverage.count_untagged(requests, tags).show()
     reconciliation.reconcile_day(requests, tags, context.as_of).show()
     reconciliation.freshness_report(requests, tags, context.as_of).show()
@@ -203,23 +208,19 @@ def watch_staging(context: Context) -> None:
     options = context.options
     requests = context.stream("service_requests")
     staged = stream_table(context.spark, "staged_tags", options.staged_folder, options.files_per_batch)
-    watch_from, until = options.watch_from, context.as_of
-    job = freshness.stream_staging_delay(context.warehouse, requests, staged, watch_from, until, options.every)
+    watch_from, as_of = options.watch_from, options.as_of
+    job = freshness.stream_staging_delay(context.warehouse, requests, staged, watch_from, as_of, options.every)
     job.awaitTermination()
 
 
 def query(context: Context) -> None:
-    """Run an audit, a report, an analysis or a trial of a job on a dataset."""
+    """Run an audit, a report, an analysis or a trial of a job on a dataset, or on it and the live tags."""
     run = dataset_queries()[context.options.name]
     clock = {"as_of": context.as_of} if "as_of" in inspect.signature(run).parameters else {}
-    result = run(context.spark, context.options.data, **clock)
+    is_live = context.options.warehouse or context.options.tag_table
+    with using_tags(context.live_tags()) if is_live else nullcontext():
+        result = run(context.spark, context.options.data, **clock)
     if context.options.out:
         result.write.parquet(context.options.out)
     else:
         result.show(truncate=40)
-
-
-def _merge_in_database(run: StagedRun, database: Database, target: str, job: str) -> None:
-    staging = f"{target}_{job}_staging"
-    write_staging(run.tags, replace(database, text_type=_STAGING_TEXT_TYPE), staging)
-    merge_staging(run.tags.sparkSession, database, staging, target)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -9,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardmark.operators.layers import BID, CBD, CD, DISTRICT_LAYERS, EBC, LOT, PD, LayerSpec, stack_layers
 from wardmark.operators.spatial_join import PolygonIndex
+from wardmark.session import overridden
 from wardmark.sources import schemas
 
 # The clock of a dataset query that is given none. It is fixed so that results repeat.
@@ -23,6 +27,17 @@ LAYER_TABLES = {
     LOT: "layer_lots",
 }
 
+_TAGS_VIEW = "spark.wardmark.tagsView"
+
+
+@contextmanager
+def using_tags(tags: DataFrame) -> Iterator[None]:
+    """Within the block, the session's datasets give ``tags`` in place of their own ``district_tags``."""
+    view = f"tags_{uuid.uuid4().hex}"
+    tags.createTempView(view)
+    with overridden(tags.sparkSession, {_TAGS_VIEW: view}):
+        yield
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -42,7 +57,8 @@ class Dataset:
 
     @property
     def tags(self) -> DataFrame:
-        return self.table("district_tags")
+        view = self.spark.conf.get(_TAGS_VIEW, None)
+        return self.spark.table(view) if view else self.table("district_tags")
 
     @property
     def staged(self) -> DataFrame:
