@@ -4,6 +4,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import builders as make
 from tests.support.builders import bag, box, request
@@ -116,3 +117,24 @@ def test_tagging_scans_three_columns_once_and_stays_in_the_jvm(spark, data_dir,
     assert "ReadSchema: struct<sr_number:string,lat:double,lon:double>" in plan
     assert "BroadcastHashJoin" in plan
     assert not any(step in plan for step in ("Exchange hashpartitioning", "NestedLoop", "Cartesian", "Python"))
+
+
+def test_a_stray_vertex_or_a_huge_feature_leaves_the_lots_their_grid(spark, at_any_size):
+    side = 2.0**-13
+    corners = [(-74 + x * side, 40 + y * side) for x, y in product(range(30), repeat=2)]
+    lots = [("LOT", str(n), [box(x, y, x + side, y + side)]) for n, (x, y) in enumerate(corners)]
+    stray = ("LOT", "stray", [[(-74, 40), (-74, 40 + 8 * side), (0, 0)]])
+    shapes = [*lots, stray, ("LOT", "city", [box(-74.5, 39.5, -74 + 10 * side, 40.5)])]
+    clean, index = (PolygonIndex.build(make.features(spark, rows)) for rows in (lots, shapes))
+
+    assert index.cells_per_degree == clean.cells_per_degree
+    for grid in index.grids:
+        candidates = "sum(size(inside) + size(borders))" if grid.is_broadcast else "count(*)"
+        per_cell = [row[2] for row in grid.tiles.groupBy("tile_x", "tile_y").agg(F.expr(candidates)).collect()]
+        assert max(per_cell) <= 9 and len(per_cell) < 500
+
+    lons, lats = (np.random.default_rng(2).uniform(-5, 35, (1000, 2)) * side + (-74, 40)).T
+    hits = [(n, geoid) for _, geoid, rings in shapes for n in np.flatnonzero(covers(rings, lons, lats))]
+    hits += [(n, None) for n in set(range(1000)) - dict(hits).keys()]
+    tagged = index.tag(make.table(spark, POINTS, list(zip(lons, lats))), keep_unmatched=True)
+    assert bag(tagged.select("lon", "lat", "geoid")) == bag((lons[n], lats[n], geoid) for n, geoid in hits)

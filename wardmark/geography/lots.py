@@ -104,13 +104,19 @@ def _edges_touch(shapes: DataFrame, index: PolygonIndex) -> DataFrame:
 
 
 def _encloses_a_district_ring(shapes: DataFrame, index: PolygonIndex) -> DataFrame:
-    """Few lots have a district's ring start in their bounding box, so those are tested edge by edge."""
-    scale, lon, lat = index.cells_per_degree, F.col("lon"), F.col("lat")
-    starts = with_cell(_ring_starts(index.features, *DISTRICT_COLUMNS).distinct(), scale)
-    boxes = shapes.withColumn("cell_x", each_grid_index(F.col("min_x"), F.col("max_x"), scale))
+    """Few lots have a district's ring start in their bounding box, so those are tested edge by edge.
+
+    A box is looked up on a grid that is coarse enough for it, so a stray vertex costs only a few cells.
+    """
+    lon, lat, scale = F.col("lon"), F.col("lat"), F.pow(16.0, "level")
+    starts = _ring_starts(index.features, *DISTRICT_COLUMNS).distinct()
+    starts = with_cell(starts.withColumn("level", F.explode(F.lit([-1, 0, 1, 2]))), scale)
+    level = "greatest(-1, least(2, int(ceil(-log(16, greatest(max_x - min_x, max_y - min_y))))))"
+    boxes = shapes.withColumn("level", F.expr(level))
+    boxes = boxes.withColumn("cell_x", each_grid_index(F.col("min_x"), F.col("max_x"), scale))
     boxes = boxes.withColumn("cell_y", each_grid_index(F.col("min_y"), F.col("max_y"), scale))
     in_box = "lon BETWEEN min_x AND max_x AND lat BETWEEN min_y AND max_y"
-    candidates = lookup_join(boxes, starts, CELL).where(in_box)
+    candidates = lookup_join(boxes, starts, [*CELL, "level"]).where(in_box)
     pair, edge = ["bbl", "shape", *DISTRICT_COLUMNS, "lon", "lat"], Edge.of()
     crossed = edges(candidates, *pair).where(((edge.y1 > lat) != (edge.y2 > lat)) & (edge.x_at(lat) > lon))
     return crossed.groupBy(*pair).count().where("count % 2 = 1")

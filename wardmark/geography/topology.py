@@ -19,7 +19,7 @@ from wardmark.functions.planar import EDGE_COLUMNS, METRES_PER_DEGREE_NORTH
 from wardmark.functions.projection import NAD83
 from wardmark.operators.edge_joins import crossings, edges_within
 from wardmark.operators.layers import distinct_geometries, edges
-from wardmark.operators.outlines import oriented_area_km2, stitch_rings
+from wardmark.operators.outlines import oriented_area_km2, restitch_rings
 from wardmark.operators.skew import spread_join
 from wardmark.operators.spatial_join import FEATURE_KEY, PolygonIndex
 from wardmark.scratch import checkpoint
@@ -53,7 +53,7 @@ def repair_layer_topology(features: DataFrame, tolerance_m: float = 0.25) -> Dat
         index.districts()
         .join(_fingerprints(original, "before"), DISTRICT_COLUMNS, "left")
         .join(_fingerprints(_undirected(borders), "after"), DISTRICT_COLUMNS, "left")
-        .join(stitch_rings(borders, DISTRICT_COLUMNS), DISTRICT_COLUMNS, "left")
+        .join(restitch_rings(borders, index.features, DISTRICT_COLUMNS), DISTRICT_COLUMNS, "left")
         .withColumn("rings", F.coalesce("rings", F.array()))
         .withColumns({"outcome": outcome, "area_km2": oriented_area_km2(), "crs": F.lit(NAD83)})
         .select(*DISTRICT_COLUMNS, "outcome", "area_km2", "crs", "rings")

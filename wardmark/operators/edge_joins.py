@@ -59,8 +59,13 @@ def edges_within(
     scale = cells_per_degree or METRES_PER_DEGREE_EAST / radius_m
     reach_x, reach_y = (_SLACK * radius_m / metres for metres in (METRES_PER_DEGREE_EAST, METRES_PER_DEGREE_NORTH))
     edge, lon, lat = Edge.of(), F.col("lon"), F.col("lat")
-    in_reach = edges.withColumn("cell_x", each_grid_index(edge.west - reach_x, edge.east + reach_x, scale))
-    in_reach = in_reach.withColumn("cell_y", each_grid_index(edge.south - reach_y, edge.north + reach_y, scale))
+    in_reach = edges.withColumn("cell_y", each_grid_index(edge.south - reach_y, edge.north + reach_y, scale))
+    # Only the stretch of the edge that is near a grid row counts there, so a long edge does not fill its box.
+    low = F.greatest(edge.south, F.col("cell_y") / scale - reach_y)
+    high = F.least(edge.north, (F.col("cell_y") + 1) / scale + reach_y)
+    ends = [F.when(edge.y1 != edge.y2, edge.x_at(y)).otherwise(x) for y, x in ((low, edge.x1), (high, edge.x2))]
+    west, east = F.least(*ends) - reach_x, F.greatest(*ends) + reach_x
+    in_reach = in_reach.withColumn("cell_x", each_grid_index(west, east, scale))
     return (
         lookup_join(with_cell(points, scale), in_reach, [*CELL, *same])
         .withColumn("fraction", edge.nearest_fraction(lon, lat))

@@ -17,7 +17,7 @@ SIDES = [(1, 0), (0, 1), (-1, 0), (0, -1)]
 _MARGIN = 1e-6
 
 
-def with_cell(points: DataFrame, cells_per_degree: float, names: Sequence[str] = CELL) -> DataFrame:
+def with_cell(points: DataFrame, cells_per_degree: Column | float, names: Sequence[str] = CELL) -> DataFrame:
     """Add the cell that holds each row's ``lon`` and ``lat``. A row without a point joins no cell."""
     column = F.when(is_located(), grid_index(F.col("lon"), cells_per_degree))
     return points.withColumns(dict(zip(names, (column, grid_index(F.col("lat"), cells_per_degree)))))

@@ -3,23 +3,58 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardmark.functions.planar import EDGE_COLUMNS, KM2_PER_SQUARE_DEGREE
 from wardmark.operators.grid import CELL, SIDES, shifted
+from wardmark.scratch import checkpoint
+from wardmark.sources.schemas import RINGS
 
 Vertex = tuple[float, float]
 
+_ARROW_RINGS = pa.list_(pa.list_(pa.struct({"x": pa.float64(), "y": pa.float64()})))
+
 
 def stitch_rings(edges: DataFrame, feature: Sequence[str]) -> DataFrame:
     """Chain each feature's directed edges into closed ``rings``. A group is no larger than its result row."""
-    chain = F.udf(_chain, "array<array<array<double>>>", useArrow=True)
-    chained = edges.groupBy(*feature).agg(chain(F.collect_list(F.array(*EDGE_COLUMNS))).alias("rings"))
-    as_structs = "transform(rings, ring -> transform(ring, xy -> struct(xy[0] AS x, xy[1] AS y)))"
-    return chained.withColumn("rings", F.expr(as_structs))
+    grouped = edges.groupBy(*feature).agg(F.collect_list(F.array(*EDGE_COLUMNS)).alias("edges"))
+    return grouped.mapInArrow(_chain_batches, edges.select(*feature, F.lit(None).cast(RINGS).alias("rings")).schema)
+
+
+def restitch_rings(edges: DataFrame, before: DataFrame, feature: Sequence[str]) -> DataFrame:
+    """What ``stitch_rings`` gives, for features most of which still have the ``rings`` that they had ``before``.
+
+    Those rings are closed, turned the way of the edges and started at their least vertex, all in the JVM.
+    Only a feature whose edges they then fail to make up exactly, without meeting themselves, is chained anew.
+    """
+    closed = "concat(slice(ring, least, size(ring)), slice(ring, 1, least))"
+    candidates = (
+        before.select(*feature, F.explode("rings").alias("ring"))
+        .withColumn("ring", F.expr("filter(ring, (vertex, i) -> vertex != ring[(i + 1) % size(ring)])"))
+        .withColumn("ring", F.expr("explode(array(ring, reverse(ring)))"))
+        .withColumn("least", F.expr("int(array_position(ring, array_min(ring)))"))
+        .withColumn("ring", F.expr(f"explode(if(size(ring) > 2, array({closed}), array()))"))
+        .selectExpr("*", "ring[0].x AS x1", "ring[0].y AS y1", "ring[1].x AS x2", "ring[1].y AS y2")
+    )
+    hashes = "transform(slice(ring, 2, size(ring)), (head, i) -> xxhash64(ring[i].x, ring[i].y, head.x, head.y))"
+    offered = (
+        candidates.join(edges, [*feature, *EDGE_COLUMNS], "left_semi")
+        .groupBy(*feature)
+        .agg(
+            F.sort_array(F.collect_list("ring")).alias("rings"),
+            F.sum(F.size("ring") - 1).alias("vertices"),
+            F.expr(f"bit_xor(aggregate({hashes}, 0L, (all, hash) -> all ^ hash)) AS fingerprint"),
+        )
+    )
+    needed = edges.groupBy(*feature).agg(
+        F.count_distinct("x1", "y1").alias("vertices"), F.bit_xor(F.xxhash64(*EDGE_COLUMNS)).alias("fingerprint")
+    )
+    unchanged = checkpoint(offered.join(needed, needed.columns, "left_semi").select(*feature, "rings"))
+    return unchanged.unionByName(stitch_rings(edges.join(unchanged, list(feature), "left_anti"), feature))
 
 
 def cell_outlines(cells: DataFrame, feature: Sequence[str], cells_per_degree: float) -> DataFrame:
@@ -47,6 +82,12 @@ def oriented_area_km2() -> Column:
     return F.expr(f"aggregate({strips}, 0D, (total, strip) -> total + strip)") * KM2_PER_SQUARE_DEGREE
 
 
+def _chain_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rings = pa.array(map(_chain, batch["edges"].to_pylist()), _ARROW_RINGS)
+        yield batch.drop_columns("edges").append_column("rings", rings)
+
+
 def _chain(edges: Iterable[Sequence[float]]) -> list[list[Vertex]]:
     """Walk the edges, cutting off a ring whenever the walk returns to a vertex, so that rings are simple."""
     onward: dict[Vertex, list[Vertex]] = defaultdict(list)

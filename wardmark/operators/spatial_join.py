@@ -5,6 +5,9 @@ the tiles of their cell. A tile wholly inside its feature matches outright. A ti
 carries only the few edges that pass through it, so the cost per point does not depend on how
 detailed the polygons are. A point meets a feature at most once, and no step leaves the JVM.
 
+Features of very different sizes get grids of their own. So one that spans the city, or has a stray
+vertex, neither floods a grid made for land lots nor makes its cells coarser.
+
 The exact test counts the edges crossed by a ray going east from the point (the even-odd rule).
 Edges further east in the same grid row are not in the tile, but they form unbroken chains, and a
 chain crosses the ray an odd number of times exactly if just one of its two ends lies above it. Each
@@ -16,6 +19,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -26,13 +30,16 @@ from wardmark.functions.planar import is_located
 from wardmark.operators.grid import CELL, edge_cells, with_cell
 from wardmark.operators.layers import edges, reproject_layer, with_extent
 from wardmark.operators.skew import spread_join
-from wardmark.scratch import checkpoint, checkpoint_measured
+from wardmark.scratch import checkpoint
 
 FEATURE_KEY = ["feature_id", "type", "geoid"]
 
 _TILE_CELL = ["tile_x", "tile_y"]
 _EDGES_PER_CELL_SIDE = 2
 _MAX_TILES_PER_VERTEX = 8
+_MAX_BOUNDARY_TILES_PER_VERTEX = 32
+# A grid serves the features whose own best cell is within this many doublings of its commonest one's.
+_SIZE_CLASS_REACH = 3
 _FINEST_CELL = 2.0**-20
 _TILE_BYTES = 96
 _TILE_EDGE_BYTES = 56
@@ -57,46 +64,42 @@ _TILE_COVERS = """
 
 
 class _LayerSize(NamedTuple):
-    """Totals over all features, in degrees."""
+    """Totals over some features, in degrees. ``detail`` sums their best cells, once per vertex."""
 
-    features: int
     vertices: int
     outline: float
-    box_area: float
-    box_sides: float
+    area: float
+    detail: float
 
     def suitable_grid(self) -> float:
-        """Cells a couple of edges wide, unless that would make far more tiles than there are vertices.
-
-        The result is a power of two, so that placing a coordinate in its cell is exact.
-        """
-        vertices = max(self.vertices, 1)
-        cell = max(
-            _EDGES_PER_CELL_SIDE * self.outline / vertices,
-            math.sqrt(self.box_area / (_MAX_TILES_PER_VERTEX * vertices)),
-            _FINEST_CELL,
-        )
-        return 2.0 ** -round(math.log2(cell))
+        """Cells per degree. This is a power of two, so that placing a coordinate in its cell is exact."""
+        return 2.0 ** -round(math.log2(max(self.detail / max(self.vertices, 1), _FINEST_CELL)))
 
     def tile_bytes(self, scale: float) -> float:
-        """An upper bound: each cell of each bounding box is a tile, and each edge straddles a corner."""
-        tiles = self.box_area * scale**2 + 2 * self.box_sides * scale + 4 * self.features
+        """An upper bound: each edge straddles a corner, and has tiles of its own."""
         tile_edges = self.outline * scale + 3 * self.vertices
-        return tiles * _TILE_BYTES + tile_edges * _TILE_EDGE_BYTES
+        return (self.area * scale**2 + tile_edges) * _TILE_BYTES + tile_edges * _TILE_EDGE_BYTES
+
+
+class _Grid(NamedTuple):
+    """The tiles of some ``size_classes``: one row per cell if they are broadcast, and one per tile otherwise."""
+
+    size_classes: list[int]
+    cells_per_degree: float
+    tiles: DataFrame
+    is_broadcast: bool
 
 
 @dataclass(frozen=True)
 class PolygonIndex:
     """Polygon features prepared for tagging points.
 
-    ``features`` holds them in NAD83 degrees, each input row under its own ``feature_id``. ``tiles``
-    has one row per cell if the index is small enough to broadcast, and one per tile otherwise.
+    ``features`` holds them in NAD83 degrees, each input row under its own ``feature_id``. Each is on one of
+    the ``grids``, the first of which suits the most vertices.
     """
 
     features: DataFrame
-    tiles: DataFrame
-    cells_per_degree: float
-    is_broadcast: bool
+    grids: list[_Grid]
 
     @classmethod
     def build(cls, features: DataFrame, cells_per_degree: float | None = None) -> PolygonIndex:
@@ -104,31 +107,50 @@ class PolygonIndex:
 
         The features are converted and measured at once, so an unknown coordinate system or a bad
         id fails here, before a job has written anything. The measurements decide whether the tiles
-        are broadcast, and choose the grid unless ``cells_per_degree`` gives a power of two.
+        are broadcast, and choose the grids unless ``cells_per_degree`` gives a power of two for all.
         """
         numbered = reproject_layer(features).select(
             F.monotonically_increasing_id().alias("feature_id"), "type", "geoid", "rings"
         )
-        stored, totals = checkpoint_measured(
-            with_extent(numbered),
-            features=F.count("*"),
-            vertices=F.sum("vertex_count"),
-            outline=F.sum("outline"),
-            box_area=F.expr("sum((max_x - min_x) * (max_y - min_y))"),
-            box_sides=F.expr("sum(max_x - min_x + max_y - min_y)"),
-        )
-        size = _LayerSize(**{name: total or 0 for name, total in totals.items()})
-        scale = float(cells_per_degree or size.suitable_grid())
-        is_broadcast = size.tile_bytes(scale) <= tuning.BROADCAST_BYTES.get(features.sparkSession)
-        return cls(stored, _cut(edges(stored, *FEATURE_KEY), scale, is_broadcast), scale, is_broadcast)
+        stored = checkpoint(_with_size_class(with_extent(numbered)))
+        totals = ("sum(vertex_count)", "sum(outline)", "sum(area_bound)", "sum(best_cell * vertex_count)")
+        # There are a few dozen classes between the finest cell and the globe.
+        per_class = stored.where("vertex_count > 0").groupBy("size_class").agg(*map(F.expr, totals))
+        sizes = {row[0]: _LayerSize(*row[1:]) for row in per_class.collect()}
+
+        grids, room = [], tuning.BROADCAST_BYTES.get(features.sparkSession)
+        while sizes or not grids:
+            commonest = max(sorted(sizes), key=lambda it: sizes[it].vertices, default=0)
+            classes = [it for it in sizes if cells_per_degree or abs(it - commonest) <= _SIZE_CLASS_REACH]
+            size = _LayerSize(*map(sum, zip([0] * len(totals), *map(sizes.pop, classes))))
+            scale = float(cells_per_degree or size.suitable_grid())
+            if is_broadcast := size.tile_bytes(scale) <= room:
+                room -= size.tile_bytes(scale)
+            outline = edges(stored.where(F.col("size_class").isin(classes)), *FEATURE_KEY)
+            grids.append(_Grid(classes, scale, _cut(outline, scale, is_broadcast), is_broadcast))
+        return cls(stored, grids)
+
+    @property
+    def cells_per_degree(self) -> float:
+        return self.grids[0].cells_per_degree
+
+    @property
+    def is_broadcast(self) -> bool:
+        return all(grid.is_broadcast for grid in self.grids)
 
     def with_edges(self, adjusted: DataFrame) -> PolygonIndex:
-        """The index on the same grid of other closed outlines. Their size is unknown, so it is shuffled."""
-        return replace(self, tiles=_cut(adjusted, self.cells_per_degree, is_broadcast=False), is_broadcast=False)
+        """The index on the same grids of other closed outlines. Their size is unknown, so it is shuffled."""
+
+        def recut(grid: _Grid) -> _Grid:
+            own = self.features.where(F.col("size_class").isin(grid.size_classes))
+            outline = adjusted.join(own, "feature_id", "left_semi") if len(self.grids) > 1 else adjusted
+            return grid._replace(tiles=_cut(outline, grid.cells_per_degree, False), is_broadcast=False)
+
+        return replace(self, grids=[recut(grid) for grid in self.grids])
 
     def materialized(self) -> PolygonIndex:
         """The same index with its tiles stored, for jobs that tag more than once."""
-        return replace(self, tiles=checkpoint(self.tiles))
+        return replace(self, grids=[grid._replace(tiles=checkpoint(grid.tiles)) for grid in self.grids])
 
     def districts(self) -> DataFrame:
         """Each ``type`` and ``geoid`` once."""
@@ -138,24 +160,71 @@ class PolygonIndex:
         """Add ``type`` and ``geoid``: one row for each feature that covers a row's ``lon`` and ``lat``.
 
         Boundaries count and the insides of holes do not. A row that nothing covers is dropped, or
-        with ``keep_unmatched`` appears once with nulls. ``points`` may be a stream.
+        with ``keep_unmatched`` appears once with nulls. Without that, ``points`` may be a stream.
         """
-        columns, how = points.columns, "left" if keep_unmatched else "inner"
         candidates = points if keep_unmatched else points.where(is_located())
-        probes = with_cell(candidates, self.cells_per_degree, _TILE_CELL)
-        if not self.is_broadcast:
-            matches = spread_join(probes, self.tiles, _TILE_CELL, how, F.expr(_TILE_COVERS))
-            return matches.select(*columns, "tile.district.*")
-
-        on_border = f"filter(borders, tile -> {_TILE_COVERS}).district"
-        covering = F.expr(f"if(size(borders) = 0, inside, concat(inside, {on_border}))")
-        # Before a plain inline Catalyst would add an emptiness filter, which repeats the exact test.
-        tagged = (
-            probes.join(F.broadcast(self.tiles), _TILE_CELL, how)
-            .select(*columns, covering.alias("covering"))
-            .select(*columns, F.inline_outer("covering"))
-        )
-        return tagged if keep_unmatched else tagged.where("type IS NOT NULL")
+        if self.is_broadcast:
+            return _look_up(candidates, self.grids, keep_unmatched)
+        if len(self.grids) == 1:
+            return _join(candidates, self.grids[0], keep_unmatched)
+
+        parts = (_look_up(candidates, [it]) if it.is_broadcast else _join(candidates, it) for it in self.grids)
+        tagged = reduce(DataFrame.union, parts)
+        if not keep_unmatched:
+            return tagged
+        tagged = checkpoint(tagged)
+        unmatched = spread_join(points, tagged.select("lon", "lat").distinct(), ["lon", "lat"], "left_anti")
+        return tagged.unionByName(unmatched, allowMissingColumns=True)
+
+
+def _with_size_class(features: DataFrame) -> DataFrame:
+    """Add the ``best_cell`` for each feature, and its binary logarithm as ``size_class``.
+
+    It is a couple of typical edges wide, unless that would make far more tiles than there are vertices.
+    The triangles from any point to all edges cover the feature, which gives ``area_bound``.
+    """
+
+    def median(values: str) -> str:
+        return f"get(sort_array({values}), int(vertex_count / 2))"
+
+    def per_edge(value: str) -> str:
+        value = value.replace("head", "ring[(i + 1) % size(ring)]")
+        return f"flatten(transform(rings, ring -> transform(ring, (tail, i) -> {value})))"
+
+    triangles = per_edge("abs((tail.x - it.x) * (head.y - it.y) - (head.x - it.x) * (tail.y - it.y)) / 2")
+    middle = f"named_struct('x', {median('flatten(rings).x')}, 'y', {median('flatten(rings).y')})"
+    fan = f"transform(array({middle}), it -> aggregate({triangles}, 0D, (total, area) -> total + area))[0]"
+    best_cell = f"""greatest(
+        {_EDGES_PER_CELL_SIDE} * {median(per_edge("abs(head.x - tail.x) + abs(head.y - tail.y)"))},
+        try_divide(outline, {_MAX_BOUNDARY_TILES_PER_VERTEX} * vertex_count),
+        sqrt(try_divide(area_bound, {_MAX_TILES_PER_VERTEX} * vertex_count)),
+        {_FINEST_CELL}
+    )"""
+    return (
+        features.selectExpr("*", f"least({fan}, (max_x - min_x) * (max_y - min_y)) AS area_bound")
+        .selectExpr("*", f"{best_cell} AS best_cell")
+        .selectExpr("*", "int(round(log2(best_cell))) AS size_class")
+    )
+
+
+def _look_up(points: DataFrame, grids: list[_Grid], keep_unmatched: bool = False) -> DataFrame:
+    """Tag from broadcast grids, with one lookup in each and no shuffle."""
+    columns, how = points.columns, "left" if keep_unmatched or len(grids) > 1 else "inner"
+    on_border = f"filter(borders, tile -> {_TILE_COVERS}).district"
+    covering = f"if(size(borders) = 0, inside, concat(inside, {on_border}))"
+    for number, grid in enumerate(grids):
+        found = f"concat(coalesce(covering, array()), coalesce({covering}, array()))" if number else covering
+        probes = with_cell(points, grid.cells_per_degree, _TILE_CELL)
+        points = probes.join(F.broadcast(grid.tiles), _TILE_CELL, how).select(*columns, F.expr(f"{found} AS covering"))
+    # Before a plain inline Catalyst would add an emptiness filter, which repeats the exact test.
+    tagged = points.select(*columns, F.inline_outer("covering"))
+    return tagged if keep_unmatched else tagged.where("type IS NOT NULL")
+
+
+def _join(points: DataFrame, grid: _Grid, keep_unmatched: bool = False) -> DataFrame:
+    probes, how = with_cell(points, grid.cells_per_degree, _TILE_CELL), "left" if keep_unmatched else "inner"
+    matches = spread_join(probes, grid.tiles, _TILE_CELL, how, F.expr(_TILE_COVERS))
+    return matches.select(*points.columns, "tile.district.*")
 
 
 def _cut(outline: DataFrame, scale: float, is_broadcast: bool) -> DataFrame:
