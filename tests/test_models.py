@@ -10,14 +10,16 @@ import pytest
 from tests.support import builders as make
 from tests.support.builders import AT_SEA, EAST, WEST, at, bag, box, request
 from tests.support.geometry import METRES, covers, offset
-from wardmark.models import service_areas
+from wardmark.models import queries, service_areas
 from wardmark.models.missing_district import predict_missing_district
 from wardmark.models.peer_groups import cluster_districts_by_complaints
 from wardmark.models.rebalancing import rebalance_districts
 from wardmark.models.resolution_time import predict_resolution_time
 from wardmark.models.section_boundaries import infer_section_boundaries
 from wardmark.models.volume_forecast import forecast_district_volume
+from wardmark.operators.layers import CD
 from wardmark.operators.spatial_join import PolygonIndex
+from wardmark.sources.dataset import Dataset
 
 CUTOFF = at("2024-10-01")
 BEFORE, AFTER = at("2024-06-01"), at("2024-11-01")
@@ -114,14 +116,16 @@ def grid_of_districts(spark, side):
     ("groups", "expected"),
     [(2, {"00": "00", "01": "00", "10": "10", "11": "10"}), (5, {"00": "00", "01": "00", "10": "10", "11": "11"})],
 )
-def test_peers_have_a_similar_mix_whatever_their_size(spark, groups, expected):
+@pytest.mark.parametrize("seed_districts", [1, 300])
+def test_peers_have_a_similar_mix_whatever_their_size(spark, groups, expected, seed_districts):
     complaints = {"00": "aab", "01": "AaB" * 7, "10": "cccb", "11": "ccccb"}
     rows = [
         request(str(n), {"lon": (int(geoid[0]) + 0.5) / 16, "lat": (int(geoid[1]) + 0.5) / 16}, customer_ct=complaint)
         for geoid, letters in complaints.items()
         for n, complaint in enumerate([*letters, None])
     ]
-    found = cluster_districts_by_complaints(make.requests(spark, rows), grid_of_districts(spark, 2), groups)
+    frame, index = make.requests(spark, rows), grid_of_districts(spark, 2)
+    found = cluster_districts_by_complaints(frame, index, groups, seed_districts)
     assert bag(found) == bag((geoid, len(complaints[geoid]), group) for geoid, group in expected.items())
 
 
@@ -158,4 +162,79 @@ def test_rebalanced_districts_are_more_even_and_still_tile_the_land(spark):
     assert (claims.sum(axis=0) == 1).all()
     assert all(len(row.rings) == 1 for row in found)
     assert np.std([row.requests_after for row in found]) < 0.7 * np.std(list(today.values()))
-    assert np.mean([row.kept_share for row in found]) > 0.5
+    assert min(row.kept_share for row in found) >= 0.5
+
+
+def test_thousands_of_rare_complaint_types_are_all_learned(spark, warehouse, cd_index):
+    chance = random.Random(18)
+    usual = [chance.lognormvariate(3, 1.2) for _ in range(5000)]
+    rows = [
+        request(f"{kind} {n}", WEST, start, start + timedelta(hours=hours * chance.uniform(0.7, 1.4)), customer_ct=str(kind))
+        for kind, hours in enumerate(usual)
+        for n, start in enumerate([BEFORE, BEFORE, BEFORE, AFTER])
+    ]
+    scores = predict_resolution_time(warehouse, make.requests(spark, rows), cd_index, CUTOFF).scores
+    assert scores["log_error"] < 0.4 * scores["median_log_error"]
+
+
+def test_a_district_that_has_been_quiet_for_months_still_gets_a_share(spark, warehouse, cd_index):
+    rows = [request(f"{day}", EAST if day < -150 else WEST, CUTOFF + timedelta(day)) for day in range(-400, 0)]
+    found = forecast_district_volume(warehouse, make.requests(spark, rows), cd_index, CUTOFF).predictions
+    totals = dict(found.groupBy("geoid").sum("forecast").collect())
+    assert 0 < totals["102"] < totals["101"] / 4 and sum(totals.values()) == pytest.approx(14)
+
+
+def test_peer_groups_cover_a_layer_of_any_size(spark):
+    places = {(x, y): {"lon": x + 0.5, "lat": y + 0.5} for x, y in np.ndindex(40, 30)}
+    shapes = [("CD", f"{x % 3} {x} {y}", [box(x, y, x + 1, y + 1)]) for x, y in places]
+    rows = [request("a", place, customer_ct=str(x % 3)) for (x, _), place in places.items()]
+    found = cluster_districts_by_complaints(make.requests(spark, rows), PolygonIndex.build(make.features(spark, shapes)))
+    names = {"0": "0 0 0", "1": "1 1 0", "2": "2 11 0"}
+    assert bag(found) == bag((geoid, 1, names[geoid[0]]) for _, geoid, _ in shapes)
+
+
+def test_an_outlying_section_gets_its_polygon_and_every_section_a_row(spark):
+    chance = np.random.default_rng(19)
+    spots = {"town": chance.uniform(1, 1.05, (3000, 2)), "island": chance.uniform(2, 2.01, (120, 2))}
+    rows = [request("a", {"lon": x, "lat": y}, sanitation_section=name) for name in spots for x, y in spots[name]]
+    found = infer_section_boundaries(make.requests(spark, [*rows, request("a", sanitation_section="nowhere")]))
+    island, nowhere, _ = sorted(found.collect())
+    assert covers(island.rings, *spots["island"].T).all() and (nowhere.spots, nowhere.rings) == (0, [])
+
+
+@pytest.fixture(scope="module")
+def city(spark, data_dir):
+    """The sample dataset's requests and community districts."""
+    data = Dataset(spark, data_dir)
+    return data.requests, data.index(CD).materialized()
+
+
+def test_the_predictions_beat_their_baselines_on_the_sample_city(warehouse, city):
+    districts = predict_missing_district(warehouse, *city, CUTOFF).scores
+    assert districts["accuracy"] >= districts["zip_code_accuracy"] + 0.05
+    hours = predict_resolution_time(warehouse, *city, CUTOFF).scores
+    assert hours["log_error"] <= 0.75 * hours["median_log_error"]
+    volume = forecast_district_volume(warehouse, *city, queries.DEFAULT_FORECAST_START).scores
+    assert volume["error"] <= 0.9 * volume["last_week_error"]
+
+
+def test_the_sample_citys_peer_groups_are_settled_and_tight(city):
+    requests, index = city
+    cases = index.tag(requests).selectExpr("geoid", "upper(customer_ct) AS complaint", "sr_number").dropna().distinct()
+    counts = cases.toPandas().groupby(["geoid", "complaint"]).size().unstack(fill_value=0)
+    mixes = counts.div(counts.sum(axis=1), axis=0)
+    groups = cluster_districts_by_complaints(*city).toPandas().set_index("geoid").peer_group[mixes.index]
+
+    means = mixes.groupby(groups).mean()
+    own = np.linalg.norm(mixes.to_numpy() - means.loc[groups].to_numpy(), axis=1)
+    nearest = np.linalg.norm(mixes.to_numpy()[:, None] - means.to_numpy(), axis=2).min(axis=1)
+    assert len(means) == 5 and (own <= nearest + 0.001).all()
+    assert (own**2).sum() <= 0.8 * ((mixes - mixes.mean()) ** 2).to_numpy().sum()
+
+
+def test_the_sample_citys_busiest_address_stays_while_other_loads_even_out(city):
+    *others, busiest = sorted(rebalance_districts(*city).collect(), key=lambda row: row.requests_before)
+    before, after = ([row[name] for row in others] for name in ("requests_before", "requests_after"))
+    assert busiest.requests_before >= busiest.requests_after > 2 * max(after)
+    assert np.std(after) < 0.9 * np.std(before)
+    assert min(row.kept_share for row in [*others, busiest]) >= 0.5

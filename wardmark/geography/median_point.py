@@ -3,7 +3,8 @@
 Iterating over all points would take a scan per step. Instead Spark sums them into polar cells around
 a trial spot, fine near it and coarse far off, and the iteration runs on that summary of fixed size.
 Merging points into their mean can only shorten distances, so the summary's optimum is a lower bound.
-One more scan measures the true mean distance, and the search repeats unless the two agree.
+One more scan measures the true mean distance,
+and the search repeats, on ever finer cells, until the two agree.
 """
 
 from __future__ import annotations
@@ -24,15 +25,18 @@ from wardmark.scratch import checkpoint, checkpoint_measured
 RELATIVE_TOLERANCE = 0.0005
 ABSOLUTE_TOLERANCE_M = 0.25
 
-# With 128 sectors and cells as deep as they are wide, even the whole globe makes under 60,000 cells.
-_CELLS_PER_RADIAN = 128 / (2 * math.pi)
+# Cells are as deep as they are wide. Even the whole globe makes under 60,000 of them with the first number of
+# sectors, and under 4 million with the last.
+_SECTORS = (128, 128, 128, 256, 256, 512, 512, 1024)
 _INNERMOST_M = 0.05
-_MAX_SEARCHES = 5
 _MAX_STEPS = 2000
 
 
 def district_median_point(requests: DataFrame, index: PolygonIndex) -> DataFrame:
-    """Per district of one layer: its ``points``, the best spot and the ``mean_distance_m`` from there."""
+    """Per district of one layer: its ``points``, the best spot and the ``mean_distance_m`` from there.
+
+    Raises ArithmeticError rather than return a spot that is not proven to be within the tolerance.
+    """
     points = index.tag(project_points(requests)).distinct()
     in_metres = points.select(
         "geoid",
@@ -43,8 +47,8 @@ def district_median_point(requests: DataFrame, index: PolygonIndex) -> DataFrame
 
     best = _merged(spots, "geoid").selectExpr("geoid", "x AS best_x", "y AS best_y")
     allowed = F.col("lower_bound_m") * (1 + RELATIVE_TOLERANCE) + ABSOLUTE_TOLERANCE_M
-    for _ in range(_MAX_SEARCHES):
-        solved = _polar_cells(spots, best).groupBy("geoid").applyInPandas(
+    for sectors in _SECTORS:
+        solved = _polar_cells(spots, best, sectors / (2 * math.pi)).groupBy("geoid").applyInPandas(
             _solve, "geoid string, best_x double, best_y double, lower_bound_m double"
         )
         best, measured = checkpoint_measured(
@@ -52,6 +56,8 @@ def district_median_point(requests: DataFrame, index: PolygonIndex) -> DataFrame
         )
         if not measured["unproven"]:
             break
+    else:
+        raise ArithmeticError(f"The median point of {measured['unproven']} districts could not be proven")
     return best.select(
         "geoid",
         "points",
@@ -69,11 +75,11 @@ def _merged(spots: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def _polar_cells(spots: DataFrame, centres: DataFrame) -> DataFrame:
+def _polar_cells(spots: DataFrame, centres: DataFrame, cells_per_radian: float) -> DataFrame:
     around = lookup_join(spots, centres.select("geoid", "best_x", "best_y"), ["geoid"]).selectExpr(
         "*",
-        f"floor(atan2(y - best_y, x - best_x) * {_CELLS_PER_RADIAN}D) AS sector",
-        f"floor(ln(hypot(x - best_x, y - best_y) + {_INNERMOST_M}D) * {_CELLS_PER_RADIAN}D) AS ring",
+        f"floor(atan2(y - best_y, x - best_x) * {cells_per_radian}D) AS sector",
+        f"floor(ln(hypot(x - best_x, y - best_y) + {_INNERMOST_M}D) * {cells_per_radian}D) AS ring",
     )
     return _merged(around, "geoid", "sector", "ring")
 

@@ -1,7 +1,8 @@
 """Groups of districts with a similar mix of complaints, so that each is compared with its peers.
 
-Complaint types are free text and can be numerous, but k-means needs only the dot products between
-districts. Spark sums those over all types, leaving a matrix whose size depends on the layer alone.
+This is k-means on sparse vectors, since complaint types are free text and can be numerous. Its steps are
+joins and aggregations over all districts. A good start keeps them few: the best of many runs on a bounded
+sample of districts, which need only the matrix of dot products within the sample.
 """
 
 from __future__ import annotations
@@ -10,39 +11,79 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmark.models.kmeans import kmeans, squared_distances
+from wardmark.operators.skew import lookup_join, spread_join
 from wardmark.operators.spatial_join import PolygonIndex
 from wardmark.operators.tagging import membership_rows
-from wardmark.scratch import checkpoint
-
-MAX_DISTRICTS = 1000
+from wardmark.scratch import checkpoint, checkpoint_measured
 
 _RESTARTS = 30
+# Squared distances below this are rounding.
+_NEGLIGIBLE = 1e-14
+
 
+def cluster_districts_by_complaints(
+    requests: DataFrame, index: PolygonIndex, groups: int = 5, seed_districts: int = 300
+) -> DataFrame:
+    """Each district of one layer with its ``requests`` and its ``peer_group``, named by its least geoid.
 
-def cluster_districts_by_complaints(requests: DataFrame, index: PolygonIndex, groups: int = 5) -> DataFrame:
-    """Each district of one layer with its ``requests`` and its ``peer_group``, named by its least geoid."""
+    At most ``seed_districts`` choose the start. All districts then move until each is in its nearest group.
+    """
     typed = requests.withColumn("complaint", F.upper("customer_ct")).where("complaint IS NOT NULL")
     counts = checkpoint(
         membership_rows(typed, index, "complaint")
         .groupBy("geoid", "complaint")
         .agg(F.count_distinct("sr_number").alias("requests"))
     )
-    districts = counts.groupBy("geoid").agg(F.sum("requests").alias("requests"))
-    totals = dict(districts.orderBy("geoid").take(MAX_DISTRICTS + 1))
-    if len(totals) > MAX_DISTRICTS:
-        raise ValueError(f"Peer groups are for layers of at most {MAX_DISTRICTS} districts")
-    if not totals:
-        return districts.withColumn("peer_group", F.col("geoid"))
-
-    mixes = _mix_coordinates(counts, totals)
-    labels = squared_distances(mixes, kmeans(mixes, np.ones(len(mixes)), groups, _RESTARTS)).argmin(axis=1)
-    geoids = list(totals)
-    names = [geoids[np.argmax(labels == label)] for label in labels]
-    return districts.withColumn("peer_group", F.map_from_arrays(F.lit(geoids), F.lit(names))[F.col("geoid")])
+    districts = counts.groupBy("geoid").agg(F.sum("requests").alias("total"))
+    sample = dict(districts.orderBy(F.xxhash64("geoid")).take(seed_districts))
+    if not sample:
+        return districts.selectExpr("geoid", "total AS requests", "geoid AS peer_group")
+
+    points = _mix_coordinates(counts.where(F.col("geoid").isin(*sample)), sample)
+    start = squared_distances(points, kmeans(points, np.ones(len(points)), groups, _RESTARTS)).argmin(axis=1)
+    seeds = counts.sparkSession.createDataFrame(pa.table({"geoid": list(sample), "label": start.astype("int32")}))
+    mixes = checkpoint(spread_join(counts, districts, ["geoid"]).withColumn("share", F.expr("requests / total")))
+    labels = _settle(mixes, seeds, groups)
+
+    names = labels.groupBy("label").agg(F.min("geoid").alias("peer_group"))
+    return labels.join(F.broadcast(names), "label").selectExpr("geoid", "total AS requests", "peer_group")
+
+
+def _settle(mixes: DataFrame, labels: DataFrame, groups: int) -> DataFrame:
+    """Lloyd's steps, until no ``label`` changes. A group that is empty takes the district that fits worst."""
+    while True:
+        sizes = dict(labels.groupBy("label").count().collect())
+        means = (F.sum(F.expr(f"if(label = {it}, share / {size}, 0)")).alias(f"mean{it}") for it, size in sizes.items())
+        centres, lengths = checkpoint_measured(
+            spread_join(mixes, labels.select("geoid", "label"), ["geoid"]).groupBy("complaint").agg(*means),
+            **{f"mean{it}": F.sum(F.pow(f"mean{it}", 2)) for it in sizes},
+        )
+        distances = ", ".join(
+            f"sum(share * (share - 2 * mean{it})) + {lengths[f'mean{it}']}D" if it in sizes else "NULL"
+            for it in range(groups)
+        )
+        labels, found = checkpoint_measured(
+            lookup_join(mixes, centres, ["complaint"])
+            .groupBy("geoid", "total")
+            .agg(F.expr(f"array({distances}) AS distances"))
+            .join(labels.selectExpr("geoid", "label AS before"), "geoid", "left")
+            .withColumn("least", F.array_min("distances"))
+            .withColumn("moves", F.expr(f"before IS NULL OR distances[before] > least + {_NEGLIGIBLE}"))
+            .withColumn("label", F.expr("if(moves, int(array_position(distances, least) - 1), before)")),
+            moved=F.count_if("moves"),
+            misfit=F.max(F.struct("least", "geoid")),
+        )
+        if found["moved"]:
+            continue
+        (distance, misfit), empty = found["misfit"], set(range(groups)) - set(sizes)
+        if not empty or distance <= _NEGLIGIBLE:
+            return labels
+        labels = labels.withColumn("label", F.when(F.col("geoid") == misfit, min(empty)).otherwise(F.col("label")))
 
 
 def _mix_coordinates(counts: DataFrame, totals: dict[str, int]) -> np.ndarray:

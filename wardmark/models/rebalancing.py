@@ -2,12 +2,14 @@
 
 The land is cut into grid cells, each with its load and its present district. Districts then trade
 border cells. Each pass groups whole districts into zones, which are improved side by side, and the
-zones shift between passes so that load can travel across the map.
+zones shift between passes so that load can travel across the map. A cell with half a mean district's
+load, such as that of one very busy address, would only move the imbalance, and stays where it is.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Mapping
 
 import pandas as pd
@@ -33,20 +35,27 @@ DRIFT_COST = 0.2
 _ZONE_DISTRICTS_A_SIDE = 4
 _ZONE_OFFSETS = ((0, 0), (0.5, 0.5), (0.25, 0.75), (0.75, 0.25))
 _MAX_SWEEPS = 30
+_PINNED_SHARE = 0.5
 
 Place = tuple[int, int]
 
 
-def rebalance_districts(requests: DataFrame, index: PolygonIndex, cells_per_degree: float = 256) -> DataFrame:
+def rebalance_districts(
+    requests: DataFrame, index: PolygonIndex, cells_per_degree: float = 256, min_kept_share: float = 0.5
+) -> DataFrame:
     """A proposed polygon for each district of one layer, drawn on a grid.
 
-    No district vanishes or falls apart. ``kept_share`` is the share of its present cells that it
-    keeps. A point on a shared boundary counts once, so the loads before and after have the same sum.
+    No district falls apart. ``kept_share`` is the share of its present cells that it keeps, and is never
+    below ``min_kept_share``. A point on a shared boundary counts once, so the loads before and after have
+    the same sum.
     """
     index = index.materialized()
     placed = index.tag(project_points(requests)).groupBy("sr_number", "lon", "lat").agg(F.min("geoid").alias("geoid"))
-    loads = checkpoint(with_cell(placed, cells_per_degree).groupBy(*CELL, "geoid").agg(F.count("*").alias("load")))
-    cells = _trade_cells(_land_cells(index, loads, cells_per_degree), index.districts().count())
+    per_cell = with_cell(placed, cells_per_degree).groupBy(*CELL, "geoid").agg(F.count("*").alias("load"))
+    loads, total = checkpoint_measured(per_cell, load=F.sum("load"))
+    districts = max(index.districts().count(), 1)
+    mean_load = (total["load"] or 0) / districts
+    cells = _trade_cells(_land_cells(index, loads, cells_per_degree, mean_load), districts, mean_load, min_kept_share)
 
     before = loads.groupBy("geoid").agg(F.sum("load").alias("requests_before"))
     after = cells.groupBy("geoid").agg(F.sum("load").alias("requests_after"))
@@ -64,8 +73,11 @@ def rebalance_districts(requests: DataFrame, index: PolygonIndex, cells_per_degr
     )
 
 
-def _land_cells(index: PolygonIndex, loads: DataFrame, scale: float) -> DataFrame:
-    """Cells with their centre on land or with a request. The centre's district has the first claim."""
+def _land_cells(index: PolygonIndex, loads: DataFrame, scale: float, mean_load: float) -> DataFrame:
+    """Cells with their centre on land or with a request.
+
+    A district whose load there pins the cell has the first claim, and the centre's district the second.
+    """
     centres = (
         index.features.withColumn("cell_x", each_grid_index(F.col("min_x"), F.col("max_x"), scale))
         .select("cell_x", each_grid_index(F.col("min_y"), F.col("max_y"), scale).alias("cell_y"))
@@ -73,19 +85,22 @@ def _land_cells(index: PolygonIndex, loads: DataFrame, scale: float) -> DataFram
         .withColumns({"lon": (F.col("cell_x") + 0.5) / scale, "lat": (F.col("cell_y") + 0.5) / scale})
     )
     claims = loads.unionByName(index.tag(centres).select(*CELL, "geoid", F.lit(0).alias("load")))
-    present = F.min(F.struct(F.col("load") > 0, -F.col("load"), "geoid"))["geoid"]
+    load = F.col("load")
+    present = F.min(F.struct(load <= _PINNED_SHARE * mean_load, load > 0, -load, "geoid"))["geoid"]
     return claims.groupBy(*CELL).agg(F.sum("load").alias("load"), present.alias("present"), present.alias("geoid"))
 
 
-def _trade_cells(cells: DataFrame, districts: int) -> DataFrame:
+def _trade_cells(cells: DataFrame, districts: int, mean_load: float, min_kept_share: float) -> DataFrame:
     # The grid fixes how many cells a district or a zone has, however many requests there are.
-    home_x, home_y = (F.avg(axis).over(Window.partitionBy("geoid")) for axis in CELL)
+    district = Window.partitionBy("present")
+    home_x, home_y = (F.avg(axis).over(district) for axis in CELL)
+    must_keep = F.count("*").over(district) * min_kept_share
     cells, totals = checkpoint_measured(
-        cells.withColumns({"home_x": home_x, "home_y": home_y}), cells=F.count("*"), load=F.sum("load")
+        cells.withColumns({"home_x": home_x, "home_y": home_y, "must_keep": must_keep}), cells=F.count("*")
     )
-    if not totals["load"]:
+    if not mean_load:
         return cells
-    mean_load, width = totals["load"] / districts, math.sqrt(totals["cells"] / districts)
+    width = math.sqrt(totals["cells"] / districts)
 
     def improve(zone: pd.DataFrame) -> pd.DataFrame:
         return _improve_zone(zone.drop(columns="zone"), mean_load, width)
@@ -103,9 +118,13 @@ def _improve_zone(zone: pd.DataFrame, mean_load: float, width: float) -> pd.Data
     places = list(zip(zone.cell_x.tolist(), zone.cell_y.tolist()))
     owner, present = dict(zip(places, zone.geoid)), dict(zip(places, zone.present))
     homes = dict(zip(zone.geoid, zip(zone.home_x.tolist(), zone.home_y.tolist())))
-    # One very busy address cannot be divided. Counted in full, it would shrink its district to a cell.
-    loads = zone["load"].clip(upper=max(mean_load / 2, 1))
-    load, totals = dict(zip(places, loads.tolist())), loads.groupby(zone.geoid).sum().to_dict()
+    load, totals = dict(zip(places, zone["load"].tolist())), zone["load"].groupby(zone.geoid).sum().to_dict()
+    must_keep, kept = dict(zip(zone.present, zone.must_keep)), Counter(zone.geoid[zone.geoid == zone.present])
+
+    def may_leave(place: Place) -> bool:
+        here = owner[place]
+        is_needed = here == present[place] and kept[here] - 1 < must_keep[here]
+        return not is_needed and load[place] <= _PINNED_SHARE * mean_load and _can_spare(place, owner)
 
     def best_move(place: Place) -> tuple[float, str]:
         here, beside = owner[place], [owner.get(other) for other in _beside(place)]
@@ -124,7 +143,8 @@ def _improve_zone(zone: pd.DataFrame, mean_load: float, width: float) -> pd.Data
         before = dict(owner)
         for _, place in sorted((-gain, place) for place in places if (gain := best_move(place)[0]) > 0):
             gain, taker = best_move(place)
-            if gain > 0 and _can_spare(place, owner):
+            if gain > 0 and may_leave(place):
+                kept[present[place]] += (taker == present[place]) - (owner[place] == present[place])
                 totals[owner[place]] -= load[place]
                 totals[taker] += load[place]
                 owner[place] = taker

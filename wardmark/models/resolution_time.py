@@ -1,22 +1,21 @@
 """Predicting how long a new request will take to close, from what intake knows about it.
 
-Closing times are close to log-normal, so the model is a ridge regression of ln(1 + hours) on
-indicator features. Its vocabulary is capped, which lets the normal equations solve it in one pass.
+Closing times are close to log-normal, so ln(1 + hours) is modelled as a sum of one effect per trait. The
+effects are fitted by backfitting, with aggregations and joins, and the model is a table of them. So every
+value of every trait is learned, however many there are.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmark.functions.clock import local_time
 from wardmark.models.evaluation import Evaluated, report
 from wardmark.operators.requests import project_points
+from wardmark.operators.skew import lookup_join
 from wardmark.operators.spatial_join import PolygonIndex
 from wardmark.reports.durations import with_hours
 from wardmark.scratch import checkpoint
@@ -26,15 +25,16 @@ MODEL = "resolution_time"
 
 # What the model may look at. None of it comes from the status, closing or resolution columns.
 TRAITS = {
-    "complaint": "upper(trim(intake.customer_ct))",
     "agency": "upper(trim(intake.agency))",
+    "complaint": "upper(trim(intake.customer_ct))",
     "district": "geoid",
     "weekday": "dayofweek(date(created_date))",
     "hour": "hour(created_date)",
 }
 
-_VOCABULARY_SIZE = 1000
-_RIDGE = 1e-5
+# Each effect is shrunk as if its value had this many more requests, on which it had none.
+_SHRINKAGE = 0.5
+_SWEEPS = 2
 
 
 def predict_resolution_time(
@@ -49,9 +49,7 @@ def predict_resolution_time(
     if median is None:
         predicted = new.withColumn("prediction", F.lit(0.0))
     else:
-        path = warehouse.path(f"models/{MODEL}")
-        _regression().fit(_with_traits(training)).write().overwrite().save(path)
-        predicted = PipelineModel.load(path).transform(_with_traits(new))
+        predicted = _predict(new, warehouse.save(f"models/{MODEL}", _fit(training)))
 
     predictions = checkpoint(
         predicted.selectExpr(
@@ -82,10 +80,31 @@ def _cases(requests: DataFrame, index: PolygonIndex) -> DataFrame:
 
 
 def _with_traits(cases: DataFrame) -> DataFrame:
-    traits = (F.concat_ws("=", F.lit(name), F.expr(value).cast("string")) for name, value in TRAITS.items())
-    return cases.withColumn("traits", F.array(*traits))
+    """Each trait as text, in which null is a value like any other. All cases share the trait ``overall``."""
+    values = {name: F.to_json(F.array(F.expr(value))) for name, value in TRAITS.items()}
+    return cases.withColumns({"overall": F.lit(""), **values})
 
 
-def _regression() -> Pipeline:
-    indicators = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True)
-    return Pipeline(stages=[indicators, LinearRegression(solver="normal", regParam=_RIDGE, standardization=False)])
+def _fit(training: DataFrame) -> DataFrame:
+    """The ``effect`` of each ``value`` of each ``trait``. Each trait in turn takes up what the others leave."""
+    mean = training.agg(F.avg("label")).first()[0]
+    cells = _with_traits(training).groupBy("overall", *TRAITS).agg(
+        F.count("*").alias("requests"), (F.avg("label") - mean).alias("residual")
+    )
+    cells = checkpoint(cells.withColumns({f"{trait}_effect": F.lit(0.0) for trait in TRAITS}))
+    for trait in [*TRAITS] * _SWEEPS:
+        unexplained = F.col("residual") + F.col(f"{trait}_effect")
+        effect = F.sum(unexplained * F.col("requests")) / (F.sum("requests") + _SHRINKAGE)
+        joined = lookup_join(cells, cells.groupBy(trait).agg(effect.alias("effect")), [trait])
+        updates = {"residual": unexplained - F.col("effect"), f"{trait}_effect": F.col("effect")}
+        cells = checkpoint(joined.withColumns(updates).drop("effect"))
+    effects = ", ".join(f"'{trait}', {trait}, {trait}_effect" for trait in TRAITS)
+    stacked = f"stack({len(TRAITS) + 1}, 'overall', overall, {mean}D, {effects}) AS (trait, value, effect)"
+    return cells.selectExpr(stacked).distinct()
+
+
+def _predict(cases: DataFrame, effects: DataFrame) -> DataFrame:
+    """A value that training never saw has no effect."""
+    values = _with_traits(cases).unpivot(["sr_number", "hours"], ["overall", *TRAITS], "trait", "value")
+    matched = lookup_join(values, effects, ["trait", "value"])
+    return matched.groupBy("sr_number", "hours").agg(F.sum("effect").alias("prediction"))

@@ -13,17 +13,18 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardmark.functions.planar import is_located
 from wardmark.functions.projection import NAD83
 from wardmark.functions.text import strip_text
 from wardmark.operators.grid import CELL, connected_cells, shifted, with_cell
 from wardmark.operators.outlines import cell_outlines, oriented_area_km2
-from wardmark.operators.requests import make_points
-from wardmark.operators.skew import spread_join
+from wardmark.operators.skew import lookup_join, spread_join
 from wardmark.scratch import checkpoint
 
 SECTION_TYPE = "SECTION"
 
 _REACH_CELLS = 3
+_FENCE_SPREADS = 3
 _MIN_PART_SHARE = 0.2
 _COARSEST_GRID, _FINEST_GRID = 2.0**7, 2.0**10
 
@@ -32,11 +33,11 @@ def infer_section_boundaries(requests: DataFrame, column: str = "sanitation_sect
     """A polygon layer with one feature per section, ready for tagging.
 
     ``spots`` counts the distinct plausible points that name the section and ``share_inside`` is the share of
-    them that its polygon holds. A section outvoted everywhere has no rings.
+    them that its polygon holds. A section that is outvoted everywhere, or has no point, has no rings.
     """
-    spots = make_points(requests, column).select(column, "lon", "lat").distinct()
-    spots = checkpoint(spots.select(strip_text(F.col(column)).alias("geoid"), "lon", "lat").where("geoid != ''"))
-    spots = _near_the_rest(spots)
+    named = requests.select(column, "lon", "lat").distinct()
+    named = checkpoint(named.select(strip_text(F.col(column)).alias("geoid"), "lon", "lat").where("geoid != ''"))
+    spots = checkpoint(_near_their_section(named.where(is_located())))
     scale = _suitable_grid(spots)
     tallies = checkpoint(with_cell(spots, scale).groupBy("geoid", *CELL).agg(F.count("*").alias("spots")))
 
@@ -47,7 +48,11 @@ def infer_section_boundaries(requests: DataFrame, column: str = "sanitation_sect
         .agg(F.sum("spots").alias("spots"), F.expr("sum(if(is_inside, spots, 0)) / sum(spots) AS share_inside"))
     )
     return (
-        fit.join(cell_outlines(cells, ["geoid"], scale), "geoid", "left")
+        named.select("geoid")
+        .distinct()
+        .join(fit, "geoid", "left")
+        .fillna(0)
+        .join(cell_outlines(cells, ["geoid"], scale), "geoid", "left")
         .withColumn("rings", F.coalesce("rings", F.array()))
         .select(
             F.lit(SECTION_TYPE).alias("type"),
@@ -61,14 +66,16 @@ def infer_section_boundaries(requests: DataFrame, column: str = "sanitation_sect
     )
 
 
-def _near_the_rest(spots: DataFrame) -> DataFrame:
-    """Leave out spots far beyond where nine in ten lie: zeros, and swapped or unsigned coordinates."""
-    axes = ["lon", "lat"]
-    for axis, bounds in zip(axes, spots.approxQuantile(axes, [0.05, 0.95], 0.001)):
-        if bounds:
-            low, high = bounds
-            spots = spots.where(F.col(axis).between(low - (high - low), high + (high - low)))
-    return spots
+def _near_their_section(spots: DataFrame) -> DataFrame:
+    """Leave out spots far beyond the quartiles of their own section: zeros, and swapped or unsigned coordinates."""
+    axes = ("lon", "lat")
+    quartiles = spots.groupBy("geoid").agg(*(F.percentile_approx(it, [0.25, 0.75]).alias(f"{it}s") for it in axes))
+    fenced = lookup_join(spots, quartiles, ["geoid"])
+    for axis in axes:
+        low, high = F.col(f"{axis}s")[0], F.col(f"{axis}s")[1]
+        margin = _FENCE_SPREADS * (high - low + 1 / _COARSEST_GRID)
+        fenced = fenced.where(F.col(axis).between(low - margin, high + margin))
+    return fenced.select("geoid", *axes)
 
 
 def _suitable_grid(spots: DataFrame) -> float:

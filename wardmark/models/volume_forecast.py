@@ -2,7 +2,7 @@
 
 Single districts are too noisy to show a trend or a weekly rhythm, so both are learned from the
 city's daily totals and then divided by each district's recent share. Surges, such as storm days,
-are left out of all three.
+are left out of all three. All history counts, each day with a weight that halves at a fixed rate.
 """
 
 from __future__ import annotations
@@ -12,47 +12,62 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardmark.functions.clock import local_time
 from wardmark.models.evaluation import Evaluated, report
 from wardmark.operators.spatial_join import PolygonIndex
-from wardmark.reports.timelines import daily_series
-from wardmark.scratch import checkpoint
+from wardmark.reports.timelines import daily_series, requests_per_day
+from wardmark.scratch import checkpoint, checkpoint_measured
 from wardmark.sinks.warehouse import Warehouse
 
 MODEL = "district_volume"
-HISTORY_WEEKS = 12
 
-_TREND_WEEKS = HISTORY_WEEKS // 2
+# Growth is measured between days this many weeks apart, and a surge against the weeks this near to it.
+_TREND_WEEKS = 6
 _MAX_DAILY_GROWTH = 0.02
 _SURGE_FACTOR = 1.3
 _SHARE_HALF_LIFE_DAYS = 56
 
 
 def forecast_district_volume(
-    warehouse: Warehouse, requests: DataFrame, index: PolygonIndex, start: datetime, days: int = 14
+    warehouse: Warehouse,
+    requests: DataFrame,
+    index: PolygonIndex,
+    start: datetime,
+    days: int = 14,
+    half_life_days: float = 21,
 ) -> Evaluated:
     """Forecast ``days`` days from the midnight ``start``, learning only from rows created before it.
 
+    ``half_life_days`` is how fast the city's level and trend forget.
     The scores set the total absolute error beside that of repeating the last training week.
     """
-    series = daily_series(requests, index, start - timedelta(weeks=HISTORY_WEEKS), start + timedelta(days=days))
-    series = series.withColumn("day", F.datediff("created_day", F.lit(start.date())))
-    series = checkpoint(series.withColumn("weekday", F.pmod("day", F.lit(7))))
-    past, future = series.where("day < 0"), series.where("day >= 0")
+    day = F.datediff("created_day", F.lit(start.date()))
+    calendar = {"day": day, "weekday": F.pmod(day, F.lit(7))}
+    earlier = requests_per_day(requests.where(F.col("created_date") < local_time(start)), index)
+    past, span = checkpoint_measured(earlier.withColumns(calendar), first=F.min("day"))
+    tested = daily_series(requests, index, start - timedelta(weeks=1), start + timedelta(days=days))
+    tested = checkpoint(tested.withColumns(calendar))
+    future = tested.where("day >= 0")
+    last_week = tested.where("day < 0").selectExpr("geoid", "weekday", "requests AS repeated")
 
-    # One row per day of history, which bounds the broadcasts below.
-    ordinary = checkpoint(_ordinary_days(past.groupBy("day", "weekday").agg(F.sum("requests").alias("total"))))
-    levels = ordinary.groupBy("weekday").agg(F.avg("level").alias("level"), F.max("growth").alias("growth"))
+    # One row per day of history, which bounds the windows and broadcasts below.
+    every_day = past.sparkSession.range(min(span["first"] or 0, -7), 0, 1, 1).selectExpr("id AS day", "0L AS requests")
+    totals = past.select("day", "requests").union(every_day).groupBy("day").agg(F.sum("requests").alias("total"))
+    weighted = totals.selectExpr("*", "pmod(day, 7) AS weekday", f"pow(2, day / {half_life_days}) AS weight")
     recency = F.pow(2.0, F.col("day") / _SHARE_HALF_LIFE_DAYS)
+    ordinary, city = checkpoint_measured(_ordinary_days(weighted), requests=F.sum(recency * F.col("total")))
+    levels = ordinary.groupBy("weekday", "growth").agg(
+        F.expr("sum(weight * total) / sum(exp(ln(weight) + growth * day)) AS level")
+    )
     shares = (
-        past.join(F.broadcast(ordinary.select("day", "total")), "day")
+        past.join(F.broadcast(ordinary.select("day")), "day")
         .groupBy("geoid")
-        .agg(F.try_divide(F.sum(recency * F.col("requests")), F.sum(recency * F.col("total"))).alias("share"))
+        .agg(F.try_divide(F.sum(recency * F.col("requests")), F.lit(city["requests"])).alias("share"))
     )
-    last_week = past.where("day >= -7").selectExpr("geoid", "weekday", "requests AS repeated")
 
     forecasts = checkpoint(
         future.join(F.broadcast(levels), "weekday")
-        .join(shares, "geoid")
+        .join(shares, "geoid", "left")
         .join(last_week, ["geoid", "weekday"])
         .selectExpr(
             "geoid",
@@ -71,16 +86,20 @@ def forecast_district_volume(
 
 
 def _ordinary_days(totals: DataFrame) -> DataFrame:
-    """The days without a surge, with the daily ``growth`` rate and their total grown to day 0 as ``level``."""
-    same_weekday = Window.partitionBy("weekday")
-    log_total = F.log1p("total")
-    slope = (log_total - F.lag(log_total, _TREND_WEEKS).over(same_weekday.orderBy("day"))) / (7 * _TREND_WEEKS)
-    typical_slope = F.median("slope").over(Window.partitionBy())
-    usual = F.median("level").over(same_weekday)
+    """The days without a surge, with the daily ``growth`` rate: the weighted median of all days' rates."""
+    same_weekday = Window.partitionBy("weekday").orderBy("day")
+    log_total, all_days = F.log1p("total"), Window.partitionBy()
+    slope = (log_total - F.lag(log_total, _TREND_WEEKS).over(same_weekday)) / (7 * _TREND_WEEKS)
+    vote = F.sum(F.when(F.isnotnull("slope"), F.col("weight")))
+    upper_half = F.when(2 * vote.over(all_days.orderBy("slope")) >= vote.over(all_days), F.col("slope"))
+    typical_slope = F.coalesce(F.min("upper_half").over(all_days), F.lit(0.0))
+    nearby = F.collect_list(F.struct("day", "total")).over(same_weekday.rowsBetween(-_TREND_WEEKS, _TREND_WEEKS))
+    grown = "transform(nearby, other -> other.total * exp(growth * (day - other.day)))"
+    usual = F.expr(f"sort_array({grown})[size(nearby) div 2]")
     return (
-        totals.withColumn("slope", slope)
+        totals.withColumns({"slope": slope, "nearby": nearby})
+        .withColumn("upper_half", upper_half)
         .withColumn("growth", F.least(F.greatest(typical_slope, F.lit(-_MAX_DAILY_GROWTH)), F.lit(_MAX_DAILY_GROWTH)))
-        .withColumn("level", F.expr("total * exp(-growth * day)"))
-        .withColumn("surge_level", _SURGE_FACTOR * usual + 3 * F.sqrt(usual + 1))
-        .where("level <= surge_level")
+        .where(F.col("total") <= _SURGE_FACTOR * usual + 3 * F.sqrt(usual + 1))
+        .select(*totals.columns, "growth")
     )
