@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardmark.llm.batches import chunks, raw_bytes, scramble, split_words
-from wardmark.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
 
@@ -31,6 +30,7 @@ _SUBWORD_BYTES = (2, 3, 4)
 # the model learns to judge short texts as well.
 _DRAWS = 1024
 _EXCERPT_SIZES = (8, 16, 32, 64, 128, 256)
+_EXAMPLE = "lang string, draw long, subwords array<int>"
 _BATCH = 32
 _CALIBRATION_SHARE = 5
 
@@ -39,7 +39,7 @@ _CALIBRATION_SHARE = 5
 class Training:
     """The size of the model and of its fit.
 
-    At most ``documents_per_language`` labelled documents of each language are used, and ``max_documents`` in
+    About ``documents_per_language`` labelled texts of each language are used, and at most ``max_documents`` in
     all. They are chosen by a hash of the text, and each takes 4 kB of memory whatever its length.
     """
 
@@ -69,21 +69,15 @@ def train_language_model(labelled: DataFrame, training: Training = Training()) -
     no language.
     """
     usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
-    usable = usable.select("lang", F.xxhash64(F.lit(training.seed), "text").alias("draw"), "text")
-    ranked = top_per_group(
-        usable.select("lang", "draw").distinct(), ["lang"], [F.col("draw")], training.documents_per_language, "place"
-    )
-    chosen = ranked.orderBy("place", "draw", "lang").limit(training.max_documents)
-    sample = usable.join(F.broadcast(chosen), ["lang", "draw"]).dropDuplicates(["lang", "draw"])
-    examples = sample.mapInArrow(
-        partial(_examples, buckets=training.buckets), "lang string, place int, subwords array<int>"
-    ).toArrow()
-    examples = examples.sort_by([("lang", "ascending"), ("place", "ascending")])
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(training.seed), "text"), 1)
+    sample = _sample(usable.select("lang", draw.alias("draw"), "text"), training)
+    examples = sample.mapInArrow(partial(_examples, buckets=training.buckets), _EXAMPLE)
+    examples = examples.orderBy("draw", "lang").limit(training.max_documents).toArrow().sort_by("lang")
 
     languages = sorted(set(examples["lang"].to_pylist()))
     labels = pc.index_in(examples["lang"], pa.array(languages, pa.string())).to_numpy()
     subwords = pc.list_flatten(examples["subwords"]).to_numpy().reshape(-1, _DRAWS)
-    kept_out = examples["place"].to_numpy() % _CALIBRATION_SHARE == 0
+    kept_out = (np.arange(len(labels)) - np.searchsorted(labels, labels) + 1) % _CALIBRATION_SHARE == 0
     model = _fit(languages, subwords[~kept_out], labels[~kept_out], training)
     return _calibrated(model, subwords[kept_out], labels[kept_out]) if kept_out.any() else model
 
@@ -106,6 +100,19 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float =
     return predicted.where(~_rejected(min_score)).select("row.*")
 
 
+def _sample(texts: DataFrame, training: Training) -> DataFrame:
+    """Distinct texts whose ``draw`` is below their language's threshold, so that no language is ever sorted."""
+    sizes = texts.groupBy("lang").agg(F.approx_count_distinct("draw")).take(training.max_documents + 1)
+    if len(sizes) > training.max_documents:
+        raise ValueError("There are more languages than documents to learn them from")
+    quota = min(training.documents_per_language, training.max_documents / max(len(sizes), 1))
+    shares = F.map_from_arrays(
+        F.lit([language for language, _ in sizes]).cast("array<string>"),
+        F.lit([quota / size for _, size in sizes]).cast("array<double>"),
+    )
+    return texts.where(F.col("draw") / float(1 << 63) <= shares[F.col("lang")]).dropDuplicates(["lang", "draw"])
+
+
 def _rejected(min_score: float) -> Column:
     return (F.col("it.score") < min_score) | (F.col("it.score") == 0)
 
@@ -128,13 +135,13 @@ def _subwords(words: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
 def _examples(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
     for batch in chunks(batches):
         drawn = []
-        for row, seed in enumerate(batch["draw"].to_numpy().view(np.uint64)):
+        for row, seed in enumerate(batch["draw"].to_pylist()):
             words = split_words(batch["text"].slice(row, 1))
             subwords, owners = _subwords(words.distinct, buckets)
             occurrences = np.bincount(words.ids)[owners]
             drawn.append(np.random.default_rng(seed).choice(subwords, _DRAWS, p=occurrences / occurrences.sum()))
         subwords = pa.array(drawn).cast(pa.list_(pa.int32()))
-        yield pa.record_batch({"lang": batch["lang"], "place": batch["place"], "subwords": subwords})
+        yield pa.record_batch({"lang": batch["lang"], "draw": batch["draw"], "subwords": subwords})
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
