@@ -57,7 +57,7 @@ def test_reformatted_and_lightly_edited_copies_match_but_reordered_words_do_not(
         6: " ".join(reversed(item)),
     }
     rows = [(doc_id, f"{prose(doc_id, 100)} {text} {prose(0, 30)}") for doc_id, text in variants.items()]
-    found = {row.doc_id: row.matches for row in find_contamination(documents(spark, rows), benchmark(spark, ITEMS)).collect()}
+    found = dict(find_contamination(documents(spark, rows), benchmark(spark, ITEMS)).drop("contaminated").collect())
     assert {doc_id for doc_id, matches in found.items() if matches} == {1, 2, 3, 4}
     assert found[1][0].similarity == 1 and abs(found[1][0].word - 100) <= 12
 
@@ -70,7 +70,8 @@ def test_blocks_find_exactly_the_fingerprints_within_the_radius(spark):
     rows = [(n, " ".join([*item[:5], prose(n, 1), *item[6:11]])) for n in range(200)]
     windows = fingerprints(spark, [(-1, " ".join(item)), *rows], [11])
     wanted = [row.fingerprint for row in windows if row.doc_id < 0]
-    near = {row.doc_id for row in windows if any(((row.fingerprint ^ it) % (1 << 64)).bit_count() <= 7 for it in wanted)}
+    distances = {row.doc_id: min(((row.fingerprint ^ it) % (1 << 64)).bit_count() for it in wanted) for row in windows}
+    near = {doc_id for doc_id, distance in distances.items() if distance <= 7}
 
     # At this threshold the item has windows of 11 words, and every one of these texts would pass.
     lenient = Matching(threshold=0.2, shingle_words=2, stride=1)
@@ -80,7 +81,8 @@ def test_blocks_find_exactly_the_fingerprints_within_the_radius(spark):
 
 def test_odd_rows(spark):
     passage = " ".join(words(prose("long", 30_000))[-25:])
-    items = [(1, passage), (1, passage), (None, prose("twice", 60)), (3, None), (4, ""), (5, "One"), (6, prose("no id", 60))]
+    items = [(1, passage), (1, passage), (None, prose("twice", 60)), (6, prose("no id", 60))]
+    items += [(3, None), (4, ""), (5, "One")]
     docs = documents(spark, odd_rows(), clashing=True)
     found = find_contamination(docs, benchmark(spark, items))
     assert found.count() == len(odd_rows())

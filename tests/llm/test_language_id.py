@@ -14,7 +14,8 @@ def labelled(ids, words):
 
 @pytest.fixture(scope="module")
 def examples(spark):
-    return documents(spark, [*labelled(range(300), 60), (1, None, "xx"), (2, "12 34", "xx"), *odd_rows()], clashing=True)
+    unusable = [(1, None, "xx"), (2, "12 34", "xx"), *odd_rows()]
+    return documents(spark, labelled(range(300), 60) + unusable, clashing=True)
 
 
 @pytest.fixture(scope="module")

@@ -33,7 +33,8 @@ def varied_corpus():
 @pytest.mark.parametrize("block_shingles", [1_000_000, 8_000], ids=["whole", "in blocks"])
 def test_groups_equal_those_of_comparing_all_pairs(spark, block_shingles):
     rows, resemblance = varied_corpus() + odd_rows(), Resemblance(shingle_words=4, block_shingles=block_shingles)
-    assert bag(find_near_duplicates(documents(spark, rows, clashing=True), resemblance)) == Counter(brute_force(rows, 4))
+    found = find_near_duplicates(documents(spark, rows, clashing=True), resemblance)
+    assert bag(found) == Counter(brute_force(rows, 4))
 
 
 def test_the_threshold_is_inclusive_and_exact(spark):

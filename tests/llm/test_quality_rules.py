@@ -34,7 +34,7 @@ def test_base_counts_equal_brute_force(spark):
 
 def test_lines_go_only_where_their_host_repeats_them(spark):
     footer, rare = prose("footer", 40), prose("rare", 10)
-    rows = [(n, f"{prose(n, 60)}\n\n Page\t{n}  of 9\n{footer.upper() if n % 2 else footer}", None, None) for n in range(6)]
+    rows = [(n, f"{prose(n, 60)}\n\n Page\t{n}  of 9\n{footer.upper() if n % 2 else footer}") for n in range(6)]
     rows += [(6, f"{prose(6, 20)}\n{footer}", None, None), (7, f"{prose(7, 20)}\n{footer}", None, "elsewhere")]
     rows += [(8, f"{prose(8, 200)}" + f"\n{rare}" * 7, None, None)] * 7
     judged = {row.doc_id: row for row in apply_quality_rules(documents(spark, rows)).collect()}

@@ -39,9 +39,9 @@ def test_near_duplicates_equal_brute_force(spark, data_dir, texts):
 
 
 def test_benchmark_leaks_are_the_documents_that_quote_an_item(spark, data_dir, duck):
-    quoting = duck.sql("SELECT DISTINCT doc_id FROM documents d, benchmark b WHERE contains(lower(d.text), lower(b.text))")
+    quoting = "SELECT DISTINCT doc_id FROM documents d, benchmark b WHERE contains(lower(d.text), lower(b.text))"
     found = queries.benchmark_leaks(spark, data_dir).where("contaminated").select("doc_id")
-    assert bag(found) == Counter(quoting.fetchall())
+    assert bag(found) == Counter(duck.sql(quoting).fetchall())
 
 
 def test_held_out_languages_are_right(spark, data_dir, duck):

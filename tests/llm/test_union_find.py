@@ -5,7 +5,8 @@ from wardmark.llm.union_find import union_find
 
 def test_chains_and_stars_end_under_their_least_node(spark):
     shuffled = random.Random(0).sample(range(100, 160), 60)
-    links = [*zip(range(40), range(1, 41)), *zip(shuffled, shuffled[1:]), *((999, n) for n in range(200, 300)), (7000, 7000)]
+    links = [*zip(range(40), range(1, 41)), *zip(shuffled, shuffled[1:]), (7000, 7000)]
+    links += [(999, n) for n in range(200, 300)]
     roots = dict(union_find(spark.createDataFrame(links, "x long, y long")).collect())
     expected = {0: range(1, 41), 100: range(101, 160), 200: [*range(201, 300), 999]}
     assert roots == {node: root for root, nodes in expected.items() for node in nodes}

@@ -171,5 +171,5 @@ def _verified(candidates: DataFrame, items: DataFrame, matching: Matching) -> Da
 
     wanted = items.select("item", "item_id", F.array_distinct(shingles("words")).alias("shingles"))
     similarity = weight(F.array_intersect("shingles", shingles("passage"))) / weight(F.col("shingles"))
-    scored = candidates.join(F.broadcast(wanted), "item").select(*KEY, "item_id", "word", similarity.alias("similarity"))
-    return scored.where(F.col("similarity") >= matching.threshold)
+    scored = candidates.join(F.broadcast(wanted), "item").withColumn("similarity", similarity)
+    return scored.where(F.col("similarity") >= matching.threshold).select(*KEY, "item_id", "word", "similarity")

@@ -24,7 +24,7 @@ from itertools import accumulate
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardmark.llm.batches import chunks, ranges, scramble, split_words
@@ -102,7 +102,8 @@ def _with_first(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     )
     rows = store(signed.withColumn("node", F.monotonically_increasing_id()))
     itself = F.struct(F.isnull("doc_id").alias("nameless"), *KEY, "doc_id")
-    sets = store(rows.where("n_shingles > 0").groupBy("digest").agg(F.min("node").alias("node"), F.min(itself).alias("own")))
+    copies = rows.where("n_shingles > 0").groupBy("digest")
+    sets = store(copies.agg(F.min("node").alias("node"), F.min(itself).alias("own")))
     nodes = store(rows.join(sets, "node", "left_semi"))
 
     forest = _connect(_neighbourhoods(nodes, resemblance), keyed(docs, "text").dropDuplicates(KEY), resemblance)
@@ -129,7 +130,10 @@ def _neighbourhoods(nodes: DataFrame, resemblance: Resemblance) -> DataFrame:
 
 
 def _connect(members: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """The union-find forest of all links within neighbourhoods."""
+    """The union-find forest of all links within neighbourhoods.
+
+    A task compares a tile: one ``block`` of a hub's members, with the hub or with one ``batch`` of its strays.
+    """
     multipliers, min_collisions = resemblance.multipliers, resemblance.min_collisions
 
     def link_tile(tile: pa.Table) -> pa.Table:
@@ -139,13 +143,13 @@ def _connect(members: DataFrame, texts: DataFrame, resemblance: Resemblance) ->
         grouped = tiles.join(texts, KEY).drop(*KEY).groupBy("hub", "block", "batch")
         return grouped.applyInArrow(link_tile, "a long, b long")
 
-    def own(blocks: str):
+    def own(blocks: str) -> Column:
         return F.array(F.pmod(F.xxhash64("node"), F.col(blocks)))
 
-    def every(blocks: str):
+    def every(blocks: str) -> Column:
         return F.sequence(F.lit(0), F.col(blocks) - 1)
 
-    def dealt(rows: DataFrame, blocks, batches, node: str, turn) -> DataFrame:
+    def dealt(rows: DataFrame, blocks: Column, batches: Column, node: str, turn: Column) -> DataFrame:
         rows = rows.withColumn("block", F.explode(blocks)).withColumn("batch", F.explode(batches))
         return rows.select("hub", "block", "batch", *KEY, F.col(node).alias("node"), turn.alias("turn"))
 
@@ -192,12 +196,13 @@ def _sign(batches: Iterator[pa.RecordBatch], resemblance: Resemblance) -> Iterat
     for batch in chunks(batches):
         sets = _shingle_sets(batch["text"], resemblance.shingle_words)
         values = _signatures(sets, resemblance.multipliers).view(np.int64).ravel()
+        signatures = pa.FixedSizeListArray.from_arrays(values, resemblance.coordinates)
         yield pa.record_batch(
             {
                 **{name: batch[name] for name in [*KEY, "doc_id"]},
                 "n_shingles": pa.array(map(len, sets), pa.int64()),
                 "digest": pa.array((blake2b(shingles, digest_size=16).digest() for shingles in sets), pa.binary()),
-                "signature": pa.FixedSizeListArray.from_arrays(values, resemblance.coordinates).cast(pa.list_(pa.int64())),
+                "signature": signatures.cast(pa.list_(pa.int64())),
             }
         )
 
