@@ -69,5 +69,6 @@ def test_files_of_any_name_are_read(spark, tmp_path):
     names = ["_b", ".c", "plain/_d", "_hidden/e", "_hidden/.f", "copy-g"]
     expected = [(f"{name}.csv", 1, "a", 1.0, 2.0, "ok") for name in names]
     empty = [(f"{name}.csv", 0, None, None, None, "bad_header") for name in ("_empty", "a+b 100%")]
-    assert scan(spark, folder, **dict.fromkeys(names, content), **{"_empty": "", "a+b 100%": ""}) == bag(expected + empty)
+    files = dict.fromkeys(names, content) | {"_empty": "", "a+b 100%": ""}
+    assert scan(spark, folder, **files) == bag(expected + empty)
     assert bag(scan_requests_csv(spark, str(folder / "_b.csv"))) == bag(expected[:1])

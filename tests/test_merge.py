@@ -86,7 +86,7 @@ def test_late_runs_and_files_lose_whatever_jobs_ran_in_between(spark, warehouse,
 
 
 def test_a_merged_table_is_read_by_layer_without_a_shuffle(spark, warehouse):
-    odd_types = [("odd", "", "1"), ("odd", "__HIVE_DEFAULT_PARTITION__", "1"), ("odd", "007", "1"), ("odd", "a/b ", "1")]
+    odd_types = [("odd", layer, "1") for layer in ("", "__HIVE_DEFAULT_PARTITION__", "007", "a/b ")]
     merged = upsert_membership(warehouse, make.tags(spark, odd_types)).read()
     assert bag(merged) == bag([*STORED, *odd_types])
     plan = make.plan_of(merged.where("type = 'CD'"))

@@ -169,9 +169,10 @@ def test_thousands_of_rare_complaint_types_are_all_learned(spark, warehouse, cd_
     chance = random.Random(18)
     usual = [chance.lognormvariate(3, 1.2) for _ in range(5000)]
     rows = [
-        request(f"{kind} {n}", WEST, start, start + timedelta(hours=hours * chance.uniform(0.7, 1.4)), customer_ct=str(kind))
-        for kind, hours in enumerate(usual)
+        request(f"{kind} {n}", WEST, start, start + timedelta(hours=hours), customer_ct=str(kind))
+        for kind, typical in enumerate(usual)
         for n, start in enumerate([BEFORE, BEFORE, BEFORE, AFTER])
+        for hours in [typical * chance.uniform(0.7, 1.4)]
     ]
     scores = predict_resolution_time(warehouse, make.requests(spark, rows), cd_index, CUTOFF).scores
     assert scores["log_error"] < 0.4 * scores["median_log_error"]
@@ -188,7 +189,8 @@ def test_peer_groups_cover_a_layer_of_any_size(spark):
     places = {(x, y): {"lon": x + 0.5, "lat": y + 0.5} for x, y in np.ndindex(40, 30)}
     shapes = [("CD", f"{x % 3} {x} {y}", [box(x, y, x + 1, y + 1)]) for x, y in places]
     rows = [request("a", place, customer_ct=str(x % 3)) for (x, _), place in places.items()]
-    found = cluster_districts_by_complaints(make.requests(spark, rows), PolygonIndex.build(make.features(spark, shapes)))
+    index = PolygonIndex.build(make.features(spark, shapes))
+    found = cluster_districts_by_complaints(make.requests(spark, rows), index)
     names = {"0": "0 0 0", "1": "1 1 0", "2": "2 11 0"}
     assert bag(found) == bag((geoid, 1, names[geoid[0]]) for _, geoid, _ in shapes)
 
