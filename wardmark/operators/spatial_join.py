@@ -18,6 +18,7 @@ edge of the tile, which notes its height as ``handover_y``.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple
@@ -71,6 +72,10 @@ class _LayerSize(NamedTuple):
     area: float
     detail: float
 
+    @staticmethod
+    def total(sizes: Iterable[_LayerSize]) -> _LayerSize:
+        return _LayerSize(*map(sum, zip(_LayerSize(0, 0, 0, 0), *sizes)))
+
     def suitable_grid(self) -> float:
         """Cells per degree. This is a power of two, so that placing a coordinate in its cell is exact."""
         return 2.0 ** -round(math.log2(max(self.detail / max(self.vertices, 1), _FINEST_CELL)))
@@ -119,11 +124,8 @@ class PolygonIndex:
         sizes = {row[0]: _LayerSize(*row[1:]) for row in per_class.collect()}
 
         grids, room = [], tuning.BROADCAST_BYTES.get(features.sparkSession)
-        while sizes or not grids:
-            commonest = max(sorted(sizes), key=lambda it: sizes[it].vertices, default=0)
-            classes = [it for it in sizes if cells_per_degree or abs(it - commonest) <= _SIZE_CLASS_REACH]
-            size = _LayerSize(*map(sum, zip([0] * len(totals), *map(sizes.pop, classes))))
-            scale = float(cells_per_degree or size.suitable_grid())
+        for classes, scale in [(list(sizes), float(cells_per_degree))] if cells_per_degree else _choose_grids(sizes):
+            size = _LayerSize.total(sizes[it] for it in classes)
             if is_broadcast := size.tile_bytes(scale) <= room:
                 room -= size.tile_bytes(scale)
             outline = edges(stored.where(F.col("size_class").isin(classes)), *FEATURE_KEY)
@@ -177,6 +179,18 @@ class PolygonIndex:
         return tagged.unionByName(unmatched, allowMissingColumns=True)
 
 
+def _choose_grids(sizes: dict[int, _LayerSize]) -> Iterator[tuple[list[int], float]]:
+    """The size classes and cells per degree of each grid. Larger features come along while they cost it little."""
+    commonest = max(sorted(sizes), key=lambda it: sizes[it].vertices, default=0)
+    near = [it for it in sizes if abs(it - commonest) <= _SIZE_CLASS_REACH]
+    size = _LayerSize.total(sizes[it] for it in near)
+    scale, others = size.suitable_grid(), sizes.keys() - near
+    cheap = [it for it in others if it > commonest and sizes[it].tile_bytes(scale) <= size.tile_bytes(scale)]
+    yield near + cheap, scale
+    if rest := {it: sizes[it] for it in others.difference(cheap)}:
+        yield from _choose_grids(rest)
+
+
 def _with_size_class(features: DataFrame) -> DataFrame:
     """Add the ``best_cell`` for each feature, and its binary logarithm as ``size_class``.
 
@@ -184,18 +198,19 @@ def _with_size_class(features: DataFrame) -> DataFrame:
     The triangles from any point to all edges cover the feature, which gives ``area_bound``.
     """
 
-    def median(values: str) -> str:
-        return f"get(sort_array({values}), int(vertex_count / 2))"
+    def typical(values: str) -> str:
+        """A little above the median, since every closed ring has one edge of no length."""
+        return f"get(sort_array({values}), int(vertex_count * 0.65))"
 
     def per_edge(value: str) -> str:
         value = value.replace("head", "ring[(i + 1) % size(ring)]")
         return f"flatten(transform(rings, ring -> transform(ring, (tail, i) -> {value})))"
 
     triangles = per_edge("abs((tail.x - it.x) * (head.y - it.y) - (head.x - it.x) * (tail.y - it.y)) / 2")
-    middle = f"named_struct('x', {median('flatten(rings).x')}, 'y', {median('flatten(rings).y')})"
+    middle = f"named_struct('x', {typical('flatten(rings).x')}, 'y', {typical('flatten(rings).y')})"
     fan = f"transform(array({middle}), it -> aggregate({triangles}, 0D, (total, area) -> total + area))[0]"
     best_cell = f"""greatest(
-        {_EDGES_PER_CELL_SIDE} * {median(per_edge("abs(head.x - tail.x) + abs(head.y - tail.y)"))},
+        {_EDGES_PER_CELL_SIDE} * {typical(per_edge("abs(head.x - tail.x) + abs(head.y - tail.y)"))},
         try_divide(outline, {_MAX_BOUNDARY_TILES_PER_VERTEX} * vertex_count),
         sqrt(try_divide(area_bound, {_MAX_TILES_PER_VERTEX} * vertex_count)),
         {_FINEST_CELL}
