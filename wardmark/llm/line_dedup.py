@@ -22,10 +22,11 @@ from wardmark.llm.documents import KEY, bind, has_word, keyed, keyed_parts, line
 from wardmark.llm.intermediate import store, store_counted, with_totals
 from wardmark.llm.union_find import union_find, with_root
 
-# Shingles are cut from UTF-32, where finding a character does not mean scanning the line up to it.
-_CHAR_BYTES = 4
+# Shingles are cut from an encoding of fixed width, where finding a character does not mean scanning the line
+# up to it. Signatures use UTF-16, in which the rarest characters count twice, and exact comparisons UTF-32.
+_UTF16_BYTES, _UTF32_BYTES = 2, 4
 # Taking several shingles per row spreads the cost of finding and updating the line's minima.
-_SHINGLES_PER_ROW = 8
+_SHINGLES_PER_ROW = 16
 _BITMAP_WORDS = 16
 _BLOCK_LINES = 2000
 _ROUNDING = 1e-9
@@ -143,11 +144,13 @@ def _spokes(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each distinct line's ``buckets`` and ``copies``. Every coordinate orders the hashes under its own mask."""
-    wide = lines.select("line", F.encode("text", "UTF-32").alias("wide"))
-    wide = wide.withColumn("last", _last_start(F.col("wide"), similarity))
-    starts = F.sequence(F.lit(1), F.least("last", F.length("wide")), F.lit(_CHAR_BYTES * _SHINGLES_PER_ROW))
+    span = _UTF16_BYTES * similarity.shingle_chars
+    wide = lines.select("line", F.encode("text", "UTF-16BE").alias("wide"))
+    wide = wide.withColumn("last", _last_start(F.col("wide"), span))
+    # Naming the encoded line in the generator has it computed before the loop over its shingles.
+    starts = F.sequence(F.lit(1), F.least("last", F.length("wide")), F.lit(_UTF16_BYTES * _SHINGLES_PER_ROW))
     hashes = {
-        f"hash_{i}": F.hash(_shingle(F.col("wide"), F.least(F.col("start") + i * _CHAR_BYTES, "last"), similarity))
+        f"hash_{i}": F.hash(F.substring("wide", F.least(F.col("start") + i * _UTF16_BYTES, "last"), span))
         for i in range(_SHINGLES_PER_ROW)
     }
     shingles = wide.withColumn("start", F.explode(starts)).withColumns(hashes)
@@ -164,18 +167,16 @@ def _band_keys(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return shingles.groupBy("line").agg(F.array(*bands).alias("buckets"), F.expr("count_if(start = 1) AS copies"))
 
 
-def _last_start(wide: Column, similarity: LineSimilarity) -> Column:
-    return F.greatest(F.lit(1), F.length(wide) - _CHAR_BYTES * similarity.shingle_chars + 1)
-
-
-def _shingle(wide: Column, start: Column, similarity: LineSimilarity) -> Column:
-    return F.substring(wide, start, _CHAR_BYTES * similarity.shingle_chars)
+def _last_start(wide: Column, span: int) -> Column:
+    return F.greatest(F.lit(1), F.length(wide) - span + 1)
 
 
 def _shingle_set(text: str, similarity: LineSimilarity) -> Column:
+    span = _UTF32_BYTES * similarity.shingle_chars
+
     def hashes(wide: Column) -> Column:
-        starts = F.sequence(F.lit(1), _last_start(wide, similarity), F.lit(_CHAR_BYTES))
-        return F.transform(starts, lambda start: F.xxhash64(_shingle(wide, start, similarity)))
+        starts = F.sequence(F.lit(1), _last_start(wide, span), F.lit(_UTF32_BYTES))
+        return F.transform(starts, lambda start: F.xxhash64(F.substring(wide, start, span)))
 
     return F.array_distinct(bind(F.encode(text, "UTF-32"), hashes))
 
