@@ -97,9 +97,11 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
     """The best match of each item in each document. An index too large to broadcast is applied in parts."""
     words = words_of(F.lower(text_or_empty()), _WORD).alias("words")
     items = benchmark.select("item_id", words).where(F.size("words") >= matching.shingle_words).distinct()
-    items = items.withColumns({"item": F.monotonically_increasing_id(), "window": _window_size(matching)})
+    items = items.withColumn("shingles", F.array_distinct(_shingles("words", matching))).withColumns(
+        {"item": F.monotonically_increasing_id(), "window": _window_size(matching), "witnesses": _witnesses(matching)}
+    )
     index_rows = (F.size("words") - F.col("window") + 1).cast("long") * matching.blocks * len(matching.flips)
-    text_bytes = F.octet_length(F.concat_ws(" ", "words")) * matching.shingle_words + F.size("words") * _SHINGLE_BYTES
+    text_bytes = F.octet_length(F.concat_ws(" ", "shingles", "witnesses")) + F.size("words") * _SHINGLE_BYTES
     items, measured = store_measured(
         items, sizes=F.collect_set("window"), size=F.sum(index_rows * _INDEX_ROW_BYTES + text_bytes)
     )
@@ -123,6 +125,25 @@ def _window_size(matching: Matching) -> Column:
     return F.array_max(F.filter(F.lit(WINDOW_SIZES), lambda size: size <= room - matching.stride + 1))
 
 
+def _shingles(words: str, matching: Matching) -> Column:
+    starts = positions(F.size(words) - matching.shingle_words + 1)
+    return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start + 1, matching.shingle_words)))
+
+
+def _witnesses(matching: Matching) -> Column:
+    """Words of which any matching passage has one. They stop windows that hit by common short words alone.
+
+    The heaviest shingles together weigh more than a match can do without, and each gives its longest word.
+    """
+
+    def longest_first(texts: Column) -> Column:
+        return F.sort_array(F.transform(texts, lambda it: F.struct(F.length(it), it.alias("text"))), asc=False)["text"]
+
+    count = F.ceil(F.size("shingles") * (1 - matching.threshold)).cast("int") + 1
+    heaviest = F.slice(longest_first(F.col("shingles")), 1, count)
+    return F.array_distinct(F.transform(heaviest, lambda shingle: longest_first(F.split(shingle, " "))[0]))
+
+
 def _candidates(windows: DataFrame, items: DataFrame, sizes: list[int], matching: Matching) -> DataFrame:
     """The ``passage`` that would hold an ``item``, wherever a window lies within the radius of one of the item's."""
 
@@ -135,7 +156,7 @@ def _candidates(windows: DataFrame, items: DataFrame, sizes: list[int], matching
         rows = rows.withColumn("block", F.explode(F.lit(list(range(matching.blocks)))))
         return rows.withColumn("slot", table.bitwiseOR(bits(F.col("fingerprint"), F.col("block"))))
 
-    posted = by_block(window_fingerprints(items, sizes).where("size = window"))
+    posted = by_block(window_fingerprints(items.select("item", "words", "window"), sizes).where("size = window"))
     index = posted.withColumn("flip", F.explode(F.lit(matching.flips))).select(
         F.col("slot").bitwiseXOR(F.col("flip")).alias("slot"),
         F.col("fingerprint").alias("wanted"),
@@ -156,20 +177,18 @@ def _candidates(windows: DataFrame, items: DataFrame, sizes: list[int], matching
         by_block(windows)
         .join(F.broadcast(index), "slot")
         .where(hit)
+        .join(F.broadcast(items.select("item", "witnesses")), "item")
+        .where(F.arrays_overlap("witnesses", passage))
         .groupBy(*KEY, "item", passage.alias("passage"))
         .agg(F.min(word).alias("word"))
     )
 
 
 def _verified(candidates: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    def shingles(words: str) -> Column:
-        starts = positions(F.size(words) - matching.shingle_words + 1)
-        return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start + 1, matching.shingle_words)))
-
     def weight(shingle_set: Column) -> Column:
         return F.length(F.concat_ws("", shingle_set))
 
-    wanted = items.select("item", "item_id", F.array_distinct(shingles("words")).alias("shingles"))
-    similarity = weight(F.array_intersect("shingles", shingles("passage"))) / weight(F.col("shingles"))
+    wanted = items.select("item", "item_id", "shingles")
+    similarity = weight(F.array_intersect("shingles", _shingles("passage", matching))) / weight(F.col("shingles"))
     scored = candidates.join(F.broadcast(wanted), "item").withColumn("similarity", similarity)
     return scored.where(F.col("similarity") >= matching.threshold).select(*KEY, "item_id", "word", "similarity")
