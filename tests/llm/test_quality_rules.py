@@ -48,5 +48,11 @@ def test_lines_go_only_where_their_host_repeats_them(spark):
     assert lenient.where("n_removed_lines > 0").count() == 0
 
 
+def test_a_document_on_two_hosts_is_judged_on_each(spark):
+    rows = [(n, f"{prose(n, 60)}\nfooter", None, host) for n in range(6) for host in "ab"]
+    judged = apply_quality_rules(documents(spark, [*rows, (*rows[0][:3], "c")])).where("doc_id = 0")
+    assert bag(judged.select("n_removed_words")) == {(1,): 2, (0,): 1}
+
+
 def test_no_rows(spark):
     assert apply_quality_rules(documents(spark, [])).collect() == []

@@ -42,11 +42,12 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", rules: QualityRul
 
     Lines are compared without regard to case, spacing or the value of numbers, and blank lines always stay.
     Rows with a null host form one host. A null text counts as empty and fails the base rules. Rows with the
-    same id and text count as one document and get the same result; ids may be null.
+    same id, text and host count as one document and get the same result; ids may be null.
     """
-    text = text_or_empty()
+    text, site = text_or_empty(), F.xxhash64(host).alias("host")
     measured = keyed(
         docs,
+        site,
         "doc_id",
         text.alias("text"),
         bind(words_of(text), _word_counts).alias("counts"),
@@ -62,7 +63,7 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", rules: QualityRul
     def remaining(lines: Column) -> Column:
         return F.transform(F.array_except(positions(F.size(lines)), removed), lambda number: lines[number])
 
-    return measured.join(_boilerplate(docs, host, rules), KEY, "left").select(
+    return measured.join(_boilerplate(docs, site, rules), [*KEY, "host"], "left").select(
         "doc_id",
         "counts.n_words",
         "counts.word_chars",
@@ -78,9 +79,8 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", rules: QualityRul
     )
 
 
-def _boilerplate(docs: DataFrame, host: str, rules: QualityRules) -> DataFrame:
+def _boilerplate(docs: DataFrame, site: Column, rules: QualityRules) -> DataFrame:
     """For each document with boilerplate, the numbers of the lines ``removed`` and their ``removed_words``."""
-    site = F.xxhash64(host).alias("host")
     split, line = keyed_parts(docs, lines_of(_normalised(F.col("text"))), site), F.trim("text")
     gaps = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
     hashed = split.where(line != "").select(
@@ -94,7 +94,7 @@ def _boilerplate(docs: DataFrame, host: str, rules: QualityRules) -> DataFrame:
     frequent = common.where(F.col("documents") > rules.max_line_share * F.col("host_documents"))
     return (
         lines.join(frequent, "line", "left_semi")
-        .groupBy(*KEY)
+        .groupBy(*KEY, "host")
         .agg(F.collect_list("number").alias("removed"), F.sum("words").alias("removed_words"))
     )
 
