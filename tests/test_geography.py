@@ -207,3 +207,9 @@ def test_the_median_point_is_within_its_bound_of_a_grid_search(spark):
         least, reached = mean_distances(cloud, np.array([best, (row.lon, row.lat)]))
         assert row.mean_distance_m == pytest.approx(reached, abs=1e-6)
         assert reached <= least * 1.001 + 0.5
+
+
+def test_a_median_point_that_cannot_be_proven_is_an_error(spark, cd_index, monkeypatch):
+    monkeypatch.setattr(median_point, "ABSOLUTE_TOLERANCE_M", -1)
+    with pytest.raises(ArithmeticError, match="could not be proven"):
+        median_point.district_median_point(make.requests(spark, [request("a", make.WEST)]), cd_index)

@@ -240,3 +240,14 @@ def test_the_sample_citys_busiest_address_stays_while_other_loads_even_out(city)
     assert busiest.requests_before >= busiest.requests_after > 2 * max(after)
     assert np.std(after) < 0.9 * np.std(before)
     assert min(row.kept_share for row in [*others, busiest]) >= 0.5
+
+
+def test_the_sample_citys_service_areas_are_settled_and_tight(warehouse, city):
+    requests, index = city
+    points = index.tag(requests).select("sr_number", "lon", "lat").distinct()
+    places = np.array([row[1:] for row in points.collect()]) * METRES
+    centres = np.array(service_areas.cluster_service_areas(warehouse, *city).select("lon", "lat").collect()) * METRES
+    squared = ((places[:, None] - centres) ** 2).sum(axis=2)
+    means = [places[squared.argmin(axis=1) == area].mean(axis=0) for area in range(12)]
+    assert np.linalg.norm(means - centres, axis=1).max() < 200
+    assert squared.min(axis=1).sum() < 0.12 * ((places - places.mean(axis=0)) ** 2).sum()

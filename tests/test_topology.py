@@ -7,6 +7,7 @@ from tests.support.builders import bag, box
 from tests.support.geometry import METRES, covers
 from wardmark.geography.topology import repair_layer_topology
 from wardmark.geography.validation import validate_layer_geometry
+from wardmark.operators import outlines
 from wardmark.operators.outlines import cell_outlines
 from wardmark.scratch import checkpoint
 
@@ -71,3 +72,10 @@ def test_outlines_cover_exactly_their_cells(spark):
     for geoid in "ab":
         assert np.array_equal(covers(found[geoid], lons, lats), owners == geoid)
         assert all(ring[0] == ring[-1] and len(set(ring)) == len(ring) - 1 for ring in found[geoid])
+
+
+def test_sound_features_never_leave_the_jvm(spark, monkeypatch):
+    monkeypatch.setattr(outlines, "_chain", None)
+    untidy, with_hole = [[(0, 0), (0, 10), (0, 10), (10, 10), (10, 0)]], [box(22, 2, 24, 4), box(20, 0, 30, 10)]
+    found = repair(spark, [("LOT", "untidy", untidy), ("LOT", "with hole", with_hole)])
+    assert sorted((row.outcome, round(row.area_km2 * 1e6)) for row in found) == [("kept", 96), ("kept", 100)]
