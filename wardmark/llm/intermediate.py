@@ -19,7 +19,8 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 def store(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` and release the shuffles that made them."""
     with overridden(rows.sparkSession, _RELEASE_SHUFFLES):
-        return checkpoint(rows)
+        # The setting holds only for DataFrames that are made while it is on.
+        return checkpoint(rows.select("*"))
 
 
 def store_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
