@@ -60,3 +60,12 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     its own does not prevent that, since the optimizer may inline the column.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def with_computed(rows: DataFrame, /, **values: Column) -> DataFrame:
+    """Add columns that are computed once, however often they are named.
+
+    They come out of a generator, which the optimizer does not inline. An expression with a lambda is
+    interpreted, so this also lets whatever is built on its value run as generated code.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items())))))

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardmark.llm.documents import KEY, bind, has_word, keyed, keyed_parts, lines_of, packed, positions
+from wardmark.llm.documents import KEY, bind, has_word, keyed, keyed_parts, lines_of, packed, positions, with_computed
 from wardmark.llm.intermediate import store, store_counted, with_totals
 from wardmark.llm.union_find import union_find, with_root
 
@@ -59,19 +59,17 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     has no lines. Rows with the same id and text are one document and get the same result. Rows with a null or
     shared id are ordered by a hash of their text.
     """
-    n_lines = F.size(F.filter(lines_of(F.coalesce("text", F.lit(""))), has_word)).cast("long")
-    return _with_kept(keyed(docs, "doc_id", "text"), docs, similarity).select(
-        "doc_id",
-        n_lines.alias("n_lines"),
-        (n_lines - F.size("kept")).alias("n_removed"),
-        _remaining(F.col("text")).alias("text"),
+    rows = _with_kept(keyed(docs, "doc_id", "text"), docs, similarity)
+    return _with_remaining(rows, F.col("text")).select(
+        "doc_id", "n_lines", (F.col("n_lines") - F.size("kept")).alias("n_removed"), F.col("remaining").alias("text")
     )
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """``docs`` with the texts that ``dedup_lines`` leaves, once each, without those that have no word left."""
     surviving = _with_kept(packed(docs).dropDuplicates(KEY), docs, similarity).where(F.size("kept") > 0)
-    return surviving.select(F.col("row").withField("text", _remaining(F.col("row.text"))).alias("row")).select("row.*")
+    cleaned = F.col("row").withField("text", F.col("remaining"))
+    return _with_remaining(surviving, F.col("row.text")).select(cleaned.alias("row")).select("row.*")
 
 
 def _with_kept(rows: DataFrame, docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -88,12 +86,15 @@ def _with_kept(rows: DataFrame, docs: DataFrame, similarity: LineSimilarity) ->
     return rows.join(kept, KEY, "left").withColumn("kept", F.coalesce("kept", F.array().cast("array<int>")))
 
 
-def _remaining(text: Column) -> Column:
-    def pick(lines: Column) -> Column:
-        blank = F.filter(positions(F.size(lines)), lambda number: ~has_word(lines[number]))
-        return F.transform(F.sort_array(F.concat(blank, "kept")), lambda number: lines[number])
-
-    return F.when(text.isNotNull(), F.array_join(bind(lines_of(text), pick), "\n"))
+def _with_remaining(rows: DataFrame, text: Column) -> DataFrame:
+    """Add ``n_lines`` and the ``remaining`` text. Only a text that loses a line is put together anew."""
+    lines = F.col("lines")
+    rows = with_computed(rows, lines=lines_of(F.coalesce(text, F.lit(""))))
+    rows = with_computed(rows, blank=F.filter(positions(F.size(lines)), lambda number: ~has_word(lines[number])))
+    n_lines = (F.size(lines) - F.size("blank")).cast("long")
+    rebuilt = F.array_join(F.transform(F.sort_array(F.concat("blank", "kept")), lambda number: lines[number]), "\n")
+    remaining = F.when(F.size("kept") < n_lines, rebuilt).otherwise(text)
+    return rows.withColumns({"n_lines": n_lines, "remaining": remaining})
 
 
 def _links(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -171,24 +172,22 @@ def _last_start(wide: Column, span: int) -> Column:
     return F.greatest(F.lit(1), F.length(wide) - span + 1)
 
 
-def _shingle_set(text: str, similarity: LineSimilarity) -> Column:
+def _shingles(text: str, similarity: LineSimilarity) -> Column:
     span = _UTF32_BYTES * similarity.shingle_chars
 
     def hashes(wide: Column) -> Column:
         starts = F.sequence(F.lit(1), _last_start(wide, span), F.lit(_UTF32_BYTES))
         return F.transform(starts, lambda start: F.xxhash64(F.substring(wide, start, span)))
 
-    return F.array_distinct(bind(F.encode(text, "UTF-32"), hashes))
+    return bind(F.encode(text, "UTF-32"), hashes)
 
 
 def _compared(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Add ``alike``: whether the lines ``a`` and ``b`` reach the threshold on their whole shingle sets."""
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    # Coming out of a generator, each set is built once however often it is named.
-    sets = F.struct(_shingle_set("text_a", similarity).alias("left"), _shingle_set("text_b", similarity).alias("right"))
-    common, sizes = F.size(F.array_intersect("left", "right")), F.size("left") + F.size("right")
-    alike = common * (1 + similarity.threshold) + _ROUNDING >= sizes * similarity.threshold
-    return both.select(*pairs.columns, F.inline(F.array(sets))).select(*pairs.columns, alike.alias("alike"))
+    both = with_computed(both, left=_shingles("text_a", similarity), right=_shingles("text_b", similarity))
+    common, either = F.size(F.array_intersect("left", "right")), F.size(F.array_union("left", "right"))
+    return both.select(*pairs.columns, (common + _ROUNDING >= either * similarity.threshold).alias("alike"))
 
 
 def _close_pairs(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -198,8 +197,8 @@ def _close_pairs(members: DataFrame, texts: DataFrame, similarity: LineSimilarit
     shingles (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
     """
     members = store(members)
-    wanted = texts.join(members, "line", "left_semi")
-    shingles = wanted.select("line", F.explode(_shingle_set("text", similarity)).alias("hash"))
+    wanted = with_computed(texts.join(members, "line", "left_semi"), hashes=_shingles("text", similarity))
+    shingles = wanted.select("line", F.explode(F.array_distinct("hashes")).alias("hash"))
     flips = shingles.selectExpr("line", f"pmod(hash >> 6, {_BITMAP_WORDS}) AS word", "1L << int(hash & 63) AS bit")
     bitmaps = flips.groupBy("line").agg(
         F.count("*").alias("shingles"),
