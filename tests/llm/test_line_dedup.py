@@ -41,6 +41,13 @@ def test_default_bands_find_pairs_just_above_the_threshold_and_link_none_below(s
     assert len(removed) >= 495 and max(removed) < 500
 
 
+def test_very_short_lines_at_the_threshold_have_the_stated_recall(spark):
+    lines = [f"{n:04}{prose(n, 4)[:10]}"[::-1] for n in range(1000)]
+    # Each pair shares four of its five shingles.
+    rows = [(n, f"{line}\n{line[1:]}") for n, line in enumerate(lines)]
+    assert dedup_lines(documents(spark, rows)).where("n_removed = 1").count() >= 920
+
+
 def test_odd_rows(spark):
     long = prose("long", 30_000, "de")
     rows = [

@@ -37,7 +37,8 @@ class LineSimilarity:
     """Lines are alike if their sets of ``shingle_chars`` characters have a Jaccard similarity of ``threshold``.
 
     Two lines of similarity s share a bucket with probability 1 - (1 - s ** band_rows) ** bands. With the
-    defaults that is 0.997 at 0.8, 0.9995 at 0.85 and 0.99997 at 0.9.
+    defaults that is 0.997 at 0.8, 0.9995 at 0.85 and 0.99997 at 0.9. With fewer shingles than coordinates it is
+    less: at 0.8, about 0.99 for twenty shingles and 0.94 for five.
     """
 
     threshold: float = 0.8
@@ -59,47 +60,56 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     has no lines. Rows with the same id and text are one document and get the same result. Rows with a null or
     shared id are ordered by a hash of their text.
     """
-    rows = _with_kept(keyed(docs, "doc_id", "text"), docs, similarity)
-    return _with_remaining(rows, F.col("text")).select(
-        "doc_id", "n_lines", (F.col("n_lines") - F.size("kept")).alias("n_removed"), F.col("remaining").alias("text")
-    )
+    rows = _with_removed(keyed(docs, "doc_id", "text"), docs, F.col("text"), similarity)
+    n_removed = F.size("removed").cast("long").alias("n_removed")
+    return rows.select("doc_id", "n_lines", n_removed, F.col("remaining").alias("text"))
 
 
 def drop_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """``docs`` with the texts that ``dedup_lines`` leaves, once each, without those that have no word left."""
-    surviving = _with_kept(packed(docs).dropDuplicates(KEY), docs, similarity).where(F.size("kept") > 0)
+    rows = _with_removed(packed(docs).dropDuplicates(KEY), docs, F.col("row.text"), similarity)
     cleaned = F.col("row").withField("text", F.col("remaining"))
-    return _with_remaining(surviving, F.col("row.text")).select(cleaned.alias("row")).select("row.*")
+    return rows.where("n_lines > size(removed)").select(cleaned.alias("row")).select("row.*")
+
+
+def _with_removed(rows: DataFrame, docs: DataFrame, text: Column, similarity: LineSimilarity) -> DataFrame:
+    """Add ``n_lines``, the numbers of the lines ``removed`` and the ``remaining`` text."""
+    removed = _later_places(docs, similarity).groupBy(*KEY).agg(F.collect_set("number").alias("removed"))
+    rows = rows.join(store(removed).hint("shuffle_hash"), KEY, "left")
+    lines = F.col("lines")
+    others = F.transform(F.array_except(positions(F.size(lines)), "removed"), lambda number: lines[number])
+    return with_computed(rows, lines=lines_of(F.coalesce(text, F.lit("")))).withColumns(
+        {
+            "n_lines": F.size(F.filter(lines, has_word)).cast("long"),
+            "remaining": F.when(F.isnull("removed"), text).otherwise(F.array_join(others, "\n")),
+            "removed": F.coalesce("removed", F.array().cast("array<int>")),
+        }
+    )
 
 
-def _with_kept(rows: DataFrame, docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Add the numbers of the lines ``kept``. Naming these, not the removed ones, leaves no line a hot key."""
+def _later_places(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The document key and ``number`` of each line that is not the first of its group."""
     occurrences = (
         keyed_parts(docs, lines_of("text"))
         .where(has_word(F.col("text")))
         .select(F.xxhash64("text").alias("line"), "text", F.struct(*KEY, "number").alias("place"))
     )
-    forest = union_find(_links(occurrences.select("line", "text"), similarity))
-    rooted = with_root(occurrences.select("line", "place"), "line", forest.hint("shuffle_hash"))
-    places = rooted.groupBy("line").agg(F.min("place").alias("place")).select("place.*")
-    kept = places.groupBy(*KEY).agg(F.collect_list("number").alias("kept"))
-    return rows.join(kept, KEY, "left").withColumn("kept", F.coalesce("kept", F.array().cast("array<int>")))
+    groups = _groups(occurrences.select("line", "text"), similarity)
+    members = store(occurrences.join(groups.hint("shuffle_hash"), "line").select("root", "place"))
+    return with_totals(members, ["root"], first=F.min("place")).where("place != first").select("place.*")
 
 
-def _with_remaining(rows: DataFrame, text: Column) -> DataFrame:
-    """Add ``n_lines`` and the ``remaining`` text. Only a text that loses a line is put together anew."""
-    lines = F.col("lines")
-    rows = with_computed(rows, lines=lines_of(F.coalesce(text, F.lit(""))))
-    rows = with_computed(rows, blank=F.filter(positions(F.size(lines)), lambda number: ~has_word(lines[number])))
-    n_lines = (F.size(lines) - F.size("blank")).cast("long")
-    rebuilt = F.array_join(F.transform(F.sort_array(F.concat("blank", "kept")), lambda number: lines[number]), "\n")
-    remaining = F.when(F.size("kept") < n_lines, rebuilt).otherwise(text)
-    return rows.withColumns({"n_lines": n_lines, "remaining": remaining})
+def _groups(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The ``root`` of each ``line`` that has a copy or a link. Most lines have neither, and get no row."""
+    signed = store(_band_keys(lines, similarity))
+    forest = union_find(_links(lines, _spokes(signed), similarity))
+    linked = forest.select(F.explode(F.array("node", "root")).alias("line"), "root")
+    copied = signed.where("copies > 1").selectExpr("line", "line AS root")
+    return store(linked.union(copied).groupBy("line").agg(F.min("root").alias("root")))
 
 
-def _links(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _links(lines: DataFrame, spokes: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Enough verified pairs of lines to connect all alike lines that share a bucket."""
-    spokes = _spokes(lines, similarity)
     # Hashing anew, after the join, leaves Spark free to split a very frequent line in the join.
     wanted = lines.join(spokes.hint("shuffle_hash"), lines.line == spokes.a, "left_semi")
     texts = store(wanted.select("text").distinct().select(F.xxhash64("text").alias("line"), "text"))
@@ -126,12 +136,12 @@ def _links(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return stars.union(first.select("a", "b")).union(others.select("a", "b"))
 
 
-def _spokes(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+def _spokes(signed: DataFrame) -> DataFrame:
     """Each line ``a`` that is not alone in a bucket, with each distinct hub ``b`` of its buckets.
 
     A bucket's hub is its most typical line: that whose buckets are fullest, and then that with most copies.
     """
-    postings = store(_band_keys(lines, similarity)).select("line", "copies", F.explode("buckets").alias("bucket"))
+    postings = signed.select("line", "copies", F.explode("buckets").alias("bucket"))
     shared = store(postings.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
     ranked = store(
         postings.join(shared.hint("shuffle_hash"), "bucket")
