@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardmark import tuning
-from wardmark.llm.documents import KEY, keyed, packed, positions, text_or_empty, words_of
+from wardmark.llm.documents import KEY, keyed, packed, positions, text_or_empty, with_results, words_of
 from wardmark.llm.intermediate import store, store_measured
 from wardmark.llm.simhash import WINDOW_SIZES, window_fingerprints
 
@@ -81,10 +81,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
         F.sort_array(F.collect_list(F.struct("item_id", "similarity", "word"))).alias("matches")
     )
     none = F.array().cast(found.schema["matches"].dataType)
-    return (
-        keyed(docs, "doc_id")
-        .join(found, KEY, "left")
-        .select("doc_id", F.isnotnull("matches").alias("contaminated"), F.coalesce("matches", none).alias("matches"))
+    return with_results(keyed(docs, "doc_id"), found).select(
+        "doc_id", F.isnotnull("matches").alias("contaminated"), F.coalesce("matches", none).alias("matches")
     )
 
 

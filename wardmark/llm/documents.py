@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardmark.llm.intermediate import store
+
 # Ids can be null or shared, so results find their way back to a row by its id and a hash of its text.
 KEY = ["doc", "variant"]
 
@@ -31,6 +33,15 @@ def keyed_parts(docs: DataFrame, parts: Column, *columns: Column) -> DataFrame:
     return whole.select(*whole.columns[:-1], F.posexplode(parts).alias("number", "text"))
 
 
+def with_results(rows: DataFrame, results: DataFrame, *also_on: str) -> DataFrame:
+    """Add the ``results`` that each row's key has, or nulls.
+
+    Storing them makes both sides of the join come straight from a shuffle, which lets Spark split a row that is
+    repeated a great many times over several tasks.
+    """
+    return rows.join(store(results), [*KEY, *also_on], "left")
+
+
 def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
 

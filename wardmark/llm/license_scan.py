@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardmark import tuning
-from wardmark.llm.documents import KEY, bind, keyed, keyed_parts, positions, text_or_empty, words_of
+from wardmark.llm.documents import KEY, bind, keyed, keyed_parts, positions, text_or_empty, with_results, words_of
 from wardmark.llm.intermediate import store, store_measured
 from wardmark.llm.license_notices import NOTICES, PHRASES
 
@@ -57,7 +57,7 @@ def scan_licenses(
     n_words = F.size(words_of(text_or_empty(), _WORD_IN_ANY_CASE)).cast("long")
     named = keyed(docs, "doc_id", n_words.alias("n_words"), _mentions(phrases).alias("mentions"))
     notices = F.coalesce("notices", F.array().cast(found.schema["notices"].dataType))
-    return named.join(found, KEY, "left").select(
+    return with_results(named, found).select(
         "doc_id",
         "n_words",
         "mentions",

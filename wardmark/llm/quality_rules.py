@@ -10,7 +10,18 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardmark.llm.documents import KEY, bind, has_word, keyed, keyed_parts, lines_of, positions, text_or_empty, words_of
+from wardmark.llm.documents import (
+    KEY,
+    bind,
+    has_word,
+    keyed,
+    keyed_parts,
+    lines_of,
+    positions,
+    text_or_empty,
+    with_results,
+    words_of,
+)
 from wardmark.llm.intermediate import store
 
 _SYMBOLS = "[#*$%&|<>]+"
@@ -63,7 +74,7 @@ def apply_quality_rules(docs: DataFrame, host: str = "source", rules: QualityRul
     def remaining(lines: Column) -> Column:
         return F.transform(F.array_except(positions(F.size(lines)), removed), lambda number: lines[number])
 
-    return measured.join(_boilerplate(docs, site, rules), [*KEY, "host"], "left").select(
+    return with_results(measured, _boilerplate(docs, site, rules), "host").select(
         "doc_id",
         "counts.n_words",
         "counts.word_chars",

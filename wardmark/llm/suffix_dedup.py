@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from wardmark import tuning
 from wardmark.llm.batches import chunks, ranges, raw_bytes
-from wardmark.llm.documents import KEY, keyed
+from wardmark.llm.documents import KEY, keyed, with_results
 from wardmark.llm.intermediate import store
 from wardmark.llm.string_sort import sort_strings
 
@@ -85,7 +85,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, bucket_bytes: int = 16
     sightings = F.count("*").over(Window.partitionBy("digest", F.when(settled, F.xxhash64(*KEY))))
     repeats = found.withColumn("sightings", sightings).where(settled | (F.col("sightings") > 1))
     spans = repeats.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return texts.join(spans, KEY, "left").mapInArrow(
+    return with_results(texts, spans).mapInArrow(
         _cut, "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     )
 
