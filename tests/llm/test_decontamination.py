@@ -1,9 +1,10 @@
+import math
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents, odd_rows, prose, words
+from tests.llm.corpus import documents, edited, odd_rows, prose, words
 from wardmark import tuning
 from wardmark.llm.decontamination import Matching, decontaminate, find_contamination
 from wardmark.llm.simhash import WINDOW_SIZES, window_fingerprints
@@ -19,6 +20,17 @@ def found_items(frame):
     return {row.doc_id: [match.item_id for match in row.matches] for row in frame.collect() if row.contaminated}
 
 
+def best_similarity(text, item):
+    """By scoring the passage at every word of the text."""
+
+    def shingles(tokens):
+        return {" ".join(tokens[at : at + 5]) for at in range(len(tokens) - 4)}
+
+    wanted, length = shingles(item), len(item) + 2 * math.ceil(len(item) / 5)
+    held = (wanted & shingles(text[at : at + length]) for at in range(len(text)))
+    return max(len("".join(shared)) for shared in held) / len("".join(wanted))
+
+
 def fingerprints(spark, rows, sizes):
     split = documents(spark, rows).select("doc_id", F.split("text", " ").alias("words"))
     hashed = split.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
@@ -33,7 +45,7 @@ def test_fingerprints_are_the_bitwise_majority_of_word_hashes(spark):
         assert row.fingerprint % (1 << 64) == sum((2 * count > row.size) << bit for bit, count in enumerate(votes))
 
 
-@pytest.mark.parametrize("broadcast_bytes", [96 << 20, 1 << 20], ids=["one index", "in parts"])
+@pytest.mark.parametrize("broadcast_bytes", [96 << 20, 1 << 20, 1 << 16], ids=["one index", "low limit", "in parts"])
 def test_items_of_every_size_are_found_at_every_alignment(spark, override, broadcast_bytes):
     override(tuning.BROADCAST_BYTES.setting, broadcast_bytes)
     rows = [
@@ -65,18 +77,30 @@ def test_reformatted_and_lightly_edited_copies_match_but_reordered_words_do_not(
     assert found[2][0].similarity == pytest.approx(1 - sum(weights[16:21]) / sum(weights))
 
 
-def test_blocks_find_exactly_the_fingerprints_within_the_radius(spark):
+def test_every_text_that_reaches_the_threshold_is_found(spark):
     item = words(prose("item", 20)) * 3
     rows = [(n, " ".join([*item[:5], prose(n, 1), *item[6:11]])) for n in range(200)]
-    windows = fingerprints(spark, [(-1, " ".join(item)), *rows], [11])
-    wanted = [row.fingerprint for row in windows if row.doc_id < 0]
-    distances = {row.doc_id: min(((row.fingerprint ^ it) % (1 << 64)).bit_count() for it in wanted) for row in windows}
-    near = {doc_id for doc_id, distance in distances.items() if distance <= 7}
-
-    # At this threshold the item has windows of 11 words, and every one of these texts would pass.
-    lenient = Matching(threshold=0.2, shingle_words=2, stride=1)
+    lenient = Matching(threshold=0.2, shingle_words=2)
     found = find_contamination(documents(spark, rows), benchmark(spark, [(1, " ".join(item))]), lenient)
-    assert 20 < len(near) < 180 and set(found_items(found)) == near - {-1}
+    assert set(found_items(found)) == set(range(200))
+
+
+def test_edited_copies_equal_brute_force(spark):
+    # The items and their corrupted copies are made up for the test.
+    items = {size: words(prose(f"edited {size}", size)) for size in range(24, 60)}
+    copies = []
+    for size, item in items.items():
+        copies.append((size, edited(" ".join(item), size, 2)))
+        for added, removed in [(5, 0), (5, 5), (3, 3), (0, 2), (size // 3, 0), (size, 0)]:
+            copies.append((size, " ".join([*item[: size // 2], prose(size, added), *item[size // 2 + removed :]])))
+    rows = [(n, f"{prose(n, n % 7)} {text} {prose(-n, n % 5)}") for n, (_, text) in enumerate(copies)]
+    scores = {(n, size): best_similarity(words(text), items[size]) for (n, text), (size, _) in zip(rows, copies)}
+    expected = {pair: score for pair, score in scores.items() if score >= 0.8}
+
+    wanted = benchmark(spark, [(size, " ".join(item)) for size, item in items.items()])
+    found = find_contamination(documents(spark, rows), wanted).collect()
+    assert 100 < len(expected) < len(rows) - 50
+    assert {(row.doc_id, it.item_id): it.similarity for row in found for it in row.matches} == pytest.approx(expected)
 
 
 def test_odd_rows(spark):

@@ -1,11 +1,9 @@
 """Finding benchmark items in documents, with DataFrame functions alone.
 
-Windows of about an item's size slide over every text, and each gets the SimHash of its words. The items'
-fingerprints are indexed by blocks of bits, which finds every fingerprint within a Hamming radius (Norouzi,
-Punjani and Fleet, "Fast search in Hamming space with multi-index hashing", 2012). Where a window hits, the
-item-sized passage around it is compared with the item exactly.
+Every shingle of every text is looked up in an index of the items' shingles. A passage is scored by the shingles
+that it shares with an item, so these hits are all that is needed, and no match is missed wherever its edits lie.
 
-The index goes to the documents, so only the passages that hit are shuffled.
+The index goes to the documents, so only the shingles that hit are shuffled.
 """
 
 from __future__ import annotations
@@ -13,19 +11,17 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardmark import tuning
-from wardmark.llm.documents import KEY, keyed, packed, positions, text_or_empty, with_results, words_of
+from wardmark.llm.documents import KEY, keyed, packed, positions, text_or_empty, with_computed, with_results, words_of
 from wardmark.llm.intermediate import store, store_measured
-from wardmark.llm.simhash import WINDOW_SIZES, window_fingerprints
 
 _WORD = r"[\p{L}\p{N}]+"
 _INDEX_ROW_BYTES = 100
-_SHINGLE_BYTES = 24
+_ITEM = ["item", "item_id", "item_weight", "passage_words"]
 
 
 @dataclass(frozen=True)
@@ -34,45 +30,23 @@ class Matching:
 
     Words are runs of letters and digits, in lower case. A shingle of ``shingle_words`` words weighs its length
     in characters, so runs of short, common words count least. A passage matches if it holds ``threshold`` of
-    the weight of the item's distinct shingles.
-
-    Text windows start at every ``stride``-th word, and item windows at every word. A passage is compared with
-    an item if any two of their windows differ in at most ``radius`` bits, as those of a verbatim copy always do.
+    the weight of the item's distinct shingles. To leave room for insertions, it may be longer than the item by
+    ``1 - threshold`` of the item's words at either end.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
-    radius: int = 7
-    blocks: int = 4
-    stride: int = 3
 
     def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or self.blocks not in (2, 4, 8) or self.radius < 0:
-            raise ValueError("The threshold must be in (0, 1], the blocks 2, 4 or 8, and the radius 0 or more")
-        if not 1 <= self.stride <= self.shingle_words:
-            raise ValueError("The stride must be from 1 to the words of a shingle, or short items could be skipped")
-
-    @property
-    def block_bits(self) -> int:
-        return 64 // self.blocks
-
-    @property
-    def block_radius(self) -> int:
-        """Fingerprints within the radius differ in at most this many bits of some block."""
-        return self.radius // self.blocks
-
-    @property
-    def flips(self) -> list[int]:
-        """Every pattern of that many bits or fewer."""
-        bits = [1 << bit for bit in range(self.block_bits)]
-        return [sum(chosen) for count in range(self.block_radius + 1) for chosen in combinations(bits, count)]
+        if not 0 < self.threshold <= 1 or self.shingle_words < 1:
+            raise ValueError("The threshold must be in (0, 1], and a shingle must have at least one word")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Search every row for the items of ``benchmark``, which has ``item_id`` and ``text``.
 
     Returns ``doc_id``, ``contaminated`` and ``matches``: for each item found, in order of id, its ``item_id``,
-    its best ``similarity`` and the ``word`` of the text, from 0, near which that passage starts.
+    its best ``similarity`` and the ``word`` of the text, from 0, at which that passage starts.
 
     Null and empty texts match nothing, and neither do items of fewer words than a shingle. Null ids are
     reported as null. Repeated documents get the same result, and items that share an id are listed once.
@@ -94,21 +68,13 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, matching: Matching = Ma
 def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """The best match of each item in each document. An index too large to broadcast is applied in parts."""
     words = words_of(F.lower(text_or_empty()), _WORD).alias("words")
-    items = benchmark.select("item_id", words).where(F.size("words") >= matching.shingle_words).distinct()
-    items = items.withColumn("shingles", F.array_distinct(_shingles("words", matching))).withColumns(
-        {"item": F.monotonically_increasing_id(), "window": _window_size(matching), "witnesses": _witnesses(matching)}
-    )
-    index_rows = (F.size("words") - F.col("window") + 1).cast("long") * matching.blocks * len(matching.flips)
-    text_bytes = F.octet_length(F.concat_ws(" ", "shingles", "witnesses")) + F.size("words") * _SHINGLE_BYTES
-    items, measured = store_measured(
-        items, sizes=F.collect_set("window"), size=F.sum(index_rows * _INDEX_ROW_BYTES + text_bytes)
-    )
-    sizes = sorted(measured["sizes"]) or WINDOW_SIZES[:1]
+    row_bytes = F.octet_length("shingle") + _INDEX_ROW_BYTES
+    index, measured = store_measured(_index(benchmark.select("item_id", words), matching), size=F.sum(row_bytes))
     parts = math.ceil((measured["size"] or 1) / max(tuning.BROADCAST_BYTES.get(docs.sparkSession), 1 << 16))
 
-    windows = window_fingerprints(keyed(docs, words), sizes, matching.stride)
-    shares = (items.where(F.pmod(F.hash("item"), F.lit(parts)) == part) for part in range(parts))
-    found = [store(_verified(_candidates(windows, share, sizes, matching), share, matching)) for share in shares]
+    windows = _windows(keyed(docs, words), matching)
+    shares = (index.where(F.pmod(F.hash("item"), F.lit(parts)) == part) for part in range(parts))
+    found = [store(_verified(_candidates(windows, share, matching), matching)) for share in shares]
     first_best = F.min_by("word", F.struct(-F.col("similarity"), "word"))
     return (
         reduce(DataFrame.union, found)
@@ -117,76 +83,67 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
     )
 
 
-def _window_size(matching: Matching) -> Column:
-    """The largest window that the stride is sure to place inside a copy, even one cut down to the threshold."""
-    room = F.ceil(F.size("words") * matching.threshold + (matching.shingle_words - 1) * (1 - matching.threshold))
-    return F.array_max(F.filter(F.lit(WINDOW_SIZES), lambda size: size <= room - matching.stride + 1))
+def _phrase(start: Column, size: int) -> Column:
+    return F.concat_ws(" ", F.slice("words", start + 1, size))
 
 
-def _shingles(words: str, matching: Matching) -> Column:
-    starts = positions(F.size(words) - matching.shingle_words + 1)
-    return F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start + 1, matching.shingle_words)))
+def _starts(matching: Matching) -> Column:
+    return positions(F.size("words") - matching.shingle_words + 1)
 
 
-def _witnesses(matching: Matching) -> Column:
-    """Words of which any matching passage has one. They stop windows that hit by common short words alone.
-
-    The heaviest shingles together weigh more than a match can do without, and each gives its longest word.
-    """
+def _weight(shingles: Column) -> Column:
+    return F.length(F.concat_ws("", F.array_distinct(shingles)))
 
-    def longest_first(texts: Column) -> Column:
-        return F.sort_array(F.transform(texts, lambda it: F.struct(F.length(it), it.alias("text"))), asc=False)["text"]
 
-    count = F.ceil(F.size("shingles") * (1 - matching.threshold)).cast("int") + 1
-    heaviest = F.slice(longest_first(F.col("shingles")), 1, count)
-    return F.array_distinct(F.transform(heaviest, lambda shingle: longest_first(F.split(shingle, " "))[0]))
+def _windows(rows: DataFrame, matching: Matching) -> DataFrame:
+    """A row for each shingle of ``words``, with its ``start`` and its ``hash``."""
+    words = (F.col("words")[F.col("start") + step] for step in range(matching.shingle_words))
+    return rows.withColumn("start", F.explode(_starts(matching))).withColumn("hash", F.xxhash64(*words))
 
 
-def _candidates(windows: DataFrame, items: DataFrame, sizes: list[int], matching: Matching) -> DataFrame:
-    """The ``passage`` that would hold an ``item``, wherever a window lies within the radius of one of the item's."""
-
-    def bits(value: Column, block: Column) -> Column:
-        shifted = F.call_function("shiftrightunsigned", value, block * matching.block_bits)
-        return shifted.bitwiseAND((1 << matching.block_bits) - 1)
+def _index(items: DataFrame, matching: Matching) -> DataFrame:
+    """A row for each distinct ``shingle`` of each ``item``."""
+    shingles = F.transform(_starts(matching), lambda start: _phrase(start, matching.shingle_words))
+    slack = F.ceil(F.size("words") * (1 - matching.threshold)).cast("int")
+    items = items.where(F.size("words") >= matching.shingle_words).distinct()
+    items = items.withColumns(
+        {
+            "item": F.monotonically_increasing_id(),
+            "item_weight": _weight(shingles),
+            "passage_words": F.size("words") + 2 * slack,
+        }
+    )
+    shingle = _phrase(F.col("start"), matching.shingle_words).alias("shingle")
+    return _windows(store(items), matching).select(*_ITEM, "hash", shingle).distinct()
 
-    def by_block(rows: DataFrame) -> DataFrame:
-        table = F.shiftleft((F.col("size") * matching.blocks + F.col("block")).cast("long"), matching.block_bits)
-        rows = rows.withColumn("block", F.explode(F.lit(list(range(matching.blocks)))))
-        return rows.withColumn("slot", table.bitwiseOR(bits(F.col("fingerprint"), F.col("block"))))
 
-    posted = by_block(window_fingerprints(items.select("item", "words", "window"), sizes).where("size = window"))
-    index = posted.withColumn("flip", F.explode(F.lit(matching.flips))).select(
-        F.col("slot").bitwiseXOR(F.col("flip")).alias("slot"),
-        F.col("fingerprint").alias("wanted"),
-        "item",
-        F.col("start").alias("offset"),
-        F.size("words").alias("length"),
-    )
-    differing = F.col("fingerprint").bitwiseXOR(F.col("wanted"))
-    hit = F.bit_count(differing) <= matching.radius
-    for earlier in range(matching.blocks - 1):
-        # A pair counts only in the first block that finds it.
-        hit &= (F.col("block") <= earlier) | (F.bit_count(bits(differing, F.lit(earlier))) > matching.block_radius)
-
-    word = F.greatest(F.lit(0), F.col("start") - F.col("offset"))
-    slack = F.ceil(F.col("length") * (1 - matching.threshold)).cast("int")
-    passage = F.slice("words", F.greatest(F.lit(0), word - slack) + 1, F.col("length") + 2 * slack)
+def _candidates(windows: DataFrame, index: DataFrame, matching: Matching) -> DataFrame:
+    """The ``hits`` of each item in each document: every ``shingle`` that they share, in order of its ``start``."""
     return (
-        by_block(windows)
-        .join(F.broadcast(index), "slot")
-        .where(hit)
-        .join(F.broadcast(items.select("item", "witnesses")), "item")
-        .where(F.arrays_overlap("witnesses", passage))
-        .groupBy(*KEY, "item", passage.alias("passage"))
-        .agg(F.min(word).alias("word"))
+        windows.join(F.broadcast(index), "hash")
+        # Written as an equality, this would become a join key, and a string would be built for every window.
+        .where(F.array_contains(F.array("shingle"), _phrase(F.col("start"), matching.shingle_words)))
+        .groupBy(*KEY, *_ITEM)
+        .agg(F.sort_array(F.collect_set(F.struct("start", "shingle"))).alias("hits"))
     )
 
 
-def _verified(candidates: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    def weight(shingle_set: Column) -> Column:
-        return F.length(F.concat_ws("", shingle_set))
+def _verified(candidates: DataFrame, matching: Matching) -> DataFrame:
+    """The candidates that match, each with its best passage. Only passages that start at a hit need a score."""
+    hits, length = F.col("hits"), F.col("passage_words")
+
+    def similarity(held: Column) -> Column:
+        return _weight(held["shingle"]) / F.col("item_weight")
 
-    wanted = items.select("item", "item_id", "shingles")
-    similarity = weight(F.array_intersect("shingles", _shingles("passage", matching))) / weight(F.col("shingles"))
-    scored = candidates.join(F.broadcast(wanted), "item").withColumn("similarity", similarity)
-    return scored.where(F.col("similarity") >= matching.threshold).select(*KEY, "item_id", "word", "similarity")
+    def scored(first: Column, place: Column) -> Column:
+        last_start = first["start"] + length - matching.shingle_words
+        held = F.filter(F.slice(hits, place + 1, length), lambda hit: hit["start"] <= last_start)
+        return F.struct(similarity(held).alias("similarity"), (-first["start"]).alias("earliness"))
+
+    def matches(score: Column) -> Column:
+        return score >= matching.threshold
+
+    passages = with_computed(candidates.where(matches(similarity(hits))), best=F.array_max(F.transform(hits, scored)))
+    return passages.where(matches(F.col("best.similarity"))).select(
+        *KEY, "item_id", (-F.col("best.earliness")).alias("word"), "best.similarity"
+    )
