@@ -20,12 +20,12 @@ def found_items(frame):
     return {row.doc_id: [match.item_id for match in row.matches] for row in frame.collect() if row.contaminated}
 
 
-def best_similarity(text, item):
-    """By scoring the passage at every word of the text."""
+def shingles(tokens, size=5):
+    return {" ".join(tokens[at : at + size]) for at in range(len(tokens) - size + 1)}
 
-    def shingles(tokens):
-        return {" ".join(tokens[at : at + 5]) for at in range(len(tokens) - 4)}
 
+def best_similarity(text, item):
+    """By scoring the passage at every word of the text."""
     wanted, length = shingles(item), len(item) + 2 * math.ceil(len(item) / 5)
     held = (wanted & shingles(text[at : at + length]) for at in range(len(text)))
     return max(len("".join(shared)) for shared in held) / len("".join(wanted))
@@ -70,7 +70,7 @@ def test_reformatted_and_lightly_edited_copies_match_but_reordered_words_do_not(
     }
     rows = [(doc_id, f"{prose(doc_id, 100)} {text} {prose(0, 30)}") for doc_id, text in variants.items()]
     found = dict(find_contamination(documents(spark, rows), benchmark(spark, ITEMS)).drop("contaminated").collect())
-    assert {doc_id for doc_id, matches in found.items() if matches} == {1, 2, 3, 4}
+    assert {doc_id for doc_id, matches in found.items() if matches} == {1, 2, 3, 4, 5}
     assert found[1][0].similarity == 1 and abs(found[1][0].word - 100) <= 12
 
     weights = [len(" ".join(item[at : at + 5])) for at in range(55)]
@@ -85,7 +85,8 @@ def test_every_text_that_reaches_the_threshold_is_found(spark):
     assert set(found_items(found)) == set(range(200))
 
 
-def test_edited_copies_equal_brute_force(spark):
+@pytest.mark.parametrize("quote_words", [100, 13], ids=["by similarity alone", "with quotations"])
+def test_edited_copies_equal_brute_force(spark, quote_words):
     # The items and their corrupted copies are made up for the test.
     items = {size: words(prose(f"edited {size}", size)) for size in range(24, 60)}
     copies = []
@@ -95,14 +96,32 @@ def test_edited_copies_equal_brute_force(spark):
             copies.append((size, " ".join([*item[: size // 2], prose(size, added), *item[size // 2 + removed :]])))
     rows = [(n, f"{prose(n, n % 7)} {text} {prose(-n, n % 5)}") for n, (_, text) in enumerate(copies)]
     scores = {(n, size): best_similarity(words(text), items[size]) for (n, text), (size, _) in zip(rows, copies)}
-    expected = {pair: score for pair, score in scores.items() if score >= 0.8}
+    expected = {
+        (n, size): score
+        for (n, size), score in scores.items()
+        if score >= 0.8 or shingles(words(rows[n][1]), quote_words) & shingles(items[size], quote_words)
+    }
 
     wanted = benchmark(spark, [(size, " ".join(item)) for size, item in items.items()])
-    found = find_contamination(documents(spark, rows), wanted).collect()
-    assert 100 < len(expected) < len(rows) - 50
+    found = find_contamination(documents(spark, rows), wanted, Matching(quote_words=quote_words)).collect()
+    assert 100 < sum(score >= 0.8 for score in scores.values()) < len(rows) - 50
     assert {(row.doc_id, it.item_id): it.similarity for row in found for it in row.matches} == pytest.approx(expected)
 
 
+def test_thirteen_consecutive_words_match_anywhere_in_an_item_but_twelve_do_not(spark):
+    # The quotations, whole and broken, are made up for the test. The item repeats a shingle.
+    item = words(f"{prose('opening', 5)} {prose('first', 25)} {prose('opening', 5)} {prose('second', 25)}")
+    quotes = [item[at : at + 13] for at in range(len(item) - 12)]
+    others = [item[at : at + 12] for at in range(len(item) - 11)]
+    others += [[*item[:12], "changed", *item[13:25]], [*item[23:35], *item[5:12]]]
+    texts = [[*words(prose(n, n % 3)), *part, *words(prose(n, n % 2))] for n, part in enumerate(quotes + others)]
+    docs = documents(spark, [(n, " ".join(text)) for n, text in enumerate(texts)])
+    found = find_contamination(docs, benchmark(spark, [(1, " ".join(item))])).where("contaminated").collect()
+    assert {row.doc_id: row.matches for row in found} == {
+        n: [(1, pytest.approx(best_similarity(texts[n], item)), n % 3)] for n in range(len(quotes))
+    }
+
+
 def test_odd_rows(spark):
     passage = " ".join(words(prose("long", 30_000))[-25:])
     items = [(1, passage), (1, passage), (None, prose("twice", 60)), (6, prose("no id", 60))]

@@ -41,6 +41,18 @@ def test_each_stage_drops_what_it_should_and_keeps_the_clean_documents(spark, fo
     assert mixed.where("source = 'source 0'").count() == 3 * 45
 
 
+def test_a_leak_is_dropped_even_after_it_loses_a_repeated_line(spark, tmp_path):
+    first, middle, last = prose("first", 15), prose("middle", 20), prose("last", 8)
+    item, folder = f"{first}\n{middle}\n{last}", str(tmp_path)
+    documents(spark, [(1, item)]).selectExpr("doc_id AS item_id", "text").write.parquet(f"{folder}/benchmark.parquet")
+    rows = [(n, f"{prose(n, 60)} {item} {prose(10 + n, 60)}") for n in (1, 2)] + [(3, prose(3, 60))]
+
+    shortened = corpus_pipeline.remove_repeated_lines(spark, documents(spark, rows), folder)
+    left = {row.doc_id: (first in row.text, middle in row.text) for row in shortened.collect()}
+    assert left == {1: (True, True), 2: (True, False), 3: (False, False)}
+    assert [row.doc_id for row in corpus_pipeline.remove_benchmark_leaks(spark, shortened, folder).collect()] == [3]
+
+
 def test_an_empty_corpus_runs_through(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).collect() == []

@@ -2,6 +2,7 @@
 
 Every shingle of every text is looked up in an index of the items' shingles. A passage is scored by the shingles
 that it shares with an item, so these hits are all that is needed, and no match is missed wherever its edits lie.
+Each hit is also compared with the long runs of the item's words that start with its shingle, which finds quotations.
 
 The index goes to the documents, so only the shingles that hit are shuffled.
 """
@@ -32,21 +33,27 @@ class Matching:
     in characters, so runs of short, common words count least. A passage matches if it holds ``threshold`` of
     the weight of the item's distinct shingles. To leave room for insertions, it may be longer than the item by
     ``1 - threshold`` of the item's words at either end.
+
+    A text also matches if it quotes ``quote_words`` consecutive words of an item, however small a part that is.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
+    quote_words: int = 13
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or self.shingle_words < 1:
             raise ValueError("The threshold must be in (0, 1], and a shingle must have at least one word")
+        if self.quote_words < self.shingle_words:
+            raise ValueError("A quotation must have at least the words of a shingle")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Search every row for the items of ``benchmark``, which has ``item_id`` and ``text``.
 
     Returns ``doc_id``, ``contaminated`` and ``matches``: for each item found, in order of id, its ``item_id``,
-    its best ``similarity`` and the ``word`` of the text, from 0, at which that passage starts.
+    its best ``similarity`` and the ``word`` of the text, from 0, at which that passage starts. The similarity
+    is to the whole item, so it can be below the threshold where only a part is quoted.
 
     Null and empty texts match nothing, and neither do items of fewer words than a shingle. Null ids are
     reported as null. Repeated documents get the same result, and items that share an id are listed once.
@@ -68,7 +75,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, matching: Matching = Ma
 def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """The best match of each item in each document. An index too large to broadcast is applied in parts."""
     words = words_of(F.lower(text_or_empty()), _WORD).alias("words")
-    row_bytes = F.octet_length("shingle") + _INDEX_ROW_BYTES
+    row_bytes = F.octet_length(F.concat_ws(" ", "shingle", "quotes")) + _INDEX_ROW_BYTES
     index, measured = store_measured(_index(benchmark.select("item_id", words), matching), size=F.sum(row_bytes))
     parts = math.ceil((measured["size"] or 1) / max(tuning.BROADCAST_BYTES.get(docs.sparkSession), 1 << 16))
 
@@ -102,7 +109,7 @@ def _windows(rows: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _index(items: DataFrame, matching: Matching) -> DataFrame:
-    """A row for each distinct ``shingle`` of each ``item``."""
+    """A row for each distinct ``shingle`` of each ``item``, with the ``quotes`` that start with it."""
     shingles = F.transform(_starts(matching), lambda start: _phrase(start, matching.shingle_words))
     slack = F.ceil(F.size("words") * (1 - matching.threshold)).cast("int")
     items = items.where(F.size("words") >= matching.shingle_words).distinct()
@@ -113,18 +120,21 @@ def _index(items: DataFrame, matching: Matching) -> DataFrame:
             "passage_words": F.size("words") + 2 * slack,
         }
     )
-    shingle = _phrase(F.col("start"), matching.shingle_words).alias("shingle")
-    return _windows(store(items), matching).select(*_ITEM, "hash", shingle).distinct()
+    start = F.col("start")
+    shingle = _phrase(start, matching.shingle_words).alias("shingle")
+    quote = F.when(start + matching.quote_words <= F.size("words"), _phrase(start, matching.quote_words))
+    return _windows(store(items), matching).groupBy(*_ITEM, "hash", shingle).agg(F.collect_set(quote).alias("quotes"))
 
 
 def _candidates(windows: DataFrame, index: DataFrame, matching: Matching) -> DataFrame:
-    """The ``hits`` of each item in each document: every ``shingle`` that they share, in order of its ``start``."""
+    """The ``hits`` of each item's shingles in each document, in the text's order, and whether it is ``quoted``."""
+    quoted = F.array_contains("quotes", _phrase(F.col("start"), matching.quote_words))
     return (
         windows.join(F.broadcast(index), "hash")
         # Written as an equality, this would become a join key, and a string would be built for every window.
         .where(F.array_contains(F.array("shingle"), _phrase(F.col("start"), matching.shingle_words)))
         .groupBy(*KEY, *_ITEM)
-        .agg(F.sort_array(F.collect_set(F.struct("start", "shingle"))).alias("hits"))
+        .agg(F.sort_array(F.collect_set(F.struct("start", "shingle"))).alias("hits"), F.bool_or(quoted).alias("quoted"))
     )
 
 
@@ -141,7 +151,7 @@ def _verified(candidates: DataFrame, matching: Matching) -> DataFrame:
         return F.struct(similarity(held).alias("similarity"), (-first["start"]).alias("earliness"))
 
     def matches(score: Column) -> Column:
-        return score >= matching.threshold
+        return F.col("quoted") | (score >= matching.threshold)
 
     passages = with_computed(candidates.where(matches(similarity(hits))), best=F.array_max(F.transform(hits, scored)))
     return passages.where(matches(F.col("best.similarity"))).select(
