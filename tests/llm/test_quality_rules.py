@@ -48,6 +48,15 @@ def test_lines_go_only_where_their_host_repeats_them(spark):
     assert lenient.where("n_removed_lines > 0").count() == 0
 
 
+def test_copies_get_the_same_verdict_on_a_small_host_and_a_large_one(spark):
+    groups = [prose("six copies", 60)] * 6 + [prose("five copies", 60)] * 5
+    rows = [(n, text, None, host) for n, text in enumerate(groups) for host in ("small", "large")]
+    rows += [(n, prose(n, 5), None, "large") for n in range(100, 7100)]
+    judged = apply_quality_rules(documents(spark, rows)).where("doc_id < 100")
+    expected = {(n, 1, True, False): 2 for n in range(6)} | {(n, 0, False, True): 2 for n in range(6, 11)}
+    assert bag(judged.select("doc_id", "n_removed_lines", "depleted", "kept")) == expected
+
+
 def test_a_document_on_two_hosts_is_judged_on_each(spark):
     rows = [(n, f"{prose(n, 60)}\nfooter", None, host) for n in range(6) for host in "ab"]
     judged = apply_quality_rules(documents(spark, [*rows, (*rows[0][:3], "c")])).where("doc_id = 0")

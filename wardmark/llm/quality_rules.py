@@ -31,14 +31,16 @@ _SYMBOLS = "[#*$%&|<>]+"
 class QualityRules:
     """The limits.
 
-    A line is boilerplate if it stands in more than ``max_line_documents`` documents of a host, and in more than
-    ``max_line_share`` of them. A document is depleted if such lines hold more than ``max_removed_percent`` of
-    its words. It fails the base rules with fewer than ``min_words`` words, or with more than
-    ``max_repeat_percent`` of them in three-word windows that it repeats.
+    A line is boilerplate if it stands in more than ``max_line_documents`` documents of a host. A document is
+    depleted if such lines hold more than ``max_removed_percent`` of its words. It fails the base rules with fewer
+    than ``min_words`` words, or with more than ``max_repeat_percent`` of them in three-word windows that it repeats.
+
+    A ``max_line_share`` above 0 spares lines that stand in no more than that share of a host's documents. Verdicts
+    then depend on how many unrelated documents the host has.
     """
 
     max_line_documents: int = 5
-    max_line_share: float = 0.001
+    max_line_share: float = 0.0
     max_removed_percent: int = 50
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -100,9 +102,11 @@ def _boilerplate(docs: DataFrame, site: Column, rules: QualityRules) -> DataFram
     lines = store(hashed.distinct())
 
     spread = lines.groupBy("host", "line").agg(F.count_distinct(*KEY).alias("documents"))
-    hosts = keyed(docs, site).groupBy("host").agg(F.count_distinct(*KEY).alias("host_documents"))
-    common = store(spread.where(F.col("documents") > rules.max_line_documents)).join(store(hosts), "host")
-    frequent = common.where(F.col("documents") > rules.max_line_share * F.col("host_documents"))
+    frequent = store(spread.where(F.col("documents") > rules.max_line_documents))
+    if rules.max_line_share:
+        hosts = keyed(docs, site).groupBy("host").agg(F.count_distinct(*KEY).alias("host_documents"))
+        common = frequent.join(store(hosts), "host")
+        frequent = common.where(F.col("documents") > rules.max_line_share * F.col("host_documents"))
     return (
         lines.join(frequent, "line", "left_semi")
         .groupBy(*KEY, "host")

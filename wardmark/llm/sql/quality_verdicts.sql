@@ -15,9 +15,7 @@ WITH texts AS (
     FROM (SELECT n, source, hash(doc_id, body) AS document, unnest(string_split(body, chr(10))) AS line FROM texts)
     WHERE len(words) > 0
 ), spread AS (
-    SELECT *, count(DISTINCT document) OVER (PARTITION BY source, normal) > greatest(5, 0.001 * (
-        SELECT count(DISTINCT hash(doc_id, body)) FROM texts WHERE texts.source IS NOT DISTINCT FROM text_lines.source
-    )) AS frequent
+    SELECT *, count(DISTINCT document) OVER (PARTITION BY source, normal) > 5 AS frequent
     FROM text_lines
 ), per_text AS (
     SELECT n, count(*) - count(DISTINCT line) AS duplicates, count(*) FILTER (frequent) AS removed_lines,
