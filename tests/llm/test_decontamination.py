@@ -138,3 +138,10 @@ def test_odd_rows(spark):
 def test_no_documents_or_no_items(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, ITEMS[:1])).collect() == []
     assert decontaminate(documents(spark, ITEMS), benchmark(spark, [])).count() == len(ITEMS)
+
+
+def test_a_long_text_that_holds_a_whole_benchmark_fits_in_memory(spark):
+    # A copy of this made-up text for each of its 18,400 hits would take some 8 GB.
+    items = [(n, prose(f"mirrored {n}", 50)) for n in range(400)]
+    mirror = documents(spark, [(1, "\n".join(text for _, text in items))])
+    assert found_items(find_contamination(mirror, benchmark(spark, items))) == {1: list(range(400))}

@@ -103,7 +103,11 @@ def _weight(shingles: Column) -> Column:
 
 
 def _windows(rows: DataFrame, matching: Matching) -> DataFrame:
-    """A row for each shingle of ``words``, with its ``start`` and its ``hash``."""
+    """A row for each shingle of ``words``, with its ``start`` and its ``hash``.
+
+    Select ``words`` away before grouping these rows. An aggregate that names it gets a copy of the whole text
+    with every row, and all copies of one text are in memory at once.
+    """
     words = (F.col("words")[F.col("start") + step] for step in range(matching.shingle_words))
     return rows.withColumn("start", F.explode(_starts(matching))).withColumn("hash", F.xxhash64(*words))
 
@@ -123,7 +127,8 @@ def _index(items: DataFrame, matching: Matching) -> DataFrame:
     start = F.col("start")
     shingle = _phrase(start, matching.shingle_words).alias("shingle")
     quote = F.when(start + matching.quote_words <= F.size("words"), _phrase(start, matching.quote_words))
-    return _windows(store(items), matching).groupBy(*_ITEM, "hash", shingle).agg(F.collect_set(quote).alias("quotes"))
+    entries = _windows(store(items), matching).select(*_ITEM, "hash", shingle, quote.alias("quote"))
+    return entries.groupBy(*_ITEM, "hash", "shingle").agg(F.collect_set("quote").alias("quotes"))
 
 
 def _candidates(windows: DataFrame, index: DataFrame, matching: Matching) -> DataFrame:
@@ -133,8 +138,9 @@ def _candidates(windows: DataFrame, index: DataFrame, matching: Matching) -> Dat
         windows.join(F.broadcast(index), "hash")
         # Written as an equality, this would become a join key, and a string would be built for every window.
         .where(F.array_contains(F.array("shingle"), _phrase(F.col("start"), matching.shingle_words)))
+        .select(*KEY, *_ITEM, F.struct("start", "shingle").alias("hit"), quoted.alias("quoted"))
         .groupBy(*KEY, *_ITEM)
-        .agg(F.sort_array(F.collect_set(F.struct("start", "shingle"))).alias("hits"), F.bool_or(quoted).alias("quoted"))
+        .agg(F.sort_array(F.collect_set("hit")).alias("hits"), F.bool_or("quoted").alias("quoted"))
     )
 
 
