@@ -1,7 +1,9 @@
 import csv
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import builders as make
@@ -168,3 +170,16 @@ def test_a_boundary_change_lists_gains_and_losses(spark, warehouse, town):
     assert bag(changes) == bag([("east", "CD", "102", "lost"), ("east", "CD", "103", "gained")])
     membership = spark.read.parquet(warehouse.path("next_edition/membership"))
     assert bag(membership) == bag([("west", "CD", "101"), ("east", "CD", "103")])
+
+
+def test_a_larger_backfill_makes_more_tasks_and_not_larger_ones(spark, warehouse, town, override):
+    override("spark.wardmark.mergeTaskRows", 1000)
+    override("spark.sql.shuffle.partitions", 1)
+    rows = spark.range(20_000).selectExpr(
+        "string(id) AS sr_number", "0.5D AS lon", "0.5D AS lat", "timestamp_ntz'2024-01-05 00:00:00' AS closed_date"
+    )
+    backfill(warehouse, rows, town, date(2024, 1, 1), date(2024, 1, 1))
+    by_task = Counter()
+    for file in Path(warehouse.path("membership")).rglob("part-*.parquet"):
+        by_task[file.name.split("-")[1]] += pq.read_metadata(file).num_rows
+    assert by_task.total() == 20_000 and max(by_task.values()) <= 2500

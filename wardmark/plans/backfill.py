@@ -15,6 +15,7 @@ from wardmark.operators.spatial_join import PolygonIndex
 from wardmark.operators.tagging import membership_rows
 from wardmark.plans.exports import export_layer_tags
 from wardmark.sinks.database import DatabaseMembership
+from wardmark.sinks.membership_table import bounded_tasks
 from wardmark.sinks.table import StoredTable
 from wardmark.sinks.warehouse import Warehouse
 
@@ -55,11 +56,13 @@ def backfill(
     period = format_period(F.col("month"))
     while step := months[done : done + months_per_step]:
         tags = staged.where(F.col("month").between(date(*step[0], 1), date(*step[-1], 1)))
-        export_layer_tags(warehouse, tags.withColumn("period", period), [period_label(*month) for month in step])
-        latest = latest_tags(tags, "month").withColumn("period", period)
-        if database:
-            database.upsert(latest)
-        done += len(step)
-        table.upsert(latest, {job: done})
+        with bounded_tasks(staged):
+            export_layer_tags(warehouse, tags.withColumn("period", period), [period_label(*month) for month in step])
+            latest = latest_tags(tags, "month").withColumn("period", period)
+            if database:
+                database.upsert(latest)
+            done += len(step)
+            # Judged by their compressed size, millions of tags would pass for few enough to broadcast.
+            table.upsert(latest.hint("merge"), {job: done})
         log.info("Backfilled %d of %d months", done, len(months))
     return table

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardmark import tuning
 from wardmark.operators.membership import MERGE_KEY, latest_tags, not_superseded
 from wardmark.operators.skew import spread_join
+from wardmark.scratch import estimated_bytes
+from wardmark.session import overridden
 from wardmark.sinks.batch_log import BatchLog
 from wardmark.sinks.table import StoredTable
 from wardmark.sources.schemas import TAG_COLUMNS, TAGS
@@ -23,6 +28,29 @@ _PRECEDENCE = ("run_id", "file_name")
 _MERGED_REPAIRS = "merged_repair_batches"
 # The types whose folder would read back as null. They are kept in a column of their own.
 _UNFILEABLE = ("", "__HIVE_DEFAULT_PARTITION__")
+# About what one tag takes, compressed.
+_STORED_TAG_BYTES = 4
+_SHUFFLED_TAG_BYTES = 12
+
+
+def bounded_tasks(scan: DataFrame) -> AbstractContextManager[None]:
+    """Within the block, a larger ``scan`` of Parquet tags makes more tasks, not larger ones.
+
+    Spark sizes tasks by compressed bytes. A tag takes a few of those but over a hundred in each sort, so the
+    usual sizes would give tens of millions of tags to one task.
+    """
+    spark = scan.sparkSession
+    rows = tuning.MERGE_TASK_ROWS.get(spark)
+    read, shuffled = rows * _STORED_TAG_BYTES, rows * _SHUFFLED_TAG_BYTES
+    settings = {
+        "spark.sql.files.maxRecordsPerFile": rows,
+        "spark.sql.files.maxPartitionBytes": read,
+        "spark.sql.files.openCostInBytes": math.ceil(read / 32),
+        "spark.sql.shuffle.partitions": max(tuning.shuffle_partitions(spark), math.ceil(estimated_bytes(scan) / read)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": shuffled,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": shuffled // 6,
+    }
+    return overridden(spark, settings)
 
 
 class MembershipTable(StoredTable):
@@ -59,7 +87,9 @@ class MembershipTable(StoredTable):
         filed = self._complete(rows).withColumns(
             {"type": F.when(unfiled_type.isNull(), F.col("type")), "unfiled_type": unfiled_type}
         )
-        self._publish(version, self._write(filed, "type"), notes)
+        with bounded_tasks(self._scan(version.folder, SCHEMA)):
+            folder = self._write(filed, "type")
+        self._publish(version, folder, notes)
 
     def append(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
         """Add ``rows``, keeping every stored row."""

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardmark import tuning
 from wardmark.filesystem import FileSystem
 from wardmark.scratch import scratch_path
 from wardmark.sinks.batch_log import BatchLog
@@ -46,5 +47,6 @@ class Warehouse:
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Swap in a plain Parquet table that a job rebuilds whole, and return it as read back."""
-        FileSystem(self.spark, self.folder).replace_folder(self.path(name), rows.write.parquet)
+        writer = rows.write.option("maxRecordsPerFile", tuning.MERGE_TASK_ROWS.get(self.spark))
+        FileSystem(self.spark, self.folder).replace_folder(self.path(name), writer.parquet)
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
