@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, edited, odd_rows, prose, words
+from tests.support.builders import plan_of
 from wardmark import tuning
 from wardmark.llm.decontamination import Matching, decontaminate, find_contamination
 from wardmark.llm.simhash import WINDOW_SIZES, window_fingerprints
@@ -145,3 +146,12 @@ def test_a_long_text_that_holds_a_whole_benchmark_fits_in_memory(spark):
     items = [(n, prose(f"mirrored {n}", 50)) for n in range(400)]
     mirror = documents(spark, [(1, "\n".join(text for _, text in items))])
     assert found_items(find_contamination(mirror, benchmark(spark, items))) == {1: list(range(400))}
+
+
+@pytest.mark.parametrize("broadcast_bytes", [96 << 20, 0], ids=["keys fit", "keys do not fit"])
+def test_texts_are_shuffled_only_if_the_contaminated_keys_cannot_be_broadcast(spark, override, broadcast_bytes):
+    override("spark.sql.autoBroadcastJoinThreshold", -1)
+    override(tuning.BROADCAST_BYTES.setting, broadcast_bytes)
+    clean = decontaminate(documents(spark, ITEMS * 2), benchmark(spark, ITEMS[2:8]))
+    assert ("Exchange hashpartitioning" in plan_of(clean)) == (broadcast_bytes == 0)
+    assert Counter(row.doc_id for row in clean.collect()) == {5: 2, 6: 2, 59: 2, 300: 2}

@@ -17,7 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardmark import tuning
-from wardmark.llm.documents import KEY, keyed, packed, positions, text_or_empty, with_computed, with_results, words_of
+from wardmark.llm.documents import (
+    KEY,
+    key_set,
+    keyed,
+    packed,
+    positions,
+    text_or_empty,
+    with_computed,
+    with_results,
+    words_of,
+)
 from wardmark.llm.intermediate import store, store_measured
 
 _WORD = r"[\p{L}\p{N}]+"
@@ -69,7 +79,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows of ``docs`` in which ``find_contamination`` finds nothing."""
-    return packed(docs).join(_matches(docs, benchmark, matching), KEY, "left_anti").select("row.*")
+    return packed(docs).join(key_set(_matches(docs, benchmark, matching)), KEY, "left_anti").select("row.*")
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:

@@ -7,10 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardmark.llm.intermediate import store
+from wardmark import tuning
+from wardmark.llm.intermediate import store, store_counted
 
 # Ids can be null or shared, so results find their way back to a row by its id and a hash of its text.
 KEY = ["doc", "variant"]
+_BROADCAST_KEY_BYTES = 100
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -42,6 +44,12 @@ def with_results(rows: DataFrame, results: DataFrame, *also_on: str) -> DataFram
     return rows.join(store(results), [*KEY, *also_on], "left")
 
 
+def key_set(rows: DataFrame) -> DataFrame:
+    """The keys of ``rows``, to filter documents by. They are broadcast if they fit, so that no text is shuffled."""
+    keys, count = store_counted(rows.select(*KEY).distinct())
+    return F.broadcast(keys) if count * _BROADCAST_KEY_BYTES <= tuning.BROADCAST_BYTES.get(rows.sparkSession) else keys
+
+
 def text_or_empty() -> Column:
     return F.coalesce("text", F.lit(""))
 
