@@ -1,10 +1,12 @@
 import math
+import random
 
 import pytest
 
 from tests.support import builders as make
 from tests.support.builders import AS_OF, AT_SEA, WEST, bag, request
 from tests.support.geometry import offset
+from wardmark import tuning
 from wardmark.audits import coverage, reconciliation, request_quality, tag_quality
 
 
@@ -82,3 +84,31 @@ def test_the_sample_is_exact_in_size_even_and_independent_of_row_order(spark):
     assert len({(row.geoid, row.sr_number) for row in sample}) == len(sample)
     places = [(int(row.sr_number) + 0.5) / 200 for row in sample if row.population == 200]
     assert sum(places) / len(places) == pytest.approx(0.5, abs=1 / math.sqrt(len(places)))
+
+
+def run_on_long_rows(audit, spark, spark_folder, override):
+    """The ids that an audit finds among 2 MB of requests, of which the even ones are stored, and the bytes shuffled."""
+    override(tuning.SMALL_INPUT_BYTES.setting, 0)
+    override("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = [request(f"{n:03d}", WEST, caller_comments=random.Random(n).randbytes(5000).hex()) for n in range(200)]
+    stored = [*((f"{n:03d}", "CD", "101") for n in range(0, 200, 2)), ("000", None, "101")]
+    before = set(spark_folder.rglob("shuffle_*.data"))
+    result = audit(make.requests(spark, rows), make.tags(spark, stored))
+    found, written = ids(result), set(spark_folder.rglob("shuffle_*.data")) - before
+    return found, sum(file.stat().st_size for file in written if file.exists())
+
+
+def test_untagged_requests_are_found_without_shuffling_their_rows(spark, spark_folder, override):
+    found, shuffled = run_on_long_rows(coverage.untagged_not_in, spark, spark_folder, override)
+    assert found == [f"{n:03d}" for n in range(1, 200, 2)]
+    assert shuffled < 200_000
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1024, 1 << 20])
+def test_untagged_requests_are_exact_however_little_may_be_broadcast(spark, override, broadcast_bytes):
+    override(tuning.SMALL_INPUT_BYTES.setting, 0)
+    override(tuning.BROADCAST_BYTES.setting, broadcast_bytes)
+    rows = make.requests(spark, [request(name, WEST) for name in [*map(str, range(2000)), None] * 2])
+    stored = make.tags(spark, [(name, "CD", "101") for name in [*map(str, range(1000)), None] * 2])
+    found = coverage.untagged_requests(rows.select("sr_number", "lat"), stored)
+    assert bag(found) == bag((name, 0.5) for name in [*map(str, range(1000, 2000)), None] * 2)

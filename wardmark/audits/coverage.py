@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from wardmark.functions.clock import month_start
 from wardmark.functions.planar import is_located
+from wardmark.operators.anti_join import anti_join
 from wardmark.operators.filters import has_latitude
 from wardmark.operators.layers import DISTRICT_TYPES
 from wardmark.operators.membership import complete_tags
 from wardmark.operators.requests import project_points
-from wardmark.operators.skew import pair_join, spread_join
+from wardmark.operators.skew import pair_join
 from wardmark.operators.spatial_join import PolygonIndex
 
 
@@ -29,8 +30,8 @@ def untagged_requests(requests: DataFrame, tags: DataFrame) -> DataFrame:
 def untagged_not_in(requests: DataFrame, tags: DataFrame) -> DataFrame:
     """As ``untagged_requests``, with SQL's ``NOT IN`` rule: a stored null id leaves no rows.
 
-    Spark runs a real ``NOT IN`` by broadcasting the whole membership table. This is a shuffled anti
-    join and one probe for a null id.
+    Spark runs a real ``NOT IN`` by broadcasting the whole membership table. This is an anti join
+    and one probe for a null id.
     """
     return untagged_requests(requests, tags).where(~tags.where("sr_number IS NULL").exists())
 
@@ -91,4 +92,4 @@ def monthly_tag_coverage(requests: DataFrame, tags: DataFrame) -> DataFrame:
 
 
 def _without_rows_in(requests: DataFrame, tags: DataFrame) -> DataFrame:
-    return spread_join(requests, tags.select("sr_number").distinct(), ["sr_number"], "left_anti")
+    return anti_join(requests, tags, "sr_number")

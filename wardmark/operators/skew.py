@@ -74,7 +74,7 @@ def lookup_join(
     The lookup is stored and measured. Within the broadcast limit it is broadcast; beyond it, this
     is a ``spread_join``.
     """
-    if _is_small(rows):
+    if is_small(rows):
         return join_where(rows, lookup, on, how, condition)
     lookup, measured = checkpoint_measured(lookup, size=F.sum(_row_bytes(lookup)))
     if (measured["size"] or 0) <= tuning.BROADCAST_BYTES.get(rows.sparkSession):
@@ -102,7 +102,7 @@ def join_where(
 
 def _hot_values(rows: DataFrame, key: Column) -> list:
     """The heaviest hot values of ``key``. The sample decides only where rows are joined, never which."""
-    if rows.isStreaming or _is_small(rows):
+    if rows.isStreaming or is_small(rows):
         return []
     hot_key_rows = tuning.HOT_KEY_ROWS.get(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows)
@@ -117,7 +117,7 @@ def _hot_values(rows: DataFrame, key: Column) -> list:
     return [row.key for row in heaviest]
 
 
-def _is_small(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame) -> bool:
     """Whether, by Spark's own size estimate, a single task could take all the rows."""
     return not rows.isStreaming and estimated_bytes(rows) < tuning.SMALL_INPUT_BYTES.get(rows.sparkSession)
 
