@@ -112,3 +112,9 @@ def test_untagged_requests_are_exact_however_little_may_be_broadcast(spark, over
     stored = make.tags(spark, [(name, "CD", "101") for name in [*map(str, range(1000)), None] * 2])
     found = coverage.untagged_requests(rows.select("sr_number", "lat"), stored)
     assert bag(found) == bag((name, 0.5) for name in [*map(str, range(1000, 2000)), None] * 2)
+
+
+def test_unmatched_rows_shuffles_only_the_requests_that_have_an_untyped_row(spark, spark_folder, override):
+    found, shuffled = run_on_long_rows(coverage.unmatched_rows, spark, spark_folder, override)
+    assert found == ["000", *(f"{n:03d}" for n in range(1, 200, 2))]
+    assert shuffled < 200_000

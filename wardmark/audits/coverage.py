@@ -12,7 +12,7 @@ from wardmark.operators.filters import has_latitude
 from wardmark.operators.layers import DISTRICT_TYPES
 from wardmark.operators.membership import complete_tags
 from wardmark.operators.requests import project_points
-from wardmark.operators.skew import pair_join
+from wardmark.operators.skew import lookup_join, pair_join
 from wardmark.operators.spatial_join import PolygonIndex
 
 
@@ -38,10 +38,10 @@ def untagged_not_in(requests: DataFrame, tags: DataFrame) -> DataFrame:
 
 def unmatched_rows(requests: DataFrame, tags: DataFrame) -> DataFrame:
     """The rows of ``requests_with_tags`` that have a latitude and no ``type``."""
-    # A request's typed rows only show that it is stored, so a single row stands in for them all.
-    typed = tags.where("type IS NOT NULL").select("sr_number", F.lit("").alias("type")).distinct()
-    stored = tags.where("type IS NULL").unionByName(typed, allowMissingColumns=True)
-    return requests_with_tags(has_latitude(requests), stored).where("type IS NULL")
+    # Typed rows only show that a request is stored, so only requests with an untyped row are paired.
+    untyped = tags.where("type IS NULL")
+    paired = lookup_join(has_latitude(requests), untyped.select("sr_number").distinct(), ["sr_number"], "left_semi")
+    return requests_with_tags(paired, untyped).unionByName(untagged_requests(requests, tags), allowMissingColumns=True)
 
 
 def count_untagged(requests: DataFrame, tags: DataFrame) -> DataFrame:
