@@ -242,3 +242,22 @@ def test_a_small_batch_neither_shuffles_nor_rewrites_history(
 
     assert bytes_written(10_000, "2024-06-01") > 300_000
     assert bytes_written(1, "2021-01-01") < 30_000
+
+
+def test_sliding_windows_broadcast_a_small_batch_and_nothing_for_a_large_one(
+    spark, warehouse, requests, override, monkeypatch
+):
+    override("spark.wardmark.batchBroadcastBytes", 2000)
+    plans, append = [], BatchLog.append
+
+    def noting_the_plan(log, rows, batch_id):
+        plans.append(make.plan_of(rows))
+        append(log, rows, batch_id)
+
+    monkeypatch.setattr(BatchLog, "append", noting_the_plan)
+    stored = make.tags(spark, [(str(n), "CD", "101") for n in range(100)])
+    for size in (1, 100):
+        requests.land(*(request(str(n), created="2024-03-09 12:00") for n in range(size)))
+        freshness.stream_sliding_freshness(warehouse, requests.stream, stored).awaitTermination()
+    assert ["Broadcast" in plan for plan in plans] == [True, False]
+    assert bag(freshness.read_sliding_freshness(warehouse).select("geoid", "sr_count")) == {("101", 101): 4}

@@ -68,18 +68,20 @@ def lookup_join(
     on: Sequence[str],
     how: str = "inner",
     condition: Column | None = None,
+    limit: tuning.Limit | None = None,
 ) -> DataFrame:
     """Join to a flat table that is usually small, sparing ``rows`` the shuffle when it is.
 
     The lookup is stored and measured. Within the broadcast limit it is broadcast; beyond it, this
-    is a ``spread_join``.
+    is a ``spread_join``. A lower ``limit`` binds Spark too: beyond it neither side is broadcast,
+    however small its compressed files make it look.
     """
-    if is_small(rows):
+    if is_small(rows) and not limit:
         return join_where(rows, lookup, on, how, condition)
     lookup, measured = checkpoint_measured(lookup, size=F.sum(_row_bytes(lookup)))
-    if (measured["size"] or 0) <= tuning.BROADCAST_BYTES.get(rows.sparkSession):
+    if (measured["size"] or 0) <= min(it.get(rows.sparkSession) for it in (tuning.BROADCAST_BYTES, limit) if it):
         return join_where(rows, F.broadcast(lookup), on, how, condition)
-    return spread_join(rows, lookup, on, how, condition)
+    return spread_join(rows, lookup.hint("merge") if limit else lookup, on, how, condition)
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], /, **totals: Column) -> DataFrame:

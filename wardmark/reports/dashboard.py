@@ -14,6 +14,7 @@ from wardmark.operators.requests import without_nans
 from wardmark.operators.skew import lookup_join, pair_join
 from wardmark.operators.spatial_join import PolygonIndex
 from wardmark.operators.tagging import membership_rows
+from wardmark.tuning import Limit
 
 DASHBOARD_LAYER = CD.type
 
@@ -48,18 +49,18 @@ def register_view(name: str, requests: DataFrame, tags: DataFrame, as_of: dateti
     return requests.sparkSession.table(name)
 
 
-def pair_counts(requests: DataFrame, tags: DataFrame, *by: str) -> DataFrame:
+def pair_counts(requests: DataFrame, tags: DataFrame, *by: str, limit: Limit | None = None) -> DataFrame:
     """A view in counted form: one row per stored tag, with the ``pairs`` it makes and their time span.
 
     Totals over it equal those over the view, but repeats on both sides cost a sum and not a product.
-    The request columns ``by`` divide the counts further.
+    The request columns ``by`` divide the counts further. ``limit`` is that of ``lookup_join``.
     """
     per_request = requests.groupBy("sr_number", *by).agg(
         F.count("*").alias("pairs"),
         F.min("created_date").alias("earliest_created"),
         F.max("created_date").alias("latest_created"),
     )
-    return lookup_join(tags_of_type(tags, DASHBOARD_LAYER), per_request, ["sr_number"])
+    return lookup_join(tags_of_type(tags, DASHBOARD_LAYER), per_request, ["sr_number"], limit=limit)
 
 
 def counts_per_district(pairs: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wardmark import tuning
 from wardmark.functions.clock import EPOCH, epoch_micros, local_time, time_slot
 from wardmark.operators.filters import RECENT_HOURS
 from wardmark.operators.skew import lookup_join
@@ -34,8 +35,8 @@ def stream_sliding_freshness(
 ) -> StreamingQuery:
     """Keep the size and time span of the 48-hour view per district, as of every midnight and noon.
 
-    Each batch is counted per request before it meets ``tags``. A stream-static join would instead
-    shuffle the whole membership table for every batch.
+    Each batch is counted per request before it meets ``tags``. A small batch is broadcast, which spares the
+    membership table a shuffle. A large one is shuffled, so a backlog never passes through a single process.
     """
     log = _windows_log(warehouse)
 
@@ -133,9 +134,9 @@ def _first_staged(sightings: DataFrame) -> DataFrame:
 def _window_counts(requests: DataFrame, tags: DataFrame) -> DataFrame:
     # A window holds its end but not its start, hence the step back by a microsecond.
     slotted = requests.withColumn("slot", time_slot(epoch_micros(F.col("created_date")) - 1, SLIDE))
-    pairs = pair_counts(slotted, tags.where("geoid IS NOT NULL"), "slot").withColumnRenamed("pairs", "sr_count")
+    pairs = pair_counts(slotted, tags.where("geoid IS NOT NULL"), "slot", limit=tuning.BATCH_BROADCAST_BYTES)
     in_windows = (
-        _add_up(pairs, "slot", "geoid")
+        _add_up(pairs.withColumnRenamed("pairs", "sr_count"), "slot", "geoid")
         .withColumn("end_slot", F.explode(F.sequence(F.col("slot") + 1, F.col("slot") + WINDOW // SLIDE)))
         .withColumn("window_end", local_time(EPOCH) + F.lit(SLIDE) * F.col("end_slot"))
     )

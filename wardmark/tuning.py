@@ -21,6 +21,9 @@ class Limit(NamedTuple):
 # The most that is ever broadcast. A larger side is shuffled.
 BROADCAST_BYTES = Limit("spark.wardmark.broadcastBytes", 96 << 20)
 
+# The most that is broadcast for one batch of a stream, where it adds up over the batches.
+BATCH_BROADCAST_BYTES = Limit("spark.wardmark.batchBroadcastBytes", 4 << 20)
+
 # An input below this size is joined as it is, without looking for hot keys.
 SMALL_INPUT_BYTES = Limit("spark.wardmark.smallInputBytes", 32 << 20)
 
