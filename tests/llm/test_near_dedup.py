@@ -1,8 +1,10 @@
+import random
 from collections import Counter
 
 import pytest
 
 from tests.llm.corpus import ascii_lower, bag, components, documents, edited, odd_rows, prose, words
+from wardmark.llm import intermediate
 from wardmark.llm.near_dedup import Resemblance, drop_near_duplicates, find_near_duplicates
 
 
@@ -60,3 +62,16 @@ def test_no_rows(spark):
 def test_a_threshold_that_the_signature_cannot_serve_is_refused():
     with pytest.raises(ValueError, match="more coordinates"):
         Resemblance(threshold=0.1, coordinates=16)
+
+
+def test_texts_that_resemble_no_other_are_not_shuffled(spark, spark_folder, monkeypatch):
+    monkeypatch.setattr(intermediate, "_RELEASE_SHUFFLES", {})
+    text = prose("copied", 200)
+    unrelated = [(n, random.Random(n).randbytes(25_000).hex()) for n in range(2, 42)]
+    docs = documents(spark, [(0, text), (1, f"{text} end"), *unrelated])
+
+    before = set(spark_folder.rglob("shuffle_*.data"))
+    found = find_near_duplicates(docs)
+    written = set(spark_folder.rglob("shuffle_*.data")) - before
+    assert sum(file.stat().st_size for file in written if file.exists()) < 500_000
+    assert [row.doc_id for row in found.collect() if not row.kept] == [1]

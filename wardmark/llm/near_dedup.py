@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardmark.llm.batches import chunks, ranges, scramble, split_words
-from wardmark.llm.documents import KEY, keyed, packed
+from wardmark.llm.documents import KEY, key_set, keyed, packed
 from wardmark.llm.intermediate import store, store_measured, with_totals
 from wardmark.llm.union_find import union_find, with_root
 
@@ -106,7 +106,10 @@ def _with_first(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     sets = store(copies.agg(F.min("node").alias("node"), F.min(itself).alias("own")))
     nodes = store(rows.join(sets, "node", "left_semi"))
 
-    forest = _connect(_neighbourhoods(nodes, resemblance), keyed(docs, "text").dropDuplicates(KEY), resemblance)
+    members = _neighbourhoods(nodes, resemblance)
+    # Only the members' texts are compared, so they are fetched once and the rest of the corpus stays where it is.
+    texts = store(keyed(docs, "text").dropDuplicates(KEY).join(key_set(members), KEY, "left_semi"))
+    forest = _connect(members, texts, resemblance)
     firsts = with_totals(store(with_root(sets, "node", forest)), ["node"], first=F.min("own"))
     found = rows.join(firsts.select("digest", "first"), "digest", "left")
     return found.select(*KEY, "doc_id", "n_shingles", F.coalesce("first", itself).alias("first"))
