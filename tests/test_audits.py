@@ -104,14 +104,15 @@ def test_untagged_requests_are_found_without_shuffling_their_rows(spark, spark_f
     assert shuffled < 200_000
 
 
+@pytest.mark.parametrize("place", [["lat"], ["lat", "lon"]], ids=["narrow", "wide"])
 @pytest.mark.parametrize("broadcast_bytes", [0, 1024, 1 << 20])
-def test_untagged_requests_are_exact_however_little_may_be_broadcast(spark, override, broadcast_bytes):
+def test_untagged_requests_are_exact_however_little_may_be_broadcast(spark, override, broadcast_bytes, place):
     override(tuning.SMALL_INPUT_BYTES.setting, 0)
     override(tuning.BROADCAST_BYTES.setting, broadcast_bytes)
     rows = make.requests(spark, [request(name, WEST) for name in [*map(str, range(2000)), None] * 2])
     stored = make.tags(spark, [(name, "CD", "101") for name in [*map(str, range(1000)), None] * 2])
-    found = coverage.untagged_requests(rows.select("sr_number", "lat"), stored)
-    assert bag(found) == bag((name, 0.5) for name in [*map(str, range(1000, 2000)), None] * 2)
+    found = coverage.untagged_requests(rows.select("sr_number", *place), stored)
+    assert bag(found) == bag((name, *map(WEST.get, place)) for name in [*map(str, range(1000, 2000)), None] * 2)
 
 
 def test_unmatched_rows_shuffles_only_the_requests_that_have_an_untyped_row(spark, spark_folder, override):

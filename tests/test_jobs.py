@@ -5,10 +5,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import builders as make
 from tests.support.builders import AS_OF, AT_SEA, BORDER, EAST, PROGRAMME, WEST, bag, box, request
 from tests.support.faults import Stopped, stop_on_call
+from wardmark import tuning
 from wardmark.plans import exports
 from wardmark.plans.backfill import backfill
 from wardmark.plans.refresh import refresh_month, refresh_rolling
@@ -137,6 +139,41 @@ def test_after_a_repair_only_hopeless_requests_stay_untagged(spark, warehouse, t
     assert bag(audit_repair_audit(warehouse, rows, town)) == bag(left_over)
 
 
+def test_a_repair_reports_null_repeated_and_odd_ids_once_each(spark, warehouse, town, at_any_size):
+    warehouse.membership().replace(make.tags(spark, [("untyped", None, None), (None, "CD", "101")]))
+    odd_ids = ["", " untyped ", "NULL", '#"a",\r\nb']
+    rows = [
+        *(request(name, WEST) for name in [*odd_ids, "untyped", None, None]),
+        *(request("moved", place) for place in (WEST, WEST, EAST, AT_SEA, None)),
+        *(request("lost", place) for place in (AT_SEA, AT_SEA, None)),
+        request("no number", {"lon": 0.5, "lat": float("nan")}),
+    ]
+    expected = [*((name, 1, False) for name in odd_ids), ("moved", 2, False), ("lost", 0, True), (None, 0, False)]
+    assert bag(audit_repair_audit(warehouse, make.requests(spark, rows), town)) == bag(expected)
+
+
+def test_a_repair_with_nothing_to_do_reports_nothing(spark, warehouse, town):
+    warehouse.membership().replace(make.tags(spark, [("stored", "CD", "101")]))
+    assert audit_repair_audit(warehouse, make.requests(spark, [request("stored", WEST)]), town).isEmpty()
+
+
+def test_each_audit_reads_the_requests_twice_and_the_report_leaves_the_file_alone(spark, warehouse, town, override):
+    override(tuning.SMALL_INPUT_BYTES.setting, 0)
+    warehouse.membership().replace(make.tags(spark, [("stored", "CD", "101")]))
+    rows = [request("stored", WEST), request("new", WEST), request("lost", AT_SEA)]
+    rows_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def is_read(_):
+        rows_read.add(1)
+        return True
+
+    outcome = audit_repair_audit(warehouse, make.requests(spark, rows).where(is_read("lat")), town)
+    assert bag(outcome) == bag([("new", 1, False), ("lost", 0, True)])
+    assert rows_read.value <= 4 * len(rows)
+    assert "FileScan csv" not in make.plan_of(outcome)
+
+
 def test_extracts_hold_no_personal_data_and_a_rerun_replaces_them(spark, warehouse):
     # The caller is made up for the test.
     caller = {"customer_last": "Nobody", "customer_email": "nobody@example.org", "incident_address": "1 Nobody Lane"}

Read the inputs fewer times in audit_repair_audit

Symptom: Repairing untagged requests parsed the repair file twice, and each audit scanned a large request table three times.
Evidence: For 1 million requests it read 15.3 million rows. One scan only looked for hot ids, and the second parse only listed ids that the tags and the second audit already hold.
Fix: Build the report from those two in one grouping. The anti join groups ids instead of sampling them, and builds no Bloom filter for rows that are little more than an id.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 923 -> 942 s, shuffle 1.70 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 6.94 -> 4.10 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 336 -> 671 MB; at 6 GB of input CPU 4114 -> 3738 s, shuffle 11.55 -> 9.17 GB, spill 1.30 -> 1.30 GB, read 41.79 -> 24.68 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 815 -> 973 MB; with hot keys, at 1 GB of input CPU 1171 -> 806 s, shuffle 1.70 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 6.94 -> 4.09 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 336 -> 671 MB.

@@ -1,7 +1,7 @@
 """An exact anti join of two large tables that shuffles keys, not rows.
 
 A Bloom filter of the other table's keys goes to the rows. A row that it rejects has no partner. It also lets a
-few keys pass by mistake, which a join of the keys alone finds, and these go to the rows too.
+few keys pass by mistake, which a shuffle of the keys alone finds, and these go to the rows too.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from wardmark import tuning
 from wardmark.operators.skew import is_small, lookup_join, spread_join
@@ -24,20 +25,34 @@ _BLOCK_BYTES = 128
 def anti_join(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The ``rows`` whose ``key`` is null or in no row of ``others``, repeats included.
 
-    Both sides are read several times and should be scans or checkpoints. The filter grows up to the broadcast
-    limit. Whole rows are shuffled only if they are few, or if the filter's mistakes exceed that limit too.
+    Both sides may be read several times and should be scans or checkpoints. The filter grows up to the broadcast
+    limit. Whole rows are shuffled only if they are few or narrow, or if the filter's mistakes exceed that limit too.
     """
     keys = others.select(key)
     # Equal values of different types have different hashes.
     if is_small(rows) or rows.schema[key].dataType != keys.schema[key].dataType:
         return spread_join(rows, keys.distinct(), [key], "left_anti")
+    if _is_narrow(rows, key):
+        return spread_join(rows, keys.distinct().hint("merge"), [key], "left_anti")
 
     screened = _with_suspect(rows, keys, key)
-    mistaken = spread_join(screened.where("_suspect").select(key), keys.distinct().hint("merge"), [key], "left_anti")
-    judged = lookup_join(screened, mistaken.distinct().withColumn("_cleared", F.lit(True)), [key], "left")
+    mistaken = _keys_not_in(screened.where("_suspect"), keys, key)
+    judged = lookup_join(screened, mistaken.withColumn("_cleared", F.lit(True)), [key], "left")
     return judged.where("NOT _suspect OR _cleared").drop("_suspect", "_cleared")
 
 
+def _is_narrow(rows: DataFrame, key: str) -> bool:
+    """Whether a row is its key and at most one number, so that shuffling the keys instead would save little."""
+    rest = rows.drop(key).schema
+    return len(rest) <= 1 and all(isinstance(column.dataType, NumericType) for column in rest)
+
+
+def _keys_not_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """Each ``key`` that only ``rows`` have, once. Repeats combine before the shuffle, so no key is hot."""
+    both = rows.select(key, F.lit(False).alias("_is_other")).union(others.select(key, F.lit(True)))
+    return both.groupBy(key).agg(F.bool_or("_is_other").alias("_matched")).where("NOT _matched").select(key)
+
+
 def _with_suspect(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Add ``_suspect``, which holds for all rows that have one of the ``keys`` and for few others."""
     needed = math.ceil(keys.agg(F.approx_count_distinct(key)).first()[0] / _KEYS_PER_BLOCK)

@@ -59,13 +59,13 @@ def audit_repair_audit(warehouse: Warehouse, requests: DataFrame, features: Data
 
     run = tag_and_merge(warehouse, exported, features, "untagged")
 
-    added = distinct_tags(run.tags).groupBy("sr_number").agg(F.count("*").alias("tags_added"))
+    # A merge leaves no tagged request untagged. So the requests that gained a tag and those that are found
+    # again are together just the exported ones, and the file need not be parsed a second time to list them.
     found_again = untagged_requests(requests.select("sr_number", "lat"), membership.read())
-    still = found_again.select("sr_number", F.lit(True).alias("still_untagged")).distinct()
+    still = found_again.select("sr_number", F.col("sr_number").alias("untagged_id"))
     return (
-        exported.select("sr_number")
-        .distinct()
-        .join(added, "sr_number", "left")
-        .join(still, "sr_number", "left")
-        .fillna({"tags_added": 0, "still_untagged": False})
+        distinct_tags(run.tags)
+        .unionByName(still, allowMissingColumns=True)
+        .groupBy("sr_number")
+        .agg(F.count("geoid").alias("tags_added"), (F.count("untagged_id") > 0).alias("still_untagged"))
     )
