@@ -13,6 +13,7 @@ from tests.support import builders as make
 from tests.support.builders import AS_OF, BORDER, EAST, WEST, at, bag, change, request
 from tests.support.faults import stop_on_call
 from wardmark import tuning
+from wardmark.session import overridden
 from wardmark.sinks.batch_log import BatchLog
 from wardmark.sources import schemas
 from wardmark.sources.streams import stream_table
@@ -75,6 +76,32 @@ def test_daily_counts_take_late_rows_and_ignore_repeats(warehouse, requests, tow
     )
 
 
+def test_daily_counts_look_up_each_new_state_row_once(warehouse, requests, town_index):
+    requests.land(*(request(name, BORDER, "2025-01-18") for name in "abc"))
+    job = arrivals.stream_daily_district_counts(warehouse, requests.stream, town_index)
+    job.awaitTermination()
+    lookups = {it.operatorName: it.customMetrics["rocksdbGetCount"] for it in job.recentProgress[0].stateOperators}
+    assert lookups == {"dedupe": 6, "stateStoreSave": 2}
+
+
+def test_daily_counts_of_odd_rows_resume_from_state_whose_rows_were_counted(spark, warehouse, requests, town_index):
+    def run(*rows):
+        requests.land(*rows)
+        job = arrivals.stream_daily_district_counts(warehouse, requests.stream, town_index)
+        job.awaitTermination()
+        return job
+
+    day = "2025-01-18"
+    odd = [*(request(name, WEST, day) for name in (None, None, "", "moved")), request("undated", WEST)]
+    with overridden(spark, {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}):
+        assert sorted(it.numRowsTotal for it in run(*odd).recentProgress[0].stateOperators) == [1, 3]
+    requests.land()
+    run(*odd, request("moved", BORDER, day), request("blank", None, day))
+    assert bag(arrivals.read_arrival_counts(warehouse)) == bag(
+        [(date(2025, 1, 18), "CD", "101", 3), (date(2025, 1, 18), "CD", "102", 1)]
+    )
+
+
 def test_an_older_change_neither_overrides_nor_revives(warehouse, feed, town_index):
     def start():
         return changes.stream_upsert_membership(warehouse, feed.stream, town_index)

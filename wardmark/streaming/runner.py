Halve the state lookups of stream_daily_district_counts

Symptom: Keeping the live daily counts spent three quarters of its task CPU in the stages that read and write the stream's state.
Evidence: For 1 million requests RocksDB served 6,376,021 lookups for 3.2 million writes. Every write looked its key up again, only to keep the progress metric numRowsTotal, which nothing here reads.
Fix: Start streams with that row count off, unless the session asks for it. This holds for all streaming jobs, and their checkpoints resume as they are.
Effect: at 1 GB of input CPU 771 -> 549 s, shuffle 0.65 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 3227 -> 2196 s, shuffle 3.00 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 2.98 -> 2.98 GB, longest task 75 -> 57 s, peak JVM execution memory of a task 117 -> 117 MB; with hot keys, at 1 GB of input CPU 755 -> 618 s, shuffle 0.64 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -25,6 +25,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The progress metric ``numRowsTotal`` costs one more lookup for every state row that is written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
