@@ -1,9 +1,11 @@
 import random
 import re
+from collections import Counter
 
 import pytest
 
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import bag, documents, odd_rows, prose
+from tests.support.builders import plan_of
 from wardmark.llm.license_notices import NOTICES
 from wardmark.llm.license_scan import scan_licenses
 
@@ -56,6 +58,28 @@ def test_mentions_wrapped_notices_and_odd_rows(spark):
     assert (by_id[1000].n_words, by_id[1000].mentions, by_id[1000].score) == (0, [], 0)
 
 
+def test_only_ascii_characters_other_than_letters_and_digits_part_words(spark):
+    marks = [*map(chr, range(256)), "\u0130", "\u212a", "\u2003", "漢", "😀"]
+    rows = [(n, mark.join(["", "Released", "UNDER", "the", "MIT", "License", "", ""])) for n, mark in enumerate(marks)]
+    scanned = scan_licenses(documents(spark, rows)).selectExpr("doc_id", "n_words", "size(mentions)", "score")
+    assert bag(scanned) == Counter(
+        (n, 5, 1, 1.0) if mark.isascii() and not mark.isalnum() else (n, 1, 0, 0.0) for n, mark in enumerate(marks)
+    )
+
+
+def test_every_odd_row_gets_its_own_word_count(spark):
+    scanned = scan_licenses(documents(spark, odd_rows())).select("doc_id", "n_words")
+    assert bag(scanned) == Counter(
+        (doc_id, len(re.findall(rb"[0-9A-Za-z\x80-\xFF]+", (text or "").encode()))) for doc_id, text in odd_rows()
+    )
+
+
+def test_words_are_matched_without_character_ranges(spark):
+    plan = plan_of(scan_licenses(documents(spark, [(1, "All rights reserved.")])))
+    patterns = re.findall(r"regexp_extract_all\(.*?, (\[.*?\]\+), 0\)", plan)
+    assert patterns and not any("-" in pattern for pattern in patterns)
+
+
 def test_no_rows_or_no_templates(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
     assert scan_licenses(documents(spark, [(1, "All rights reserved.")]), templates=[]).first().labels == []

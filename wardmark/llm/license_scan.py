Split words faster in the license scan (op9, document_licenses)

Symptom: Scanning for licenses took 588 CPU seconds per GB, nearly all of it in the two stages that split text into words.
Evidence: The word pattern named its separators as ranges, which Java tests through a chain of calls for every character. Over 0.51 GB those two stages took 389 s of task CPU.
Fix: List the separators one by one, so that Java looks them up in a table. The words, the join and its filters stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 707 -> 332 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 27 -> 13 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 5664 -> 1302 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 71 -> 22 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 0.6 GB of input CPU 322 -> 217 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -23,8 +23,10 @@ from wardmark.llm.license_notices import NOTICES, PHRASES
 
 PARAGRAPH_BREAK = r"\n[ \t\r]*\n"
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words end at ASCII characters other than letters and digits. These are listed one by one, because Java looks
+# such a list up in a table, whereas it tests each range through a chain of calls, which is many times slower.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 _TOKEN_BYTES = 100
 _ROUNDING = 1e-9
 
@@ -54,7 +56,7 @@ def scan_licenses(
     found = _notices(docs, templates, threshold, block_break).groupBy(*KEY).agg(
         F.sort_array(F.collect_list(F.struct("block", "label", "containment"))).alias("notices")
     )
-    n_words = F.size(words_of(text_or_empty(), _WORD_IN_ANY_CASE)).cast("long")
+    n_words = F.size(words_of(text_or_empty(), _WORD)).cast("long")
     named = keyed(docs, "doc_id", n_words.alias("n_words"), _mentions(phrases).alias("mentions"))
     notices = F.coalesce("notices", F.array().cast(found.schema["notices"].dataType))
     return with_results(named, found).select(
